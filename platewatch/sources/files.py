@@ -1,0 +1,67 @@
+"""Folder-level access to whatever file system Spark reads from, and working space on the shared one."""
+
+import re
+import tempfile
+import uuid
+from types import TracebackType
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the subfolders of ``path`` that a Spark write has completed."""
+    system, markers = _resolve(spark, f"{path}/*/_SUCCESS")
+    return [marker.getPath().getParent().getName() for marker in system.globStatus(markers) or []]
+
+
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own JVM."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path under ``spark.checkpoint.dir``, which every executor can reach and none takes with it."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not is_single_process(spark):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        root = tempfile.mkdtemp(prefix="platewatch-")
+        spark.sparkContext.setCheckpointDir(root)
+    return f"{root.rstrip('/')}/platewatch-{purpose}-{uuid.uuid4().hex}"
+
+
+class Scratch:
+    """Intermediate tables in a new shared folder.
+
+    A written table is computed once, survives the loss of executors, and lets each reader prune columns.
+    Used in a ``with`` block, the folder is removed at the end. Otherwise it stays for results that still read it.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark = spark
+        self._folder = new_folder(spark, purpose)
+
+    def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Write ``rows`` and return the written table."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        rows.write.partitionBy(*partition_by).parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, kind: type | None, error: BaseException | None, trace: TracebackType | None) -> None:
+        system, location = _resolve(self._spark, self._folder)
+        system.delete(location, True)
