@@ -1,0 +1,32 @@
+"""Starts a stream whose micro-batches are written by ordinary batch code."""
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from platewatch.sources.warehouse import Warehouse
+
+
+def start(
+    stream: DataFrame,
+    write_batch: Callable[[DataFrame, int], None],
+    output: Warehouse,
+    name: str,
+    every: str | None = None,
+    mode: str = "append",
+) -> StreamingQuery:
+    """Poll at the interval ``every``, such as ``'1 minute'``; without one, handle what has arrived and stop."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{output.location}/checkpoints/{name}").start()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` once for several writes. They keep their lineage, so lost blocks are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
