@@ -15,12 +15,12 @@ from platewatch.functions.text import SPACE, after, strip, title_case
 from platewatch.rules import NO_CODE
 
 _CODE = r"[0-9]++\."
-_TAGGED_HEAD = rf"{_CODE}[^-]++-{SPACE}*+Comments:"
-_UNTIL_NEXT_ENTRY = rf"(?:[^|]++|\|(?!{SPACE}*+{_CODE}))*+"
+_TAGGED_HEAD = rf"{_CODE}(?>[^-]+)-{SPACE}*+Comments:"
+_UNTIL_NEXT_ENTRY = rf"[^|]*(?:\|(?!{SPACE}*+{_CODE})[^|]*)*+"
 # Every code before an untagged hyphen fails alike. Consuming that stretch keeps the search linear in the text.
-_DEAD_END = r"[0-9]++(?:\.[^-]*+)?"
+_DEAD_END = r"[0-9]++(?:\.[^-]*)?"
 _TAGGED_ENTRY = rf"({_TAGGED_HEAD}{_UNTIL_NEXT_ENTRY})|{_DEAD_END}"
-_UNTAGGED_ENTRY = rf"(?<![0-9]){_CODE}[^|]++"
+_UNTAGGED_ENTRY = rf"(?<![0-9]){_CODE}[^|]+"
 
 _PIECE_SEPARATOR = r" \| "
 _COMMENT_TAG = " - Comments:"

@@ -51,17 +51,16 @@ def zip_code(text: Column | str) -> Column:
     return F.regexp_substr(text, F.lit(_ZIP))
 
 
-def degrees(text: Column | str) -> Column:
-    """A decimal number below 10,000 in magnitude, kept exact so that bounds and halves are judged correctly."""
+def decimal_text(text: Column | str) -> Column:
+    """The stripped text if it is a decimal number, with or without sign and exponent; else null."""
     number = strip(text)
-    # Rescaling a value such as 1e-999999999 would take hours, and it is zero at any useful precision.
-    vanishing = F.abs(number.try_cast("double")) < 1e-30
-    return F.when(number.rlike(_DECIMAL), F.when(vanishing, "0").otherwise(number).try_cast("decimal(38,34)"))
+    return F.when(number.rlike(_DECIMAL), number)
 
 
 def coordinates_within(latitude: Column, longitude: Column, box: BoundingBox) -> dict[str, Column]:
-    """The pair rounded to six places if it lies in ``box``; otherwise both are null."""
-    inside = latitude.between(box.south, box.north) & longitude.between(box.west, box.east)
+    """A pair of decimals or decimal texts, rounded to six places if it lies in ``box``; otherwise both are null."""
+    north, east = latitude.try_cast("double"), longitude.try_cast("double")
+    inside = north.between(box.south, box.north) & east.between(box.west, box.east)
     return {
         "latitude": F.when(inside, latitude.try_cast(COORDINATE)),
         "longitude": F.when(inside, longitude.try_cast(COORDINATE)),
@@ -70,9 +69,16 @@ def coordinates_within(latitude: Column, longitude: Column, box: BoundingBox) ->
 
 def coordinates_as_written(latitude: Column, longitude: Column) -> dict[str, Column]:
     """Two texts rounded to six places. Either may be missing, but one unreadable value voids both."""
-    north, east = degrees(latitude).try_cast(COORDINATE), degrees(longitude).try_cast(COORDINATE)
+    north, east = _coordinate(latitude), _coordinate(longitude)
     unreadable = (north.isNull() & (latitude != "")) | (east.isNull() & (longitude != ""))
     return {
         "latitude": F.when(unreadable, None).otherwise(north),
         "longitude": F.when(unreadable, None).otherwise(east),
     }
+
+
+def _coordinate(text: Column) -> Column:
+    number = decimal_text(text)
+    # Rescaling a value such as 1e-999999999 exactly would take hours, and it is zero at six places anyway.
+    vanishing = F.abs(number.try_cast("double")) < 1e-9
+    return F.when(vanishing, "0").otherwise(number).try_cast(COORDINATE)

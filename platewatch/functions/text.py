@@ -1,5 +1,7 @@
 """Unicode-aware text cleaning. Spark's own ``trim`` and ``initcap`` know only the plain space."""
 
+from string import ascii_letters
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,9 +9,8 @@ from pyspark.sql import functions as F
 WHITE_SPACE = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
 SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
-_CASED = r"[\p{IsUppercase}\p{IsLowercase}\p{IsTitlecase}]"
-# The title case of U+0149, the only one that does not begin with a cased letter.
-_APOSTROPHE_N = "\N{MODIFIER LETTER APOSTROPHE}N"
+# Neither a space nor a cased letter. Ruling out ASCII first spares most characters the Unicode lookups.
+_WORD_BREAK = rf"[^ {ascii_letters}](?<![\p{{IsUppercase}}\p{{IsLowercase}}\p{{IsTitlecase}}])"
 
 
 def strip(text: Column | str) -> Column:
@@ -25,10 +26,10 @@ def normalize(text: Column | str) -> Column:
 def title_case(text: Column | str) -> Column:
     """Start every run of cased letters in upper case and continue it in lower: ``Food/Non-Food``.
 
-    ``initcap`` starts words only after spaces, so each run borrows a space for the duration of the call.
+    ``initcap`` starts words only after spaces, so every other break borrows a ``'~ '`` for the call. The text's own
+    tildes get one too, which makes the borrowed ones unmistakable.
     """
-    spaced = F.regexp_replace(text, f"{_CASED}++", " $0")
-    return F.regexp_replace(F.initcap(spaced), f" (?={_CASED}|{_APOSTROPHE_N})", "")
+    return F.replace(F.initcap(F.regexp_replace(text, _WORD_BREAK, "$0~ ")), F.lit("~ "))
 
 
 def or_default(text: Column | str, default: Column | str) -> Column:
@@ -43,5 +44,6 @@ def cut(text: Column | str, width: int) -> Column:
 
 def after(text: Column, separator: str) -> Column:
     """The text behind the first ``separator``, or empty text if there is none."""
-    position = F.instr(text, separator)
-    return F.when(position > 0, F.substr(text, position + len(separator))).otherwise("")
+    # Cutting by bytes saves counting the code points of a long text twice.
+    start = F.octet_length(F.substring_index(text, separator, 1)) + len(separator.encode()) + 1
+    return F.substr(text.cast("binary"), start).cast("string")

@@ -64,8 +64,8 @@ def clean_fields(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
             "license_number": license_number("license_"),
             "risk_level": labels.risk_level("risk", rules),
             "zip_code": parsing.zip_code("zip"),
-            "latitude": parsing.degrees("latitude"),
-            "longitude": parsing.degrees("longitude"),
+            "latitude": parsing.decimal_text("latitude"),
+            "longitude": parsing.decimal_text("longitude"),
             "inspection_type": labels.inspection_category("inspection_type", rules),
             "results": labels.inspection_result("results", rules),
         }
@@ -83,10 +83,10 @@ def clean_inspections(
 ) -> DataFrame:
     """One cleaned row per inspection and ``within`` group, with its citation ``entries`` and their counts.
 
-    Records are cleaned before their versions meet, so the long violations text crosses the shuffle only for
-    callers that keep ``entries``.
+    Entries are counted before an inspection's versions meet, so the long violations text crosses the shuffle only
+    for callers that keep ``entries``. The other fields are cleaned afterwards, for the best version alone.
     """
-    records = clean_fields(usable(feed), rules).withColumn("entries", grammar.entries(F.col("violations")))
-    inspections = best_versions(with_tier_counts(records, F.col("entries"), rules), within)
+    records = usable(feed).withColumn("entries", grammar.entries(F.col("violations")))
+    inspections = clean_fields(best_versions(with_tier_counts(records, F.col("entries"), rules), within), rules)
     date_key = parsing.date_key("inspection_date").alias("date_key")
     return inspections.select(*within, *CLEAN_COLUMNS, date_key, *COUNT_COLUMNS, "entries")

@@ -22,7 +22,7 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's raw feed."""
-    return read_table(spark, data_dir, INSPECTION_FEED)
+    return Warehouse(spark, data_dir).read_spread(INSPECTION_FEED)
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:

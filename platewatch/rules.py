@@ -45,10 +45,10 @@ class Keywords:
 class BoundingBox:
     """The inclusive range of plausible coordinates."""
 
-    south: Decimal
-    north: Decimal
-    west: Decimal
-    east: Decimal
+    south: float
+    north: float
+    west: float
+    east: float
 
 
 @dataclass(frozen=True)
@@ -77,7 +77,7 @@ class Rules:
 
     city: str = "CHICAGO"
     state: str = "IL"
-    box: BoundingBox = BoundingBox(Decimal("41.60"), Decimal("42.10"), Decimal("-87.95"), Decimal("-87.50"))
+    box: BoundingBox = BoundingBox(south=41.60, north=42.10, west=-87.95, east=-87.50)
 
     facility_categories: tuple[Keywords, ...] = (
         Keywords("Restaurant", ("RESTAURANT",)),

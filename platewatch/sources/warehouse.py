@@ -13,6 +13,9 @@ from platewatch.schemas import Field, Table
 from platewatch.session import run_together
 from platewatch.sources import files
 
+# Keeps a small table from being dealt out to every core of a large cluster.
+_MAX_SPREAD = 4
+
 
 class Warehouse:
     """Reads and writes declared tables under one location.
@@ -39,6 +42,12 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(self.path(table.name))
 
+    def read_spread(self, table: Table) -> DataFrame:
+        """Read a table that is costly to parse, dealing it out by key if its few files would leave most cores idle."""
+        rows = self.read(table)
+        splits, cores = rows.rdd.getNumPartitions(), self.spark.sparkContext.defaultParallelism
+        return rows.repartition(min(cores, splits * _MAX_SPREAD), table.key) if 0 < splits * 2 < cores else rows
+
     def read_all(self, tables: Iterable[Table]) -> dict[str, DataFrame]:
         return {table.name: self.read(table) for table in tables}
 
