@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from platewatch.jobs.loading import load_batch, screened
 from platewatch.operators.audits import count_rows
-from platewatch.operators.star import direct_batch
+from platewatch.operators.batches import direct_batch
 from platewatch.rules import DEFAULT_RULES, Rules
 from platewatch.schemas import BIGINT, INT, STAR_TABLES, STRING, Field, Table
 from platewatch.sources.warehouse import Warehouse

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from platewatch.functions.grammars import TAGGED, Grammar
 from platewatch.operators.audits import count_rows
-from platewatch.operators.citations import parse_citations
+from platewatch.operators.batches import StarBatch, direct_batch
+from platewatch.operators.citations import numbered, parse_citations
 from platewatch.operators.cleaning import clean_inspections
-from platewatch.operators.relational import unseen, with_new_keys
+from platewatch.operators.relational import stored_among, unseen, with_new_keys
 from platewatch.operators.screening import best_versions, rejected, usable
-from platewatch.operators.star import Star, StarBatch, direct_batch, resolve_keys
+from platewatch.operators.star import Star, resolve_keys
 from platewatch.rules import DEFAULT_RULES, Rules
 from platewatch.schemas import FACT_INSPECTIONS, FACT_VIOLATIONS, QUARANTINED_RECORDS, STAR_TABLES, Table
 from platewatch.session import run_together
@@ -83,33 +84,49 @@ def load_batch(
 ) -> dict[str, int]:
     """Append dimensions, then inspections, then violations. Returns the number of rows inserted per table.
 
+    An inspection gets all its citations if none is stored for it, even when its fact is; otherwise it gets none.
     ``on_written`` is told of each table once its rows are stored.
     """
-    before = warehouse.read_all(STAR_TABLES)
-    append_dimensions(batch.dimensions, warehouse)
-    for table in batch.dimensions:
-        on_written(table)
-
-    star = warehouse.star()
-    warehouse.append(FACT_INSPECTIONS, resolve_keys(unseen(batch.inspections, star.facts, ["inspection_id"]), star))
-    on_written(FACT_INSPECTIONS)
-    warehouse.append(FACT_VIOLATIONS, _new_violations(batch.citations, star))
-    on_written(FACT_VIOLATIONS)
-
-    inserted = count_rows({table.name: warehouse.added_since(table, before[table.name]) for table in STAR_TABLES})
+    before = warehouse.star()
+    earlier = {table: before.table(table) for table in STAR_TABLES}
+    with Scratch(warehouse.spark, "overlap") as scratch:
+        already_in = partial(overlap, batch=batch.inspections, scratch=scratch)
+        new_rows = run_together(
+            warehouse.spark,
+            {
+                "dimensions": lambda: append_dimensions(batch.dimensions, before, warehouse),
+                "inspections": lambda: unseen(batch.inspections, already_in(before.facts), ["inspection_id"]),
+                "citations": lambda: numbered(batch.citations_except(already_in(before.violations)), before.violations),
+            },
+        )
+        for table in batch.dimensions:
+            on_written(table)
+        warehouse.append(FACT_INSPECTIONS, resolve_keys(new_rows["inspections"], warehouse.star()))
+        on_written(FACT_INSPECTIONS)
+        warehouse.append(FACT_VIOLATIONS, new_rows["citations"])
+        on_written(FACT_VIOLATIONS)
+
+    inserted = count_rows({table.name: warehouse.added_since(table, rows) for table, rows in earlier.items()})
     log.info("Inserted %s.", inserted)
     return inserted
 
 
-def append_dimensions(candidates: Mapping[Table, DataFrame], warehouse: Warehouse) -> None:
-    """Insert the candidates with an unseen natural key into their dimensions, side by side. Stored keys stay."""
-    star = warehouse.star()
+def overlap(stored: DataFrame, batch: DataFrame, scratch: Scratch) -> DataFrame:
+    """The batch's inspection ids that ``stored`` has too.
+
+    Once written they have a known size, so when they are few, skipping them takes no shuffle of the batch.
+    """
+    return scratch.keep(stored_among(stored, batch, "inspection_id"))
+
+
+def append_dimensions(candidates: Mapping[Table, DataFrame], stored: Star, warehouse: Warehouse) -> None:
+    """Insert the candidates whose natural key ``stored`` lacks into their dimensions, side by side."""
 
     def append(table: Table) -> None:
-        rows = unseen(candidates[table], star.table(table), table.natural_key or [table.key])
+        rows = unseen(candidates[table], stored.table(table), table.natural_key or [table.key])
         if table.natural_key:
             # Also avoid keys that only facts hold, or a new row would adopt some old dangling facts.
-            rows = with_new_keys(rows, table.key, table.natural_key, [star.table(table), star.facts])
+            rows = with_new_keys(rows, table.key, table.natural_key, [stored.table(table), stored.facts])
         warehouse.append(table, rows)
 
     run_together(warehouse.spark, {table.name: partial(append, table) for table in candidates})
@@ -120,14 +137,9 @@ def append_missing_citations(
 ) -> DataFrame:
     """Add the feed's citations to stored inspections that have none yet, and return the added rows."""
     star = warehouse.star()
-    records = best_versions(usable(feed)).join(star.facts.select("inspection_id"), "inspection_id")
+    uncited = star.facts.join(star.violations.select("inspection_id").distinct(), "inspection_id", "left_anti")
+    records = best_versions(usable(feed)).join(uncited.select("inspection_id"), "inspection_id")
     citations = parse_citations(records, ["inspection_id"], grammar, rules)
-    added = Scratch(warehouse.spark, "citations").keep(_new_violations(citations, star))
+    added = Scratch(warehouse.spark, "citations").keep(numbered(citations, star.violations))
     warehouse.append(FACT_VIOLATIONS, added)
     return added
-
-
-def _new_violations(citations: DataFrame, star: Star) -> DataFrame:
-    """The citations of inspections that have none stored. An inspection gets all its entries, or none."""
-    uncited = unseen(citations, star.violations.select("inspection_id").distinct(), ["inspection_id"])
-    return with_new_keys(uncited, FACT_VIOLATIONS.key, ["inspection_id", "entry_no"], [star.violations])

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.functions.grammars import DELIMITED
-from platewatch.jobs.loading import load_batch, quarantine
+from platewatch.jobs.loading import load_batch, overlap, quarantine
 from platewatch.operators.audits import count_rows
-from platewatch.operators.citations import parse_citations
-from platewatch.operators.relational import unseen, with_new_keys
+from platewatch.operators.batches import staged_batch
+from platewatch.operators.citations import numbered, parse_citations
+from platewatch.operators.relational import unseen
 from platewatch.operators.screening import best_versions, usable
-from platewatch.operators.staging import conform_inspections, conform_violations, stage_fields
-from platewatch.operators.star import staged_batch
+from platewatch.operators.staging import conform_inspections, stage_fields
 from platewatch.rules import DEFAULT_RULES, Rules
 from platewatch.schemas import BIGINT, RAW_INSPECTIONS, RAW_VIOLATIONS, STAGING_TABLES, STAR_TABLES, Field, Table
 from platewatch.session import run_together
@@ -32,25 +32,21 @@ def stage_feed(feed: DataFrame, staging: Warehouse, rules: Rules = DEFAULT_RULES
     Citations go first, because storing an inspection is what marks it as done.
     """
     staging.create(STAGING_TABLES)
-    new_records = unseen(best_versions(usable(feed)), staging.read(RAW_INSPECTIONS), ["inspection_id"])
+    staged = stage_fields(best_versions(usable(feed)), rules).select(*RAW_INSPECTIONS.columns, "violations")
     with Scratch(staging.spark, "staging") as scratch:
         done = run_together(
             staging.spark,
             {
-                "staged": lambda: scratch.keep(
-                    stage_fields(new_records, rules).select(*RAW_INSPECTIONS.columns, "violations")
-                ),
+                "batch": lambda: scratch.keep(staged),
                 "rejected": lambda: quarantine(feed, staging),
-                "cited": lambda: _cited_by_earlier_runs(staging),
+                "own citations": lambda: _own_citations(staging),
             },
         )
-        inspections = done["staged"]
-        uncited = unseen(inspections, done["cited"], ["inspection_id"])
+        batch = done["batch"]
+        inspections = unseen(batch, overlap(staging.read(RAW_INSPECTIONS), batch, scratch), ["inspection_id"])
+        uncited = unseen(inspections, overlap(done["own citations"], batch, scratch), ["inspection_id"])
         citations = parse_citations(uncited, ["inspection_id"], DELIMITED, rules)
-        numbered = with_new_keys(
-            citations, RAW_VIOLATIONS.key, ["inspection_id", "entry_no"], [staging.read(RAW_VIOLATIONS)]
-        )
-        staging.append(RAW_VIOLATIONS, numbered)
+        staging.append(RAW_VIOLATIONS, numbered(citations, staging.read(RAW_VIOLATIONS)))
         staging.append(RAW_INSPECTIONS, inspections)
     return _report_sizes(staging, STAGING_TABLES)
 
@@ -67,7 +63,7 @@ def build_star(staging: Warehouse, warehouse: Warehouse, rules: Rules = DEFAULT_
             },
         )
         inspections = done["conformed"]
-        load_batch(staged_batch(inspections, conform_violations(violations, staged), rules), warehouse)
+        load_batch(staged_batch(inspections, violations, rules), warehouse)
     return _report_sizes(warehouse, STAR_TABLES)
 
 
@@ -78,19 +74,16 @@ def run_staged_route(
     return stage_feed(feed, staging, rules) | build_star(staging, warehouse, rules)
 
 
-def _cited_by_earlier_runs(staging: Warehouse) -> DataFrame:
-    """The inspections whose citations this job has written, perhaps in a run that stopped right afterwards.
+def _own_citations(staging: Warehouse) -> DataFrame:
+    """The citations that this job has written, perhaps in a run that stopped before their inspections were.
 
-    Staging can also hold stray citations from before this job's time. The baseline keeps those from being
-    mistaken for its own.
+    Staging can also hold stray citations from before this job's time. The baseline tells those apart.
     """
     violations = staging.read(RAW_VIOLATIONS)
     if not staging.has(STAGING_BASELINE) or staging.read(STAGING_BASELINE).isEmpty():
-        staging.append(
-            STAGING_BASELINE, violations.agg(F.coalesce(F.max("violation_id"), F.lit(0)).alias("violation_id"))
-        )
-    baseline = staging.read(STAGING_BASELINE).first().violation_id
-    return violations.where(F.col("violation_id") > baseline).select("inspection_id").distinct()
+        highest = F.coalesce(F.max("violation_id"), F.lit(0)).alias("violation_id")
+        staging.append(STAGING_BASELINE, violations.agg(highest))
+    return violations.where(F.col("violation_id") > staging.read(STAGING_BASELINE).first().violation_id)
 
 
 def _report_sizes(warehouse: Warehouse, tables: Iterable[Table]) -> dict[str, int]:

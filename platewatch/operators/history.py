@@ -148,6 +148,14 @@ def mart_summary(mart: DataFrame) -> DataFrame:
     return mart.agg(F.count("*").alias("mart_rows"), total("is_chronic_offender").alias("chronic_rows"))
 
 
+def history_summary(star: Star) -> DataFrame:
+    """``mart_summary`` without a stored mart. Each history is summed up before its establishment is looked up."""
+    histories = with_history(visits(star)).groupBy("establishment_key")
+    sums = histories.agg(F.count("*").alias("visits"), F.sum("is_chronic_offender").alias("flagged"))
+    known = sums.join(star.establishments, "establishment_key")
+    return known.agg(total("visits").alias("mart_rows"), total("flagged").alias("chronic_rows"))
+
+
 def top_chronic_incidents(mart: DataFrame, count: int = 5) -> DataFrame:
     """The flagged inspections with the worst record behind them. One business can fill the list."""
     flagged = mart.where(F.col("is_chronic_offender") == 1).select(

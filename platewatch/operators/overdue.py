@@ -66,9 +66,10 @@ def overdue_inspections(star: Star, as_of: date | None = None, rules: Rules = DE
 
 
 def overdue_breakdown(star: Star, as_of: date | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The number of open establishments per overdue status."""
+    """The number of open establishments per overdue status, largest first."""
     statuses = with_overdue_status(latest_visits(star, located=False), as_of, rules)
-    return statuses.groupBy("overdue_status").agg(F.count("*").alias("total_establishments"))
+    counts = statuses.groupBy("overdue_status").agg(F.count("*").alias("total_establishments"))
+    return counts.orderBy(F.desc("total_establishments"), "overdue_status")
 
 
 def longest_uninspected(

@@ -28,6 +28,15 @@ def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame
     return lookup(rows, stored.select(*keys), keys, "left_anti")
 
 
+def stored_among(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The distinct values of ``key`` in ``stored`` that ``batch``, which must have no hot key, holds too.
+
+    An anti join can only broadcast its right side, so on its own it would shuffle a huge table for every small
+    batch. In this direction Spark broadcasts the batch's keys when they are few, and the table is merely scanned.
+    """
+    return stored.select(key).distinct().join(batch.select(key), key, "left_semi")
+
+
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1) -> DataFrame:
     """The first ``count`` rows of each key.
 

@@ -49,8 +49,10 @@ def look_back(
 
     segment = [key, "_segment"]
     place = F.row_number().over(Window.partitionBy(*segment).orderBy(*order))
-    within = segmented.drop("_position").withColumns({**_window_columns(segment, order, lags, totals), "_place": place})
-    handed_over = _hand_overs(segmented.where(F.col("_segment").isNotNull()), key, lags, totals)
+    within = segmented.drop("_position", "_is_cut").withColumns(
+        {**_window_columns(segment, order, lags, totals), "_place": place}
+    )
+    handed_over = _hand_overs(segmented.where("_is_cut"), key, lags, totals)
 
     completed = {name: F.col(name) + F.coalesce(F.col(f"_before.{name}"), F.lit(0)) for name in totals}
     for name, lag in lags.items():
@@ -73,7 +75,7 @@ def _window_columns(
 
 
 def _cut_oversized_groups(rows: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame | None:
-    """Add ``_position`` and ``_segment``, which is null in uncut groups. None if no group needs cutting.
+    """Add ``_position``, ``_is_cut`` and ``_segment``, which is 0 in uncut groups. None if no group needs cutting.
 
     Randomly drawn rows serve as cut points, as in a range partitioning. They follow the data, so even a group
     whose rows all share one date is divided evenly.
@@ -93,13 +95,14 @@ def _cut_oversized_groups(rows: DataFrame, key: str, order: Sequence[Column | st
         return None
 
     placed = lookup(placed, F.broadcast(spark.createDataFrame(fixed, cuts.schema)), [key])
-    placed = placed.withColumn("_segment", F.when(F.col("_count").isNotNull(), 0))
+    placed = placed.withColumns({"_is_cut": F.col("_count").isNotNull(), "_segment": F.lit(0)})
     # An unrolled binary search for the number of cut points at or before the row.
     for bit in reversed(range(max(fixed["_count"].to_pylist()).bit_length())):
         further = F.col("_segment") + 2**bit
         passed = F.get("_cuts", further - 1) <= F.col("_position")
         placed = placed.withColumn("_segment", F.when(passed, further).otherwise(F.col("_segment")))
-    return placed.drop("_cuts", "_count")
+    # The generator fences the search off. Folded into a filter or a join key, it would triple with every step.
+    return placed.withColumn("_segment", F.explode(F.array("_segment"))).drop("_cuts", "_count")
 
 
 def _hand_overs(cut_rows: DataFrame, key: str, lags: Mapping[str, Lag], totals: Mapping[str, Column]) -> DataFrame:

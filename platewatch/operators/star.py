@@ -1,17 +1,12 @@
-"""The star schema: a handle on its six tables, batches to load into it, and its flattened form."""
+"""The star schema: a handle on its six tables, key lookups, and its flattened form."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewatch.functions.grammars import TAGGED, Grammar
-from platewatch.operators import dimensions
-from platewatch.operators.citations import explode_citations
-from platewatch.operators.relational import keep_first, lookup
-from platewatch.rules import DEFAULT_RULES, Rules
+from platewatch.operators.relational import lookup
 from platewatch.schemas import (
     COUNT_COLUMNS,
     DIM_DATE,
@@ -80,66 +75,6 @@ class Star:
         return self.table(FACT_VIOLATIONS)
 
 
-@dataclass(frozen=True)
-class StarBatch:
-    """Candidate rows for all six tables, linked by natural keys. ``entry_no`` orders an inspection's citations."""
-
-    dimensions: Mapping[Table, DataFrame]
-    inspections: DataFrame
-    citations: DataFrame
-
-
-def direct_dimensions(inspections: DataFrame, rules: Rules = DEFAULT_RULES) -> dict[Table, DataFrame]:
-    """The dimension rows that the direct route derives from its cleaned inspections."""
-    return {
-        DIM_DATE: dimensions.dates(inspections),
-        DIM_FACILITY_TYPE: dimensions.facility_types(inspections, rules),
-        DIM_GEOGRAPHY: dimensions.geographies(inspections, dimensions.newest_wins(), rules),
-        DIM_ESTABLISHMENT: dimensions.establishments(inspections),
-    }
-
-
-def direct_batch(inspections: DataFrame, rules: Rules = DEFAULT_RULES, grammar: Grammar = TAGGED) -> StarBatch:
-    """The batch that the direct route makes of its cleaned inspections."""
-    citations = explode_citations(inspections, ["inspection_id"], F.col("entries"), grammar, rules)
-    return StarBatch(direct_dimensions(inspections, rules), inspections, citations)
-
-
-def successive_batches(inspections: DataFrame, rules: Rules = DEFAULT_RULES, grammar: Grammar = TAGGED) -> StarBatch:
-    """One batch with the effect of loading several downloads in turn, each cleaned within its ``batch_no``.
-
-    Loads only insert, so for every key the earliest download that brings it decides the row.
-    """
-    download = ["batch_no"]
-    places = dimensions.geographies(inspections, dimensions.newest_wins(), rules, within=download)
-    businesses = dimensions.establishments(inspections, within=download)
-    first_cited = keep_first(inspections.where(F.size("entries") > 0), ["inspection_id"], download)
-    return StarBatch(
-        {
-            DIM_DATE: dimensions.dates(inspections),
-            DIM_FACILITY_TYPE: dimensions.facility_types(inspections, rules),
-            DIM_GEOGRAPHY: keep_first(places, DIM_GEOGRAPHY.natural_key, download),
-            DIM_ESTABLISHMENT: keep_first(businesses, DIM_ESTABLISHMENT.natural_key, download),
-        },
-        keep_first(inspections, ["inspection_id"], download),
-        explode_citations(first_cited, ["inspection_id"], F.col("entries"), grammar, rules),
-    )
-
-
-def staged_batch(inspections: DataFrame, violations: DataFrame, rules: Rules = DEFAULT_RULES) -> StarBatch:
-    """The batch that the staged route makes of its conformed inspections and violations."""
-    return StarBatch(
-        {
-            DIM_DATE: dimensions.dates(inspections),
-            DIM_FACILITY_TYPE: dimensions.facility_types(inspections, rules),
-            DIM_GEOGRAPHY: dimensions.geographies(inspections, dimensions.lowest_id_wins(), rules),
-            DIM_ESTABLISHMENT: dimensions.first_seen_establishments(inspections),
-        },
-        inspections,
-        violations.withColumnRenamed("violation_id", "entry_no"),
-    )
-
-
 def resolve_keys(inspections: DataFrame, star: Star) -> DataFrame:
     """Cleaned inspections as fact rows. A natural key that its dimension lacks gives a null foreign key."""
     facts = inspections.withColumnRenamed("facility_name", "raw_name")

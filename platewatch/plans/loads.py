@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from platewatch.jobs import direct_route, downloads, loading, maintenance, staged_route
 from platewatch.operators import corrections, reports
+from platewatch.operators.batches import direct_batch
 from platewatch.operators.cleaning import CLEAN_COLUMNS, clean_inspections
 from platewatch.operators.history import HISTORY_COLUMNS
 from platewatch.operators.previews import citations_per_inspection
 from platewatch.operators.relational import union_all
-from platewatch.operators.star import direct_dimensions, flatten
+from platewatch.operators.star import flatten
 from platewatch.plans.inputs import FEED_AS_OF, WAREHOUSE_AS_OF, read_feed, read_table, writable_copy
 from platewatch.schemas import (
     DIM_ESTABLISHMENT,
@@ -123,8 +124,8 @@ def append_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.create([FACT_INSPECTIONS])
     with Scratch(spark, "batch") as scratch:
         inspections = scratch.keep(clean_inspections(read_feed(spark, data_dir)).select(*CLEAN_COLUMNS))
-        candidates = direct_dimensions(inspections)
-        loading.append_dimensions({table: candidates[table] for table in KEYED_DIMENSIONS}, warehouse)
+        candidates = direct_batch(inspections).dimensions
+        loading.append_dimensions({table: candidates[table] for table in KEYED_DIMENSIONS}, warehouse.star(), warehouse)
 
     labels = {
         DIM_FACILITY_TYPE: (F.col("raw_name"), F.lit(None)),

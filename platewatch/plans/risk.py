@@ -27,7 +27,7 @@ def risk_mart_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_mart_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of inspections in the risk mart, and of those flagged chronic."""
-    return history.mart_summary(history.establishment_histories(read_star(spark, data_dir)))
+    return history.history_summary(read_star(spark, data_dir))
 
 
 def top_chronic_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,6 +62,8 @@ class Warehouse:
 
     def stream(self, table: Table, **options: str | int) -> DataFrame:
         """Read a table's present and future files as a stream. ``options`` are those of Spark's file source."""
+        if not self.has(table):
+            raise FileNotFoundError(self.path(table.name))
         # The source takes a plain path only for a folder; as a glob it may also name a single file.
         pattern = f"{self.location}/{{{table.name}.parquet}}"
         return self.spark.readStream.schema(table.schema).options(recursiveFileLookup=True, **options).parquet(pattern)

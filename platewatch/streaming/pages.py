@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from platewatch.operators import pages
-from platewatch.operators.relational import unseen
+from platewatch.operators.relational import stored_among, unseen
 from platewatch.schemas import FEED_FIELDS, FEED_PAGES
 from platewatch.sources.warehouse import Warehouse
 from platewatch.streaming import runner
@@ -31,7 +31,8 @@ class PageIngest:
         return runner.start(responses, self.write_batch, self._output, "page_ingest", every)
 
     def write_batch(self, responses: DataFrame, batch_id: int) -> None:
-        seen = self._seen.read(self._seen.batch_ids(before=batch_id))
+        earlier = self._seen.read(self._seen.batch_ids(before=batch_id))
+        seen = stored_among(earlier, responses.select("page_id").distinct(), "page_id")
         parsed = pages.decoded(unseen(pages.distinct_responses(responses), seen, ["page_id"]))
         failed = pages.page_records().isNull()
         with runner.cached(parsed.withColumn("body", F.when(failed, F.col("body")))) as fresh:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from platewatch.jobs.loading import load_batch, screened
-from platewatch.operators.relational import unseen
-from platewatch.operators.star import successive_batches
+from platewatch.operators.batches import successive_batches
+from platewatch.operators.relational import stored_among, union_all, unseen
 from platewatch.rules import DEFAULT_RULES, Rules
 from platewatch.schemas import BIGINT, FACT_INSPECTIONS, INT, STAR_TABLES, Field, Table
 from platewatch.sources.warehouse import Warehouse
@@ -35,8 +35,9 @@ class StarLoad:
         with screened(feed, warehouse, self._rules, within=["batch_no"]) as inspections:
             batch = successive_batches(inspections, self._rules)
             # Sources go first: once a fact is stored, nothing tells that this batch brought it.
-            new = unseen(batch.inspections, warehouse.read(FACT_INSPECTIONS), ["inspection_id"])
-            warehouse.append(FACT_SOURCES, unseen(new, self.sources(), ["inspection_id"]))
+            stored = union_all([warehouse.read(FACT_INSPECTIONS), self.sources()])
+            known = stored_among(stored, inspections, "inspection_id")
+            warehouse.append(FACT_SOURCES, unseen(batch.inspections, known, ["inspection_id"]))
             load_batch(batch, warehouse)
 
     def sources(self) -> DataFrame:

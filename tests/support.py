@@ -16,11 +16,28 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from platewatch.operators.star import Star
 from platewatch.plans.catalog import Query
 from platewatch.schemas import FEED_PAGES, INSPECTION_FEED, VOIDED_INSPECTIONS, WAREHOUSE_TABLES, Table
+from platewatch.sources.warehouse import Warehouse
 
 ALL_TABLES = (INSPECTION_FEED, FEED_PAGES, VOIDED_INSPECTIONS, *WAREHOUSE_TABLES)
 NOON = datetime(2025, 1, 1, 12, tzinfo=UTC)
 
 
+class Outage(Exception):
+    """A storage failure that a test brings about."""
+
+
+def failing_at(warehouse: Warehouse, broken: Table) -> Warehouse:
+    """The same warehouse, except that appending to one table fails."""
+
+    class Failing(Warehouse):
+        def append(self, table: Table, rows: DataFrame) -> None:
+            if table == broken:
+                raise Outage(table.name)
+            super().append(table, rows)
+
+    return Failing(warehouse.spark, warehouse.location)
+
+
 def arrow_table(table: Table, rows: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(table.schema))
 
