@@ -6,7 +6,7 @@ from contextlib import closing
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from platewatch.operators.relational import unseen
@@ -80,7 +80,7 @@ class Database:
             try:
                 self._writer(table, missing).option("batchsize", batch_rows).save(mode="append")
                 return
-            except Py4JJavaError:
+            except (Py4JJavaError, PySparkException):
                 if attempt == APPEND_ATTEMPTS:
                     raise
                 log.warning("Appending to %s failed; sending the missing rows again.", table.name)
