@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from platewatch.functions.text import SPACE, after, strip, title_case
+from platewatch.functions.text import SPACE, after, strip_prose, title_case
 from platewatch.rules import NO_CODE
 
 _CODE = r"[0-9]++\."
@@ -53,17 +53,17 @@ def _tagged_fields(entry: Column) -> tuple[Column, Column]:
     body, is_tagged = after(entry, "."), entry.rlike(f"^{_TAGGED_HEAD}")
     description = F.when(is_tagged, F.substring_index(body, "-", 1)).otherwise(body)
     comment = F.when(is_tagged, after(after(entry, "-"), ":")).otherwise("")
-    return title_case(strip(description)), strip(comment)
+    return title_case(strip_prose(description)), strip_prose(comment)
 
 
 def _delimited_entries(text: Column) -> Column:
     pieces = F.split(F.coalesce(text, F.lit("")), _PIECE_SEPARATOR)
-    return F.array_remove(F.transform(pieces, strip), "")
+    return F.array_remove(F.transform(pieces, strip_prose), "")
 
 
 def _delimited_fields(entry: Column) -> tuple[Column, Column]:
     body = F.when(_has_code(entry), after(entry, ".")).otherwise(entry)
-    return strip(F.substring_index(body, _COMMENT_TAG, 1)), strip(after(body, _COMMENT_TAG))
+    return strip_prose(F.substring_index(body, _COMMENT_TAG, 1)), strip_prose(after(body, _COMMENT_TAG))
 
 
 TAGGED = Grammar(_tagged_entries, _tagged_fields)

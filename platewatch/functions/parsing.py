@@ -5,21 +5,20 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from platewatch.functions.text import strip
+from platewatch.functions.text import SPACE, strip
 from platewatch.rules import MISSING_DATE, BoundingBox
 from platewatch.schemas import COORDINATE
 
 # Spark's casts also accept forms such as "41.7d", "NaN" and "2024", so the shape is checked first.
-_INTEGER = r"^[+-]?[0-9]++\z"
-_DECIMAL = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_INTEGER = rf"^{SPACE}*[+-]?[0-9]+{SPACE}*\z"
+_DECIMAL = rf"^{SPACE}*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?{SPACE}*\z"
 _DATE = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 _ZIP = r"(?<![\p{L}\p{N}_])[0-9]{5}(?![\p{L}\p{N}_])"
 
 
 def whole_number(text: Column | str) -> Column:
     """An optional sign and ASCII digits that fit 64 bits: ``' 012'`` is 12 and ``'12.0'`` is null."""
-    digits = strip(text)
-    return F.when(digits.rlike(_INTEGER), digits.try_cast("bigint"))
+    return F.when(F.rlike(text, F.lit(_INTEGER)), strip(text).try_cast("bigint"))
 
 
 def calendar_date(text: Column | str) -> Column:
@@ -53,8 +52,7 @@ def zip_code(text: Column | str) -> Column:
 
 def decimal_text(text: Column | str) -> Column:
     """The stripped text if it is a decimal number, with or without sign and exponent; else null."""
-    number = strip(text)
-    return F.when(number.rlike(_DECIMAL), number)
+    return F.when(F.rlike(text, F.lit(_DECIMAL)), strip(text))
 
 
 def coordinates_within(latitude: Column, longitude: Column, box: BoundingBox) -> dict[str, Column]:
@@ -67,18 +65,8 @@ def coordinates_within(latitude: Column, longitude: Column, box: BoundingBox) ->
     }
 
 
-def coordinates_as_written(latitude: Column, longitude: Column) -> dict[str, Column]:
-    """Two texts rounded to six places. Either may be missing, but one unreadable value voids both."""
-    north, east = _coordinate(latitude), _coordinate(longitude)
-    unreadable = (north.isNull() & (latitude != "")) | (east.isNull() & (longitude != ""))
-    return {
-        "latitude": F.when(unreadable, None).otherwise(north),
-        "longitude": F.when(unreadable, None).otherwise(east),
-    }
-
-
-def _coordinate(text: Column) -> Column:
-    number = decimal_text(text)
+def coordinate(number: Column) -> Column:
+    """A decimal text rounded to six places; null if that leaves more than three digits before the point."""
     # Rescaling a value such as 1e-999999999 exactly would take hours, and it is zero at six places anyway.
     vanishing = F.abs(number.try_cast("double")) < 1e-9
     return F.when(vanishing, "0").otherwise(number).try_cast(COORDINATE)

@@ -11,21 +11,24 @@ def exact_ratio(numerator: Column, denominator: Column, places: int = 2) -> Colu
 
     Null if the count is 0.
     """
-    half = F.when(numerator < 0, -denominator).otherwise(denominator)
-    units = F.call_function("div", numerator * (2 * 10**places) + half, F.when(denominator > 0, denominator * 2))
-    return units * Decimal(1).scaleb(-places)
+    return _whole_quotient(numerator * 10**places, denominator) * Decimal(1).scaleb(-places)
 
 
 def ratio(numerator: str, denominator: str) -> Column:
     """One column divided by another, to two places."""
-    return exact_ratio(F.col(numerator), F.col(denominator)).cast("double")
+    return _whole_quotient(F.col(numerator) * 100, F.col(denominator)) / 100
 
 
 def percentage(part: str, whole: str) -> Column:
     """One column as a percentage of another, to two places."""
-    return exact_ratio(F.col(part) * 100, F.col(whole)).cast("double")
+    return _whole_quotient(F.col(part) * 10_000, F.col(whole)) / 100
 
 
 def total(value: Column | str) -> Column:
     """A sum that is 0 instead of null when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def _whole_quotient(numerator: Column, denominator: Column) -> Column:
+    half = F.when(numerator < 0, -denominator).otherwise(denominator)
+    return F.call_function("div", numerator * 2 + half, F.when(denominator > 0, denominator * 2))

@@ -18,9 +18,19 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def strip_prose(text: Column) -> Column:
+    """Like ``strip``, but faster on long texts: only those with an unusual first or last character are decoded."""
+    trimmed = F.trim(text)
+    has_plain_ends = trimmed.between("!", "~") & F.substring(trimmed.cast("binary"), -1, 1).between(b"!", b"~")
+    return F.when(has_plain_ends, trimmed).otherwise(strip(text))
+
+
 def normalize(text: Column | str) -> Column:
     """Strip, collapse each inner run of white space to one space, and upper-case. Null becomes empty."""
-    return F.coalesce(F.upper(F.trim(F.regexp_replace(text, f"{SPACE}+", " "))), F.lit(""))
+    text = F.coalesce(text, F.lit(""))
+    # Most values are ASCII words between single spaces, which is cheaper to recognize than to rewrite.
+    is_tidy = text.rlike(r"^[ -~]*\z") & ~text.contains("  ")
+    return F.upper(F.trim(F.when(is_tidy, text).otherwise(F.regexp_replace(text, f"{SPACE}+", " "))))
 
 
 def title_case(text: Column | str) -> Column:
@@ -47,3 +57,8 @@ def after(text: Column, separator: str) -> Column:
     # Cutting by bytes saves counting the code points of a long text twice.
     start = F.octet_length(F.substring_index(text, separator, 1)) + len(separator.encode()) + 1
     return F.substr(text.cast("binary"), start).cast("string")
+
+
+def fingerprint(*columns: str) -> Column:
+    """A SHA-256 digest of the columns' values, in which null and empty text differ."""
+    return F.sha2(F.to_json(F.struct(*columns)), 256)
