@@ -12,7 +12,15 @@ from platewatch.functions.grammars import DELIMITED, TAGGED
 from platewatch.jobs import direct_route, downloads, extraction, loading, maintenance, marts, staged_route
 from platewatch.operators import management, pages
 from platewatch.plans.catalog import named_queries
-from platewatch.schemas import FACT_INSPECTIONS, FEED_PAGES, INSPECTION_FEED, VOIDED_INSPECTIONS, WAREHOUSE_TABLES
+from platewatch.schemas import (
+    FACT_INSPECTIONS,
+    FEED_PAGES,
+    INSPECTION_FEED,
+    STAGING_TABLES,
+    STAR_TABLES,
+    VOIDED_INSPECTIONS,
+    WAREHOUSE_TABLES,
+)
 from platewatch.session import build_session
 from platewatch.sources.download import Paging, http_transport
 from platewatch.sources.jdbc import Database
@@ -26,6 +34,7 @@ from platewatch.streaming.star import StarLoad
 
 SHOWN_ROWS = 60
 GRAMMARS = {"tagged": TAGGED, "delimited": DELIMITED}
+TABLE_SETS = {"all": WAREHOUSE_TABLES, "staging": STAGING_TABLES, "star": STAR_TABLES}
 # For each stream: the table it follows, and how to make its job from the source and the output.
 STREAMS = {
     "pages": (FEED_PAGES, lambda source, output: PageIngest(output)),
@@ -49,6 +58,7 @@ ARGUMENTS = {
     "--as-of": {"type": date.fromisoformat, "help": "the day up to which waits are counted (default: today)"},
     "--limit": {"type": int, "help": "download only this many of the newest records (default: all)"},
     "--grammar": {"choices": GRAMMARS, "default": "tagged", "help": "how to read violations (default: %(default)s)"},
+    "--tables": {"choices": TABLE_SETS, "default": "all", "help": "which tables to copy (default: %(default)s)"},
     "--database": {"help": "also declare the tables in this database of the catalog"},
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing its first rows"},
 }
@@ -80,7 +90,7 @@ def load(spark: SparkSession, args: Namespace) -> None:
 def load_downloads(spark: SparkSession, args: Namespace) -> None:
     """Load the source's downloads one at a time, carrying on where an earlier run stopped."""
     warehouse = Warehouse(spark, args.warehouse)
-    downloads.load_downloads(Warehouse(spark, args.source).read_spread(INSPECTION_FEED), warehouse)
+    downloads.load_downloads(Warehouse(spark, args.source).read(INSPECTION_FEED), warehouse)
     _show({"load history": downloads.load_history(warehouse).orderBy("batch_no", "table_name", ascending=False)})
 
 
@@ -122,10 +132,15 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     make_job(source, Warehouse(spark, args.target)).start(source.stream(table)).awaitTermination()
 
 
-def export(spark: SparkSession, args: Namespace) -> None:
+def export_database(spark: SparkSession, args: Namespace) -> None:
     """Append the rows that a relational database lacks to its copies of the warehouse's tables."""
     warehouse = Warehouse(spark, args.warehouse)
-    Database(spark, args.url).export(warehouse, filter(warehouse.has, WAREHOUSE_TABLES))
+    Database(spark, args.url).export(warehouse, filter(warehouse.has, TABLE_SETS[args.tables]))
+
+
+def import_database(spark: SparkSession, args: Namespace) -> None:
+    """Append the rows that the warehouse lacks from a relational database's staging or star tables."""
+    Database(spark, args.url).copy_into(Warehouse(spark, args.warehouse), TABLE_SETS[args.tables])
 
 
 def upsert_establishments(spark: SparkSession, args: Namespace) -> None:
@@ -157,7 +172,8 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
     sql: ("warehouse", "statement", "--as-of", "--output"),
     query: ("name", "source", "--output"),
     stream: ("job", "source", "target"),
-    export: ("warehouse", "url"),
+    export_database: ("warehouse", "url", "--tables"),
+    import_database: ("url", "warehouse", "--tables"),
     upsert_establishments: ("feed", "warehouse", "target", "--limit"),
     delete_voided: ("warehouse", "target"),
     backfill: ("warehouse", "target"),
@@ -196,7 +212,7 @@ def _feed(source: str, warehouse: Warehouse, limit: int | None) -> DataFrame:
         return pages.as_feed(records)
     if source.endswith(".json"):
         return read_exported_arrays(warehouse.spark, source)
-    return Warehouse(warehouse.spark, source).read_spread(INSPECTION_FEED)
+    return Warehouse(warehouse.spark, source).read(INSPECTION_FEED)
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:

@@ -6,61 +6,99 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewatch.jobs.loading import load_batch, screened
-from platewatch.operators.audits import count_rows
-from platewatch.operators.batches import direct_batch
+from platewatch.jobs.loading import insert_batch, receive_downloads
+from platewatch.operators.batches import DOWNLOAD
+from platewatch.operators.relational import union_all
 from platewatch.rules import DEFAULT_RULES, Rules
-from platewatch.schemas import BIGINT, INT, STAR_TABLES, STRING, Field, Table
+from platewatch.schemas import (
+    BIGINT,
+    DIMENSIONS,
+    FACT_INSPECTIONS,
+    FACT_VIOLATIONS,
+    INT,
+    STAR_TABLES,
+    STRING,
+    Field,
+    Table,
+)
+from platewatch.session import run_together
+from platewatch.sources.files import Scratch
 from platewatch.sources.warehouse import Warehouse
 
-# The size of every star table each time a download's load is 'started' or 'finished'.
+STARTED, FINISHED = "started", "finished"
+# The size of every star table each time a download's load is started or finished.
 LOAD_LOG = Table(
-    "load_log",
-    (Field("batch_no", INT), Field("event", STRING), Field("table_name", STRING), Field("row_count", BIGINT)),
+    "load_log", (Field(DOWNLOAD, INT), Field("event", STRING), *(Field(table.name, BIGINT) for table in STAR_TABLES))
 )
+# Parents go first. The tables of one step are written side by side.
+_WRITE_STEPS = (DIMENSIONS, (FACT_INSPECTIONS,), (FACT_VIOLATIONS,))
 
 
 def load_downloads(
     feed: DataFrame,
     warehouse: Warehouse,
     rules: Rules = DEFAULT_RULES,
-    on_written: Callable[[int, Table], None] = lambda batch_no, table: None,
+    on_written: Callable[[int, Table], None] = lambda download, table: None,
 ) -> None:
     """Load, in ascending ``batch_no``, every download that the log does not show as finished.
 
-    The feed is cleaned in a single pass; each download then reads only its own part of the result.
-    ``on_written`` is told the download and the table after every write.
+    The rows that each download adds are drafted for all of them in one pass, so a backlog compares itself with the
+    warehouse only once. ``on_written`` is told the download and the table after every write.
     """
-    warehouse.create([LOAD_LOG])
-    finished = warehouse.read(LOAD_LOG).where(F.col("event") == "finished")
-    # One number per download, and each becomes a load of its own.
-    waiting = feed.groupBy("batch_no").count().join(finished, "batch_no", "left_anti").collect()
-    downloads = sorted(row.batch_no for row in waiting)
-    if not downloads:
+    waiting = _waiting_downloads(feed, warehouse)
+    if not waiting:
         return
 
-    with screened(feed.where(F.col("batch_no").isin(downloads)), warehouse, rules, within=["batch_no"]) as inspections:
-        sizes = count_rows(warehouse.read_all(STAR_TABLES))
-        for batch_no in downloads:
-            _log(warehouse, batch_no, "started", sizes)
-            batch = direct_batch(inspections.where(F.col("batch_no") == batch_no), rules)
-            inserted = load_batch(batch, warehouse, partial(on_written, batch_no))
-            sizes = {name: size + inserted[name] for name, size in sizes.items()}
-            _log(warehouse, batch_no, "finished", sizes)
+    with Scratch(warehouse.spark, "downloads") as scratch:
+
+        def draft(table: Table, rows: DataFrame) -> DataFrame:
+            return scratch.keep(rows.select(*table.columns, DOWNLOAD), DOWNLOAD)
+
+        batch, stock = receive_downloads(feed.where(F.col(DOWNLOAD).isin(waiting)), warehouse, scratch, rules)
+        drafts = insert_batch(batch, stock, draft)
+        drafted = _rows_per_download(drafts)
+
+        sizes = {table: stock.size(table) for table in STAR_TABLES}
+        _log(warehouse, {STARTED: waiting[0]}, sizes)
+        for download, following in zip(waiting, [*waiting[1:], None], strict=True):
+            for step in _WRITE_STEPS:
+                growing = [table for table in step if (download, table.name) in drafted]
+                _publish(warehouse, download, {table: drafts[table] for table in growing})
+                for table in step:
+                    sizes[table] += drafted.get((download, table.name), 0)
+                    on_written(download, table)
+            _log(warehouse, {FINISHED: download, STARTED: following}, sizes)
 
 
 def load_history(warehouse: Warehouse) -> DataFrame:
     """For each finished download and table: the rows it added over all attempts, and the table's size afterwards."""
-    after = F.max(F.when(F.col("event") == "finished", F.col("row_count")))
-    loads = warehouse.read(LOAD_LOG).groupBy("batch_no", "table_name")
-    return loads.agg((after - F.min("row_count")).alias("rows_added"), after.alias("rows_after")).dropna()
-
-
-def _log(warehouse: Warehouse, batch_no: int, event: str, sizes: Mapping[str, int]) -> None:
-    by_table = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))
-    entry = warehouse.spark.range(1, numPartitions=1).select(
-        F.lit(batch_no).alias("batch_no"),
-        F.lit(event).alias("event"),
-        F.explode(by_table).alias("table_name", "row_count"),
-    )
-    warehouse.append(LOAD_LOG, entry)
+    sizes = warehouse.read(LOAD_LOG).unpivot([DOWNLOAD, "event"], None, "table_name", "size")
+    after = F.max(F.when(F.col("event") == FINISHED, F.col("size")))
+    loads = sizes.groupBy(DOWNLOAD, "table_name")
+    return loads.agg((after - F.min("size")).alias("rows_added"), after.alias("rows_after")).dropna()
+
+
+def _waiting_downloads(feed: DataFrame, warehouse: Warehouse) -> list[int]:
+    warehouse.create([LOAD_LOG])
+    finished = warehouse.read(LOAD_LOG).where(F.col("event") == FINISHED)
+    # One number per download, and each gets writes of its own.
+    waiting = feed.groupBy(DOWNLOAD).count().join(finished, DOWNLOAD, "left_anti").collect()
+    return sorted(row[DOWNLOAD] for row in waiting)
+
+
+def _rows_per_download(drafts: Mapping[Table, DataFrame]) -> dict[tuple[int, str], int]:
+    marks = union_all(rows.select(DOWNLOAD, F.lit(table.name).alias("table")) for table, rows in drafts.items())
+    return {(download, table): count for download, table, count in marks.groupBy(DOWNLOAD, "table").count().collect()}
+
+
+def _publish(warehouse: Warehouse, download: int, drafts: Mapping[Table, DataFrame]) -> None:
+    own = F.col(DOWNLOAD) == download
+    appends = {table: partial(warehouse.append, table, rows.where(own)) for table, rows in drafts.items()}
+    run_together(warehouse.spark, appends)
+
+
+def _log(warehouse: Warehouse, events: Mapping[str, int | None], sizes: Mapping[Table, int]) -> None:
+    """Record, in one write, the download that each of the ``events`` concerns, if any."""
+    by_event = F.map_from_arrays(F.lit(list(events)), F.lit(list(events.values())))
+    entries = warehouse.spark.range(1, numPartitions=1).select(F.explode(by_event).alias("event", DOWNLOAD)).dropna()
+    warehouse.append(LOAD_LOG, entries.withColumns({table.name: F.lit(size) for table, size in sizes.items()}))

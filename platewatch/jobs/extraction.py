@@ -27,7 +27,7 @@ def download_feed(fetch: Transport, warehouse: Warehouse, paging: Paging) -> Dat
 
 
 def extract_feed(responses: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, int]:
-    """Unpack logged responses into the raw JSON copy, and return the records read from it with their number.
+    """Unpack logged responses into the raw JSON copy, and return the records with their number.
 
     How each run ended is stored in ``report_feed_runs``. Without any record, the previous copy stays.
     """
@@ -37,7 +37,5 @@ def extract_feed(responses: DataFrame, warehouse: Warehouse) -> tuple[DataFrame,
     if broken_runs:
         log.warning("%d runs ended on an error or a missing page; see %s.", broken_runs, warehouse.path(RUN_REPORT))
 
-    landing = Landing(warehouse.spark, warehouse.location)
-    if not landing.land(extraction.records, extracted):
-        return extraction.records, 0
-    return landing.replay(extraction.records.schema), extracted
+    Landing(warehouse.spark, warehouse.location).land(extraction.records, extracted)
+    return extraction.records, extracted

@@ -5,8 +5,7 @@ tables is finished by running it again, and a repeated load changes nothing.
 """
 
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,132 +13,153 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.functions.grammars import TAGGED, Grammar
+from platewatch.functions.text import fingerprint
+from platewatch.jobs.stock import Stock
 from platewatch.operators.audits import count_rows
-from platewatch.operators.batches import StarBatch, direct_batch
-from platewatch.operators.citations import numbered, parse_citations
-from platewatch.operators.cleaning import clean_inspections
-from platewatch.operators.relational import stored_among, unseen, with_new_keys
-from platewatch.operators.screening import best_versions, rejected, usable
+from platewatch.operators.batches import DOWNLOAD, StarBatch, direct_batch, successive_batches
+from platewatch.operators.citations import parse_citations
+from platewatch.operators.cleaning import DIMENSION_COLUMNS, clean_business, clean_inspections, clean_location
+from platewatch.operators.relational import highest_key, missing_from, spread, unseen, with_new_keys
+from platewatch.operators.screening import accepted, accepted_among, rejected
 from platewatch.operators.star import Star, resolve_keys
 from platewatch.rules import DEFAULT_RULES, Rules
-from platewatch.schemas import FACT_INSPECTIONS, FACT_VIOLATIONS, QUARANTINED_RECORDS, STAR_TABLES, Table
+from platewatch.schemas import (
+    FACT_INSPECTIONS,
+    FACT_VIOLATIONS,
+    KEYED_DIMENSIONS,
+    QUARANTINED_RECORDS,
+    STAR_TABLES,
+    Table,
+)
 from platewatch.session import run_together
 from platewatch.sources.files import Scratch
 from platewatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Writes a table's new rows somewhere, and returns them as written.
+Store = Callable[[Table, DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The number of inspections that screening accepted, and of the rows that went into each table."""
+    """The number of inspections that screening accepted; and per table, the number of new rows and these rows."""
 
     accepted: int
     inserted: Mapping[str, int]
+    new_rows: Mapping[Table, DataFrame]
 
 
 def load_feed(
     feed: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RULES, grammar: Grammar = TAGGED
 ) -> LoadReport:
     """Screen and clean ``feed`` as one batch, and insert whatever the star lacks."""
-    with screened(feed, warehouse, rules, grammar) as inspections:
-        return LoadReport(inspections.count(), load_batch(direct_batch(inspections, rules, grammar), warehouse))
+    with Scratch(warehouse.spark, "batch") as scratch:
+        clean = partial(clean_inspections, rules=rules, grammar=grammar)
+        inspections, stock = receive(feed, clean, warehouse, STAR_TABLES, scratch)
+        new_rows = insert_batch(direct_batch(inspections, rules, grammar), stock)
+        counts = count_rows({"accepted": inspections, **{table.name: rows for table, rows in new_rows.items()}})
+    report = LoadReport(counts.pop("accepted"), counts, new_rows)
+    log.info("Accepted %d inspections and inserted %s.", report.accepted, report.inserted)
+    return report
 
 
-@contextmanager
-def screened(
+def receive(
     feed: DataFrame,
+    clean: Callable[[DataFrame], DataFrame],
     warehouse: Warehouse,
-    rules: Rules = DEFAULT_RULES,
-    grammar: Grammar = TAGGED,
-    within: Sequence[str] = (),
-) -> Iterator[DataFrame]:
-    """Create missing tables, quarantine the feed's bad records, and yield the cleaned inspections.
+    tables: Iterable[Table],
+    scratch: Scratch,
+) -> tuple[DataFrame, Stock]:
+    """Begin a load: clean the feed, quarantine its bad records, and take stock of ``tables``, all side by side.
 
-    Six tables draw on those, so they are written out once and kept for the duration of the block.
+    Several tables draw on the cleaned inspections, so these are written to ``scratch`` and returned from there.
     """
-    with Scratch(warehouse.spark, "batch") as scratch:
-        done = run_together(
-            warehouse.spark,
-            {
-                "cleaned": lambda: scratch.keep(clean_inspections(feed, rules, grammar, within), *within),
-                "rejected": lambda: quarantine(feed, warehouse),
-                "tables": lambda: warehouse.create(STAR_TABLES),
-            },
-        )
-        yield done["cleaned"]
+    steps = {
+        "cleaned": lambda: scratch.keep(clean(spread(feed, "record_no"))),
+        "rejected": lambda: quarantine(feed, warehouse),
+        "stock": lambda: Stock(warehouse, tables, scratch),
+    }
+    done = run_together(warehouse.spark, steps)
+    return done["cleaned"], done["stock"]
+
+
+def receive_downloads(
+    feed: DataFrame, warehouse: Warehouse, scratch: Scratch, rules: Rules = DEFAULT_RULES
+) -> tuple[StarBatch, Stock]:
+    """``receive`` for a feed whose downloads are each screened on their own and take effect in turn."""
+    clean = partial(clean_inspections, rules=rules, within=[DOWNLOAD])
+    inspections, stock = receive(feed, clean, warehouse, STAR_TABLES, scratch)
+    return successive_batches(inspections, scratch, rules), stock
 
 
 def quarantine(feed: DataFrame, warehouse: Warehouse) -> None:
     """Set the records with a bad id or date aside, each once however often it is loaded."""
     rejects = rejected(feed).withColumn("record_no", F.col("record_no").cast("string"))
-    if warehouse.has(QUARANTINED_RECORDS):
-        # Separate feeds can reuse a record number, so a record is known only if all its fields agree too.
-        rejects = unseen(rejects, warehouse.read(QUARANTINED_RECORDS), rejects.columns)
-    warehouse.append(QUARANTINED_RECORDS, rejects)
+    # Separate feeds can reuse a record number, so a record is known only if all its fields agree too.
+    rejects = rejects.withColumn("fingerprint", fingerprint(*rejects.columns))
+    with Scratch(warehouse.spark, "rejects") as scratch:
+        if warehouse.has(QUARANTINED_RECORDS):
+            rejects = missing_from(warehouse.read(QUARANTINED_RECORDS), rejects, "fingerprint", scratch)
+        warehouse.append(QUARANTINED_RECORDS, rejects)
 
 
-def load_batch(
-    batch: StarBatch, warehouse: Warehouse, on_written: Callable[[Table], None] = lambda table: None
-) -> dict[str, int]:
-    """Append dimensions, then inspections, then violations. Returns the number of rows inserted per table.
+def insert_batch(batch: StarBatch, stock: Stock, store: Store | None = None) -> dict[Table, DataFrame]:
+    """Store what ``stock`` lacks of the dimensions, then the inspections, then the violations; return those rows.
 
     An inspection gets all its citations if none is stored for it, even when its fact is; otherwise it gets none.
-    ``on_written`` is told of each table once its rows are stored.
-    """
-    before = warehouse.star()
-    earlier = {table: before.table(table) for table in STAR_TABLES}
-    with Scratch(warehouse.spark, "overlap") as scratch:
-        already_in = partial(overlap, batch=batch.inspections, scratch=scratch)
-        new_rows = run_together(
-            warehouse.spark,
-            {
-                "dimensions": lambda: append_dimensions(batch.dimensions, before, warehouse),
-                "inspections": lambda: unseen(batch.inspections, already_in(before.facts), ["inspection_id"]),
-                "citations": lambda: numbered(batch.citations_except(already_in(before.violations)), before.violations),
-            },
-        )
-        for table in batch.dimensions:
-            on_written(table)
-        warehouse.append(FACT_INSPECTIONS, resolve_keys(new_rows["inspections"], warehouse.star()))
-        on_written(FACT_INSPECTIONS)
-        warehouse.append(FACT_VIOLATIONS, new_rows["citations"])
-        on_written(FACT_VIOLATIONS)
-
-    inserted = count_rows({table.name: warehouse.added_since(table, rows) for table, rows in earlier.items()})
-    log.info("Inserted %s.", inserted)
-    return inserted
-
-
-def overlap(stored: DataFrame, batch: DataFrame, scratch: Scratch) -> DataFrame:
-    """The batch's inspection ids that ``stored`` has too.
-
-    Once written they have a known size, so when they are few, skipping them takes no shuffle of the batch.
+    Without ``store``, rows are appended to the warehouse.
     """
-    return scratch.keep(stored_among(stored, batch, "inspection_id"))
-
-
-def append_dimensions(candidates: Mapping[Table, DataFrame], stored: Star, warehouse: Warehouse) -> None:
-    """Insert the candidates whose natural key ``stored`` lacks into their dimensions, side by side."""
-
-    def append(table: Table) -> None:
-        rows = unseen(candidates[table], stored.table(table), table.natural_key or [table.key])
-        if table.natural_key:
-            # Also avoid keys that only facts hold, or a new row would adopt some old dangling facts.
-            rows = with_new_keys(rows, table.key, table.natural_key, [stored.table(table), stored.facts])
-        warehouse.append(table, rows)
-
-    run_together(warehouse.spark, {table.name: partial(append, table) for table in candidates})
+    store = store or stock.append
+    steps = {
+        "dimensions": lambda: _insert_dimensions(batch.dimensions, stock, store),
+        "inspections": lambda: stock.not_in(FACT_INSPECTIONS, batch.inspections),
+        "citations": lambda: batch.citations_of(stock.not_in(FACT_VIOLATIONS, batch.cited)),
+    }
+    done = run_together(batch.inspections.sparkSession, steps)
+    known, new_rows = done["dimensions"]
+    dimensions = Star(lambda table: known[table].unionByName(new_rows[table].select(table.columns)))
+    new_rows[FACT_INSPECTIONS] = store(FACT_INSPECTIONS, resolve_keys(done["inspections"], dimensions))
+    new_rows[FACT_VIOLATIONS] = store(FACT_VIOLATIONS, stock.numbered(FACT_VIOLATIONS, done["citations"]))
+    return new_rows
+
+
+def append_dimensions(feed: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> dict[Table, DataFrame]:
+    """Add only the feed's unseen facility labels, places and businesses, and return the added rows by table."""
+    described = clean_location(clean_business(accepted(feed), rules), rules).select(*DIMENSION_COLUMNS)
+    with Scratch(warehouse.spark, "batch") as scratch:
+        steps = {
+            "cleaned": lambda: scratch.keep(described),
+            "stock": lambda: Stock(warehouse, KEYED_DIMENSIONS, scratch),
+        }
+        done = run_together(warehouse.spark, steps)
+        candidates, stock = direct_batch(done["cleaned"], rules).dimensions, done["stock"]
+        _, new_rows = _insert_dimensions({table: candidates[table] for table in KEYED_DIMENSIONS}, stock, stock.append)
+    return new_rows
 
 
 def append_missing_citations(
     feed: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RULES, grammar: Grammar = TAGGED
 ) -> DataFrame:
     """Add the feed's citations to stored inspections that have none yet, and return the added rows."""
-    star = warehouse.star()
-    uncited = star.facts.join(star.violations.select("inspection_id").distinct(), "inspection_id", "left_anti")
-    records = best_versions(usable(feed)).join(uncited.select("inspection_id"), "inspection_id")
-    citations = parse_citations(records, ["inspection_id"], grammar, rules)
-    added = Scratch(warehouse.spark, "citations").keep(numbered(citations, star.violations))
+    star, scratch, key = warehouse.star(), Scratch(warehouse.spark, "citations"), FACT_VIOLATIONS.key
+    cited = star.violations.select("inspection_id").distinct()
+    uncited = star.facts.select("inspection_id").join(cited, "inspection_id", "left_anti")
+    citations = parse_citations(accepted_among(feed, uncited, scratch), ["inspection_id"], grammar, rules)
+    added = scratch.keep(with_new_keys(citations, key, highest_key(star.violations, key)))
     warehouse.append(FACT_VIOLATIONS, added)
-    return added
+    return added.select(key, *citations.columns)
+
+
+def _insert_dimensions(
+    candidates: Mapping[Table, DataFrame], stock: Stock, store: Store
+) -> tuple[dict[Table, DataFrame], dict[Table, DataFrame]]:
+    """Store the unseen candidates of all dimensions at once. Returns the old rows that matter, and the new ones."""
+
+    def insert(table: Table) -> tuple[DataFrame, DataFrame]:
+        known = stock.covering(table, candidates[table])
+        return known, store(table, stock.numbered(table, unseen(candidates[table], known, table.identity)))
+
+    spark = next(iter(candidates.values())).sparkSession
+    done = run_together(spark, {table: partial(insert, table) for table in candidates})
+    return {table: known for table, (known, _) in done.items()}, {table: new for table, (_, new) in done.items()}

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.functions.grammars import DELIMITED
-from platewatch.jobs.loading import load_batch, overlap, quarantine
+from platewatch.jobs.loading import insert_batch, receive
+from platewatch.jobs.stock import Stock
 from platewatch.operators.audits import count_rows
 from platewatch.operators.batches import staged_batch
-from platewatch.operators.citations import numbered, parse_citations
-from platewatch.operators.relational import unseen
-from platewatch.operators.screening import best_versions, usable
+from platewatch.operators.citations import parse_citations
+from platewatch.operators.relational import missing_from, spread
+from platewatch.operators.screening import accepted
 from platewatch.operators.staging import conform_inspections, stage_fields
 from platewatch.rules import DEFAULT_RULES, Rules
 from platewatch.schemas import BIGINT, RAW_INSPECTIONS, RAW_VIOLATIONS, STAGING_TABLES, STAR_TABLES, Field, Table
@@ -31,39 +32,30 @@ def stage_feed(feed: DataFrame, staging: Warehouse, rules: Rules = DEFAULT_RULES
 
     Citations go first, because storing an inspection is what marks it as done.
     """
-    staging.create(STAGING_TABLES)
-    staged = stage_fields(best_versions(usable(feed)), rules).select(*RAW_INSPECTIONS.columns, "violations")
+
+    def stage(records: DataFrame) -> DataFrame:
+        return stage_fields(accepted(records), rules).select(*RAW_INSPECTIONS.columns, "violations")
+
     with Scratch(staging.spark, "staging") as scratch:
-        done = run_together(
-            staging.spark,
-            {
-                "batch": lambda: scratch.keep(staged),
-                "rejected": lambda: quarantine(feed, staging),
-                "own citations": lambda: _own_citations(staging),
-            },
-        )
-        batch = done["batch"]
-        inspections = unseen(batch, overlap(staging.read(RAW_INSPECTIONS), batch, scratch), ["inspection_id"])
-        uncited = unseen(inspections, overlap(done["own citations"], batch, scratch), ["inspection_id"])
+        batch, stock = receive(feed, stage, staging, STAGING_TABLES, scratch)
+        inspections = stock.not_in(RAW_INSPECTIONS, batch)
+        uncited = missing_from(_own_citations(staging, stock), inspections, "inspection_id", scratch)
         citations = parse_citations(uncited, ["inspection_id"], DELIMITED, rules)
-        staging.append(RAW_VIOLATIONS, numbered(citations, staging.read(RAW_VIOLATIONS)))
+        staging.append(RAW_VIOLATIONS, stock.numbered(RAW_VIOLATIONS, citations))
         staging.append(RAW_INSPECTIONS, inspections)
     return _report_sizes(staging, STAGING_TABLES)
 
 
 def build_star(staging: Warehouse, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> dict[str, int]:
     """Insert whatever the staging tables hold and the star lacks. Returns the six star tables' row counts."""
-    staged, violations = staging.read(RAW_INSPECTIONS), staging.read(RAW_VIOLATIONS)
+    staged, violations = spread(staging.read(RAW_INSPECTIONS), "inspection_id"), staging.read(RAW_VIOLATIONS)
     with Scratch(warehouse.spark, "batch") as scratch:
-        done = run_together(
-            warehouse.spark,
-            {
-                "conformed": lambda: scratch.keep(conform_inspections(staged, violations, rules)),
-                "tables": lambda: warehouse.create(STAR_TABLES),
-            },
-        )
-        inspections = done["conformed"]
-        load_batch(staged_batch(inspections, violations, rules), warehouse)
+        steps = {
+            "conformed": lambda: scratch.keep(conform_inspections(staged, violations, rules)),
+            "stock": lambda: Stock(warehouse, STAR_TABLES, scratch),
+        }
+        done = run_together(warehouse.spark, steps)
+        insert_batch(staged_batch(done["conformed"], violations, rules), done["stock"])
     return _report_sizes(warehouse, STAR_TABLES)
 
 
@@ -74,16 +66,16 @@ def run_staged_route(
     return stage_feed(feed, staging, rules) | build_star(staging, warehouse, rules)
 
 
-def _own_citations(staging: Warehouse) -> DataFrame:
+def _own_citations(staging: Warehouse, stock: Stock) -> DataFrame:
     """The citations that this job has written, perhaps in a run that stopped before their inspections were.
 
     Staging can also hold stray citations from before this job's time. The baseline tells those apart.
     """
-    violations = staging.read(RAW_VIOLATIONS)
-    if not staging.has(STAGING_BASELINE) or staging.read(STAGING_BASELINE).isEmpty():
-        highest = F.coalesce(F.max("violation_id"), F.lit(0)).alias("violation_id")
-        staging.append(STAGING_BASELINE, violations.agg(highest))
-    return violations.where(F.col("violation_id") > staging.read(STAGING_BASELINE).first().violation_id)
+    key, violations = RAW_VIOLATIONS.key, stock.rows(RAW_VIOLATIONS)
+    if staging.has(STAGING_BASELINE) and (baseline := staging.read(STAGING_BASELINE).first()):
+        return violations.where(F.col(key) > baseline[key])
+    staging.append(STAGING_BASELINE, staging.spark.range(1, numPartitions=1).withColumn(key, F.lit(stock.highest(key))))
+    return violations.limit(0)
 
 
 def _report_sizes(warehouse: Warehouse, tables: Iterable[Table]) -> dict[str, int]:

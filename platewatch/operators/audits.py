@@ -17,6 +17,7 @@ from platewatch.operators.screening import typed
 from platewatch.operators.star import Star
 from platewatch.rules import DEFAULT_RULES, NO_LICENSE, UNKNOWN_NAME, Rules
 from platewatch.schemas import STAR_TABLES, Table
+from platewatch.session import run_together
 
 
 def feed_quality_profile(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -40,17 +41,15 @@ def feed_quality_profile(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The number of rows of each named table, in one job that reads no column."""
-    spark = next(iter(tables.values())).sparkSession
-    names = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(tables))).alias("table_name"))
-    marks = (rows.select(F.lit(name).alias("table_name"), F.lit(1).alias("mark")) for name, rows in tables.items())
-    return union_all([names, *marks]).groupBy("table_name").agg(F.count("mark").alias("row_count"))
+    """The number of rows of each named table. No column is read."""
+    counts = {name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()}
+    return union_all(count.select(F.lit(name).alias("table_name"), "row_count") for name, count in counts.items())
 
 
 def count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     """``row_counts`` as numbers, in the order of ``tables``."""
-    counts = dict(row_counts(tables).collect())
-    return {name: counts[name] for name in tables}
+    spark = next(iter(tables.values())).sparkSession
+    return run_together(spark, {name: rows.count for name, rows in tables.items()})
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,88 +1,84 @@
 """Candidate rows for all six star tables, as each route derives them from its cleaned inspections."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewatch.functions.grammars import TAGGED, Grammar
 from platewatch.operators import dimensions
 from platewatch.operators.citations import explode_citations
-from platewatch.operators.relational import keep_first, unseen
+from platewatch.operators.relational import keep_first
 from platewatch.operators.staging import conform_violations
 from platewatch.rules import DEFAULT_RULES, Rules
 from platewatch.schemas import DIM_DATE, DIM_ESTABLISHMENT, DIM_FACILITY_TYPE, DIM_GEOGRAPHY, Table
+from platewatch.sources.files import Scratch
+
+DOWNLOAD = "batch_no"
 
 
 @dataclass(frozen=True)
 class StarBatch:
     """Rows that are linked by natural keys and have no surrogate keys yet.
 
-    ``citations_except`` takes the inspection ids to skip and gives the others' citations, ordered by ``entry_no``.
-    Skipping first saves parsing and moving long texts that are stored already.
+    ``inspections`` become the facts. ``citations_of`` takes some rows of ``cited`` and gives their citations, so
+    that long texts which are stored already need not be parsed or moved.
     """
 
     dimensions: Mapping[Table, DataFrame]
     inspections: DataFrame
-    citations_except: Callable[[DataFrame], DataFrame]
-
-
-def direct_batch(inspections: DataFrame, rules: Rules = DEFAULT_RULES, grammar: Grammar = TAGGED) -> StarBatch:
-    """The batch that the direct route makes of its cleaned inspections."""
-    return StarBatch(
-        {
-            DIM_DATE: dimensions.dates(inspections),
-            DIM_FACILITY_TYPE: dimensions.facility_types(inspections, rules),
-            DIM_GEOGRAPHY: dimensions.geographies(inspections, dimensions.newest_wins(), rules),
-            DIM_ESTABLISHMENT: dimensions.establishments(inspections),
-        },
-        inspections,
-        partial(_entries_except, inspections, rules, grammar),
-    )
+    cited: DataFrame
+    citations_of: Callable[[DataFrame], DataFrame]
+
+
+def direct_batch(
+    inspections: DataFrame, rules: Rules = DEFAULT_RULES, grammar: Grammar = TAGGED, within: Sequence[str] = ()
+) -> StarBatch:
+    """The batch that the direct route makes of its cleaned inspections, separately for each ``within`` group."""
+
+    def citations_of(cited: DataFrame) -> DataFrame:
+        return explode_citations(cited, [*within, "inspection_id"], F.col("entries"), grammar, rules)
 
+    candidates = {
+        DIM_DATE: dimensions.dates(inspections, within),
+        DIM_FACILITY_TYPE: dimensions.facility_types(inspections, rules, within),
+        DIM_GEOGRAPHY: dimensions.geographies(inspections, dimensions.newest_wins(), rules, within),
+        DIM_ESTABLISHMENT: dimensions.establishments(inspections, within),
+    }
+    return StarBatch(candidates, inspections, inspections, citations_of)
 
-def successive_batches(inspections: DataFrame, rules: Rules = DEFAULT_RULES, grammar: Grammar = TAGGED) -> StarBatch:
+
+def successive_batches(inspections: DataFrame, scratch: Scratch, rules: Rules = DEFAULT_RULES) -> StarBatch:
     """One batch with the effect of loading several downloads in turn, each cleaned within its ``batch_no``.
 
-    Loads only insert, so for every key the earliest download that brings it decides the row.
+    Loads only insert, so for every key the earliest download that brings it decides the row. All rows keep the
+    ``batch_no`` of that download.
     """
-    download = ["batch_no"]
-    places = dimensions.geographies(inspections, dimensions.newest_wins(), rules, within=download)
-    businesses = dimensions.establishments(inspections, within=download)
-    first_cited = keep_first(inspections.where(F.size("entries") > 0), ["inspection_id"], download)
-    return StarBatch(
-        {
-            DIM_DATE: dimensions.dates(inspections),
-            DIM_FACILITY_TYPE: dimensions.facility_types(inspections, rules),
-            DIM_GEOGRAPHY: keep_first(places, DIM_GEOGRAPHY.natural_key, download),
-            DIM_ESTABLISHMENT: keep_first(businesses, DIM_ESTABLISHMENT.natural_key, download),
-        },
-        keep_first(inspections, ["inspection_id"], download),
-        partial(_entries_except, first_cited, rules, grammar),
+    separate = direct_batch(inspections, rules, within=[DOWNLOAD])
+    candidates = {table: keep_first(rows, table.identity, [DOWNLOAD]) for table, rows in separate.dimensions.items()}
+
+    # An inspection has at most one row per download here. Only its repeats are listed, without any text.
+    version, download, versions = ["inspection_id", DOWNLOAD], F.col(DOWNLOAD), Window.partitionBy("inspection_id")
+    citing = F.when(F.col("total_violations_count") > 0, download)
+    ranked = inspections.select(
+        *version,
+        (download > F.min(download).over(versions)).alias("seen_before"),
+        (download > F.min(citing).over(versions)).alias("cited_before"),
     )
+    repeats = scratch.keep(ranked.where("seen_before"))
+    first_seen = inspections.join(repeats, version, "left_anti")
+    first_cited = inspections.join(repeats.where("cited_before"), version, "left_anti")
+    return StarBatch(candidates, first_seen, first_cited, separate.citations_of)
 
 
 def staged_batch(inspections: DataFrame, violations: DataFrame, rules: Rules = DEFAULT_RULES) -> StarBatch:
     """The batch that the staged route makes of its conformed inspections and its staged violations."""
-
-    def citations_except(skipped: DataFrame) -> DataFrame:
-        wanted = unseen(inspections, skipped, ["inspection_id"])
-        return conform_violations(violations, wanted).withColumnRenamed("violation_id", "entry_no")
-
-    return StarBatch(
-        {
-            DIM_DATE: dimensions.dates(inspections),
-            DIM_FACILITY_TYPE: dimensions.facility_types(inspections, rules),
-            DIM_GEOGRAPHY: dimensions.geographies(inspections, dimensions.lowest_id_wins(), rules),
-            DIM_ESTABLISHMENT: dimensions.first_seen_establishments(inspections),
-        },
-        inspections,
-        citations_except,
-    )
-
-
-def _entries_except(inspections: DataFrame, rules: Rules, grammar: Grammar, skipped: DataFrame) -> DataFrame:
-    wanted = unseen(inspections, skipped, ["inspection_id"])
-    return explode_citations(wanted, ["inspection_id"], F.col("entries"), grammar, rules)
+    candidates = {
+        DIM_DATE: dimensions.dates(inspections),
+        DIM_FACILITY_TYPE: dimensions.facility_types(inspections, rules),
+        DIM_GEOGRAPHY: dimensions.geographies(inspections, dimensions.lowest_id_wins(), rules),
+        DIM_ESTABLISHMENT: dimensions.first_seen_establishments(inspections),
+    }
+    return StarBatch(candidates, inspections, inspections, partial(conform_violations, violations))

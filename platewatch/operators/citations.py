@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from platewatch.functions.grammars import Grammar, entry_code
 from platewatch.functions.labels import severity_tier, severity_weight
 from platewatch.functions.text import cut
-from platewatch.operators.relational import with_new_keys
 from platewatch.rules import DEFAULT_RULES, Rules
 from platewatch.schemas import COUNT_COLUMNS, FACT_VIOLATIONS
 
@@ -38,11 +37,6 @@ def explode_citations(
     )
 
 
-def numbered(citations: DataFrame, stored: DataFrame) -> DataFrame:
-    """Give citations a ``violation_id`` above all those in ``stored``."""
-    return with_new_keys(citations, "violation_id", ["inspection_id", "entry_no"], [stored])
-
-
 def with_tier_counts(records: DataFrame, entries: Column, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add the priority, serious, core and total counts of each record's ``entries``, without exploding them."""
     codes = F.transform(entries, entry_code)

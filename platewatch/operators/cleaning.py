@@ -9,12 +9,12 @@ from platewatch.functions import labels, parsing
 from platewatch.functions.grammars import TAGGED, Grammar
 from platewatch.functions.text import cut, normalize, or_default
 from platewatch.operators.citations import with_tier_counts
-from platewatch.operators.screening import best_versions, usable
+from platewatch.operators.screening import best_versions, typed
 from platewatch.rules import DEFAULT_RULES, NO_LICENSE, UNKNOWN_ADDRESS, UNKNOWN_NAME, Rules
 from platewatch.schemas import COUNT_COLUMNS, DIM_ESTABLISHMENT, DIM_FACILITY_TYPE, DIM_GEOGRAPHY
 
-# What both routes know about an inspection once it is cleaned.
-CLEAN_COLUMNS = (
+# What the dimensions are derived from.
+DIMENSION_COLUMNS = (
     "inspection_id",
     "inspection_date",
     "license_number",
@@ -26,10 +26,9 @@ CLEAN_COLUMNS = (
     "zip_code",
     "latitude",
     "longitude",
-    "inspection_type",
-    "results",
-    "is_failure",
 )
+# What both routes know about an inspection once it is cleaned.
+CLEAN_COLUMNS = (*DIMENSION_COLUMNS, "inspection_type", "results", "is_failure")
 
 
 def license_number(text: Column | str) -> Column:
@@ -38,44 +37,58 @@ def license_number(text: Column | str) -> Column:
 
 
 def name_columns() -> dict[str, Column]:
-    """Normalized names, facility label and address.
+    """The normalized name, alias and facility label.
 
-    They are cut to their stored widths here, once, so that a fact always finds the dimension row made from it.
+    Natural keys are cut to their stored widths once, so that a fact always finds the dimension row made from it.
     """
     name = cut(or_default(normalize("dba_name"), UNKNOWN_NAME), DIM_ESTABLISHMENT.widths["dba_name"])
     facility = or_default(normalize("facility_type"), UNKNOWN_NAME)
-    address = or_default(normalize("address"), UNKNOWN_ADDRESS)
     return {
         "dba_name": name,
         "aka_name": cut(or_default(normalize("aka_name"), name), DIM_ESTABLISHMENT.widths["aka_name"]),
         "facility_name": cut(facility, DIM_FACILITY_TYPE.widths["raw_name"]),
-        "street_address": cut(address, DIM_GEOGRAPHY.widths["street_address"]),
     }
 
 
-def clean_fields(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Clean the business, location and outcome fields of every record, valid or not.
+def street_address(text: Column | str) -> Column:
+    """The normalized address, cut to its stored width."""
+    return cut(or_default(normalize(text), UNKNOWN_ADDRESS), DIM_GEOGRAPHY.widths["street_address"])
 
-    Select the columns you need afterwards; Spark computes and reads only those.
-    """
+
+def clean_business(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Clean the license, names, facility label and risk level of every record, valid or not."""
+    return records.withColumns(
+        {**name_columns(), "license_number": license_number("license_"), "risk_level": labels.risk_level("risk", rules)}
+    )
+
+
+def clean_location(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Clean the address, zip and coordinates of every record, valid or not."""
     cleaned = records.withColumns(
         {
-            **name_columns(),
-            "license_number": license_number("license_"),
-            "risk_level": labels.risk_level("risk", rules),
+            "street_address": street_address("address"),
             "zip_code": parsing.zip_code("zip"),
             "latitude": parsing.decimal_text("latitude"),
             "longitude": parsing.decimal_text("longitude"),
-            "inspection_type": labels.inspection_category("inspection_type", rules),
-            "results": labels.inspection_result("results", rules),
         }
     )
-    return cleaned.withColumns(
+    return cleaned.withColumns(parsing.coordinates_within(F.col("latitude"), F.col("longitude"), rules.box))
+
+
+def clean_outcome(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Standardize the inspection type and result of every record, valid or not, and flag failures."""
+    cleaned = records.withColumns(
         {
-            **parsing.coordinates_within(F.col("latitude"), F.col("longitude"), rules.box),
-            "is_failure": labels.failure_flag(F.col("results")),
+            "inspection_type": labels.inspection_category("inspection_type", rules),
+            "results": labels.inspection_result("results", rules),
         }
     )
+    return cleaned.withColumn("is_failure", labels.failure_flag(F.col("results")))
+
+
+def clean_fields(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Clean the business, location and outcome fields of every record."""
+    return clean_outcome(clean_location(clean_business(records, rules), rules), rules)
 
 
 def clean_inspections(
@@ -86,7 +99,7 @@ def clean_inspections(
     Entries are counted before an inspection's versions meet, so the long violations text crosses the shuffle only
     for callers that keep ``entries``. The other fields are cleaned afterwards, for the best version alone.
     """
-    records = usable(feed).withColumn("entries", grammar.entries(F.col("violations")))
+    records = typed(feed).withColumn("entries", grammar.entries(F.col("violations")))
     inspections = clean_fields(best_versions(with_tier_counts(records, F.col("entries"), rules), within), rules)
     date_key = parsing.date_key("inspection_date").alias("date_key")
     return inspections.select(*within, *CLEAN_COLUMNS, date_key, *COUNT_COLUMNS, "entries")

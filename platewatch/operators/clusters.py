@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.functions.ratios import total
-from platewatch.operators.components import with_component
+from platewatch.operators.components import with_component_figures
 from platewatch.operators.measures import add_up, tally
 from platewatch.operators.relational import lookup, union_all
+from platewatch.operators.salting import salted_join
 from platewatch.operators.star import Star
 from platewatch.rules import NO_LICENSE, UNKNOWN_NAME
 from platewatch.sources.files import Scratch
@@ -26,22 +27,19 @@ def business_lineage(star: Star) -> DataFrame:
     premises = star.facts.select(key, "geography_key").dropna().distinct().join(names, key)
 
     trait = ["license_number", "dba_name", "geography_key"]
-    holders = union_all([licenses, premises])
-    anchors = holders.groupBy(trait).agg(F.min(key).alias("target"), F.count("*").alias("holders"))
-    links = lookup(holders, anchors.where(F.col("holders") > 1), trait, "inner")
-
-    members = with_component(star.establishments.select(key), key, links.select(F.col(key).alias("source"), "target"))
-    lineages = (
-        members.join(tally(star.facts, key), key, "left")
-        .groupBy("component")
-        .agg(
+    with Scratch(licenses.sparkSession, "traits") as scratch:
+        holders = scratch.keep(union_all([licenses, premises]))
+        anchors = holders.groupBy(trait).agg(F.min(key).alias("target"), F.count("*").alias("holders"))
+        links = salted_join(holders, anchors.where(F.col("holders") > 1), trait, "inner", key, join=lookup)
+        return with_component_figures(
+            star.establishments.join(tally(star.facts, key), key, "left").select(key, "inspections", "failures"),
+            key,
+            links.select(F.col(key).alias("source"), "target"),
             F.min(key).alias("lineage_key"),
             F.count("*").alias("lineage_size"),
             total("inspections").alias("lineage_inspections"),
             total("failures").alias("lineage_failures"),
-        )
-    )
-    return lookup(members, lineages, ["component"], "inner").drop("component")
+        ).drop("inspections", "failures")
 
 
 def hotspot_areas(star: Star, cells_per_degree: int = 200, min_inspections: int = 10) -> DataFrame:
@@ -72,17 +70,16 @@ def hotspot_areas(star: Star, cells_per_degree: int = 200, min_inspections: int
 
     around = F.array(*(_cell_id(y + north, x + east) for north, east in _FORWARD_STEPS))
     neighbours = hot.select(F.col("cell").alias("source"), F.explode(around).alias("target"))
-    members = with_component(
-        hot, "cell", neighbours.join(hot.select(F.col("cell").alias("target")), "target", "left_semi")
-    )
-    areas = members.groupBy("component").agg(
+    return with_component_figures(
+        hot,
+        "cell",
+        neighbours.join(hot.select(F.col("cell").alias("target")), "target", "left_semi"),
         F.min_by(y, "cell").alias("area_y"),
         F.min_by(x, "cell").alias("area_x"),
         F.count("*").alias("area_cells"),
         F.sum("cell_inspections").alias("area_inspections"),
         F.sum("cell_failures").alias("area_failures"),
-    )
-    return lookup(members, areas, ["component"], "inner").drop("cell", "component")
+    ).drop("cell")
 
 
 def _cell_id(y: Column, x: Column) -> Column:

@@ -7,10 +7,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewatch.operators.relational import lookup
+from platewatch.operators.salting import salted_join
 from platewatch.session import TASK_EDGES
 from platewatch.sources.files import Scratch
 
@@ -33,15 +33,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
         components = _merged_in_one_task(edges)
         for leaders in reversed(passes):
-            merged = lookup(leaders, components.withColumnRenamed("node", "leader"), ["leader"])
+            merged = salted_join(leaders, components.withColumnRenamed("node", "leader"), ["leader"], "left", "node")
             components = merged.select("node", F.coalesce("component", "leader").alias("component"))
         return Scratch(spark, "components").keep(components)
 
 
-def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
-    """Add the ``component`` of each row's ``node``. A node without links is a component of its own."""
+def with_component_figures(rows: DataFrame, node: str, edges: DataFrame, *figures: Column) -> DataFrame:
+    """Add to the row of each ``node`` aggregates over its whole component. A node without links is one of its own."""
     components = connected_components(edges).withColumnRenamed("node", node)
-    return rows.join(components, node, "left").withColumn("component", F.coalesce("component", node))
+    members = rows.join(components, node, "left").withColumn("component", F.coalesce("component", node))
+    members = Scratch(rows.sparkSession, "members").keep(members)
+    per_component = members.groupBy("component").agg(*figures)
+    return salted_join(members, per_component, ["component"], "inner", node).drop("component")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -57,9 +60,11 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    for end in ("source", "target"):
-        edges = edges.join(leaders.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("leader", end)
-    return _simplified(edges)
+    moved = edges
+    for end, other_end in (("source", "target"), ("target", "source")):
+        renamed = leaders.select(F.col("node").alias(end), F.col("leader").alias(f"new_{end}"))
+        moved = salted_join(moved, renamed, [end], "inner", other_end, like=edges)
+    return _simplified(moved.select(F.col("new_source").alias("source"), F.col("new_target").alias("target")))
 
 
 def _merged_in_one_task(edges: DataFrame) -> DataFrame:

@@ -24,11 +24,12 @@ def lowest_id_wins() -> Column:
     return F.bitwise_not("inspection_id")
 
 
-def dates(inspections: DataFrame) -> DataFrame:
+def dates(inspections: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per date that has an inspection. Weeks start on Monday."""
     day = F.col("inspection_date")
-    days = inspections.select(day).distinct()
+    days = inspections.select(*within, day).distinct()
     return days.select(
+        *within,
         date_key(day).alias("date_key"),
         day.alias("full_date"),
         F.year(day).alias("year"),
@@ -41,9 +42,9 @@ def dates(inspections: DataFrame) -> DataFrame:
     )
 
 
-def facility_types(inspections: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def facility_types(inspections: DataFrame, rules: Rules = DEFAULT_RULES, within: Sequence[str] = ()) -> DataFrame:
     """One row per facility label, with its category."""
-    names = inspections.select(F.col("facility_name").alias("raw_name")).distinct()
+    names = inspections.select(*within, F.col("facility_name").alias("raw_name")).distinct()
     return names.withColumn("standardized_category", facility_category(F.col("raw_name"), rules))
 
 

@@ -6,11 +6,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewatch.functions.ratios import exact_ratio, percentage, ratio, total
+from platewatch.functions.ratios import percentage, ratio, total
 from platewatch.operators.relational import top
 from platewatch.operators.sequences import Lag, look_back
 from platewatch.operators.star import Star
-from platewatch.schemas import COUNT_COLUMNS, FACT_INSPECTIONS
+from platewatch.schemas import COUNT_COLUMNS, DIM_ESTABLISHMENT, DIM_FACILITY_TYPE, DIM_GEOGRAPHY, FACT_INSPECTIONS
 
 VISIT_ORDER = ("inspection_date", "inspection_id")
 ROLLING_VISITS = 3
@@ -61,18 +61,10 @@ def with_dates(facts: DataFrame, star: Star, how: str = "inner") -> DataFrame:
     return facts.join(days, "date_key", how)
 
 
-def with_category(facts: DataFrame, star: Star) -> DataFrame:
-    """Add ``facility_category``, null for an unknown facility type."""
-    categories = star.facility_types.select(
-        "facility_type_key", F.col("standardized_category").alias("facility_category")
-    )
-    return facts.join(categories, "facility_type_key", "left")
-
-
 def of_known_establishments(rows: DataFrame, star: Star) -> DataFrame:
     """Keep the rows whose establishment is in the dimension.
 
-    This keeps or drops whole histories, so it may wait until they have been reduced or are already partitioned.
+    This keeps or drops whole histories, so it may wait until each has been reduced to a few rows.
     """
     return rows.join(star.establishments, "establishment_key", "left_semi")
 
@@ -82,46 +74,50 @@ def visits(star: Star) -> DataFrame:
     return with_dates(star.facts.where(F.col("establishment_key").isNotNull()), star)
 
 
-def with_history(dated_facts: DataFrame) -> DataFrame:
+def with_history(dated_facts: DataFrame, establishments: DataFrame | None = None, how: str = "inner") -> DataFrame:
     """Add the nine history columns, each of which looks only at the visit itself and those before it.
 
     A visit is chronic if it fails right after a failure, or if at least two failures precede it.
+    ``establishments``, if given, is joined by ``how``.
     """
     recent = [f"_failed_{distance}" for distance in range(1, ROLLING_VISITS + 1)]
     rows = look_back(
-        dated_facts.withColumn("_failed", failed().cast("int")),
+        dated_facts,
         "establishment_key",
         VISIT_ORDER,
         lags={
             "prev_inspection_date": Lag("inspection_date"),
-            "prev_was_failure": Lag("is_failure"),
             "prev_result": Lag("results"),
-            **{name: Lag("_failed", distance) for distance, name in enumerate(recent, start=1)},
+            **{name: Lag("is_failure", distance) for distance, name in enumerate(recent, start=1)},
         },
-        totals={"cumulative_prior_failures": F.col("_failed"), "_earlier": F.lit(1)},
-    )
-    again = failed() & F.col("prev_was_failure").eqNullSafe(1)
-    recent_failures = reduce(operator.add, (F.coalesce(name, F.lit(0)) for name in recent))
-    recent_rate = exact_ratio(recent_failures, F.least("_earlier", F.lit(ROLLING_VISITS)))
-    return rows.withColumns(
-        {
-            "days_since_prior_inspection": F.coalesce(F.datediff("inspection_date", "prev_inspection_date"), F.lit(0)),
-            "is_consecutive_failure": again.cast("int"),
-            "rolling_3_prior_failure_rate": recent_rate.cast("double"),
-            "inspection_visit_number": F.col("_earlier") + 1,
-            "is_chronic_offender": (again | (F.col("cumulative_prior_failures") >= CHRONIC_FAILURES)).cast("int"),
-        }
-    ).drop("_failed", "_earlier", *recent)
+        totals={"cumulative_prior_failures": failed().cast("int")},
+        groups=establishments,
+        how=how,
+    ).withColumnsRenamed({"place": "inspection_visit_number"})
+    was_failure = [F.col(name).eqNullSafe(1) for name in recent]
+    rolling = {
+        "_failures": reduce(operator.add, (flag.cast("int") for flag in was_failure)),
+        "_visits": F.least(F.col("inspection_visit_number") - 1, F.lit(ROLLING_VISITS)),
+    }
+    again = failed() & was_failure[0]
+    features = {
+        "prev_was_failure": F.col(recent[0]),
+        "days_since_prior_inspection": F.coalesce(F.datediff("inspection_date", "prev_inspection_date"), F.lit(0)),
+        "is_consecutive_failure": again.cast("int"),
+        "rolling_3_prior_failure_rate": ratio("_failures", "_visits"),
+        "is_chronic_offender": (again | (F.col("cumulative_prior_failures") >= CHRONIC_FAILURES)).cast("int"),
+    }
+    return rows.withColumns(rolling).withColumns(features).drop(*rolling, *recent)
 
 
 def establishment_histories(star: Star) -> DataFrame:
     """The risk mart without facility and location. Names are joined last, so the sort moves narrow rows."""
-    return with_history(visits(star)).join(star.establishments, "establishment_key")
+    return with_history(visits(star), star.establishments)
 
 
 def inspection_history(star: Star) -> DataFrame:
     """Every fact of a known establishment and date, with its business, facility category and location."""
-    return _located(visits(star).join(star.establishments, "establishment_key"), star).select(*VISIT_COLUMNS)
+    return _located(star.describe(visits(star), DIM_ESTABLISHMENT), star).select(*VISIT_COLUMNS)
 
 
 def risk_mart(star: Star) -> DataFrame:
@@ -148,14 +144,6 @@ def mart_summary(mart: DataFrame) -> DataFrame:
     return mart.agg(F.count("*").alias("mart_rows"), total("is_chronic_offender").alias("chronic_rows"))
 
 
-def history_summary(star: Star) -> DataFrame:
-    """``mart_summary`` without a stored mart. Each history is summed up before its establishment is looked up."""
-    histories = with_history(visits(star)).groupBy("establishment_key")
-    sums = histories.agg(F.count("*").alias("visits"), F.sum("is_chronic_offender").alias("flagged"))
-    known = sums.join(star.establishments, "establishment_key")
-    return known.agg(total("visits").alias("mart_rows"), total("flagged").alias("chronic_rows"))
-
-
 def top_chronic_incidents(mart: DataFrame, count: int = 5) -> DataFrame:
     """The flagged inspections with the worst record behind them. One business can fill the list."""
     flagged = mart.where(F.col("is_chronic_offender") == 1).select(
@@ -191,7 +179,7 @@ def backfilled_facts(star: Star) -> DataFrame:
         column: F.when(F.col("_known"), F.col(source).cast("int")).otherwise(F.col(column))
         for column, source in sources.items()
     }
-    updated = with_history(dated.where(placed)).join(known, "establishment_key", "left").withColumns(filled)
+    updated = with_history(dated.where(placed), known, how="left").withColumns(filled)
     return updated.select(FACT_INSPECTIONS.columns).unionByName(dated.where(~placed).select(FACT_INSPECTIONS.columns))
 
 
@@ -199,9 +187,10 @@ def failure_follow_up(star: Star) -> DataFrame:
     """Per year and facility category: how soon a failure gets its next visit, and how often that fails too."""
     newest_first = [-F.unix_date("inspection_date"), F.bitwise_not("inspection_id")]
     following = {"next_date": Lag("inspection_date"), "next_failure": Lag("is_failure")}
-    failures = look_back(visits(star), "establishment_key", newest_first, lags=following).where(failed())
+    known = star.establishments.select("establishment_key")
+    failures = look_back(visits(star), "establishment_key", newest_first, following, groups=known).where(failed())
     return (
-        with_category(of_known_establishments(failures, star), star)
+        _categorized(failures, star)
         .groupBy("inspection_year", "facility_category")
         .agg(
             F.count("*").alias("failures"),
@@ -215,5 +204,10 @@ def failure_follow_up(star: Star) -> DataFrame:
     )
 
 
-def _located(rows: DataFrame, star: Star) -> DataFrame:
-    return with_category(rows, star).join(star.geographies, "geography_key", "left")
+def _categorized(facts: DataFrame, star: Star) -> DataFrame:
+    described = star.describe(facts, DIM_FACILITY_TYPE, how="left")
+    return described.withColumnRenamed("standardized_category", "facility_category")
+
+
+def _located(facts: DataFrame, star: Star) -> DataFrame:
+    return star.describe(_categorized(facts, star), DIM_GEOGRAPHY, how="left")

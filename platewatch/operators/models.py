@@ -3,7 +3,7 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import FeatureHasher, HashingTF, NGram
+from pyspark.ml.feature import FeatureHasher, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,7 +60,7 @@ def score_failure_risk(mart: DataFrame, cut_off: date) -> DataFrame:
 def suggest_severity(violations: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Learn tiers from the comments of coded citations, and predict them for uncoded and held-out ones.
 
-    The model is naive Bayes over words and word pairs, which takes one pass over the training texts.
+    The model is naive Bayes over the words of a text, which takes one pass over the training texts.
     """
     code = F.col("violation_code")
     uncoded = F.coalesce(code, F.lit(NO_CODE)) == NO_CODE
@@ -73,10 +73,7 @@ def suggest_severity(violations: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
         F.when(~uncoded, severity_tier(code, rules)).alias("code_tier"),
         F.regexp_extract_all(F.upper(F.lower(text)), F.lit(r"[\p{L}\p{N}]+"), 0).alias("words"),
     )
-    terms = NGram(
-        n=2, inputCol="words", outputCol="pairs"
-    ).transform(citations).withColumn("terms", F.concat("words", "pairs"))
-    examples = HashingTF(inputCol="terms", outputCol="features", numFeatures=2**17, binary=True).transform(terms)
+    examples = HashingTF(inputCol="words", outputCol="features", numFeatures=2**17, binary=True).transform(citations)
 
     is_training = F.col("row_kind") == "training"
     training, asked = examples.where(is_training), examples.where(~is_training)
@@ -85,7 +82,8 @@ def suggest_severity(violations: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
     if len(tiers) < 2:
         return asked.select(*reported, F.lit(tiers[0] if tiers else CORE_TIER).alias("predicted_tier"))
 
-    model = NaiveBayes().fit(training.withColumn("label", F.array_position(F.lit(tiers), F.col("code_tier")) - 1))
-    return model.transform(asked).select(
-        *reported, F.lit(tiers)[F.col("prediction").cast("int")].alias("predicted_tier")
-    )
+    labelled = training.withColumn("label", F.array_position(F.lit(tiers), F.col("code_tier")) - 1)
+    # Most hash buckets stay empty. A whole pseudo-count in each would drown out the words of the rarer tiers.
+    model = NaiveBayes(smoothing=0.01).fit(labelled)
+    predicted = F.lit(tiers)[F.col("prediction").cast("int")]
+    return model.transform(asked).select(*reported, predicted.alias("predicted_tier"))

@@ -9,15 +9,16 @@ from platewatch.functions.labels import first_match, is_one_of
 from platewatch.functions.parsing import days_until
 from platewatch.operators.history import VISIT_ORDER, visits
 from platewatch.operators.profiles import risk_profiles
-from platewatch.operators.relational import lookup, top
+from platewatch.operators.relational import top
 from platewatch.operators.sequences import look_back
 from platewatch.operators.star import Star
-from platewatch.operators.zips import hotspot_scores
+from platewatch.operators.zips import score_hotspots, zip_totals
 from platewatch.rules import CLOSED_RESULTS, DEFAULT_RULES, UP_TO_DATE, Rules
 from platewatch.sources.files import Scratch
 
 _BUSINESS = ("license_number", "dba_name", "aka_name", "risk_level")
 _LOCATION = ("street_address", "zip_code", "latitude", "longitude")
+_TASK = ("license_number", "dba_name", "zip_code", "overdue_status", "days_overdue", "is_chronic_offender")
 
 
 def latest_visits(star: Star, located: bool = True) -> DataFrame:
@@ -91,15 +92,8 @@ def inspection_worklist(star: Star, as_of: date | None = None, rules: Rules = DE
     """All overdue establishments, ranked within their zip: most urgent mandate, chronic first, longest overdue."""
     overdue = with_overdue_status(latest_visits(star), as_of, rules).where(F.col("overdue_status") != UP_TO_DATE)
     chronic = risk_profiles(visits(star)).select("establishment_key", "is_chronic_offender")
-    pending = overdue.join(chronic, "establishment_key").select(
-        "establishment_key",
-        "license_number",
-        "dba_name",
-        "zip_code",
-        "overdue_status",
-        (F.col("days_since_last_inspection") - F.col("inspection_mandate_days")).alias("days_overdue"),
-        "is_chronic_offender",
-    )
+    overdue = overdue.withColumn("days_overdue", F.col("days_since_last_inspection") - F.col("inspection_mandate_days"))
+    pending = overdue.join(chronic, "establishment_key").select("establishment_key", *_TASK)
     # Ranking reads its input more than once, and this list is far smaller than the facts behind it.
     pending = Scratch(pending.sparkSession, "worklist").keep(pending)
 
@@ -113,7 +107,6 @@ def inspection_worklist(star: Star, as_of: date | None = None, rules: Rules = DE
         "dba_name",
         "establishment_key",
     ]
-    ranked = look_back(pending, "zip_code", order, totals={"ahead": F.lit(1)})
-    scores = hotspot_scores(star, rules).select("zip_code", "composite_hotspot_score")
-    listed = lookup(ranked, scores, ["zip_code"]).withColumn("rank_in_zip", F.col("ahead") + 1)
-    return listed.drop("establishment_key", "ahead")
+    scores = score_hotspots(zip_totals(star.facts, star), rules).select("zip_code", "composite_hotspot_score")
+    ranked = look_back(pending, "zip_code", order, groups=scores, how="left")
+    return ranked.select(*_TASK, "composite_hotspot_score", F.col("place").alias("rank_in_zip"))

@@ -1,6 +1,5 @@
 """Raw records from the logged responses of the paged JSON feed."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +7,6 @@ from pyspark.sql import functions as F
 
 from platewatch.functions.ratios import total
 from platewatch.operators.relational import keep_first, lookup
-from platewatch.operators.sequences import look_back
 from platewatch.schemas import FEED_FIELDS
 from platewatch.sources.files import Scratch
 
@@ -26,13 +24,13 @@ class Extraction:
     runs: DataFrame
 
 
-def decoded(responses: DataFrame, fields: Sequence[str] = FEED_FIELDS) -> DataFrame:
-    """Add the parsed form of each ``body``, which ``page_records`` reads. Only ``fields`` are kept, as text.
+def decoded(responses: DataFrame) -> DataFrame:
+    """Add the parsed form of each ``body``, which ``page_records`` reads. Only the feed's fields are kept, as text.
 
     Spark's parser takes a lone object for an array and overlooks trailing text. Inside an envelope with a closing
     field, both become errors.
     """
-    record = ", ".join(f"{field} string" for field in fields)
+    record = ", ".join(f"{field} string" for field in FEED_FIELDS)
     schema = f"content array<array<struct<{record}>>>, closed boolean, damage string"
     body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
     envelope = F.concat(F.lit('{"content":['), body, F.lit('],"closed":true}'))
@@ -64,28 +62,22 @@ def extract(responses: DataFrame) -> Extraction:
     Of several responses for one offset, the first good one counts. A run's ``ending`` is 'complete' after a short
     or empty page, 'error' if every request for its next page failed, and otherwise 'missing_page'.
 
-    The stopping rules need only each page's size, so they run on an index without the bodies.
+    Bodies are parsed once and written out. The stopping rules then need only an index of the pages' sizes.
     """
     scratch = Scratch(responses.sparkSession, "pages")
-    index = scratch.keep(_page_index(responses))
-    offset, size = F.col("row_offset"), F.col("size")
-    index = look_back(index, "run_id", ["row_offset"], totals={"records_before": size})
-
-    in_place, is_short = offset == F.col("records_before"), (size == 0) | (size < F.col("row_limit"))
-    first_excluded = F.when(size.isNotNull() & ~in_place, offset).when(is_short, offset + 1)
-    stops = index.groupBy("run_id").agg(F.min(first_excluded).alias("stop"))
-    reached = in_place & (F.col("stop").isNull() | (offset < F.col("stop")))
-    index = scratch.keep(lookup(index, stops, ["run_id"]).withColumn("reached", reached))
-
-    taken = F.col("reached") & size.isNotNull()
-    ending = F.when(F.bool_or(taken & is_short), "complete").when(F.bool_or(F.col("reached") & size.isNull()), "error")
+    items = scratch.keep(_items(responses))
+    index = scratch.keep(_with_reach(_page_index(items)))
+
+    size, reached = F.col("size"), F.col("reached")
+    taken = reached & size.isNotNull()
+    ending = F.when(F.bool_or(taken & F.col("is_last")), "complete").when(F.bool_or(reached & size.isNull()), "error")
     runs = index.groupBy("run_id").agg(
         F.count_if(taken).alias("pages_taken"),
         total(F.when(taken, size)).alias("records_taken"),
         ending.otherwise("missing_page").alias("ending"),
     )
-    pages = distinct_responses(responses).join(index.where(taken).select("page_id"), "page_id")
-    return Extraction(explode_records(decoded(pages), "run_id", "row_offset"), runs)
+    records = items.join(index.where(taken & (size > 0)), "log_row", "left_semi")
+    return Extraction(records.select(*RECORD_PLACE, *FEED_FIELDS), runs)
 
 
 def as_feed(records: DataFrame) -> DataFrame:
@@ -93,12 +85,35 @@ def as_feed(records: DataFrame) -> DataFrame:
     return records.withColumn("record_no", F.struct(*RECORD_PLACE))
 
 
-def _page_index(responses: DataFrame) -> DataFrame:
-    """Per run and offset, the id, limit and size of the first good response; nulls if there was none."""
-    sized = decoded(responses, FEED_FIELDS[:1]).withColumn("size", F.array_size(page_records()))
-    good_id = F.when(F.col("size").isNotNull(), F.col("page_id"))
-    return sized.groupBy("run_id", "row_offset").agg(
-        F.min(good_id).alias("page_id"),
-        F.min_by("row_limit", good_id).alias("row_limit"),
-        F.min_by("size", good_id).alias("size"),
-    )
+def _items(responses: DataFrame) -> DataFrame:
+    """One row per record, or a single one for a response without any. ``log_row`` tells copies of a response apart."""
+    response = ("log_row", "page_id", "run_id", "row_offset", "row_limit")
+    parsed = decoded(responses).withColumns({"log_row": F.monotonically_increasing_id(), "records": page_records()})
+    sized = parsed.select(*response, F.array_size("records").alias("size"), "records")
+    items = sized.select(*response, "size", F.posexplode_outer("records").alias("position", "record"))
+    return items.select(*response, "size", (F.coalesce("position", F.lit(0)) + 1).alias("item_no"), "record.*")
+
+
+def _page_index(items: DataFrame) -> DataFrame:
+    """Per run and offset, the log row and size of the first good response; nulls if there was none."""
+    size = F.col("size")
+    page = F.struct("page_id", "log_row", size, ((size == 0) | (size < F.col("row_limit"))).alias("is_last"))
+    offsets = items.where(F.col("item_no") == 1).groupBy("run_id", "row_offset")
+    return offsets.agg(F.min(F.when(size.isNotNull(), page)).alias("page")).select("run_id", "row_offset", "page.*")
+
+
+def _with_reach(index: DataFrame) -> DataFrame:
+    """Add whether the run has ``reached`` each offset.
+
+    A page is in line if it starts at 0 or where a full page ends. Up to the first page that is not, or that is the
+    last, such pages can only form one chain from 0. So no run has to be walked, or even sorted.
+    """
+    offset, size, is_last = F.col("row_offset"), F.col("size"), F.col("is_last")
+    ends = index.where(~is_last).select("run_id", (offset + size).alias("row_offset"), F.lit(True).alias("follows"))
+    linked = index.join(ends.distinct(), ["run_id", "row_offset"], "left")
+    in_line = (offset == 0) | F.col("follows").isNotNull()
+
+    first_excluded = F.when(size.isNotNull() & ~in_line, offset).when(is_last, offset + 1)
+    stops = linked.groupBy("run_id").agg(F.min(first_excluded).alias("stop"))
+    reached = in_line & (F.col("stop").isNull() | (offset < F.col("stop")))
+    return lookup(linked, stops, ["run_id"]).withColumn("reached", reached)

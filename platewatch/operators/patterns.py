@@ -39,7 +39,7 @@ def recurrent_violations(star: Star, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """
     pair = ["establishment_key", "violation_code"]
     block_size = SEGMENT_ROWS.get(star.facts.sparkSession)
-    numbered = look_back(visits(star), "establishment_key", VISIT_ORDER, totals={"visit": F.lit(1)})
+    numbered = look_back(visits(star), "establishment_key", VISIT_ORDER).withColumnRenamed("place", "visit")
     priority = cited_codes(star).where(F.col("violation_code").between(*rules.priority_codes))
     cited = numbered.join(priority, "inspection_id").withColumn("block", F.floor(F.col("visit") / block_size))
 

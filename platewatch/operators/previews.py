@@ -37,10 +37,7 @@ def most_cited_facilities(inspections: DataFrame, violations: DataFrame, count:
 
 def star_preview(star: Star, count: int = 5) -> DataFrame:
     """The newest facts that find a row in all four dimensions."""
-    joined = star.facts
-    for table in DIMENSIONS:
-        joined = joined.join(star.table(table), table.key)
-    described = joined.select(
+    described = star.describe(star.facts, *DIMENSIONS).select(
         "inspection_id",
         F.col("full_date").alias("inspection_date"),
         F.col("dba_name").alias("establishment_name"),

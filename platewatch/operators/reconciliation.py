@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from platewatch.functions.grammars import DELIMITED, TAGGED, entry_code
 from platewatch.functions.labels import facility_category
+from platewatch.functions.parsing import date_key
 from platewatch.operators.citations import with_tier_counts
-from platewatch.operators.cleaning import clean_fields, clean_inspections
-from platewatch.operators.screening import best_versions, usable
+from platewatch.operators.cleaning import clean_fields, clean_outcome
+from platewatch.operators.screening import accepted_among, best_versions, typed, usable
 from platewatch.operators.staging import conform_fields, stage_fields
 from platewatch.rules import DEFAULT_RULES, Rules
 from platewatch.schemas import FEED_FIELDS
+from platewatch.sources.files import Scratch
 
 _OUTCOME = ("results", "is_failure", "priority_violations_count", "total_violations_count")
 
@@ -38,8 +40,10 @@ def ignored_corrections(feed: DataFrame, facts: DataFrame, rules: Rules = DEFAUL
     """Each stored value that the feed now reports differently. Loads only insert, so they never pick these up."""
     fields = ("date_key", "inspection_type", *_OUTCOME)
     stored = facts.select("inspection_id", F.struct(*fields).alias("stored"))
-    reported = clean_inspections(feed, rules).select("inspection_id", F.struct(*fields).alias("feed"))
-    return _differences(reported.join(stored, "inspection_id"), "stored", "feed", fields)
+    records = accepted_among(feed, stored, Scratch(feed.sparkSession, "corrections"))
+    counted = with_tier_counts(clean_outcome(records, rules), TAGGED.entries(F.col("violations")), rules)
+    reported = counted.withColumn("date_key", date_key("inspection_date")).withColumn("feed", F.struct(*fields))
+    return _differences(reported, "stored", "feed", fields)
 
 
 def parser_losses(feed: DataFrame) -> DataFrame:
@@ -49,7 +53,7 @@ def parser_losses(feed: DataFrame) -> DataFrame:
         "direct": F.transform(TAGGED.entries(text), entry_code),
         "staged": F.transform(DELIMITED.entries(text), entry_code),
     }
-    records = best_versions(usable(feed).withColumns(codes))
+    records = best_versions(typed(feed).withColumns(codes))
     cited = records.select(
         "inspection_id",
         F.size("direct").alias("direct_entries"),

@@ -6,6 +6,20 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from platewatch.session import estimated_bytes, fits_broadcast
+from platewatch.sources.files import Scratch
+
+# Spark reads files smaller than this with only a few tasks, though a far smaller piece of text is worth one.
+_FEW_SPLITS_BYTES = 16 * 2**20
+_TEXT_BYTES_PER_TASK = 256 * 2**10
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal a small input that is costly to parse out over the cores. A large one has splits enough and stays put."""
+    size = estimated_bytes(rows)
+    tasks = min(size // _TEXT_BYTES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, key) if tasks > 1 and size < _FEW_SPLITS_BYTES else rows
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that one of them lacks is null there."""
@@ -37,6 +51,18 @@ def stored_among(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return stored.select(key).distinct().join(batch.select(key), key, "left_semi")
 
 
+def missing_from(stored: DataFrame, batch: DataFrame, key: str, scratch: Scratch) -> DataFrame:
+    """The rows of ``batch`` whose ``key`` no row of ``stored`` has.
+
+    If the stored keys are too many to broadcast, those that the batch shares are written out first. They then have
+    a known size, and as long as they are few, the batch is not shuffled either.
+    """
+    taken = stored.select(key)
+    if not fits_broadcast(taken):
+        taken = scratch.keep(stored_among(taken, batch, key))
+    return batch.join(taken, key, "left_anti")
+
+
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1) -> DataFrame:
     """The first ``count`` rows of each key.
 
@@ -52,14 +78,16 @@ def top(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame
     return leaders.select(F.row_number().over(Window.orderBy(*order)).alias("rank_no"), "*")
 
 
-def with_new_keys(rows: DataFrame, key: str, identity: Sequence[str], taken: Sequence[DataFrame] = ()) -> DataFrame:
-    """Add a distinct positive ``key`` above every value that this column has in the ``taken`` tables.
+def highest_key(rows: DataFrame, key: str) -> int:
+    """The number above which new values of ``key`` are free and positive."""
+    return max(rows.agg(F.max(key)).first()[0] or 0, 0)
+
+
+def with_new_keys(rows: DataFrame, key: str, above: int = 0, order: Sequence[str] = ()) -> DataFrame:
+    """Give each row a distinct ``key`` that is greater than ``above``.
 
-    Each task numbers its rows within a range of its own, so nothing is shuffled and keys have gaps. Sorting by
-    the unique ``identity`` columns first makes a retried task hand out the same keys again.
+    Each task numbers its rows within a range of its own, so nothing is shuffled and keys have gaps. Unless that
+    task also writes the rows, give their unique columns as ``order``, so that a retry hands out the same keys.
     """
-    floor = F.lit(0)
-    if taken:
-        highest = union_all(table.select(key) for table in taken).agg(F.max(key)).first()[0]
-        floor = F.lit(max(highest or 0, 0))
-    return rows.sortWithinPartitions(*identity).select((F.monotonically_increasing_id() + floor + 1).alias(key), "*")
+    rows = rows.sortWithinPartitions(*order) if order else rows
+    return rows.withColumn(key, F.monotonically_increasing_id() + (above + 1))

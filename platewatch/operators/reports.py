@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from platewatch.functions.labels import is_one_of
 from platewatch.functions.parsing import days_until
 from platewatch.functions.ratios import exact_ratio, percentage, ratio, total
-from platewatch.operators.history import failed, of_known_establishments, visits, with_category
+from platewatch.operators.history import failed, of_known_establishments, visits
 from platewatch.operators.measures import add_up, tally
 from platewatch.operators.relational import top
 from platewatch.operators.star import Star
 from platewatch.rules import CONDITIONAL_PASS, FAIL, PASS
+from platewatch.schemas import DIM_FACILITY_TYPE, DIM_GEOGRAPHY
 
 _VIOLATION = ("violation_code", "violation_description", "severity_tier")
 _OFFENDER = ("license_number", "dba_name", "risk_level")
@@ -166,24 +167,24 @@ def dashboard_cube(star: Star) -> DataFrame:
 
     ``total_level`` adds 4, 2 and 1 for a rolled-up year, zip and category, to tell subtotals from real nulls.
     """
-    sites = tally(visits(star), "establishment_key", "geography_key", "facility_type_key", "inspection_year")
-    cells = with_category(of_known_establishments(sites, star), star).join(star.geographies, "geography_key", "left")
     axes = ("inspection_year", "zip_code", "facility_category")
-    cube = cells.cube(*axes).agg(
-        F.grouping_id().cast("int").alias("total_level"),
-        F.sum("inspections").alias("total_inspections"),
-        F.count_distinct("establishment_key").alias("establishments"),
-        F.sum("failures").alias("failed_inspections"),
-        F.sum("priority_violations").alias("total_priority_violations"),
-    )
-    return cube.select(
+    located = star.describe(visits(star), DIM_FACILITY_TYPE, DIM_GEOGRAPHY, how="left")
+    cells = tally(located.withColumnRenamed("standardized_category", "facility_category"), "establishment_key", *axes)
+
+    # A distinct count in a plain cube would shuffle every cell eight times. With each establishment's cells in one
+    # partition, its duplicates vanish there, and only the subtotals move on.
+    cells = of_known_establishments(cells.repartition("establishment_key"), star)
+    levels = cells.withColumn("total_level", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(axes) - 1))))
+    kept = {axis: F.when(F.getbit("total_level", F.lit(bit)) == 0, F.col(axis)) for bit, axis in enumerate(axes[::-1])}
+    per_establishment = add_up(levels.withColumns(kept), ["establishment_key", "total_level", *axes])
+    return add_up(per_establishment, ["total_level", *axes], F.count("*").alias("establishments")).select(
         "total_level",
         *axes,
-        "total_inspections",
+        F.col("inspections").alias("total_inspections"),
         "establishments",
-        "failed_inspections",
-        percentage("failed_inspections", "total_inspections").alias("failure_rate_pct"),
-        "total_priority_violations",
+        F.col("failures").alias("failed_inspections"),
+        percentage("failures", "inspections").alias("failure_rate_pct"),
+        F.col("priority_violations").alias("total_priority_violations"),
     )
 
 

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from platewatch.functions.parsing import calendar_date, whole_number
 from platewatch.operators.relational import keep_first, top
 from platewatch.schemas import FEED_FIELDS
+from platewatch.sources.files import Scratch
+
+_IDENTITY = ("record_no", "inspection_id", "inspection_date")
 
 
 def typed(feed: DataFrame) -> DataFrame:
@@ -22,12 +25,29 @@ def typed(feed: DataFrame) -> DataFrame:
 
 def usable(feed: DataFrame) -> DataFrame:
     """All versions of every inspection that have a good id and date, both typed."""
-    return typed(feed).where(F.col("inspection_id").isNotNull() & F.col("inspection_date").isNotNull())
+    return typed(feed).dropna(subset=["inspection_id", "inspection_date"])
 
 
 def best_versions(records: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """One usable record per inspection and ``within`` group: the newest date, then the latest arrival."""
-    return keep_first(records, [*within, "inspection_id"], [F.desc("inspection_date"), F.desc("record_no")])
+    """Of ``typed`` records, the usable one per inspection and ``within`` group: newest date, then latest arrival."""
+    best = keep_first(records, ["inspection_id", *within], [F.desc_nulls_last("inspection_date"), F.desc("record_no")])
+    # As one test of both values, this stays behind the window. In front of it, it would parse them a second time.
+    return best.where(_fault(F.col("inspection_id"), F.col("inspection_date")).isNull())
+
+
+def accepted(feed: DataFrame) -> DataFrame:
+    """The record that counts for each inspection, with its id and date typed."""
+    return best_versions(typed(feed))
+
+
+def accepted_among(feed: DataFrame, inspections: DataFrame, scratch: Scratch) -> DataFrame:
+    """The accepted records of just the given ``inspections``, with these inspections' columns.
+
+    The choice is made on ids and dates alone. Once written it has a known size, so when it is small, the feed's
+    long texts are only scanned for it and never shuffled.
+    """
+    chosen = accepted(feed.select(*_IDENTITY)).join(inspections, "inspection_id")
+    return feed.drop("inspection_id", "inspection_date").join(scratch.keep(chosen), "record_no")
 
 
 def rejected(feed: DataFrame) -> DataFrame:
@@ -38,16 +58,16 @@ def rejected(feed: DataFrame) -> DataFrame:
 
 def verdicts(feed: DataFrame) -> DataFrame:
     """Every record's parsed id and date, and whether it is accepted, superseded, or has a bad id or date."""
-    records = feed.select("record_no", "inspection_id", "inspection_date")
+    records = feed.select(*_IDENTITY)
     # Joining back on the unique record number keeps an id with very many versions spread over all tasks.
-    winners = best_versions(usable(records)).select("record_no", F.lit("accepted").alias("verdict"))
+    winners = accepted(records).select("record_no", F.lit("accepted").alias("verdict"))
     verdict = F.coalesce(_fault(F.col("inspection_id"), F.col("inspection_date")), "verdict", F.lit("superseded"))
     return typed(records).join(winners, "record_no", "left").withColumn("verdict", verdict)
 
 
 def newest_records(feed: DataFrame, count: int, page_size: int, offset: int = 0) -> DataFrame:
     """The ``count`` inspections that a limited download sees after ``offset``, with their rank and page."""
-    ranked = top(best_versions(usable(feed)), [F.desc("inspection_date"), F.desc("inspection_id")], offset + count)
+    ranked = top(accepted(feed), [F.desc("inspection_date"), F.desc("inspection_id")], offset + count)
     page_no = F.ceil(F.col("rank_no") / page_size).cast("int")
     return ranked.where(F.col("rank_no") > offset).withColumn("page_no", page_no)
 

@@ -13,12 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewatch.operators.relational import lookup
-from platewatch.session import SEGMENT_ROWS
+from platewatch.operators.salting import MIN_DRAWS, draw
 
 # Bounds the cut points and the per-segment hand-overs, which are the only data collected or broadcast.
 MAX_CUTS = 16_384
-# A group that is drawn less often than this is too small to be worth cutting.
-MIN_CUTS_PER_GROUP = 4
 
 
 class Lag(NamedTuple):
@@ -28,39 +26,50 @@ class Lag(NamedTuple):
     distance: int = 1
 
 
+class _Cuts(NamedTuple):
+    """Each oversized group's sorted ``_cuts`` and their ``_count``, and the greatest such count."""
+
+    points: DataFrame
+    most: int
+
+
 def look_back(
     rows: DataFrame,
     key: str,
     order: Sequence[Column | str],
     lags: Mapping[str, Lag] | None = None,
     totals: Mapping[str, Column] | None = None,
+    groups: DataFrame | None = None,
+    how: str = "inner",
 ) -> DataFrame:
     """Add columns that describe the rows before each row of its group. Null keys form one group.
 
-    ``order`` is ascending and must be unique within a group. Each of ``lags`` is null where the group has no such
-    earlier row. Each of ``totals`` sums an expression over all earlier rows and starts at 0.
+    ``order`` is ascending and must be unique within a group. ``place`` numbers a group's rows from 1. Each of
+    ``lags`` is null where the group has no such earlier row. Each of ``totals`` sums an expression over all earlier
+    rows and starts at 0. ``groups``, a table with one row per key, is joined by ``how`` where the window has left
+    the rows, which saves shuffling them again.
 
     Calling this scans the key and order columns once, to find the oversized groups.
     """
     lags, totals = lags or {}, totals or {}
-    segmented = _cut_oversized_groups(rows, key, order)
-    if segmented is None:
-        return rows.withColumns(_window_columns([key], order, lags, totals))
+    positioned = rows.withColumn("_position", F.struct(*order))
+    cuts = _cut_points(positioned, key)
+    if cuts is None:
+        rows = rows.withColumns(_window_columns([key], order, lags, totals))
+        return rows if groups is None else rows.join(groups, key, how)
 
     segment = [key, "_segment"]
-    place = F.row_number().over(Window.partitionBy(*segment).orderBy(*order))
-    within = segmented.drop("_position", "_is_cut").withColumns(
-        {**_window_columns(segment, order, lags, totals), "_place": place}
-    )
-    handed_over = _hand_overs(segmented.where("_is_cut"), key, lags, totals)
+    segmented = _with_segment(positioned, key, cuts)
+    within = segmented.drop("_position", "_is_cut").withColumns(_window_columns(segment, order, lags, totals))
+    if groups is not None:
+        within = within.join(_once_per_segment(groups, key, cuts), segment, how)
+    handed_over = _hand_overs(segmented.where("_is_cut"), key, lags, {**totals, "place": F.lit(1)})
 
-    completed = {name: F.col(name) + F.coalesce(F.col(f"_before.{name}"), F.lit(0)) for name in totals}
+    completed = {name: F.col(name) + F.coalesce(f"_before.{name}", F.lit(0)) for name in (*totals, "place")}
     for name, lag in lags.items():
-        reach = lag.distance - F.col("_place")
+        reach = lag.distance - F.col("place").cast("int")
         completed[name] = F.when(reach < 0, F.col(name)).otherwise(F.get("_before.tail", reach)[lag.column])
-    return lookup(
-        within, F.broadcast(handed_over), segment
-    ).withColumns(completed).drop("_segment", "_place", "_before")
+    return lookup(within, F.broadcast(handed_over), segment).withColumns(completed).drop("_segment", "_before")
 
 
 def _window_columns(
@@ -69,40 +78,47 @@ def _window_columns(
     window = Window.partitionBy(*keys).orderBy(*order)
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     return {
+        "place": F.row_number().over(window).cast("bigint"),
         **{name: F.lag(lag.column, lag.distance).over(window) for name, lag in lags.items()},
         **{name: F.coalesce(F.sum(value).over(earlier), F.lit(0)) for name, value in totals.items()},
     }
 
 
-def _cut_oversized_groups(rows: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame | None:
-    """Add ``_position``, ``_is_cut`` and ``_segment``, which is 0 in uncut groups. None if no group needs cutting.
+def _cut_points(rows: DataFrame, key: str) -> _Cuts | None:
+    """Where to cut the oversized groups; None if there is none.
 
     Randomly drawn rows serve as cut points, as in a range partitioning. They follow the data, so even a group
-    whose rows all share one date is divided evenly.
+    whose rows all share one date is divided evenly. They are collected so that every use sees the same ones.
     """
-    spark = rows.sparkSession
-    placed = rows.withColumn("_position", F.struct(*order))
-    drawn = placed.select(key, "_position").sample(1 / SEGMENT_ROWS.get(spark), seed=0)
-    cuts = (
-        drawn.orderBy(F.xxhash64(key, "_position"))
+    points = (
+        draw(rows.select(key, "_position"))
+        .orderBy(F.xxhash64(key, "_position"))
         .limit(MAX_CUTS)
         .groupBy(key)
-        .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"), F.count("*").alias("_count"))
-        .where(F.col("_count") >= MIN_CUTS_PER_GROUP)
+        .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"), F.count("*").cast("int").alias("_count"))
+        .where(F.col("_count") >= MIN_DRAWS)
     )
-    fixed = cuts.toArrow()
+    fixed = points.toArrow()
     if fixed.num_rows == 0:
         return None
+    return _Cuts(F.broadcast(rows.sparkSession.createDataFrame(fixed, points.schema)), max(fixed["_count"].to_pylist()))
 
-    placed = lookup(placed, F.broadcast(spark.createDataFrame(fixed, cuts.schema)), [key])
-    placed = placed.withColumns({"_is_cut": F.col("_count").isNotNull(), "_segment": F.lit(0)})
-    # An unrolled binary search for the number of cut points at or before the row.
-    for bit in reversed(range(max(fixed["_count"].to_pylist()).bit_length())):
+
+def _with_segment(rows: DataFrame, key: str, cuts: _Cuts) -> DataFrame:
+    """Add ``_is_cut`` and ``_segment``, the number of the group's cut points at or before the row."""
+    rows = lookup(rows, cuts.points, [key]).withColumns({"_is_cut": F.col("_count").isNotNull(), "_segment": F.lit(0)})
+    # An unrolled binary search.
+    for bit in reversed(range(cuts.most.bit_length())):
         further = F.col("_segment") + 2**bit
         passed = F.get("_cuts", further - 1) <= F.col("_position")
-        placed = placed.withColumn("_segment", F.when(passed, further).otherwise(F.col("_segment")))
+        rows = rows.withColumn("_segment", F.when(passed, further).otherwise(F.col("_segment")))
     # The generator fences the search off. Folded into a filter or a join key, it would triple with every step.
-    return placed.withColumn("_segment", F.explode(F.array("_segment"))).drop("_cuts", "_count")
+    return rows.withColumn("_segment", F.explode(F.array("_segment"))).drop("_cuts", "_count")
+
+
+def _once_per_segment(groups: DataFrame, key: str, cuts: _Cuts) -> DataFrame:
+    segments = F.sequence(F.lit(0), F.coalesce("_count", F.lit(0)))
+    return groups.join(cuts.points.drop("_cuts"), key, "left").withColumn("_segment", F.explode(segments)).drop("_count")
 
 
 def _hand_overs(cut_rows: DataFrame, key: str, lags: Mapping[str, Lag], totals: Mapping[str, Column]) -> DataFrame:

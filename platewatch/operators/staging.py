@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from platewatch.functions import labels, parsing
 from platewatch.functions.text import cut, or_default, strip, title_case
-from platewatch.operators.cleaning import CLEAN_COLUMNS, license_number, name_columns
+from platewatch.operators.cleaning import CLEAN_COLUMNS, license_number, name_columns, street_address
+from platewatch.operators.salting import salted_join
 from platewatch.rules import (
     CORE_TIER,
     DEFAULT_RULES,
@@ -41,13 +42,18 @@ def stage_fields(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         "inspection_type": strip(or_default("inspection_type", "Routine")),
         "results": strip(or_default("results", PASS)),
     }
-    return records.withColumns(
-        {
-            **{column: cut(text, widths[column]) for column, text in texts.items()},
-            **parsing.coordinates_as_written(F.col("latitude"), F.col("longitude")),
-            "license_number": license_number("license_"),
-        }
-    )
+    fitted = {column: cut(text, widths[column]) for column, text in texts.items()}
+    return stage_coordinates(records).withColumns({**fitted, "license_number": license_number("license_")})
+
+
+def stage_coordinates(records: DataFrame) -> DataFrame:
+    """Round both coordinates to six places. Either may be missing, but one unreadable value voids both."""
+    axes = {"latitude": "_north", "longitude": "_east"}
+    numbers = records.withColumns({number: parsing.decimal_text(axis) for axis, number in axes.items()})
+    numbers = numbers.withColumns({number: parsing.coordinate(F.col(number)) for number in axes.values()})
+    bad_north, bad_east = (F.col(number).isNull() & (F.col(axis) != "") for axis, number in axes.items())
+    pair = {axis: F.when(bad_north | bad_east, None).otherwise(F.col(number)) for axis, number in axes.items()}
+    return numbers.withColumns(pair).drop(*axes.values())
 
 
 def conform_fields(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -56,6 +62,7 @@ def conform_fields(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
         {
             **name_columns(),
             **parsing.coordinates_within(F.col("latitude"), F.col("longitude"), rules.box),
+            "street_address": street_address("address"),
             "inspection_date": F.coalesce("inspection_date", parsing.date_literal(MISSING_DATE)),
             "license_number": F.coalesce("license_number", F.lit(NO_LICENSE)),
             "risk_level": labels.risk_level("risk_level", rules),
@@ -69,7 +76,8 @@ def conform_fields(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
 
 def conform_violations(violations: DataFrame, inspections: DataFrame) -> DataFrame:
     """The staged citations of known inspections, with nulls filled and a weight read from the tier's label."""
-    filled = violations.join(inspections, "inspection_id", "left_semi").fillna(
+    known = inspections.select("inspection_id")
+    filled = salted_join(violations, known, ["inspection_id"], "left_semi", "violation_id").fillna(
         {"violation_code": NO_CODE, "violation_description": "", "severity_tier": CORE_TIER, "inspector_comment": ""}
     )
     tier = F.col("severity_tier")

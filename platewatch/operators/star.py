@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.operators.relational import lookup
+from platewatch.operators.salting import salted_join
 from platewatch.schemas import (
     COUNT_COLUMNS,
     DIM_DATE,
@@ -74,16 +75,26 @@ class Star:
     def violations(self) -> DataFrame:
         return self.table(FACT_VIOLATIONS)
 
+    def describe(self, facts: DataFrame, *dimensions: Table, how: str = "inner") -> DataFrame:
+        """Add the columns of ``dimensions`` to rows that stem from this star's facts, one from each."""
+        for table in dimensions:
+            facts = salted_join(facts, self.table(table), [table.key], how, "inspection_id", like=self.facts)
+        return facts
 
-def resolve_keys(inspections: DataFrame, star: Star) -> DataFrame:
-    """Cleaned inspections as fact rows. A natural key that its dimension lacks gives a null foreign key."""
+
+def resolve_keys(inspections: DataFrame, star: Star, like: DataFrame | None = None) -> DataFrame:
+    """Give cleaned inspections the columns of a fact. A natural key that its dimension lacks gives a null key.
+
+    ``like`` is a cheaper table than ``inspections`` in which to look for hot keys.
+    """
     facts = inspections.withColumnRenamed("facility_name", "raw_name")
+    like = facts if like is None else like.withColumnRenamed("facility_name", "raw_name")
     for table in KEYED_DIMENSIONS:
         # Storage cannot enforce unique natural keys, and a repeated one must not multiply facts.
         keys = star.table(table).groupBy(*table.natural_key).agg(F.min(table.key).alias(table.key))
-        facts = lookup(facts, keys, table.natural_key)
+        facts = salted_join(facts, keys, table.natural_key, "left", "inspection_id", like, join=lookup)
     unfilled = {"days_since_last_inspection": F.lit(None).cast("int"), "prior_failures_cumulative": F.lit(0)}
-    return facts.withColumns(unfilled).select(FACT_INSPECTIONS.columns)
+    return facts.withColumns(unfilled)
 
 
 def flatten(star: Star, facts: DataFrame | None = None) -> DataFrame:
@@ -96,6 +107,5 @@ def flatten(star: Star, facts: DataFrame | None = None) -> DataFrame:
         F.count("*").alias("stored_violations"), F.sum("severity_weight").alias("severity_points")
     )
     rows = facts.join(cited, "inspection_id", "left").fillna(0, ["stored_violations", "severity_points"])
-    for table in DIMENSIONS:
-        rows = rows.join(star.table(table), table.key, "left")
-    return rows.select(*FLAT_COLUMNS, *facts.drop(*FACT_INSPECTIONS.columns).columns)
+    extras = [column for column in facts.columns if column not in FACT_INSPECTIONS.columns]
+    return star.describe(rows, *DIMENSIONS, how="left").select(*FLAT_COLUMNS, *extras)

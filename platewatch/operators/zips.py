@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from platewatch.functions.ratios import exact_ratio, percentage, ratio
 from platewatch.operators.measures import add_up, tally
-from platewatch.operators.relational import lookup, top
+from platewatch.operators.relational import top
+from platewatch.operators.salting import salted_join
 from platewatch.operators.star import Star
 from platewatch.rules import DEFAULT_RULES, PLACEHOLDER_ZIP, Rules
 
@@ -108,8 +109,9 @@ def top_hotspots(scores: DataFrame, count: int = 5) -> DataFrame:
 def zip_violation_leaders(star: Star, rules: Rules = DEFAULT_RULES, count: int = 3) -> DataFrame:
     """Each zip's most cited priority codes, with their share of its priority citations."""
     priority = star.violations.where(F.col("violation_code").between(*rules.priority_codes))
+    sites = star.facts.select("inspection_id", "geography_key", "establishment_key")
     per_site = (
-        lookup(priority, star.facts, ["inspection_id"], "inner")
+        salted_join(priority, sites, ["inspection_id"], "inner", "violation_id")
         .groupBy("geography_key", "establishment_key", "violation_code")
         .agg(F.count("*").alias("citations"))
     )

@@ -9,7 +9,14 @@ from platewatch.operators.citations import parse_citations
 from platewatch.operators.relational import with_new_keys
 from platewatch.operators.star import resolve_keys
 from platewatch.plans.inputs import read_feed, read_star
-from platewatch.schemas import DIM_ESTABLISHMENT, DIM_FACILITY_TYPE, DIM_GEOGRAPHY, RAW_INSPECTIONS, Table
+from platewatch.schemas import (
+    DIM_ESTABLISHMENT,
+    DIM_FACILITY_TYPE,
+    DIM_GEOGRAPHY,
+    FACT_INSPECTIONS,
+    RAW_INSPECTIONS,
+    Table,
+)
 from platewatch.sources.download import PAGE_SIZE
 from platewatch.sources.warehouse import Warehouse
 
@@ -29,19 +36,19 @@ def newest_feed_records(spark: SparkSession, data_dir: str, count: int = 10_000)
 
 def clean_business_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's license number, normalized name, alias and facility label, and risk level."""
-    cleaned = cleaning.clean_fields(read_feed(spark, data_dir))
+    cleaned = cleaning.clean_business(read_feed(spark, data_dir))
     return cleaned.select("record_no", "license_number", "dba_name", "aka_name", "facility_name", "risk_level")
 
 
 def clean_location_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's normalized address, five-digit zip, and coordinates if they lie in the city."""
-    cleaned = cleaning.clean_fields(read_feed(spark, data_dir))
+    cleaned = cleaning.clean_location(read_feed(spark, data_dir))
     return cleaned.select("record_no", "street_address", "zip_code", "latitude", "longitude")
 
 
 def clean_outcome_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's standard inspection type and result, and whether it is a failure."""
-    cleaned = cleaning.clean_fields(read_feed(spark, data_dir))
+    cleaned = cleaning.clean_outcome(read_feed(spark, data_dir))
     return cleaned.select("record_no", "inspection_type", "results", "is_failure")
 
 
@@ -62,34 +69,41 @@ def parse_violations_staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per inspection in the staging table's columns, with the staged route's defaults and widths."""
-    records = screening.best_versions(screening.usable(read_feed(spark, data_dir)))
-    return staging.stage_fields(records).select(RAW_INSPECTIONS.columns)
+    return staging.stage_fields(_accepted(spark, data_dir)).select(RAW_INSPECTIONS.columns)
 
 
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar attributes of every date on which the feed has an inspection."""
-    return dimensions.dates(clean_inspections(spark, data_dir))
+    return dimensions.dates(_accepted(spark, data_dir))
 
 
 def facility_type_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's facility labels, each sorted into one of ten categories."""
-    return _keyed(DIM_FACILITY_TYPE, dimensions.facility_types(clean_inspections(spark, data_dir)))
+    return _keyed(DIM_FACILITY_TYPE, dimensions.facility_types(cleaning.clean_business(_accepted(spark, data_dir))))
 
 
 def geography_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per address and zip in the feed, placed where its newest inspection says."""
-    return _keyed(DIM_GEOGRAPHY, dimensions.geographies(clean_inspections(spark, data_dir), dimensions.newest_wins()))
+    located = cleaning.clean_location(_accepted(spark, data_dir))
+    return _keyed(DIM_GEOGRAPHY, dimensions.geographies(located, dimensions.newest_wins()))
 
 
 def establishment_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per license and name in the feed, with its current risk level and its span of inspections."""
-    return _keyed(DIM_ESTABLISHMENT, dimensions.establishments(clean_inspections(spark, data_dir)))
+    return _keyed(DIM_ESTABLISHMENT, dimensions.establishments(cleaning.clean_business(_accepted(spark, data_dir))))
 
 
 def resolve_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's inspections as fact rows, with the keys that the stored dimensions have for them so far."""
-    return resolve_keys(clean_inspections(spark, data_dir), read_star(spark, data_dir))
+    feed = read_feed(spark, data_dir)
+    every_version = cleaning.clean_location(cleaning.clean_business(feed))
+    facts = resolve_keys(cleaning.clean_inspections(feed), read_star(spark, data_dir), like=every_version)
+    return facts.select(FACT_INSPECTIONS.columns)
+
+
+def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return screening.accepted(read_feed(spark, data_dir))
 
 
 def _keyed(table: Table, rows: DataFrame) -> DataFrame:
-    return with_new_keys(rows, table.key, table.natural_key).select(table.columns)
+    return with_new_keys(rows, table.key, order=table.natural_key).select(table.columns)

@@ -5,8 +5,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platewatch.operators.relational import spread
 from platewatch.operators.star import Star
-from platewatch.schemas import INSPECTION_FEED, Table
+from platewatch.schemas import FEED_PAGES, INSPECTION_FEED, Table
 from platewatch.sources.warehouse import Warehouse
 
 # Fixed default days for reports on recency, so that results can be reproduced: one for the stored warehouse and
@@ -20,9 +21,19 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return Warehouse(spark, data_dir).read(table)
 
 
+def read_texts(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """A table whose texts are about to be parsed, in enough partitions to keep the cores busy."""
+    return spread(read_table(spark, data_dir, table), table.key)
+
+
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's raw feed."""
-    return Warehouse(spark, data_dir).read_spread(INSPECTION_FEED)
+    return read_texts(spark, data_dir, INSPECTION_FEED)
+
+
+def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's log of feed responses."""
+    return read_texts(spark, data_dir, FEED_PAGES)
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.operators import clusters, estimates, history, models, patterns
-from platewatch.plans.inputs import read_star, read_table
+from platewatch.plans.inputs import read_star, read_texts
 from platewatch.schemas import RAW_VIOLATIONS
 
 TRAINING_CUT_OFF = date(2021, 1, 1)
@@ -53,4 +53,4 @@ def failure_risk_model(spark: SparkSession, data_dir: str, cut_off: date = TRAIN
 
 def comment_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tier suggested from the inspector's words, for staged citations without a code and for held-out ones."""
-    return models.suggest_severity(read_table(spark, data_dir, RAW_VIOLATIONS))
+    return models.suggest_severity(read_texts(spark, data_dir, RAW_VIOLATIONS))

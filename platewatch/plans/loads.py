@@ -8,20 +8,17 @@ from pyspark.sql import functions as F
 
 from platewatch.jobs import direct_route, downloads, loading, maintenance, staged_route
 from platewatch.operators import corrections, reports
-from platewatch.operators.batches import direct_batch
-from platewatch.operators.cleaning import CLEAN_COLUMNS, clean_inspections
 from platewatch.operators.history import HISTORY_COLUMNS
 from platewatch.operators.previews import citations_per_inspection
 from platewatch.operators.relational import union_all
 from platewatch.operators.star import flatten
-from platewatch.plans.inputs import FEED_AS_OF, WAREHOUSE_AS_OF, read_feed, read_table, writable_copy
+from platewatch.plans.inputs import FEED_AS_OF, WAREHOUSE_AS_OF, read_feed, read_responses, writable_copy
 from platewatch.schemas import (
     DIM_ESTABLISHMENT,
     DIM_FACILITY_TYPE,
     DIM_GEOGRAPHY,
     FACT_INSPECTIONS,
     FACT_TABLES,
-    FEED_PAGES,
     KEYED_DIMENSIONS,
     RAW_INSPECTIONS,
     RAW_VIOLATIONS,
@@ -30,7 +27,6 @@ from platewatch.schemas import (
     VOIDED_INSPECTIONS,
     Table,
 )
-from platewatch.sources.files import Scratch
 from platewatch.sources.warehouse import Warehouse
 
 
@@ -49,8 +45,8 @@ def incremental_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed into a copy of the warehouse, and return it with one row per inspection, marked if new."""
     warehouse = writable_copy(spark, data_dir, STAR_TABLES)
     earlier = warehouse.read(FACT_INSPECTIONS)
-    loading.load_feed(read_feed(spark, data_dir), warehouse)
-    return flatten(warehouse.star(), _marked_if_new(warehouse, FACT_INSPECTIONS, earlier))
+    load = loading.load_feed(read_feed(spark, data_dir), warehouse)
+    return flatten(warehouse.star(), _marked_if_new(earlier, load.new_rows[FACT_INSPECTIONS]))
 
 
 def star_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,13 +70,15 @@ def star_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def direct_route_end_to_end(spark: SparkSession, data_dir: str, as_of: date = FEED_AS_OF) -> DataFrame:
     """Run the direct route from feed pages to reports, and return one row that accounts for every record."""
     warehouse = Warehouse.sandbox(spark)
-    run = direct_route.run_direct_route(read_table(spark, data_dir, FEED_PAGES), warehouse, as_of)
+    run = direct_route.run_direct_route(read_responses(spark, data_dir), warehouse, as_of)
     if run.extracted:
         summary, (mart_rows, chronic_rows) = run.reports["summary"], run.reports["mart_totals"].first()
     else:
         summary, mart_rows, chronic_rows = reports.overall_summary(warehouse.star()), 0, 0
     records = {
-        "extracted_records": run.extracted, "rejected_records": run.rejected, "superseded_records": run.superseded
+        "extracted_records": run.extracted,
+        "rejected_records": run.rejected,
+        "superseded_records": run.superseded,
     }
     mart = {"mart_rows": mart_rows, "chronic_rows": chronic_rows}
     counts = {name: F.lit(count).cast("bigint") for name, count in (records | mart).items()}
@@ -100,7 +98,7 @@ def staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier = staging.read(RAW_INSPECTIONS)
     staged_route.stage_feed(read_feed(spark, data_dir), staging)
     counts = citations_per_inspection(staging.read(RAW_VIOLATIONS), "staged_violations")
-    inspections = _marked_if_new(staging, RAW_INSPECTIONS, earlier)
+    inspections = _marked_if_new(earlier, staging.added_since(RAW_INSPECTIONS, earlier))
     return inspections.join(counts, "inspection_id", "left").fillna(0, ["staged_violations"])
 
 
@@ -121,11 +119,8 @@ def staged_route_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the feed's unseen labels, places and businesses to copies of the dimensions; list old and new keys."""
     warehouse = writable_copy(spark, data_dir, KEYED_DIMENSIONS)
-    warehouse.create([FACT_INSPECTIONS])
-    with Scratch(spark, "batch") as scratch:
-        inspections = scratch.keep(clean_inspections(read_feed(spark, data_dir)).select(*CLEAN_COLUMNS))
-        candidates = direct_batch(inspections).dimensions
-        loading.append_dimensions({table: candidates[table] for table in KEYED_DIMENSIONS}, warehouse.star(), warehouse)
+    earlier = warehouse.read_all(KEYED_DIMENSIONS)
+    added = loading.append_dimensions(read_feed(spark, data_dir), warehouse)
 
     labels = {
         DIM_FACILITY_TYPE: (F.col("raw_name"), F.lit(None)),
@@ -134,8 +129,7 @@ def append_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     listings = []
     for table, (name, qualifier) in labels.items():
-        before = read_table(spark, data_dir, table).select(F.col(table.key).alias("stored_key"))
-        after = warehouse.read(table).join(before, F.col(table.key) == F.col("stored_key"), "left")
+        after = union_all([earlier[table.name].withColumn("stored_key", F.col(table.key)), added[table]])
         listings.append(
             after.select(
                 F.lit(table.name).alias("table_name"),
@@ -179,6 +173,5 @@ def backfill_fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read(FACT_INSPECTIONS)
 
 
-def _marked_if_new(warehouse: Warehouse, table: Table, earlier: DataFrame) -> DataFrame:
-    added = warehouse.added_since(table, earlier)
+def _marked_if_new(earlier: DataFrame, added: DataFrame) -> DataFrame:
     return earlier.withColumn("is_new", F.lit(0)).unionByName(added.withColumn("is_new", F.lit(1)))

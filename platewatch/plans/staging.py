@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.operators import previews, staging
 from platewatch.operators.cleaning import CLEAN_COLUMNS
-from platewatch.plans.inputs import read_table
+from platewatch.plans.inputs import read_table, read_texts
 from platewatch.schemas import RAW_INSPECTIONS, RAW_VIOLATIONS
 
 
 def conform_staged_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged inspections, cleaned into the shape that the star is built from."""
-    return staging.conform_fields(read_table(spark, data_dir, RAW_INSPECTIONS)).select(*CLEAN_COLUMNS)
+    return staging.conform_fields(read_texts(spark, data_dir, RAW_INSPECTIONS)).select(*CLEAN_COLUMNS)
 
 
 def conform_staged_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ class Field:
     parent: str | None = None
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Table:
     """A table whose first column is its key. ``natural_key`` is the unique key behind a surrogate one."""
 
@@ -42,6 +42,11 @@ class Table:
     def key(self) -> str:
         return self.fields[0].name
 
+    @property
+    def identity(self) -> tuple[str, ...]:
+        """The columns by which a new row is recognized as one that is stored."""
+        return self.natural_key or (self.key,)
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
@@ -50,6 +55,10 @@ class Table:
     def widths(self) -> dict[str, int]:
         return {field.name: field.width for field in self.fields if field.width}
 
+    @cached_property
+    def defaults(self) -> dict[str, str | int]:
+        return {field.name: field.default for field in self.fields if field.default is not None}
+
     @cached_property
     def schema(self) -> T.StructType:
         return T.StructType([T.StructField(field.name, field.type) for field in self.fields])
@@ -108,7 +117,12 @@ FEED_PAGES = Table(
 
 QUARANTINED_RECORDS = Table(
     "quarantined_records",
-    (Field("record_no", STRING, required=True), Field("reason", STRING, required=True), *_FEED_TEXT),
+    (
+        Field("fingerprint", STRING, required=True),
+        Field("record_no", STRING, required=True),
+        Field("reason", STRING, required=True),
+        *_FEED_TEXT,
+    ),
 )
 
 VOIDED_INSPECTIONS = Table(
@@ -238,3 +252,6 @@ DIMENSIONS = (DIM_DATE, *KEYED_DIMENSIONS)
 FACT_TABLES = (FACT_INSPECTIONS, FACT_VIOLATIONS)
 STAR_TABLES = (*DIMENSIONS, *FACT_TABLES)
 WAREHOUSE_TABLES = (*STAGING_TABLES, *STAR_TABLES)
+
+# The keys that loads hand out.
+SURROGATE_KEYS = tuple(table.key for table in (*KEYED_DIMENSIONS, FACT_VIOLATIONS))

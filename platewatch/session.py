@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+Name = TypeVar("Name")
 Result = TypeVar("Result")
 
 # No result depends on these; they only make the jobs faster and quieter.
@@ -15,6 +16,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 shuffle partitions Spark otherwise reports only mean block sizes, which hides skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -33,7 +36,7 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# Mean size of the pieces into which an oversized window group is cut.
+# Mean size of the pieces into which a hot key's rows are divided for a window or a join.
 SEGMENT_ROWS = Setting("spark.platewatch.segmentRows", 25_000)
 # Size at which a contracted graph is small enough for one task to finish.
 TASK_EDGES = Setting("spark.platewatch.taskEdges", 100_000)
@@ -45,7 +48,17 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner expects ``rows`` to have. It comes from file sizes; no data is read."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` are within the session's size limit for broadcast joins."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def run_together(spark: SparkSession, actions: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:
     """Submit independent actions at once, so that small ones don't leave the cluster idle.
 
     Waits for all of them, and then raises the first failure.

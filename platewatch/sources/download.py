@@ -86,9 +86,7 @@ def download_pages(
                 if (received := record_count(status, body)) is not None:
                     break
             else:
-                raise ConnectionError(
-                    f"No usable page at offset {offset} in {attempts} attempts; last status {status}."
-                )
+                raise ConnectionError(f"No usable page at offset {offset}; attempt {attempts} gave status {status}.")
             if received < limit:
                 return
 

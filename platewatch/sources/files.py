@@ -46,12 +46,15 @@ class Scratch:
     """Intermediate tables in a new shared folder.
 
     A written table is computed once, survives the loss of executors, and lets each reader prune columns.
-    Used in a ``with`` block, the folder is removed at the end. Otherwise it stays for results that still read it.
+    The folder is removed at the end of a ``with`` block or, for results that still read it, of the application.
     """
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
         self._spark = spark
         self._folder = new_folder(spark, purpose)
+        self._system, self._location = _resolve(spark, self._folder)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
 
     def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Write ``rows`` and return the written table."""
@@ -63,5 +66,5 @@ class Scratch:
         return self
 
     def __exit__(self, kind: type | None, error: BaseException | None, trace: TracebackType | None) -> None:
-        system, location = _resolve(self._spark, self._folder)
-        system.delete(location, True)
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

@@ -41,12 +41,18 @@ class Database:
             raise RuntimeError(f"Executors cannot reach an embedded database. Set {URL_SETTING}.")
         folder = urlparse(files.new_folder(spark, "database")).path
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}.log")
+        # The embedded database writes through one log, so further connections only wait for each other.
         return cls(spark, f"jdbc:derby:{folder};create=true", connections=2)
 
     def quote(self, column: str) -> str:
         """A column name as this database's SQL needs it."""
         return self._spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._url).quoteIdentifier(column)
 
+    def read(self, table: Table) -> DataFrame:
+        """Read a declared table in its declared types. The database may have narrower ones, or bits for flags."""
+        rows = self.read_table(table.name, table.key)
+        return rows.select(*(rows[field.name].cast(field.type).alias(field.name) for field in table.fields))
+
     def read_table(self, name: str, split_by: str) -> DataFrame:
         """Read a table in ranges of the integer column ``split_by``. Every row comes once, also if that is null."""
         column = self.quote(split_by)
@@ -67,6 +73,12 @@ class Database:
         for table in tables:
             self.append(table, warehouse.read(table))
 
+    def copy_into(self, warehouse: Warehouse, tables: Iterable[Table]) -> None:
+        """Append to warehouse tables the database's rows whose key they lack."""
+        for table in tables:
+            warehouse.create([table])
+            warehouse.append(table, unseen(self.read(table), warehouse.read(table), [table.key]))
+
     def append(self, table: Table, rows: DataFrame, batch_rows: int = BATCH_ROWS) -> None:
         """Insert, in batches, the rows whose key the database lacks. A missing table is created first.
 

@@ -1,9 +1,9 @@
 """The untouched JSON copy of the latest download, kept so that a load can be replayed."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from platewatch.functions.text import fingerprint
 from platewatch.schemas import FEED_FIELDS
 from platewatch.sources import files
 
@@ -38,4 +38,4 @@ def read_exported_arrays(spark: SparkSession, path: str) -> DataFrame:
     """
     schema = ", ".join(f"{field} string" for field in FEED_FIELDS)
     records = spark.read.schema(schema).json(str(path), multiLine=True, mode="FAILFAST")
-    return records.withColumn("record_no", F.sha2(F.to_json(F.struct(*FEED_FIELDS)), 256))
+    return records.withColumn("record_no", fingerprint(*FEED_FIELDS))

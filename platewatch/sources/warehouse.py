@@ -13,9 +13,6 @@ from platewatch.schemas import Field, Table
 from platewatch.session import run_together
 from platewatch.sources import files
 
-# Keeps a small table from being dealt out to every core of a large cluster.
-_MAX_SPREAD = 4
-
 
 class Warehouse:
     """Reads and writes declared tables under one location.
@@ -42,18 +39,15 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(self.path(table.name))
 
-    def read_spread(self, table: Table) -> DataFrame:
-        """Read a table that is costly to parse, dealing it out by key if its few files would leave most cores idle."""
-        rows = self.read(table)
-        splits, cores = rows.rdd.getNumPartitions(), self.spark.sparkContext.defaultParallelism
-        return rows.repartition(min(cores, splits * _MAX_SPREAD), table.key) if 0 < splits * 2 < cores else rows
-
     def read_all(self, tables: Iterable[Table]) -> dict[str, DataFrame]:
         return {table.name: self.read(table) for table in tables}
 
     def added_since(self, table: Table, earlier: DataFrame) -> DataFrame:
         """The rows appended to a table since it was read as ``earlier``. Only the new files are opened."""
-        new_files = set(self.read(table).inputFiles()) - set(earlier.inputFiles())
+        rows, old_files = self.read(table), set(earlier.inputFiles())
+        if not old_files:
+            return rows
+        new_files = set(rows.inputFiles()) - old_files
         return self.spark.read.schema(table.schema).parquet(*map(unquote, sorted(new_files)))
 
     def read_as_stored(self, name: str) -> DataFrame:
@@ -79,14 +73,11 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Insert rows. Columns that they leave out get the declared default, or null."""
-        given = set(rows.columns)
-        columns = [
-            (F.col(field.name) if field.name in given else F.lit(field.default)).cast(field.type).alias(field.name)
-            for field in table.fields
-        ]
+        left_out = table.defaults.keys() - set(rows.columns)
+        rows = rows.withColumns({column: F.lit(table.defaults[column]) for column in left_out}).to(table.schema)
         # With a shared attempt id, this commit would also publish task files that a killed job left behind.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-        rows.select(columns).write.options(**attempt).mode("append").parquet(self.path(table.name))
+        rows.write.options(**attempt).mode("append").parquet(self.path(table.name))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Rebuild a derived table, such as a mart or a report, and return it as stored."""

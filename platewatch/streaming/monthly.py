@@ -36,9 +36,8 @@ class MonthlyFailures:
 
     def write_batch(self, feed: DataFrame, batch_id: int) -> None:
         is_failure = failure_flag(inspection_result("results", self._rules)).alias("is_failure")
-        offered = usable(feed).select(
-            "inspection_id", F.struct("inspection_date", "record_no", is_failure).alias("version")
-        )
+        version = F.struct("inspection_date", "record_no", is_failure).alias("version")
+        offered = usable(feed).select("inspection_id", version)
         best = offered.groupBy("inspection_id").agg(F.max("version").alias("version"))
         counted = self._versions.read(before=batch_id, matching=offered).withColumnRenamed("version", "replaced")
         is_better = F.col("replaced").isNull() | (F.col("version") > F.col("replaced"))

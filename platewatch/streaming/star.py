@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from platewatch.jobs.loading import load_batch, screened
-from platewatch.operators.batches import successive_batches
-from platewatch.operators.relational import stored_among, union_all, unseen
+from platewatch.jobs.loading import insert_batch, receive_downloads
+from platewatch.operators.relational import missing_from, union_all
 from platewatch.rules import DEFAULT_RULES, Rules
 from platewatch.schemas import BIGINT, FACT_INSPECTIONS, INT, STAR_TABLES, Field, Table
+from platewatch.sources.files import Scratch
 from platewatch.sources.warehouse import Warehouse
 from platewatch.streaming import runner
 
@@ -31,14 +31,12 @@ class StarLoad:
         return runner.start(feed, self.write_batch, self._warehouse, "star_load", every)
 
     def write_batch(self, feed: DataFrame, batch_id: int) -> None:
-        warehouse = self._warehouse
-        with screened(feed, warehouse, self._rules, within=["batch_no"]) as inspections:
-            batch = successive_batches(inspections, self._rules)
+        with Scratch(self._warehouse.spark, "batch") as scratch:
+            batch, stock = receive_downloads(feed, self._warehouse, scratch, self._rules)
             # Sources go first: once a fact is stored, nothing tells that this batch brought it.
-            stored = union_all([warehouse.read(FACT_INSPECTIONS), self.sources()])
-            known = stored_among(stored, inspections, "inspection_id")
-            warehouse.append(FACT_SOURCES, unseen(batch.inspections, known, ["inspection_id"]))
-            load_batch(batch, warehouse)
+            known = union_all([stock.rows(FACT_INSPECTIONS), self.sources()])
+            self._warehouse.append(FACT_SOURCES, missing_from(known, batch.inspections, "inspection_id", scratch))
+            insert_batch(batch, stock)
 
     def sources(self) -> DataFrame:
         return self._warehouse.read(FACT_SOURCES)

@@ -122,9 +122,8 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
 
 
 def _bag(rows: pa.Table) -> Counter:
-    # Unrounded ratios may differ in their last bits between engines.
-    return Counter(
-        tuple(
-            round(value, 10) if isinstance(value, float) else value for value in row.values()
-        ) for row in rows.to_pylist()
-    )
+    def comparable(value: object) -> object:
+        # Unrounded ratios may differ in their last bits between engines.
+        return round(value, 10) if isinstance(value, float) else value
+
+    return Counter(tuple(map(comparable, row.values())) for row in rows.to_pylist())

@@ -31,9 +31,8 @@ def large_dir(data_root):
 
 def area_under_curve(scores, labels):
     positives = labels.sum()
-    return (
-        scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2
-    ) / (positives * (len(labels) - positives))
+    pairs_in_order = scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2
+    return pairs_in_order / (positives * (len(labels) - positives))
 
 
 def test_distinct_licenses_are_close_to_the_exact_count(spark, data_dir):
@@ -78,9 +77,8 @@ def test_gap_percentiles_stand_near_their_exact_rank(spark, data_dir):
         gaps = groups.pop((row.risk_level, row.inspection_type))
         assert row.gaps == len(gaps)
         for column, quantile in GAP_QUANTILES.items():
-            first, last, slack = bisect_left(
-                gaps, row[column]
-            ) + 1, bisect_right(gaps, row[column]), 0.005 * len(gaps) + 1
+            first, last = bisect_left(gaps, row[column]) + 1, bisect_right(gaps, row[column])
+            slack = 0.005 * len(gaps) + 1
             assert first <= last and first - slack <= quantile * len(gaps) <= last + slack
     assert not groups
 
@@ -101,9 +99,8 @@ def test_failure_model_beats_the_record_alone_and_the_base_rate(spark, large_dir
     base_rate = mart[mart.inspection_year < 2021].is_failure.mean()
 
     assert len(rows) >= 5_000
-    assert area_under_curve(
-        rows.failure_probability, rows.is_failure
-    ) >= area_under_curve(record, rows.is_failure) + 0.01
+    by_model, by_record = (area_under_curve(scores, rows.is_failure) for scores in (rows.failure_probability, record))
+    assert by_model >= by_record + 0.01
     assert ((rows.failure_probability - rows.is_failure) ** 2).mean() < ((base_rate - rows.is_failure) ** 2).mean()
 
 
@@ -149,6 +146,5 @@ def test_severity_model_ignores_case_and_learns_nothing_from_held_out_rows(spark
         for number, code, comment in [*training, *misleading, (51, None, "No Test Strips")]
     ]
     predicted = models.suggest_severity(frame(spark, RAW_VIOLATIONS, rows))
-    assert set(tuples(predicted, "row_kind", "predicted_tier")) == {
-        ("holdout", PRIORITY_TIER), ("uncoded", SERIOUS_TIER)
-    }
+    expected = {("holdout", PRIORITY_TIER), ("uncoded", SERIOUS_TIER)}
+    assert set(tuples(predicted, "row_kind", "predicted_tier")) == expected

@@ -2,6 +2,7 @@
 
 import io
 import json
+import random
 import urllib.error
 import urllib.request
 from urllib.parse import parse_qs, urlparse
@@ -69,6 +70,24 @@ def test_runs_stop_at_a_gap_or_after_a_short_page(spark):
     assert tuples(extraction.runs) == endings
 
 
+def test_random_logs_match_a_walk_through_each_run(spark):
+    dice = random.Random(2)
+    responses, expected = [], []
+    for run in range(400):
+        offsets = sorted({0, 2, 4, 6} ^ set(dice.sample(range(-1, 12), dice.randrange(3))))
+        sizes = dice.choices([2, 2, 2, 2, 2, 2, 0, 1, 3, 4], k=len(offsets))
+        responses += [(run, offset, 200, body_of(*range(size))) for offset, size in zip(offsets, sizes, strict=True)]
+        taken = 0
+        for offset, size in zip(offsets, sizes, strict=True):
+            if offset != taken:
+                break
+            expected += [(run, offset, item) for item in range(1, size + 1)]
+            taken += size
+            if size < 2:
+                break
+    assert tuples(pages.extract(log_of(spark, *responses)).records, *pages.RECORD_PLACE) == expected
+
+
 def test_only_well_formed_arrays_of_objects_count(spark):
     bodies = ["{}", "[{}] x", "[{}],[{}]", "[{},null]", "[{},1]", "[[{}]]", "[{},]", "[{'zip':1}]", '[{"zip":NaN}]']
     bodies += ['[{"zip":"\\q"}]', '[{"other":"\\q"}]', '[{"zip":"a\nb"}]', "null", ""]

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from platewatch.functions import labels, parsing, text
 from platewatch.functions.ratios import exact_ratio
+from platewatch.operators.cleaning import clean_location
+from platewatch.operators.staging import stage_coordinates
 from platewatch.rules import DEFAULT_RULES
+from tests.support import feed_of, tuples
 
 AWKWARD_TEXTS = st.lists(
     st.text("aZ9 ~'-/_.\t\n\x1c\x85\xa0\u2003\u3000éÉßǆİŉﬁªЖ餃🍜\N{COMBINING ACUTE ACCENT}", max_size=12),
@@ -35,7 +38,8 @@ def assert_maps(spark, function, cases):
 @few_large_examples
 @given(AWKWARD_TEXTS)
 def test_text_functions_agree_with_python(spark, texts):
-    assert evaluate(spark, text.strip, texts) == [value.strip() for value in texts]
+    for strip in (text.strip, text.strip_prose):
+        assert evaluate(spark, strip, texts) == [value.strip() for value in texts]
     assert evaluate(spark, text.title_case, texts) == [value.title() for value in texts]
     assert evaluate(spark, text.normalize, texts) == [" ".join(value.split()).upper() for value in texts]
     assert evaluate(spark, lambda value: text.after(value, "é"), texts) == [value.partition("é")[2] for value in texts]
@@ -88,12 +92,9 @@ def test_zip_code(spark):
     ],
 )
 def test_coordinates(spark, latitude, longitude, in_city, as_written):
-    def both_ways(north, east):
-        boxed = parsing.coordinates_within(parsing.decimal_text(north), parsing.decimal_text(east), DEFAULT_RULES.box)
-        return F.array(*boxed.values(), *parsing.coordinates_as_written(north, east).values())
-
-    expected = [value and Decimal(value) for value in (*in_city, *as_written)]
-    assert evaluate(spark, both_ways, [latitude], [longitude]) == [expected]
+    feed = feed_of(spark, {"latitude": latitude, "longitude": longitude})
+    for clean, expected in ((clean_location, in_city), (stage_coordinates, as_written)):
+        assert tuples(clean(feed), "latitude", "longitude") == [tuple(value and Decimal(value) for value in expected)]
 
 
 def test_first_keyword_wins_even_inside_a_word(spark):

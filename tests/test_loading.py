@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from platewatch.functions.grammars import DELIMITED
 from platewatch.jobs import direct_route, downloads, loading, maintenance, staged_route
-from platewatch.operators.audits import constraint_audit
+from platewatch.operators.audits import constraint_audit, count_rows
 from platewatch.operators.corrections import establishment_actions
 from platewatch.operators.star import flatten
 from platewatch.plans import loads_sql
@@ -58,14 +58,19 @@ def test_a_repeated_natural_key_does_not_multiply_facts(spark, warehouse):
     assert tuples(warehouse.read(FACT_INSPECTIONS), "inspection_id", "establishment_key") == [(1, 4)]
 
 
+def test_a_new_dimension_row_never_takes_the_key_of_a_dangling_fact(spark, warehouse):
+    warehouse.append(FACT_INSPECTIONS, frame(spark, FACT_INSPECTIONS, [{"inspection_id": 1, "establishment_key": 1}]))
+    loading.load_feed(feed_of(spark, {**SHOP, "inspection_id": "2"}), warehouse)
+    assert tuples(flatten(warehouse.star()), "inspection_id", "dba_name") == [(1, None), (2, "SHOP")]
+
+
 def test_another_city_and_grammar(spark, warehouse):
     rules = replace(DEFAULT_RULES, city="PORT TOWN", box=BoundingBox(0, 1, 0, 1), priority_codes=(40, 49))
     record = {"inspection_id": "1", "latitude": "1", "longitude": "0", "violations": "47. NON-FOOD - Comments: X | Y"}
     loading.load_feed(feed_of(spark, record), warehouse, rules, DELIMITED)
     assert tuples(warehouse.read(DIM_GEOGRAPHY), "city", "latitude") == [("PORT TOWN", 1)]
-    assert tuples(
-        warehouse.read(FACT_VIOLATIONS), "violation_description", "severity_weight"
-    ) == [("NON-FOOD", 3), ("Y", 1)]
+    citations = warehouse.read(FACT_VIOLATIONS)
+    assert tuples(citations, "violation_description", "severity_weight") == [("NON-FOOD", 3), ("Y", 1)]
     assert tuples(warehouse.read(FACT_INSPECTIONS), "priority_violations_count", "total_violations_count") == [(1, 2)]
 
 
@@ -91,6 +96,25 @@ def test_finished_downloads_are_not_loaded_again(spark, warehouse):
     assert tuples(facts, "batch_no", "rows_added", "rows_after") == [(1, 1, 1), (4, 1, 2)]
 
 
+def test_a_backlog_with_outages_ends_like_its_downloads_loaded_one_by_one(spark, tmp_path, hostile_dir):
+    feed = Warehouse(spark, hostile_dir).read(INSPECTION_FEED)
+    together, apart = Warehouse(spark, tmp_path / "together"), Warehouse(spark, tmp_path / "apart")
+    together.create(STAR_TABLES)
+    for table in (DIM_GEOGRAPHY, FACT_VIOLATIONS):
+        with pytest.raises(Outage):
+            downloads.load_downloads(feed, failing_at(together, table))
+    downloads.load_downloads(feed, together)
+
+    expected = []
+    for (download,) in tuples(feed.select("batch_no").distinct()):
+        inserted = loading.load_feed(feed.where(F.col("batch_no") == download), apart).inserted
+        sizes = count_rows(apart.read_all(STAR_TABLES))
+        expected += [(download, name, inserted[name], size) for name, size in sizes.items()]
+    assert tuples(downloads.load_history(together)) == sorted(expected)
+    assert count_rows(together.read_all(STAR_TABLES)) == sizes
+    assert_same_rows(flatten(together.star()), flatten(apart.star()))
+
+
 @pytest.mark.parametrize("stop_at", STAGING_TABLES, ids=lambda table: table.name)
 def test_staging_restart_tells_its_own_citations_from_stray_ones(spark, warehouse, stop_at):
     stray = {"violation_id": 70, "inspection_id": 1, "violation_code": 3, "violation_description": "SINKS"}
@@ -115,10 +139,10 @@ def test_the_staged_route_can_be_repeated(spark, warehouse, hostile_dir):
 
 
 def test_the_direct_route_can_be_repeated(spark, warehouse, hostile_dir):
+    responses = Warehouse(spark, hostile_dir).read(FEED_PAGES)
+
     def run():
-        result = direct_route.run_direct_route(
-            Warehouse(spark, hostile_dir).read(FEED_PAGES), warehouse, date(2026, 1, 1)
-        )
+        result = direct_route.run_direct_route(responses, warehouse, date(2026, 1, 1))
         return replace(result, reports={name: tuples(rows) for name, rows in result.reports.items()})
 
     first = run()

@@ -51,11 +51,10 @@ def test_history_looks_only_backwards(spark):
 
 def test_fail_pass_fail_is_a_repeat_offender_but_flags_no_visit(spark):
     star = star_of_visits(spark, [(1, "2023-01-01", "Fail"), (1, "2023-02-01", "Pass"), (1, "2023-03-01", "Fail")])
-    assert tuples(history.history_summary(star)) == [(3, 0)]
+    assert tuples(history.mart_summary(history.risk_mart(star))) == [(3, 0)]
     offenders = reports.chronic_offenders(star, as_of=date(2023, 3, 11))
-    assert tuples(
-        offenders, "total_failures", "failure_probability_pct", "days_since_last_inspection"
-    ) == [(2, 66.67, 10)]
+    columns = ("total_failures", "failure_probability_pct", "days_since_last_inspection")
+    assert tuples(offenders, *columns) == [(2, 66.67, 10)]
 
 
 def test_overdue_is_strictly_beyond_the_mandate(spark):
@@ -109,9 +108,8 @@ def test_centroid_is_the_mean_over_inspections(spark):
             FACT_INSPECTIONS: [{"geography_key": key, "establishment_key": 1} for key in [1] * 6 + [2] * 2 + [3] * 5],
         },
     )
-    assert tuples(
-        zips.hotspot_scores(star), "centroid_latitude", "centroid_longitude"
-    ) == [(Decimal("-1.000001"), None)]
+    centroids = tuples(zips.hotspot_scores(star), "centroid_latitude", "centroid_longitude")
+    assert centroids == [(Decimal("-1.000001"), None)]
 
 
 def test_tied_violations_share_their_cumulative_share(spark):

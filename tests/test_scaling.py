@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from platewatch.operators.components import connected_components
-from platewatch.operators.relational import keep_first, lookup, stored_among, with_new_keys
+from platewatch.operators.relational import keep_first, lookup, missing_from, spread, stored_among, with_new_keys
+from platewatch.operators.salting import equi_join, salted_join
 from platewatch.operators.sequences import Lag, look_back
-from platewatch.plans import feed, ingest, insights, loads, quality, reports, risk
+from platewatch.plans import feed, ingest, insights, loads, quality, reports, risk, streams
 from platewatch.session import SEGMENT_ROWS, TASK_EDGES
+from platewatch.sources.files import Scratch
 from tests.support import assert_same_rows, cross_check_of, run_sql, settings, tuples
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -33,7 +35,8 @@ def test_cut_groups_give_the_same_result_as_a_loop(spark, segment_rows):
     expected, seen = [], {}
     for row in sorted(rows, key=lambda row: (row["day"], -row["n"])):
         before = seen.setdefault(row["key"], [None] * 3)
-        expected.append({**row, "last": before[-1], "third": before[-3], "sum": sum(filter(None, before))})
+        behind = {"last": before[-1], "third": before[-3], "sum": sum(filter(None, before))}
+        expected.append({**row, **behind, "place": len(before) - 2})
         before.append(row["value"])
 
     with settings(spark, {SEGMENT_ROWS.key: segment_rows}):
@@ -48,12 +51,46 @@ def test_cut_groups_give_the_same_result_as_a_loop(spark, segment_rows):
 def test_one_huge_group_is_spread_over_all_tasks(spark, segment_rows):
     group = spark.range(40_000).withColumns({"key": F.lit(1), "day": F.lit(7)})
     with settings(spark, {SEGMENT_ROWS.key: segment_rows, **NO_COALESCING}):
-        numbered = look_back(group, "key", ["day", "id"], totals={"place": F.lit(1)})
-        rows = numbered.select(F.spark_partition_id(), F.col("place") == F.col("id")).collect()
+        numbered = look_back(group, "key", ["day", "id"])
+        rows = numbered.select(F.spark_partition_id(), F.col("place") == F.col("id") + 1).collect()
     assert all(in_place for _, in_place in rows)
     assert max(Counter(task for task, _ in rows).values()) < 10_000
 
 
+def test_a_table_of_groups_is_joined_without_moving_the_rows_again(spark):
+    rows = spark.range(4_000).withColumn("key", F.col("id") % 2)
+    with settings(spark, {SEGMENT_ROWS.key: 100, **NO_BROADCASTS}):
+        numbered = look_back(rows, "key", ["id"], groups=spark.range(1, 3).toDF("key"))
+        assert tuples(numbered, "id", "place") == [(2 * place - 1, place) for place in range(1, 2_001)]
+        join_input = plan_of(numbered).partition("SortMergeJoin")[2]
+    assert join_input.index("Window") < join_input.index("Exchange")
+
+
+@pytest.mark.parametrize("join", [equi_join, lookup])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_spreads_hot_and_null_keys_and_keeps_the_result(spark, join, how):
+    # A quarter each of the rows has a known key, an unknown one and none.
+    number = F.col("id")
+    key = F.when(number % 4 == 0, 0).when(number % 4 == 1, -1).when(number % 4 == 2, number)
+    rows = spark.range(12_000).withColumn("key", key)
+    table = spark.range(6_000).select(F.nullif(number, F.lit(1)).alias("key"), (number * 7).alias("value"))
+    with settings(spark, {SEGMENT_ROWS.key: 20, **NO_BROADCASTS, **NO_COALESCING}):
+        salted = salted_join(rows, table, ["key"], how, "id", join=join)
+        assert_same_rows(salted, join(rows, table, ["key"], how))
+        rows_per_task = Counter(salted.select(F.spark_partition_id()).collect())
+    assert max(rows_per_task.values()) < 2_500
+
+
+def test_a_table_that_can_be_broadcast_is_joined_without_looking_at_the_rows(spark):
+    endless = spark.range(10**15).withColumn("key", F.col("id") % 2)
+    assert "_salt" not in plan_of(salted_join(endless, spark.range(2).toDF("key"), ["key"], "inner", "id"))
+
+
+@pytest.mark.parametrize(("rows", "is_shuffled"), [(100, False), (10**6, True), (10**9, False)])
+def test_only_inputs_with_too_few_splits_are_spread(spark, rows, is_shuffled):
+    assert ("Exchange" in plan_of(spread(spark.range(rows), "id"))) == is_shuffled
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -64,6 +101,12 @@ def test_one_huge_group_is_spread_over_all_tasks(spark, segment_rows):
         risk.inspection_worklist,
         loads.backfill_fact_history,
         loads.incremental_star_load,
+        loads.staging_load,
+        loads.cascade_delete,
+        streams.stream_star_load,
+        feed.resolve_fact_keys,
+        reports.dashboard_cube,
+        reports.zip_violation_leaders,
         ingest.feed_page_extract,
         insights.recurrent_violations,
         insights.business_lineage,
@@ -72,8 +115,7 @@ def test_one_huge_group_is_spread_over_all_tasks(spark, segment_rows):
     ids=lambda query: query.__name__,
 )
 def test_results_do_not_depend_on_how_work_is_split(spark, hostile_dir, query):
-    segment_rows = 1 if query is ingest.feed_page_extract else 3
-    with settings(spark, {SEGMENT_ROWS.key: segment_rows, TASK_EDGES.key: 0, **NO_BROADCASTS, **NO_COALESCING}):
+    with settings(spark, {SEGMENT_ROWS.key: 3, TASK_EDGES.key: 0, **NO_BROADCASTS, **NO_COALESCING}):
         assert_same_rows(query(spark, hostile_dir), run_sql(cross_check_of(query), hostile_dir))
 
 
@@ -99,7 +141,7 @@ def test_components_of_long_chains_hubs_and_cycles(spark, task_edges):
 def test_new_keys_are_distinct_and_repeatable(spark):
     def keyed(seed):
         rows = spark.range(1_000).repartition(7, "id").sortWithinPartitions(F.rand(seed))
-        return tuples(with_new_keys(rows, "key", ["id"], [spark.sql("SELECT 2147483647L AS key")]))
+        return tuples(with_new_keys(rows, "key", above=2**31 - 1, order=["id"]), "key", "id")
 
     keys = [key for key, _ in keyed(1)]
     assert len(set(keys)) == 1_000 and min(keys) == 2**31
@@ -108,9 +150,8 @@ def test_new_keys_are_distinct_and_repeatable(spark):
 
 def test_a_hot_key_is_split_when_looked_up_in_a_fresh_aggregate(spark):
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") > 5, F.col("id"))
-    rows = spark.range(90_000, numPartitions=8).select(
-        key.alias("key"), F.sha1(F.col("id").cast("string")).alias("load")
-    )
+    load = F.sha1(F.col("id").cast("string"))
+    rows = spark.range(90_000, numPartitions=8).select(key.alias("key"), load.alias("load"))
     sensitive = {
         "spark.sql.shuffle.partitions": 32,
         "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
@@ -134,6 +175,14 @@ def test_a_small_batch_filters_a_huge_table_before_any_shuffle(spark):
     assert plan.rindex("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
 
 
+def test_a_batch_is_not_shuffled_to_skip_the_few_keys_that_a_large_table_has(spark):
+    stored, batch = spark.range(2_000_000), spark.range(1_999_990, 4_000_000)
+    with Scratch(spark, "test") as scratch:
+        missing = missing_from(stored, batch, "id", scratch)
+        assert "hashpartitioning" not in plan_of(missing)
+        assert tuple(missing.agg(F.min("id"), F.count("*")).first()) == (2_000_000, 2_000_000)
+
+
 @pytest.mark.parametrize(
     ("query", "costly_step"),
     [
@@ -142,6 +191,7 @@ def test_a_small_batch_filters_a_huge_table_before_any_shuffle(spark):
         (quality.route_reconciliation, "Comments:[^|]"),
         (quality.feed_quality_profile, "Comments:[^|]"),
         (quality.parser_loss_report, "Comments:[^|]"),
+        (feed.date_dimension, "(?!0000)"),
         (risk.risk_mart_compact, "Exchange hashpartitioning"),
     ],
     ids=lambda value: getattr(value, "__name__", ""),

@@ -1,6 +1,7 @@
 """The warehouse folder, working space, the raw copy and relational databases."""
 
 import json
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -10,11 +11,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from platewatch.operators.cleaning import clean_inspections
-from platewatch.schemas import DIM_GEOGRAPHY, FACT_INSPECTIONS, INSPECTION_FEED, RAW_VIOLATIONS, WAREHOUSE_TABLES
+from platewatch.schemas import (
+    DIM_DATE,
+    DIM_GEOGRAPHY,
+    FACT_INSPECTIONS,
+    INSPECTION_FEED,
+    RAW_VIOLATIONS,
+    WAREHOUSE_TABLES,
+)
 from platewatch.sources import files
 from platewatch.sources.jdbc import Database
 from platewatch.sources.landing import Landing, read_exported_arrays
-from tests.support import arrow_table, assert_same_rows, feed_of, frame, tuples
+from tests.support import arrow_table, assert_same_rows, date_row, feed_of, frame, tuples
 
 
 def session_on(master, **conf):
@@ -79,9 +87,9 @@ def test_scratch_removes_only_its_own_folder(spark):
 
 def test_landing_replaces_the_copy_unless_the_batch_is_empty(spark, tmp_path):
     landing = Landing(spark, tmp_path)
-    odd = feed_of(
-        spark, {"inspection_id": "007", "zip": "", "violations": ' a\r\n"b"\\ \u2028\0🍜 ', "risk": "null"}, {}
-    )
+    # Made up for the test: text that JSON has to escape.
+    awkward = ' a\r\n"b"\\ \u2028\0🍜 '
+    odd = feed_of(spark, {"inspection_id": "007", "zip": "", "violations": awkward, "risk": "null"}, {})
     assert landing.land(feed_of(spark, {"inspection_id": "1"}))
     assert landing.land(odd)
     assert not landing.land(feed_of(spark))
@@ -109,6 +117,16 @@ def test_database_appends_send_only_missing_rows(spark, citations):
         assert_same_rows(database.read_table(RAW_VIOLATIONS.name, split_by), citations)
 
 
+def test_a_database_with_other_column_types_is_copied_once(spark, warehouse):
+    day = date_row(date(2024, 3, 2))
+    foreign_types = {"date_key": F.col("date_key").cast("int"), "is_weekend": F.col("is_weekend") == 1}
+    database = Database.from_session(spark)
+    database.append(DIM_DATE, frame(spark, DIM_DATE, [day]).withColumns(foreign_types))
+    for _ in range(2):
+        database.copy_into(warehouse, [DIM_DATE])
+    assert tuples(warehouse.read(DIM_DATE)) == [tuple(day.values())]
+
+
 def test_database_append_recovers_from_a_failed_task(spark, citations, tmp_path):
     marker = tmp_path / "failed"
 

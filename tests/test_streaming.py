@@ -64,9 +64,8 @@ def run_with_restarts(make_job, inbox, table, portions, after_each=lambda job: N
 
 
 def test_page_ingest(inbox, warehouse, hostile_dir):
-    job = run_with_restarts(
-        lambda: PageIngest(warehouse), inbox, FEED_PAGES, shuffled_portions(hostile_dir, FEED_PAGES)
-    )
+    portions = shuffled_portions(hostile_dir, FEED_PAGES)
+    job = run_with_restarts(lambda: PageIngest(warehouse), inbox, FEED_PAGES, portions)
     assert_same_rows(job.records(), run_sql(streams_sql.STREAM_PAGE_INGEST, hostile_dir))
     failed = f"SELECT DISTINCT page_id, http_status, body FROM feed_pages ANTI JOIN ({GOOD_RESPONSES}) USING (page_id)"
     assert_same_rows(job.quarantined().select("page_id", "http_status", "body"), run_sql(failed, hostile_dir))
