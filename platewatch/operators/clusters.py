@@ -24,7 +24,8 @@ def business_lineage(star: Star) -> DataFrame:
     key = "establishment_key"
     licenses = star.establishments.where(F.col("license_number") != NO_LICENSE).select(key, "license_number")
     names = star.establishments.where(F.col("dba_name") != UNKNOWN_NAME).select(key, "dba_name")
-    premises = star.facts.select(key, "geography_key").dropna().distinct().join(names, key)
+    sites = star.facts.select(key, "geography_key").dropna().distinct()
+    premises = salted_join(sites, names, [key], "inner", "geography_key", like=star.facts)
 
     trait = ["license_number", "dba_name", "geography_key"]
     with Scratch(licenses.sparkSession, "traits") as scratch:

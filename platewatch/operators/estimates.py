@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from platewatch.operators.history import establishment_histories, visits
 from platewatch.operators.star import Star
-from platewatch.operators.zips import zoned_places
+from platewatch.operators.zips import in_zones, licensed
 
 # 2**14 registers give a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -18,8 +18,7 @@ def active_establishments(star: Star) -> DataFrame:
     """Estimated distinct licenses per zip and year; a null year merges the zip's yearly sketches."""
     sites = visits(star).groupBy("geography_key", "establishment_key", "inspection_year").count()
     yearly = (
-        sites.join(zoned_places(star), "geography_key")
-        .join(star.establishments, "establishment_key")
+        in_zones(licensed(sites, star.facts, star), star.facts, star)
         .groupBy("zip_code", "inspection_year")
         .agg(F.sum("count").alias("inspections"), F.hll_sketch_agg("license_number", SKETCH_BITS).alias("licenses"))
     )

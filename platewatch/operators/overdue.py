@@ -10,6 +10,7 @@ from platewatch.functions.parsing import days_until
 from platewatch.operators.history import VISIT_ORDER, visits
 from platewatch.operators.profiles import risk_profiles
 from platewatch.operators.relational import top
+from platewatch.operators.salting import salted_join
 from platewatch.operators.sequences import look_back
 from platewatch.operators.star import Star
 from platewatch.operators.zips import score_hotspots, zip_totals
@@ -32,7 +33,7 @@ def latest_visits(star: Star, located: bool = True) -> DataFrame:
     if located:
         # One row per business and address reaches the join, however many visits either has.
         per_address = rows.groupBy("establishment_key", "geography_key").agg(F.max("last").alias("last"))
-        rows = per_address.join(star.geographies, "geography_key", "left")
+        rows = salted_join(per_address, star.geographies, ["geography_key"], "left", "establishment_key", star.facts)
     latest = rows.groupBy("establishment_key").agg(*(F.max(column).alias(column) for column in ("last", *location)))
     return latest.join(star.establishments, "establishment_key").select(
         "establishment_key",

@@ -1,12 +1,14 @@
-"""Joins in which a few keys may hold most of the rows.
+"""Finds the keys that hold a large share of the rows, and joins on them without overloading a task.
 
 Adaptive execution splits a hot key only once its partition is huge, and only in some plans. Salting depends on
 neither: a hot key's rows are dealt out over many salts, and its one partner row is copied to each of them.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.session import SEGMENT_ROWS, fits_broadcast
@@ -14,12 +16,36 @@ from platewatch.session import SEGMENT_ROWS, fits_broadcast
 # Their product bounds the copied rows. A key outside the hottest 1,024 has at most that fraction of the rows.
 MAX_HOT_KEYS = 1_024
 MAX_SALTS = 4_096
-# A key that is drawn less often than this is not worth dividing.
-MIN_DRAWS = 4
+# A key is hot once its rows would fill this many segments.
+HOT_SEGMENTS = 8
+# Rows sampled per segment. With fewer, the estimated sizes would mostly be chance.
+DRAWS_PER_SEGMENT = 4
 
 Join = Callable[[DataFrame, DataFrame, list[str], str], DataFrame]
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The estimated number of rows of each hot value of ``keys``, by the value's hash."""
+
+    keys: tuple[str, ...]
+    sizes: Mapping[int, int]
+
+    def is_hot(self) -> Column:
+        return F.xxhash64(*self.keys).isin(list(self.sizes))
+
+
+@lru_cache(maxsize=16)
+def hot_keys(rows: DataFrame, *keys: str) -> HotKeys:
+    """Find the hot keys in a sample of ``rows``. The answer is remembered, as reports join the same facts often."""
+    segment_rows = SEGMENT_ROWS.get(rows.sparkSession)
+    fraction = min(DRAWS_PER_SEGMENT / segment_rows, 1.0)
+    drawn = rows.select(*keys).sample(fraction, seed=0)
+    sizes = drawn.groupBy(F.xxhash64(*keys)).agg(F.ceil(F.count("*") / fraction).alias("size"))
+    hottest = sizes.where(F.col("size") >= HOT_SEGMENTS * segment_rows).orderBy(F.desc("size"))
+    return HotKeys(keys, dict(hottest.take(MAX_HOT_KEYS)))
+
+
 def equi_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     """The ordinary join, in which null matches nothing."""
     return rows.join(table, keys, how)
@@ -34,28 +60,17 @@ def salted_join(
     like: DataFrame | None = None,
     join: Join = equi_join,
 ) -> DataFrame:
-    """Join ``rows``, which ``row_id`` tells apart, to a ``table`` with one row per key.
+    """Join ``rows`` to a ``table`` with one row per key. ``row_id`` is a column that varies among a key's rows.
 
     A table small enough to be broadcast is joined as it is. Otherwise calling this scans the keys once to find the
     hot ones; if ``rows`` is costly, pass a cheaper table with a similar mix of keys as ``like``. What is found
     decides only where rows are joined, never the result.
     """
-    draws = {} if fits_broadcast(table) else _hot_keys(rows if like is None else like, keys)
-    if not draws:
+    if fits_broadcast(table) or not (hot := hot_keys(rows if like is None else like, *keys)).sizes:
         return join(rows, table, list(keys), how)
 
-    salts = F.when(F.xxhash64(*keys).isin(list(draws)), min(max(draws.values()), MAX_SALTS)).otherwise(1)
+    segments = max(hot.sizes.values()) // SEGMENT_ROWS.get(rows.sparkSession) + 1
+    salts = F.when(hot.is_hot(), min(segments, MAX_SALTS)).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), salts).cast("int"))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join(dealt, copied, [*keys, "_salt"], how).drop("_salt")
-
-
-def draw(rows: DataFrame) -> DataFrame:
-    """About one random row in every ``SEGMENT_ROWS``, from which to judge how the work should be divided."""
-    return rows.sample(1 / SEGMENT_ROWS.get(rows.sparkSession), seed=0)
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hashes of the hottest keys, and how often each was drawn."""
-    counts = draw(rows.select(*keys)).groupBy(F.xxhash64(*keys)).count()
-    return dict(counts.where(F.col("count") >= MIN_DRAWS).orderBy(F.desc("count")).take(MAX_HOT_KEYS))

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewatch.operators.relational import lookup
-from platewatch.operators.salting import MIN_DRAWS, draw
+from platewatch.operators.salting import DRAWS_PER_SEGMENT, hot_keys
+from platewatch.session import SEGMENT_ROWS
 
 # Bounds the cut points and the per-segment hand-overs, which are the only data collected or broadcast.
 MAX_CUTS = 16_384
@@ -49,7 +50,7 @@ def look_back(
     rows and starts at 0. ``groups``, a table with one row per key, is joined by ``how`` where the window has left
     the rows, which saves shuffling them again.
 
-    Calling this scans the key and order columns once, to find the oversized groups.
+    Calling this scans the key column to find the oversized groups, and then their order columns to cut them.
     """
     lags, totals = lags or {}, totals or {}
     positioned = rows.withColumn("_position", F.struct(*order))
@@ -87,16 +88,25 @@ def _window_columns(
 def _cut_points(rows: DataFrame, key: str) -> _Cuts | None:
     """Where to cut the oversized groups; None if there is none.
 
-    Randomly drawn rows serve as cut points, as in a range partitioning. They follow the data, so even a group
-    whose rows all share one date is divided evenly. They are collected so that every use sees the same ones.
+    Cut points are spaced evenly through a sorted sample, as in a range partitioning. They follow the data, so even
+    a group whose rows all share one date is divided. They are collected so that every use sees the same ones.
     """
+    hot = hot_keys(rows, key)
+    if not hot.sizes:
+        return None
+
+    segment_rows = max(SEGMENT_ROWS.get(rows.sparkSession), sum(hot.sizes.values()) // MAX_CUTS)
+    stride = min(DRAWS_PER_SEGMENT, segment_rows)
+    spaced = F.filter(F.sort_array(F.collect_list("_position")), lambda _, draw: draw % stride == 0)
     points = (
-        draw(rows.select(key, "_position"))
+        rows.where(hot.is_hot())
+        .select(key, "_position")
+        .sample(stride / segment_rows, seed=0)
         .orderBy(F.xxhash64(key, "_position"))
-        .limit(MAX_CUTS)
+        .limit(MAX_CUTS * stride)
         .groupBy(key)
-        .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"), F.count("*").cast("int").alias("_count"))
-        .where(F.col("_count") >= MIN_DRAWS)
+        .agg(spaced.alias("_cuts"))
+        .withColumn("_count", F.size("_cuts"))
     )
     fixed = points.toArrow()
     if fixed.num_rows == 0:
@@ -118,7 +128,8 @@ def _with_segment(rows: DataFrame, key: str, cuts: _Cuts) -> DataFrame:
 
 def _once_per_segment(groups: DataFrame, key: str, cuts: _Cuts) -> DataFrame:
     segments = F.sequence(F.lit(0), F.coalesce("_count", F.lit(0)))
-    return groups.join(cuts.points.drop("_cuts"), key, "left").withColumn("_segment", F.explode(segments)).drop("_count")
+    counted = groups.join(cuts.points.drop("_cuts"), key, "left")
+    return counted.withColumn("_segment", F.explode(segments)).drop("_count")
 
 
 def _hand_overs(cut_rows: DataFrame, key: str, lags: Mapping[str, Lag], totals: Mapping[str, Column]) -> DataFrame:

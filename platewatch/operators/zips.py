@@ -1,7 +1,7 @@
 """Risk by zip code, to guide where inspectors are sent.
 
-Facts are summed per foreign key before any dimension is joined. A business or an address with a huge share of
-the visits thus reaches the joins as a single row.
+Facts are summed per site, which is one business at one address, before any dimension is joined. A site with a
+huge share of the visits thus reaches the joins as a single row.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,11 +22,21 @@ def zoned_places(star: Star) -> DataFrame:
     return star.geographies.where(F.col("zip_code") != PLACEHOLDER_ZIP)
 
 
+def in_zones(sites: DataFrame, facts: DataFrame, star: Star) -> DataFrame:
+    """Add the geography to those sums of ``facts`` per site that have a real zip."""
+    return salted_join(sites, zoned_places(star), ["geography_key"], "inner", "establishment_key", like=facts)
+
+
+def licensed(sites: DataFrame, facts: DataFrame, star: Star) -> DataFrame:
+    """Add the license to those sums of ``facts`` per site that have a known establishment."""
+    licenses = star.establishments.select("establishment_key", "license_number")
+    return salted_join(sites, licenses, ["establishment_key"], "inner", "geography_key", like=facts)
+
+
 def zip_totals(facts: DataFrame, star: Star, *extras: Column) -> DataFrame:
     """The measures per zip of those ``facts`` that have a known establishment, and any ``extras`` aggregates."""
     sites = tally(facts, "geography_key", "establishment_key")
-    known = sites.join(zoned_places(star), "geography_key").join(star.establishments, "establishment_key")
-    return add_up(known, ["zip_code"], *extras)
+    return add_up(in_zones(licensed(sites, facts, star), facts, star), ["zip_code"], *extras)
 
 
 def zip_risk_summary(star: Star) -> DataFrame:
@@ -116,7 +126,7 @@ def zip_violation_leaders(star: Star, rules: Rules = DEFAULT_RULES, count: int =
         .agg(F.count("*").alias("citations"))
     )
     per_code = (
-        per_site.join(zoned_places(star), "geography_key")
+        in_zones(per_site, star.facts, star)
         .groupBy("zip_code", "violation_code")
         .agg(F.sum("citations").alias("citations"), F.count_distinct("establishment_key").alias("establishments"))
     )
