@@ -59,6 +59,8 @@ ARGUMENTS = {
     "--limit": {"type": int, "help": "download only this many of the newest records (default: all)"},
     "--grammar": {"choices": GRAMMARS, "default": "tagged", "help": "how to read violations (default: %(default)s)"},
     "--tables": {"choices": TABLE_SETS, "default": "all", "help": "which tables to copy (default: %(default)s)"},
+    "--every": {"help": "keep running, and look for new files at this interval, such as '1 minute'"},
+    "--max-files": {"type": int, "help": "take at most this many files per micro-batch (default: all)"},
     "--database": {"help": "also declare the tables in this database of the catalog"},
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing its first rows"},
 }
@@ -129,7 +131,8 @@ def query(spark: SparkSession, args: Namespace) -> None:
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Catch a streaming job up with the files that have arrived since its last run."""
     source, (table, make_job) = Warehouse(spark, args.source), STREAMS[args.job]
-    make_job(source, Warehouse(spark, args.target)).start(source.stream(table)).awaitTermination()
+    arrivals = source.stream(table, args.max_files)
+    make_job(source, Warehouse(spark, args.target)).start(arrivals, args.every).awaitTermination()
 
 
 def export_database(spark: SparkSession, args: Namespace) -> None:
@@ -160,6 +163,12 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     maintenance.backfill_history(Warehouse(spark, args.warehouse), Warehouse(spark, args.target))
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Write the warehouse's tables as few large files, sorted by key."""
+    warehouse = Warehouse(spark, args.warehouse)
+    maintenance.compact(warehouse, Warehouse(spark, args.target), filter(warehouse.has, TABLE_SETS[args.tables]))
+
+
 COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
     init: ("warehouse", "--database"),
     direct: ("pages", "warehouse", "--as-of", "--limit", "--grammar"),
@@ -171,12 +180,13 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
     report: ("warehouse",),
     sql: ("warehouse", "statement", "--as-of", "--output"),
     query: ("name", "source", "--output"),
-    stream: ("job", "source", "target"),
+    stream: ("job", "source", "target", "--every", "--max-files"),
     export_database: ("warehouse", "url", "--tables"),
     import_database: ("url", "warehouse", "--tables"),
     upsert_establishments: ("feed", "warehouse", "target", "--limit"),
     delete_voided: ("warehouse", "target"),
     backfill: ("warehouse", "target"),
+    compact: ("warehouse", "target", "--tables"),
 }
 
 

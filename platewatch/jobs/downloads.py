@@ -1,11 +1,11 @@
 """Loads a feed one download at a time, keeping a log from which a stopped job carries on."""
 
 from collections.abc import Callable, Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platewatch.files import Scratch
 from platewatch.jobs.loading import insert_batch, receive_downloads
 from platewatch.operators.batches import DOWNLOAD
 from platewatch.operators.relational import union_all
@@ -21,8 +21,6 @@ from platewatch.schemas import (
     Field,
     Table,
 )
-from platewatch.session import run_together
-from platewatch.sources.files import Scratch
 from platewatch.sources.warehouse import Warehouse
 
 STARTED, FINISHED = "started", "finished"
@@ -63,7 +61,7 @@ def load_downloads(
         for download, following in zip(waiting, [*waiting[1:], None], strict=True):
             for step in _WRITE_STEPS:
                 growing = [table for table in step if (download, table.name) in drafted]
-                _publish(warehouse, download, {table: drafts[table] for table in growing})
+                warehouse.append_all({table: drafts[table].where(F.col(DOWNLOAD) == download) for table in growing})
                 for table in step:
                     sizes[table] += drafted.get((download, table.name), 0)
                     on_written(download, table)
@@ -91,12 +89,6 @@ def _rows_per_download(drafts: Mapping[Table, DataFrame]) -> dict[tuple[int, str
     return {(download, table): count for download, table, count in marks.groupBy(DOWNLOAD, "table").count().collect()}
 
 
-def _publish(warehouse: Warehouse, download: int, drafts: Mapping[Table, DataFrame]) -> None:
-    own = F.col(DOWNLOAD) == download
-    appends = {table: partial(warehouse.append, table, rows.where(own)) for table, rows in drafts.items()}
-    run_together(warehouse.spark, appends)
-
-
 def _log(warehouse: Warehouse, events: Mapping[str, int | None], sizes: Mapping[Table, int]) -> None:
     """Record, in one write, the download that each of the ``events`` concerns, if any."""
     by_event = F.map_from_arrays(F.lit(list(events)), F.lit(list(events.values())))

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platewatch.files import Scratch
 from platewatch.functions.grammars import TAGGED, Grammar
 from platewatch.functions.text import fingerprint
 from platewatch.jobs.stock import Stock
@@ -32,7 +33,6 @@ from platewatch.schemas import (
     Table,
 )
 from platewatch.session import run_together
-from platewatch.sources.files import Scratch
 from platewatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -50,6 +50,17 @@ class LoadReport:
     new_rows: Mapping[Table, DataFrame]
 
 
+@dataclass(frozen=True)
+class _Dimension:
+    """The rows that a batch's facts can point to: those stored earlier, and those added for it."""
+
+    earlier: DataFrame
+    added: DataFrame
+
+    def rows(self) -> DataFrame:
+        return self.earlier.unionByName(self.added.select(self.earlier.columns))
+
+
 def load_feed(
     feed: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RULES, grammar: Grammar = TAGGED
 ) -> LoadReport:
@@ -116,10 +127,10 @@ def insert_batch(batch: StarBatch, stock: Stock, store: Store | None = None) ->
         "inspections": lambda: stock.not_in(FACT_INSPECTIONS, batch.inspections),
         "citations": lambda: batch.citations_of(stock.not_in(FACT_VIOLATIONS, batch.cited)),
     }
-    done = run_together(batch.inspections.sparkSession, steps)
-    known, new_rows = done["dimensions"]
-    dimensions = Star(lambda table: known[table].unionByName(new_rows[table].select(table.columns)))
-    new_rows[FACT_INSPECTIONS] = store(FACT_INSPECTIONS, resolve_keys(done["inspections"], dimensions))
+    done = run_together(stock.spark, steps)
+    new_rows = {table: dimension.added for table, dimension in done["dimensions"].items()}
+    facts = resolve_keys(done["inspections"], Star(lambda table: done["dimensions"][table].rows()))
+    new_rows[FACT_INSPECTIONS] = store(FACT_INSPECTIONS, facts)
     new_rows[FACT_VIOLATIONS] = store(FACT_VIOLATIONS, stock.numbered(FACT_VIOLATIONS, done["citations"]))
     return new_rows
 
@@ -134,8 +145,8 @@ def append_dimensions(feed: DataFrame, warehouse: Warehouse, rules: Rules = DEFA
         }
         done = run_together(warehouse.spark, steps)
         candidates, stock = direct_batch(done["cleaned"], rules).dimensions, done["stock"]
-        _, new_rows = _insert_dimensions({table: candidates[table] for table in KEYED_DIMENSIONS}, stock, stock.append)
-    return new_rows
+        dimensions = _insert_dimensions({table: candidates[table] for table in KEYED_DIMENSIONS}, stock, stock.append)
+    return {table: dimension.added for table, dimension in dimensions.items()}
 
 
 def append_missing_citations(
@@ -151,15 +162,12 @@ def append_missing_citations(
     return added.select(key, *citations.columns)
 
 
-def _insert_dimensions(
-    candidates: Mapping[Table, DataFrame], stock: Stock, store: Store
-) -> tuple[dict[Table, DataFrame], dict[Table, DataFrame]]:
-    """Store the unseen candidates of all dimensions at once. Returns the old rows that matter, and the new ones."""
+def _insert_dimensions(candidates: Mapping[Table, DataFrame], stock: Stock, store: Store) -> dict[Table, _Dimension]:
+    """Store the candidates whose natural key is new, for all dimensions side by side."""
 
-    def insert(table: Table) -> tuple[DataFrame, DataFrame]:
-        known = stock.covering(table, candidates[table])
-        return known, store(table, stock.numbered(table, unseen(candidates[table], known, table.identity)))
+    def insert(table: Table) -> _Dimension:
+        earlier = stock.covering(table, candidates[table])
+        new_rows = stock.numbered(table, unseen(candidates[table], earlier, table.identity))
+        return _Dimension(earlier, store(table, new_rows))
 
-    spark = next(iter(candidates.values())).sparkSession
-    done = run_together(spark, {table: partial(insert, table) for table in candidates})
-    return {table: known for table, (known, _) in done.items()}, {table: new for table, (_, new) in done.items()}
+    return run_together(stock.spark, {table: partial(insert, table) for table in candidates})

@@ -1,20 +1,18 @@
-"""Jobs that change or remove stored rows.
+"""Jobs that change, remove or rearrange stored rows.
 
 Parquet cannot be edited in place, and a failed overwrite would lose a table that nothing can rebuild. So each job
 reads one warehouse and writes the new version of the tables it changes into another, which must not have them yet.
 """
 
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
+from platewatch.files import Scratch
 from platewatch.operators import corrections, dimensions, history
 from platewatch.operators.cleaning import clean_inspections
 from platewatch.rules import DEFAULT_RULES, Rules
-from platewatch.schemas import DIM_ESTABLISHMENT, FACT_INSPECTIONS, Table
-from platewatch.session import run_together
-from platewatch.sources.files import Scratch
+from platewatch.schemas import DIM_ESTABLISHMENT, FACT_INSPECTIONS, FACT_VIOLATIONS, Table
 from platewatch.sources.warehouse import Warehouse
 
 
@@ -38,7 +36,21 @@ def backfill_history(source: Warehouse, target: Warehouse) -> None:
     _write_new_versions({FACT_INSPECTIONS: history.backfilled_facts(source.star())}, target)
 
 
+def compact(source: Warehouse, target: Warehouse, tables: Iterable[Table]) -> None:
+    """Write tables that many small loads have fragmented as few files, each covering one range of keys.
+
+    Parquet has no indexes. With this layout, a lookup by key skips all files but one on their statistics. Citations
+    are arranged by their inspection, which is how they are looked up.
+    """
+
+    def arranged(table: Table) -> DataFrame:
+        order = ["inspection_id", table.key] if table.key == FACT_VIOLATIONS.key else [table.key]
+        return source.read(table).orderBy(order)
+
+    _write_new_versions({table: arranged(table) for table in tables}, target)
+
+
 def _write_new_versions(versions: Mapping[Table, DataFrame], target: Warehouse) -> None:
     if present := [table.name for table in versions if target.has(table)]:
         raise FileExistsError(f"{target.location} already has {', '.join(present)}.")
-    run_together(target.spark, {table.name: partial(target.append, table, rows) for table, rows in versions.items()})
+    target.append_all(versions)

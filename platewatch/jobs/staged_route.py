@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platewatch.files import Scratch
 from platewatch.functions.grammars import DELIMITED
 from platewatch.jobs.loading import insert_batch, receive
 from platewatch.jobs.stock import Stock
@@ -18,7 +19,6 @@ from platewatch.operators.staging import conform_inspections, stage_fields
 from platewatch.rules import DEFAULT_RULES, Rules
 from platewatch.schemas import BIGINT, RAW_INSPECTIONS, RAW_VIOLATIONS, STAGING_TABLES, STAR_TABLES, Field, Table
 from platewatch.session import run_together
-from platewatch.sources.files import Scratch
 from platewatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

@@ -7,10 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewatch.operators.relational import lookup, missing_from, with_new_keys
+from platewatch.files import Scratch
+from platewatch.operators.relational import lookup, missing_from, no_rows, with_new_keys
 from platewatch.schemas import SURROGATE_KEYS, Table
 from platewatch.session import fits_broadcast, run_together
-from platewatch.sources.files import Scratch
 from platewatch.sources.warehouse import Warehouse
 
 
@@ -28,9 +28,10 @@ class Stock:
     """
 
     def __init__(self, warehouse: Warehouse, tables: Iterable[Table], scratch: Scratch) -> None:
+        self.spark = warehouse.spark
         self._warehouse = warehouse
         self._scratch = scratch
-        self._found = run_together(warehouse.spark, {table: partial(self._inspect, table) for table in tables})
+        self._found = run_together(self.spark, {table: partial(self._inspect, table) for table in tables})
 
     def rows(self, table: Table) -> DataFrame:
         return self._found[table].rows
@@ -40,7 +41,7 @@ class Stock:
 
     def highest(self, key: str) -> int:
         """The highest value of a surrogate key in any table, for a new row must not adopt facts that dangle."""
-        return max(0, *(found.highest_keys.get(key) or 0 for found in self._found.values()))
+        return max([0, *(found.highest_keys.get(key) or 0 for found in self._found.values())])
 
     def numbered(self, table: Table, rows: DataFrame) -> DataFrame:
         """Give rows that are about to be written the table's key, if that is a surrogate one."""
@@ -63,11 +64,11 @@ class Stock:
         return self._warehouse.added_since(table, self.rows(table))
 
     def _inspect(self, table: Table) -> _Found:
-        is_new = not self._warehouse.has(table)
-        if is_new:
-            self._warehouse.create([table])
-        rows = self._warehouse.read(table)
-        keys = [key for key in SURROGATE_KEYS if key in table.columns]
-        size, *highest = [0] if is_new else rows.agg(F.count("*"), *map(F.max, keys)).first()
-        # Spark drops a join altogether if it can tell that one side is empty.
-        return _Found(rows if size else rows.limit(0), size, dict(zip(keys, highest, strict=False)))
+        if self._warehouse.has(table):
+            rows = self._warehouse.read(table)
+            keys = [key for key in SURROGATE_KEYS if key in table.columns]
+            size, *highest = rows.agg(F.count("*"), *map(F.max, keys)).first()
+            if size:
+                return _Found(rows, size, dict(zip(keys, highest, strict=True)))
+        self._warehouse.create([table])
+        return _Found(no_rows(self._warehouse.spark, table.schema), 0, {})

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from platewatch.files import Scratch
 from platewatch.functions.grammars import TAGGED, Grammar
 from platewatch.operators import dimensions
 from platewatch.operators.citations import explode_citations
@@ -14,7 +15,6 @@ from platewatch.operators.relational import keep_first
 from platewatch.operators.staging import conform_violations
 from platewatch.rules import DEFAULT_RULES, Rules
 from platewatch.schemas import DIM_DATE, DIM_ESTABLISHMENT, DIM_FACILITY_TYPE, DIM_GEOGRAPHY, Table
-from platewatch.sources.files import Scratch
 
 DOWNLOAD = "batch_no"
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewatch.files import Scratch
 from platewatch.functions.ratios import total
 from platewatch.operators.components import with_component_figures
 from platewatch.operators.measures import add_up, tally
@@ -10,7 +11,6 @@ from platewatch.operators.relational import lookup, union_all
 from platewatch.operators.salting import salted_join
 from platewatch.operators.star import Star
 from platewatch.rules import NO_LICENSE, UNKNOWN_NAME
-from platewatch.sources.files import Scratch
 
 # Half of a cell's eight neighbours, as steps north and east; the other half link back to it.
 _FORWARD_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))

@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewatch.files import Scratch
 from platewatch.operators.salting import salted_join
 from platewatch.session import TASK_EDGES
-from platewatch.sources.files import Scratch
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

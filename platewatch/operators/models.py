@@ -8,12 +8,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platewatch.files import Scratch
 from platewatch.functions.labels import severity_tier
 from platewatch.functions.parsing import date_literal
 from platewatch.functions.text import or_default
 from platewatch.operators.history import failed
 from platewatch.rules import CORE_TIER, DEFAULT_RULES, NO_CODE, Rules
-from platewatch.sources.files import Scratch
 
 # One coded citation in this many is kept out of training, to measure the severity model.
 HOLDOUT_EVERY = 5

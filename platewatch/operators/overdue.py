@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platewatch.files import Scratch
 from platewatch.functions.labels import first_match, is_one_of
 from platewatch.functions.parsing import days_until
 from platewatch.operators.history import VISIT_ORDER, visits
@@ -15,7 +16,6 @@ from platewatch.operators.sequences import look_back
 from platewatch.operators.star import Star
 from platewatch.operators.zips import score_hotspots, zip_totals
 from platewatch.rules import CLOSED_RESULTS, DEFAULT_RULES, UP_TO_DATE, Rules
-from platewatch.sources.files import Scratch
 
 _BUSINESS = ("license_number", "dba_name", "aka_name", "risk_level")
 _LOCATION = ("street_address", "zip_code", "latitude", "longitude")

@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewatch.files import Scratch
 from platewatch.functions.ratios import total
 from platewatch.operators.relational import keep_first, lookup
 from platewatch.schemas import FEED_FIELDS
-from platewatch.sources.files import Scratch
 
 HTTP_OK = 200
 RECORD_PLACE = ("run_id", "row_offset", "item_no")

@@ -4,13 +4,13 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from platewatch.files import Scratch
 from platewatch.functions.ratios import percentage
 from platewatch.operators.history import VISIT_ORDER, failed, of_known_establishments, visits
 from platewatch.operators.sequences import look_back
 from platewatch.operators.star import Star
 from platewatch.rules import DEFAULT_RULES, NO_CODE, Rules
 from platewatch.session import SEGMENT_ROWS
-from platewatch.sources.files import Scratch
 
 
 def cited_codes(star: Star) -> DataFrame:

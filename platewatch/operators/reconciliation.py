@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewatch.files import Scratch
 from platewatch.functions.grammars import DELIMITED, TAGGED, entry_code
 from platewatch.functions.labels import facility_category
 from platewatch.functions.parsing import date_key
@@ -14,7 +15,6 @@ from platewatch.operators.screening import accepted_among, best_versions, typed,
 from platewatch.operators.staging import conform_fields, stage_fields
 from platewatch.rules import DEFAULT_RULES, Rules
 from platewatch.schemas import FEED_FIELDS
-from platewatch.sources.files import Scratch
 
 _OUTCOME = ("results", "is_failure", "priority_violations_count", "total_violations_count")
 

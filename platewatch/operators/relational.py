@@ -3,11 +3,12 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from platewatch.session import estimated_bytes, fits_broadcast
-from platewatch.sources.files import Scratch
+from platewatch.files import Scratch
+from platewatch.session import fits_broadcast, input_bytes
 
 # Spark reads files smaller than this with only a few tasks, though a far smaller piece of text is worth one.
 _FEW_SPLITS_BYTES = 16 * 2**20
@@ -16,11 +17,16 @@ _TEXT_BYTES_PER_TASK = 256 * 2**10
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Deal a small input that is costly to parse out over the cores. A large one has splits enough and stays put."""
-    size = estimated_bytes(rows)
+    size = input_bytes(rows)
     tasks = min(size // _TEXT_BYTES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
     return rows.repartition(tasks, key) if tasks > 1 and size < _FEW_SPLITS_BYTES else rows
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that Spark knows to be empty, and so leaves out of joins and unions."""
+    return spark.range(1).limit(0).select().to(schema)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that one of them lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -11,7 +11,7 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewatch.session import SEGMENT_ROWS, fits_broadcast
+from platewatch.session import SEGMENT_ROWS, fits_broadcast, input_bytes
 
 # Their product bounds the copied rows. A key outside the hottest 1,024 has at most that fraction of the rows.
 MAX_HOT_KEYS = 1_024
@@ -20,6 +20,8 @@ MAX_SALTS = 4_096
 HOT_SEGMENTS = 8
 # Rows sampled per segment. With fewer, the estimated sizes would mostly be chance.
 DRAWS_PER_SEGMENT = 4
+# A stored row takes at least about this much, so some tables are too small to be worth sampling.
+_ROW_BYTES = 8
 
 Join = Callable[[DataFrame, DataFrame, list[str], str], DataFrame]
 
@@ -39,10 +41,14 @@ class HotKeys:
 def hot_keys(rows: DataFrame, *keys: str) -> HotKeys:
     """Find the hot keys in a sample of ``rows``. The answer is remembered, as reports join the same facts often."""
     segment_rows = SEGMENT_ROWS.get(rows.sparkSession)
+    hot_rows = HOT_SEGMENTS * segment_rows
+    if input_bytes(rows) < hot_rows * _ROW_BYTES:
+        return HotKeys(keys, {})
+
     fraction = min(DRAWS_PER_SEGMENT / segment_rows, 1.0)
     drawn = rows.select(*keys).sample(fraction, seed=0)
     sizes = drawn.groupBy(F.xxhash64(*keys)).agg(F.ceil(F.count("*") / fraction).alias("size"))
-    hottest = sizes.where(F.col("size") >= HOT_SEGMENTS * segment_rows).orderBy(F.desc("size"))
+    hottest = sizes.where(F.col("size") >= hot_rows).orderBy(F.desc("size"))
     return HotKeys(keys, dict(hottest.take(MAX_HOT_KEYS)))
 
 

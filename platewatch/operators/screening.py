@@ -8,10 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewatch.files import Scratch
 from platewatch.functions.parsing import calendar_date, whole_number
 from platewatch.operators.relational import keep_first, top
 from platewatch.schemas import FEED_FIELDS
-from platewatch.sources.files import Scratch
 
 _IDENTITY = ("record_no", "inspection_id", "inspection_date")
 

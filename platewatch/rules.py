@@ -75,10 +75,12 @@ class HotspotScale:
 class Rules:
     """Keyword lists are tried in order and the first match wins. Mandates are listed most urgent first."""
 
+    # What every address is filed under, and the bounds of its coordinates.
     city: str = "CHICAGO"
     state: str = "IL"
     box: BoundingBox = BoundingBox(south=41.60, north=42.10, west=-87.95, east=-87.50)
 
+    # Facility categories, by words in the upper-cased facility label.
     facility_categories: tuple[Keywords, ...] = (
         Keywords("Restaurant", ("RESTAURANT",)),
         Keywords("Grocery Store", ("GROCERY", "SUPERMARKET")),
@@ -92,6 +94,7 @@ class Rules:
     )
     other_facility: str = "Other / General Food Service"
 
+    # Kinds of inspection, by words in the upper-cased inspection type.
     inspection_categories: tuple[Keywords, ...] = (
         Keywords("Canvass Re-Inspection", ("CANVASS", "RE-INSPECTION"), need_all=True),
         Keywords("Routine Canvass", ("CANVASS",)),
@@ -102,13 +105,14 @@ class Rules:
     )
     other_inspection: str = "Other Administrative"
 
+    # Risk levels, by their number or name in the upper-cased risk text.
     risk_levels: tuple[Keywords, ...] = (
         Keywords("High", ("1", "HIGH")),
         Keywords("Medium", ("2", "MEDIUM")),
         Keywords("Low", ("3", "LOW")),
     )
 
-    # Matched against title-cased text.
+    # Standard results, by words in the title-cased result.
     results: tuple[Keywords, ...] = (
         Keywords(CONDITIONAL_PASS, ("Pass W/ Conditions",)),
         Keywords(PASS, ("Pass",)),
@@ -122,6 +126,7 @@ class Rules:
     priority_codes: tuple[int, int] = (1, 14)
     serious_codes: tuple[int, int] = (15, 29)
 
+    # Days allowed between visits at each risk level, and the status of a business that has waited longer.
     mandates: tuple[Mandate, ...] = (
         Mandate("High", 365, "CRITICAL OVERDUE"),
         Mandate("Medium", 730, "MODERATE OVERDUE"),

@@ -48,14 +48,16 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark's planner expects ``rows`` to have. It comes from file sizes; no data is read."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of the tables that ``rows`` is computed from. No data is read."""
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(tables.apply(place).stats().sizeInBytes() for place in range(tables.size()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within the session's size limit for broadcast joins."""
-    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Whether Spark's planner expects ``rows`` to be within the session's size limit for broadcast joins."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
 def run_together(spark: SparkSession, actions: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:

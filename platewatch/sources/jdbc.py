@@ -9,9 +9,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from platewatch import files
 from platewatch.operators.relational import unseen
 from platewatch.schemas import Table
-from platewatch.sources import files
 from platewatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -28,7 +28,7 @@ class Database:
         self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, connections: int = 8
     ) -> None:
         self._spark = spark
-        self._url = url
+        self.url = url
         self._properties = dict(properties or {})
         self._connections = connections
 
@@ -46,7 +46,7 @@ class Database:
 
     def quote(self, column: str) -> str:
         """A column name as this database's SQL needs it."""
-        return self._spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._url).quoteIdentifier(column)
+        return self._spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
 
     def read(self, table: Table) -> DataFrame:
         """Read a declared table in its declared types. The database may have narrower ones, or bits for flags."""
@@ -112,13 +112,13 @@ class Database:
         java = self._spark._jvm.java
         properties = java.util.Properties()
         properties.putAll(self._properties)
-        with closing(java.sql.DriverManager.getConnection(self._url, properties)) as connection:
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
             connection.createStatement().execute(sql)
 
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
-        options = {"url": self._url, "dbtable": table.name, "numPartitions": self._connections, **self._properties}
+        options = {"url": self.url, "dbtable": table.name, "numPartitions": self._connections, **self._properties}
         return rows.write.format("jdbc").options(**options)
 
     def _read(self, source: str, **options: str | int) -> DataFrame:
         reader = self._spark.read.format("jdbc").options(**self._properties, **options)
-        return reader.load(url=self._url, dbtable=source, fetchsize=BATCH_ROWS)
+        return reader.load(url=self.url, dbtable=source, fetchsize=BATCH_ROWS)

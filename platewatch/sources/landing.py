@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from platewatch import files
 from platewatch.functions.text import fingerprint
 from platewatch.schemas import FEED_FIELDS
-from platewatch.sources import files
 
 
 class Landing:

@@ -1,17 +1,18 @@
 """A folder of Parquet tables, each stored as ``<name>.parquet``."""
 
 import secrets
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewatch import files
+from platewatch.operators.relational import no_rows
 from platewatch.operators.star import Star
 from platewatch.schemas import Field, Table
 from platewatch.session import run_together
-from platewatch.sources import files
 
 
 class Warehouse:
@@ -54,22 +55,21 @@ class Warehouse:
         """Read a table with the columns and types that its files have."""
         return self.spark.read.parquet(self.path(name))
 
-    def stream(self, table: Table, **options: str | int) -> DataFrame:
-        """Read a table's present and future files as a stream. ``options`` are those of Spark's file source."""
+    def stream(self, table: Table, max_files: int | None = None) -> DataFrame:
+        """Read a table's present and future files as a stream, oldest first and up to ``max_files`` at a time."""
         if not self.has(table):
             raise FileNotFoundError(self.path(table.name))
         # The source takes a plain path only for a folder; as a glob it may also name a single file.
         pattern = f"{self.location}/{{{table.name}.parquet}}"
-        return self.spark.readStream.schema(table.schema).options(recursiveFileLookup=True, **options).parquet(pattern)
+        limits = {"maxFilesPerTrigger": max_files} if max_files else {}
+        return self.spark.readStream.schema(table.schema).options(recursiveFileLookup=True, **limits).parquet(pattern)
 
     def star(self) -> Star:
         return Star(self.read)
 
     def create(self, tables: Iterable[Table]) -> None:
         """Create the absent tables, typed and empty. Existing ones keep their rows."""
-        absent = [table for table in tables if not self.has(table)]
-        no_rows = self.spark.range(0).select()
-        run_together(self.spark, {table.name: partial(self.append, table, no_rows) for table in absent})
+        self.append_all({table: no_rows(self.spark, table.schema) for table in tables if not self.has(table)})
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Insert rows. Columns that they leave out get the declared default, or null."""
@@ -79,6 +79,10 @@ class Warehouse:
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
         rows.write.options(**attempt).mode("append").parquet(self.path(table.name))
 
+    def append_all(self, new_rows: Mapping[Table, DataFrame]) -> None:
+        """Insert rows into several tables side by side."""
+        run_together(self.spark, {table: partial(self.append, table, rows) for table, rows in new_rows.items()})
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Rebuild a derived table, such as a mart or a report, and return it as stored."""
         rows.write.mode("overwrite").parquet(self.path(name))
@@ -86,7 +90,7 @@ class Warehouse:
 
     def copy_from(self, source: "Warehouse", tables: Iterable[Table]) -> None:
         """Append all rows of the given tables of ``source``."""
-        run_together(self.spark, {table.name: partial(self.append, table, source.read(table)) for table in tables})
+        self.append_all({table: source.read(table) for table in tables})
 
     def register(self, database: str, tables: Iterable[Table]) -> None:
         """Declare the tables, with their defaults, in the session's catalog so that SQL can read and fill them."""

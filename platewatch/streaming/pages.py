@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from platewatch.operators import pages
-from platewatch.operators.relational import stored_among, unseen
+from platewatch.operators.relational import unseen
 from platewatch.schemas import FEED_FIELDS, FEED_PAGES
 from platewatch.sources.warehouse import Warehouse
 from platewatch.streaming import runner
-from platewatch.streaming.tables import BatchLog
+from platewatch.streaming.tables import BatchLog, KeyedTable
 
 _RECORD = "page_id bigint, run_id bigint, item_no int, " + ", ".join(f"{field} string" for field in FEED_FIELDS)
 
@@ -25,20 +25,19 @@ class PageIngest:
         self._output = output
         self._records = BatchLog(output, "landed_records", _RECORD)
         self._failures = BatchLog(output, "quarantined_responses", FEED_PAGES.schema.toDDL())
-        self._seen = BatchLog(output, "ingested_pages", "page_id bigint")
+        self._seen = KeyedTable(output, "ingested_pages", "page_id bigint", ["page_id"])
 
     def start(self, responses: DataFrame, every: str | None = None) -> StreamingQuery:
         return runner.start(responses, self.write_batch, self._output, "page_ingest", every)
 
     def write_batch(self, responses: DataFrame, batch_id: int) -> None:
-        earlier = self._seen.read(self._seen.batch_ids(before=batch_id))
-        seen = stored_among(earlier, responses.select("page_id").distinct(), "page_id")
+        seen = self._seen.read(before=batch_id, matching=responses)
         parsed = pages.decoded(unseen(pages.distinct_responses(responses), seen, ["page_id"]))
         failed = pages.page_records().isNull()
         with runner.cached(parsed.withColumn("body", F.when(failed, F.col("body")))) as fresh:
             self._records.write(pages.explode_records(fresh, "page_id", "run_id"), batch_id)
             self._failures.write(fresh.where(failed), batch_id)
-            self._seen.write(fresh, batch_id)
+            self._seen.upsert(fresh, batch_id)
 
     def records(self) -> DataFrame:
         return self._records.read().drop("batch_id")

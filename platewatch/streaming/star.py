@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from platewatch.files import Scratch
 from platewatch.jobs.loading import insert_batch, receive_downloads
 from platewatch.operators.relational import missing_from, union_all
 from platewatch.rules import DEFAULT_RULES, Rules
 from platewatch.schemas import BIGINT, FACT_INSPECTIONS, INT, STAR_TABLES, Field, Table
-from platewatch.sources.files import Scratch
 from platewatch.sources.warehouse import Warehouse
 from platewatch.streaming import runner
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from platewatch.operators.relational import keep_first, unseen
-from platewatch.sources import files
+from platewatch import files
+from platewatch.operators.relational import keep_first, no_rows, unseen
 from platewatch.sources.warehouse import Warehouse
 
 _FOLDER_PREFIX = "batch_id="
@@ -35,9 +35,7 @@ class BatchLog:
         """The rows of the given batches, by default of all finished ones."""
         folders = [self._folder(batch_id) for batch_id in (self.batch_ids() if batch_ids is None else batch_ids)]
         if not folders:
-            return self._spark.range(0).select(
-                *(F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
-            )
+            return no_rows(self._spark, self._schema)
         return self._spark.read.schema(self._schema).option("basePath", self._path).parquet(*folders)
 
     def _folder(self, batch_id: int) -> str:

@@ -13,58 +13,44 @@ from platewatch.schemas import COUNT_COLUMNS, Table
 from tests.support import NOON, date_row
 
 BLANKS = [None, "", "  ", "\t\u00a0"]
-FIELD_VALUES = {
-    "dba_name": ["Big Stall"] * 6 + [
-        " big\u2003 stall\n", "Café 餃子 🍜", "Other", "unknown", "x" * 254 + " tail", *BLANKS
-    ],
-    "aka_name": ["The Stall", 'say "hi" \\ bye', "y" * 300, *BLANKS],
-    "license_": ["7"] * 8 + [
-        " 007", "+8", "-9", "7.0", "1_0", "٣", "9223372036854775807", "9223372036854775808", *BLANKS
-    ],
-    "facility_type": [
-        "Restaurant", "barbecue", "Pop-Up", "head\tstart/BAKERY", "children's 2nd", "z" * 160 + " bar", *BLANKS
-    ],
-    "risk": ["Risk 1 (High)", "Risk 2 (Medium)", "low", "Risk 31", "All", *BLANKS],
-    "address": ["1 Main St"] * 4 + ["1  main st ", "2 Side Rd", "w" * 300, *BLANKS],
-    "city": ["Port Town", "c" * 60, *BLANKS],
-    "state": ["qm", "A Very Long State", *BLANKS],
-    "zip": ["21301"] * 4 + [
-        "21302-4410", "QM21301", "é21301", "_21301 21303", "213", "213011", "00000", "0000 ", *BLANKS
-    ],
+# Each field's commonest value is repeated, so that some keys are hot.
+COMMON_VALUES = {
+    "dba_name": ["Big Stall"] * 6,
+    "license_": ["7"] * 8,
+    "address": ["1 Main St"] * 4,
+    "zip": ["21301"] * 4,
+    "results": ["Fail"] * 4,
+    "latitude": ["41.8"] * 6,
+    "longitude": ["-87.6"] * 6,
+}
+OTHER_VALUES = {
+    "dba_name": [" big\u2003 stall\n", "Café 餃子 🍜", "Other", "unknown", "x" * 254 + " tail"],
+    "aka_name": ["The Stall", 'say "hi" \\ bye', "y" * 300],
+    "license_": [" 007", "+8", "-9", "7.0", "1_0", "٣", "9223372036854775807", "9223372036854775808"],
+    "facility_type": ["Restaurant", "barbecue", "Pop-Up", "head\tstart/BAKERY", "children's 2nd", "z" * 160 + " bar"],
+    "risk": ["Risk 1 (High)", "Risk 2 (Medium)", "low", "Risk 31", "All"],
+    "address": ["1  main st ", "2 Side Rd", "w" * 300],
+    "city": ["Port Town", "c" * 60],
+    "state": ["qm", "A Very Long State"],
+    "zip": ["21302-4410", "QM21301", "é21301", "_21301 21303", "213", "213011", "00000", "0000 "],
     "inspection_date": [
         *(f"2022-0{month}-1{day}T23:30:00-06:00" for month in (1, 2, 5) for day in (0, 1, 2, 3)),
         *("2020-2-29", "2023-02-29", "2021-1-5T00", "0000-01-01", "1200-06-07", "9999-12-31", "03/01/2022", "2022"),
-        *(" 2022-01-10", "2022-1-10\n", *BLANKS),
+        *(" 2022-01-10", "2022-1-10\n"),
     ],
-    "inspection_type": [
-        "Canvass", "complaint re-inspection", "License Re-Inspection", "food\u00a0 poisoning", "Tag", *BLANKS
-    ],
-    "results": ["Fail"] * 4 + [
-        "Pass", "PASS W/ CONDITIONS", "failed", "bypass", "not passed", "out of business", *BLANKS
-    ],
-    "latitude": ["41.8"] * 6 + [
-        "41.60", "42.1000001", " 41.7000005 ", "4.19e1", "41.7d", "NaN", "999.9999995", ".5", *BLANKS
-    ],
-    "longitude": ["-87.6"] * 6 + ["-87.95", "-87.6000005", "-87,6", "87.6", "-8.76E+1", "-Infinity", *BLANKS],
+    "inspection_type": ["Canvass", "complaint re-inspection", "License Re-Inspection", "food\u00a0 poisoning", "Tag"],
+    "results": ["Pass", "PASS W/ CONDITIONS", "failed", "bypass", "not passed", "out of business"],
+    "latitude": ["41.60", "42.1000001", " 41.7000005 ", "4.19e1", "41.7d", "NaN", "999.9999995", ".5"],
+    "longitude": ["-87.95", "-87.6000005", "-87,6", "87.6", "-8.76E+1", "-Infinity"],
 }
+FIELD_VALUES = {field: [*COMMON_VALUES.get(field, []), *values, *BLANKS] for field, values in OTHER_VALUES.items()}
 TEXT_PARTS = [
     *("3. SINKS - Comments: DRY", "20. ICE/WATER - Comments: 41.5 F", "40. FLOORS", "47. NON-FOOD - Comments: RUST"),
-    *(
-        " | ",
-        " | ",
-        " | ",
-        "|",
-        "-",
-        "Comments:",
-        " - comments: ",
-        "\n",
-        "\u00a0",
-        "7.",
-        "0. ",
-        "2147483648. BIG",
-        "no code",
-    ),
+    *(" | ", " | ", " | ", "|", "-", "Comments:", " - comments: ", "\n", "\u00a0"),
+    *("7.", "0. ", "2147483648. BIG", "no code"),
 ]
+BAD_BODIES = ['{"error":true}', "[null]", "[1]", "[{'zip':'1'}]", "", None]
+STORED_ZIPS = [None, "21301", "21302", "21303", "00000", "213", "2130 ", "21304 "]
 DAYS = [date(2000, 1, 1), *(date(2019, 1, 1) + timedelta(days=37 * step) for step in range(42))]
 
 
@@ -85,11 +71,10 @@ def hostile_tables(seed: int = 7) -> dict[Table, list[dict]]:
 
 def _record(dice: random.Random) -> dict:
     number = dice.choice([1, dice.randrange(500), dice.randrange(500)])
+    texts = ["".join(dice.choices(TEXT_PARTS, k=size)) for size in range(1, 12)]
     return {
         "inspection_id": dice.choice([str(number)] * 9 + [f" +0{number}\u2003", f"-{number}", f"{number}.0", "", None]),
-        "violations": dice.choice(
-            [None, "", " ", *("".join(dice.choices(TEXT_PARTS, k=size)) for size in range(1, 12))]
-        ),
+        "violations": dice.choice([None, "", " ", *texts]),
         **{field: dice.choice(values) for field, values in FIELD_VALUES.items()},
     }
 
@@ -104,9 +89,7 @@ def _responses(dice: random.Random) -> list[dict]:
                     for _ in range(dice.choice([3] * 12 + [0, 2, 4]))
                 ]
                 body = json.dumps(items, ensure_ascii=dice.random() < 0.5)
-                damaged = [
-                    body[:-1], body + " x", body + body, '{"error":true}', "[null]", "[1]", "[{'zip':'1'}]", "", None
-                ]
+                damaged = [body[:-1], body + " x", body + body, *BAD_BODIES]
                 response = {
                     "page_id": len(responses),
                     "run_id": run_id,
@@ -151,18 +134,15 @@ def _staging(dice: random.Random) -> dict[Table, list[dict]]:
 def _star(dice: random.Random) -> dict[Table, list[dict]]:
     dates = [date_row(day) for day in DAYS]
     facility_types = [
-        {"facility_type_key": key, "raw_name": name, "standardized_category": category}
-        for key, name, category in [
-            (1, "RESTAURANT", "Restaurant"), (2, "DINER", "Restaurant"), (4, "BARBECUE", "Stale")
-        ]
+        {"facility_type_key": 1, "raw_name": "RESTAURANT", "standardized_category": "Restaurant"},
+        {"facility_type_key": 2, "raw_name": "DINER", "standardized_category": "Restaurant"},
+        {"facility_type_key": 4, "raw_name": "BARBECUE", "standardized_category": "Stale"},
     ]
     geographies = [
         {
             "geography_key": key,
             "street_address": "1 MAIN ST" if key <= 2 else f"{key} {dice.choice(['ELM', 'ＥLM', '🍜'])} RD",
-            "zip_code": [
-                None, "21301", "21302", "21303", "00000", "213", "2130 ", "21304 "
-            ][key % 8] if key != 2 else None,
+            "zip_code": STORED_ZIPS[key % 8] if key != 2 else None,
             "latitude": dice.choice([None, *(Decimal(step) / 250 for step in range(-4, 4))]),
             "longitude": dice.choice([None, *(Decimal("-87.600001") + Decimal(step) / 200 for step in range(4))]),
         }
@@ -181,12 +161,11 @@ def _star(dice: random.Random) -> dict[Table, list[dict]]:
         for key in range(1, 151)
     ]
     results = ["Pass", "PASS", "Pass W/ Conditions", "Fail", "Failed", "Out Of Business", "business not located", ""]
+    date_keys = [dates[9]["date_key"]] * 20 + [row["date_key"] for row in dates] + [20220110, None]
     facts = [
         {
             "inspection_id": number,
-            "date_key": dice.choice(
-                [dates[9]["date_key"]] * 20 + [row["date_key"] for row in dates] + [20220110, None]
-            ),
+            "date_key": dice.choice(date_keys),
             "establishment_key": dice.choice([1] * 70 + list(range(1, 156)) + [None] * 9),
             "geography_key": dice.choice([1] * 20 + list(range(1, 44)) + [None]),
             "facility_type_key": dice.choice([1, 1, 2, 4, 5, None]),

@@ -1,11 +1,15 @@
+"""The commands, run from their argument lists."""
+
 import json
 
 import pytest
 
 from platewatch import cli
-from platewatch.plans import reports_sql
-from platewatch.schemas import FACT_INSPECTIONS, RAW_INSPECTIONS
+from platewatch.plans import reports_sql, streams_sql
+from platewatch.schemas import FACT_INSPECTIONS, INSPECTION_FEED, RAW_INSPECTIONS, STAGING_TABLES
+from platewatch.sources.jdbc import Database
 from platewatch.sources.warehouse import Warehouse
+from platewatch.streaming.monthly import MonthlyFailures
 from tests.support import assert_same_rows, run_sql, tuples
 
 
@@ -32,6 +36,22 @@ def test_staged_route_from_a_limited_download(spark, warehouse, tmp_path, monkey
     assert tuples(warehouse.read(FACT_INSPECTIONS), "inspection_id", "results") == [(n, "Pass") for n in range(3)]
 
 
+def test_tables_survive_a_trip_through_a_database(spark, warehouse, hostile_dir):
+    url = Database.from_session(spark).url
+    cli.main(["export-database", hostile_dir, url, "--tables", "staging"])
+    cli.main(["import-database", url, warehouse.location, "--tables", "staging"])
+    for table in STAGING_TABLES:
+        assert_same_rows(warehouse.read(table), Warehouse(spark, hostile_dir).read(table))
+
+
+def test_a_stream_can_take_its_files_a_few_at_a_time(spark, warehouse, tmp_path, hostile_dir):
+    inbox = Warehouse(spark, tmp_path / "inbox")
+    inbox.append(INSPECTION_FEED, Warehouse(spark, hostile_dir).read(INSPECTION_FEED).repartition(4))
+    cli.main(["stream", "months", inbox.location, warehouse.location, "--max-files", "2"])
+    assert tuples(warehouse.read_as_stored("monthly_failures").select("batch_id").distinct()) == [(0,), (1,)]
+    assert_same_rows(MonthlyFailures(warehouse).months(), run_sql(streams_sql.STREAM_MONTHLY_FAILURES, hostile_dir))
+
+
 def test_named_query_can_be_written_out(spark, hostile_dir, tmp_path):
     cli.main(["query", "monthly_trend", hostile_dir, "--output", str(tmp_path / "trend")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "trend")), run_sql(reports_sql.MONTHLY_TREND, hostile_dir))

@@ -14,7 +14,6 @@ from platewatch.functions import labels, parsing, text
 from platewatch.functions.ratios import exact_ratio
 from platewatch.operators.cleaning import clean_location
 from platewatch.operators.staging import stage_coordinates
-from platewatch.rules import DEFAULT_RULES
 from tests.support import feed_of, tuples
 
 AWKWARD_TEXTS = st.lists(

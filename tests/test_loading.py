@@ -171,6 +171,17 @@ def test_maintenance_changes_nothing_the_second_time(spark, tmp_path, hostile_di
         assert once.read(table).exceptAll(given.read(table)).isEmpty()
 
 
+def test_compaction_keeps_the_rows_in_fewer_and_sorted_files(spark, tmp_path, warehouse, hostile_dir):
+    citations = Warehouse(spark, hostile_dir).read(FACT_VIOLATIONS)
+    warehouse.append(FACT_VIOLATIONS, citations.repartition(20))
+    target = Warehouse(spark, tmp_path / "compacted")
+    maintenance.compact(warehouse, target, [FACT_VIOLATIONS])
+
+    compacted = target.read(FACT_VIOLATIONS)
+    assert len(compacted.inputFiles()) == 1
+    assert compacted.collect() == citations.orderBy("inspection_id", "violation_id").collect()
+
+
 def test_maintenance_never_writes_over_a_table(spark, warehouse, hostile_dir):
     warehouse.create([FACT_INSPECTIONS])
     with pytest.raises(FileExistsError):

@@ -8,13 +8,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from platewatch.files import Scratch
 from platewatch.operators.components import connected_components
 from platewatch.operators.relational import keep_first, lookup, missing_from, spread, stored_among, with_new_keys
 from platewatch.operators.salting import equi_join, salted_join
 from platewatch.operators.sequences import Lag, look_back
 from platewatch.plans import feed, ingest, insights, loads, quality, reports, risk, streams
 from platewatch.session import SEGMENT_ROWS, TASK_EDGES
-from platewatch.sources.files import Scratch
 from tests.support import assert_same_rows, cross_check_of, run_sql, settings, tuples
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from platewatch import files
 from platewatch.operators.cleaning import clean_inspections
 from platewatch.schemas import (
     DIM_DATE,
@@ -19,7 +20,6 @@ from platewatch.schemas import (
     RAW_VIOLATIONS,
     WAREHOUSE_TABLES,
 )
-from platewatch.sources import files
 from platewatch.sources.jdbc import Database
 from platewatch.sources.landing import Landing, read_exported_arrays
 from tests.support import arrow_table, assert_same_rows, date_row, feed_of, frame, tuples
