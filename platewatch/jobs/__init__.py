@@ -1 +1 @@
-"""Batch jobs that change stored tables. Each can be run again after a stop."""
+"""Batch jobs that write stored tables: loads, marts and maintenance."""

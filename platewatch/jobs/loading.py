@@ -112,7 +112,8 @@ def quarantine(feed: DataFrame, warehouse: Warehouse) -> None:
     with Scratch(warehouse.spark, "rejects") as scratch:
         if warehouse.has(QUARANTINED_RECORDS):
             rejects = missing_from(warehouse.read(QUARANTINED_RECORDS), rejects, "fingerprint", scratch)
-        warehouse.append(QUARANTINED_RECORDS, rejects)
+        # Rejects are sparse, so each input split would otherwise leave a tiny file.
+        warehouse.append(QUARANTINED_RECORDS, rejects.hint("rebalance"))
 
 
 def insert_batch(batch: StarBatch, stock: Stock, store: Store | None = None) -> dict[Table, DataFrame]:

@@ -56,7 +56,12 @@ class Stock:
 
     def not_in(self, table: Table, inspections: DataFrame) -> DataFrame:
         """The ``inspections`` whose id no stored row of the table has."""
-        return missing_from(self.rows(table), inspections, "inspection_id", self._scratch)
+        key = "inspection_id"
+        stored = self.rows(table).select(key)
+        if not fits_broadcast(stored):
+            # Ids rise with time, so for a batch of recent inspections the files' statistics rule out most of them.
+            stored = stored.where(F.col(key).between(*inspections.agg(F.min(key), F.max(key)).first()))
+        return missing_from(stored, inspections, key, self._scratch)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Append rows to the warehouse, and return all that its table has gained, as stored."""

@@ -58,7 +58,8 @@ def with_dates(facts: DataFrame, star: Star, how: str = "inner") -> DataFrame:
     days = star.dates.select(
         "date_key", F.col("full_date").alias("inspection_date"), F.col("year").alias("inspection_year")
     )
-    return facts.join(days, "date_key", how)
+    # One narrow row per day: the calendar bounds this table, not the data.
+    return facts.join(F.broadcast(days), "date_key", how)
 
 
 def of_known_establishments(rows: DataFrame, star: Star) -> DataFrame:
@@ -93,7 +94,7 @@ def with_history(dated_facts: DataFrame, establishments: DataFrame | None = None
         totals={"cumulative_prior_failures": failed().cast("int")},
         groups=establishments,
         how=how,
-    ).withColumnsRenamed({"place": "inspection_visit_number"})
+    ).withColumnRenamed("place", "inspection_visit_number")
     was_failure = [F.col(name).eqNullSafe(1) for name in recent]
     rolling = {
         "_failures": reduce(operator.add, (flag.cast("int") for flag in was_failure)),

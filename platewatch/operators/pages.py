@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from platewatch.files import Scratch
 from platewatch.functions.ratios import total
-from platewatch.operators.relational import keep_first, lookup
+from platewatch.operators.relational import keep_first
+from platewatch.operators.salting import salted_join
 from platewatch.schemas import FEED_FIELDS
 
 HTTP_OK = 200
@@ -116,4 +117,4 @@ def _with_reach(index: DataFrame) -> DataFrame:
     first_excluded = F.when(size.isNotNull() & ~in_line, offset).when(is_last, offset + 1)
     stops = linked.groupBy("run_id").agg(F.min(first_excluded).alias("stop"))
     reached = in_line & (F.col("stop").isNull() | (offset < F.col("stop")))
-    return lookup(linked, stops, ["run_id"]).withColumn("reached", reached)
+    return salted_join(linked, stops, ["run_id"], "left", "row_offset", like=index).withColumn("reached", reached)

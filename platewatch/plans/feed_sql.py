@@ -2,6 +2,7 @@
 
 from platewatch.plans.sql_fragments import (
     COUNTS,
+    LOWEST_KEYS,
     SPACE,
     by_code,
     decimal_number,
@@ -241,4 +242,5 @@ FROM ({CLEAN_INSPECTIONS}) c
 LEFT JOIN dim_establishment USING (license_number, dba_name)
 LEFT JOIN dim_geography g ON g.street_address = c.street_address AND g.zip_code IS NOT DISTINCT FROM c.zip_code
 LEFT JOIN dim_facility_type ON raw_name = facility_name
+QUALIFY row_number() OVER (PARTITION BY inspection_id ORDER BY {LOWEST_KEYS}) = 1
 """

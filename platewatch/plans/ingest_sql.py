@@ -36,7 +36,9 @@ FEED_PAGE_EXTRACT = records(_PAGES_TAKEN, "run_id, row_offset")
 FEED_RUN_REPORT = f"""
 SELECT run_id, pages_taken, records_taken,
     CASE WHEN finished THEN 'complete'
-         WHEN EXISTS (FROM feed_pages p WHERE p.run_id = r.run_id AND p.row_offset = r.records_taken) THEN 'error'
+         WHEN EXISTS (FROM feed_pages p WHERE p.run_id = r.run_id AND p.row_offset = r.records_taken)
+             AND pages_taken = (SELECT count(DISTINCT row_offset) FROM ({GOOD_RESPONSES}) g
+                                WHERE g.run_id = r.run_id AND g.row_offset <= r.records_taken) THEN 'error'
          ELSE 'missing_page' END AS ending
 FROM (
     SELECT run_id, count(page_id) AS pages_taken, {total("len(items)")} AS records_taken,

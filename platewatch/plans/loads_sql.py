@@ -1,7 +1,7 @@
 """DuckDB statements that cross-check what the loads and maintenance jobs store."""
 
 from platewatch.plans import feed_sql, ingest_sql, reports_sql, risk_sql, staging_sql
-from platewatch.plans.sql_fragments import COUNTS, total
+from platewatch.plans.sql_fragments import COUNTS, LOWEST_KEYS, total
 
 _FLAT_COLUMNS = f"""
     inspection_id, full_date, license_number, dba_name, aka_name, risk_level, first_inspection_date,
@@ -30,21 +30,21 @@ WITH batch AS MATERIALIZED (
 ), facilities AS MATERIALIZED (
     FROM (SELECT *, NULL::INT AS batch_no FROM dim_facility_type WHERE {onto_stored}
           UNION ALL SELECT -row_number() OVER (), facility_name, {feed_sql.FACILITY_CATEGORY}, batch_no FROM batch)
-    QUALIFY row_number() OVER (PARTITION BY raw_name ORDER BY batch_no NULLS FIRST) = 1
+    QUALIFY batch_no IS NULL OR row_number() OVER (PARTITION BY raw_name ORDER BY batch_no NULLS FIRST) = 1
 ), places AS MATERIALIZED (
     FROM (SELECT * EXCLUDE (city, state), NULL::INT AS batch_no FROM dim_geography WHERE {onto_stored}
           UNION ALL
           SELECT -row_number() OVER (), street_address, zip_code, last(latitude {newest}), last(longitude {newest}),
               batch_no
           FROM batch GROUP BY street_address, zip_code, batch_no)
-    QUALIFY row_number() OVER (PARTITION BY street_address, zip_code ORDER BY batch_no NULLS FIRST) = 1
+    QUALIFY rank() OVER (PARTITION BY street_address, zip_code ORDER BY batch_no NULLS FIRST) = 1
 ), businesses AS MATERIALIZED (
     FROM (SELECT *, NULL::INT AS batch_no FROM dim_establishment WHERE {onto_stored}
           UNION ALL
           SELECT -row_number() OVER (), license_number, dba_name, last(aka_name {newest}), last(risk_level {newest}),
               min(inspection_date), max(inspection_date), batch_no
           FROM batch GROUP BY license_number, dba_name, batch_no)
-    QUALIFY row_number() OVER (PARTITION BY license_number, dba_name ORDER BY batch_no NULLS FIRST) = 1
+    QUALIFY rank() OVER (PARTITION BY license_number, dba_name ORDER BY batch_no NULLS FIRST) = 1
 ), facts AS MATERIALIZED (
     FROM (SELECT * EXCLUDE (days_since_last_inspection, prior_failures_cumulative), NULL::INT AS batch_no
           FROM fact_inspections WHERE {onto_stored}
@@ -53,7 +53,7 @@ WITH batch AS MATERIALIZED (
               results, is_failure, {COUNTS}, b.batch_no
           FROM batch b JOIN businesses USING (license_number, dba_name) JOIN facilities ON raw_name = facility_name
           JOIN places p ON p.street_address = b.street_address AND p.zip_code IS NOT DISTINCT FROM b.zip_code)
-    QUALIFY row_number() OVER (PARTITION BY inspection_id ORDER BY batch_no NULLS FIRST) = 1
+    QUALIFY row_number() OVER (PARTITION BY inspection_id ORDER BY batch_no NULLS FIRST, {LOWEST_KEYS}) = 1
 ), citations AS (
     FROM (SELECT inspection_id, severity_weight, NULL::INT AS batch_no FROM fact_violations WHERE {onto_stored}
           UNION ALL
@@ -178,11 +178,12 @@ APPENDED_DIMENSIONS_WITHOUT_KEYS = f"""
 WITH facilities AS (FROM dim_facility_type UNION ALL BY NAME ({feed_sql.FACILITY_TYPES_WITHOUT_KEYS})),
     places AS (FROM dim_geography UNION ALL BY NAME ({feed_sql.GEOGRAPHIES_WITHOUT_KEYS})),
     businesses AS (FROM dim_establishment UNION ALL BY NAME ({feed_sql.ESTABLISHMENTS_WITHOUT_KEYS}))
-SELECT 'dim_facility_type' AS table_name, raw_name AS name, NULL::VARCHAR AS qualifier,
-    max(facility_type_key) AS stored_key FROM facilities GROUP BY ALL
-UNION ALL SELECT 'dim_geography', street_address, zip_code, max(geography_key) FROM places GROUP BY ALL
-UNION ALL
-SELECT 'dim_establishment', dba_name, license_number::VARCHAR, max(establishment_key) FROM businesses GROUP BY ALL
+FROM (
+    SELECT 'dim_facility_type' AS table_name, raw_name AS name, NULL::VARCHAR AS qualifier,
+        facility_type_key AS stored_key FROM facilities
+    UNION ALL SELECT 'dim_geography', street_address, zip_code, geography_key FROM places
+    UNION ALL SELECT 'dim_establishment', dba_name, license_number::VARCHAR, establishment_key FROM businesses)
+QUALIFY stored_key IS NOT NULL OR count(*) OVER (PARTITION BY table_name, name, qualifier) = 1
 """
 
 APPENDED_VIOLATIONS_WITHOUT_KEYS = f"""

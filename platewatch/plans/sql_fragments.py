@@ -68,3 +68,5 @@ FAILURES = "count(*) FILTER (is_failure = 1)"
 FAILURE_PERCENTAGE = percentage(FAILURES, "count(*)")
 PRIORITY_TOTAL = total("priority_violations_count")
 COUNTS = "priority_violations_count, serious_violations_count, core_violations_count, total_violations_count"
+# Where a dimension holds a natural key twice, a new fact points to the row with the lower surrogate key.
+LOWEST_KEYS = "establishment_key, geography_key, facility_type_key"

@@ -19,6 +19,7 @@ class StarLoad:
     """Loads each micro-batch as if its downloads had been loaded one after the other.
 
     Downloads must arrive whole and in ascending ``batch_no``: write each elsewhere, then move it into the folder.
+    For the same reason, limit the files per micro-batch only if each download is a single file.
     Every write skips what is stored, so a replay only finishes what the first attempt left undone.
     """
 

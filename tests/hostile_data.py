@@ -138,10 +138,11 @@ def _star(dice: random.Random) -> dict[Table, list[dict]]:
         {"facility_type_key": 2, "raw_name": "DINER", "standardized_category": "Restaurant"},
         {"facility_type_key": 4, "raw_name": "BARBECUE", "standardized_category": "Stale"},
     ]
+    # Keys 1 and 9 share their address and zip.
     geographies = [
         {
             "geography_key": key,
-            "street_address": "1 MAIN ST" if key <= 2 else f"{key} {dice.choice(['ELM', 'ＥLM', '🍜'])} RD",
+            "street_address": "1 MAIN ST" if key in (1, 2, 9) else f"{key} {dice.choice(['ELM', 'ＥLM', '🍜'])} RD",
             "zip_code": STORED_ZIPS[key % 8] if key != 2 else None,
             "latitude": dice.choice([None, *(Decimal(step) / 250 for step in range(-4, 4))]),
             "longitude": dice.choice([None, *(Decimal("-87.600001") + Decimal(step) / 200 for step in range(4))]),

@@ -89,9 +89,8 @@ def test_hand_worked_texts(spark, text, tagged, delimited):
 @pytest.mark.parametrize(("grammar", "scan"), [(TAGGED, scan_tagged), (DELIMITED, scan_delimited)])
 def test_random_texts_match_a_plain_scan(spark, grammar, scan):
     dice = random.Random(1)
-    parts = [
-        "3", "20.", "4.", ".", " ", "\n", "\xa0", "-", "|", " | ", "Comments:", " - Comments:", "ab", "É🍜", "9" * 10
-    ]
+    marks = [".", " ", "\n", "\xa0", "-", "|", " | ", "Comments:", " - Comments:"]
+    parts = ["3", "20.", "4.", *marks, "ab", "É🍜", "9" * 10]
     texts = ["".join(dice.choices(parts, k=dice.randrange(18))) for _ in range(6_000)]
     assert parse(spark, grammar, texts) == [scan(text) for text in texts]
 

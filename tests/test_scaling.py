@@ -21,6 +21,10 @@ NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
 
+def name_of(value):
+    return getattr(value, "__name__", "")
+
+
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
@@ -112,7 +116,7 @@ def test_only_inputs_with_too_few_splits_are_spread(spark, rows, is_shuffled):
         insights.business_lineage,
         insights.hotspot_areas,
     ],
-    ids=lambda query: query.__name__,
+    ids=name_of,
 )
 def test_results_do_not_depend_on_how_work_is_split(spark, hostile_dir, query):
     with settings(spark, {SEGMENT_ROWS.key: 3, TASK_EDGES.key: 0, **NO_BROADCASTS, **NO_COALESCING}):
@@ -148,6 +152,18 @@ def test_new_keys_are_distinct_and_repeatable(spark):
     assert keyed(1) == keyed(2)
 
 
+@pytest.mark.parametrize(
+    "query", [feed.establishment_dimension, risk.risk_mart_compact, risk.inspection_history], ids=name_of
+)
+def test_work_that_a_lost_executor_held_is_redone_with_the_same_result(spark, data_root, query):
+    with settings(spark, {SEGMENT_ROWS.key: 5, **NO_BROADCASTS, **NO_COALESCING}):
+        rows = query(spark, str(data_root / "sf0.01"))
+        before = Counter(rows.collect())
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert Counter(rows.collect()) == before
+
+
 def test_a_hot_key_is_split_when_looked_up_in_a_fresh_aggregate(spark):
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") > 5, F.col("id"))
     load = F.sha1(F.col("id").cast("string"))
@@ -194,7 +210,7 @@ def test_a_batch_is_not_shuffled_to_skip_the_few_keys_that_a_large_table_has(spa
         (feed.date_dimension, "(?!0000)"),
         (risk.risk_mart_compact, "Exchange hashpartitioning"),
     ],
-    ids=lambda value: getattr(value, "__name__", ""),
+    ids=name_of,
 )
 def test_costly_steps_run_once_and_in_the_jvm(spark, hostile_dir, query, costly_step):
     with settings(spark, {"spark.sql.debug.maxToStringFields": 1_000}):

@@ -1,3 +1,5 @@
+"""Which records count, which are set aside, and which a limited download sees."""
+
 from datetime import date
 
 from platewatch.jobs.loading import quarantine
