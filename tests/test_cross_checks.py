@@ -1,5 +1,7 @@
 """Every named query against its DuckDB statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,10 +22,21 @@ def highest_key(table, data_dir):
     return run_sql(f"SELECT greatest(max({table.key}), 0) FROM {table.name}", data_dir)[0][0].as_py()
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The outcome of each selected query. They run a few at a time, because one alone leaves most cores idle."""
+
+    def run(name):
+        return STATED_IN_FULL[name](spark.newSession(), data_dir).toArrow()
+
+    selected = {test.callspec.params["name"] for test in request.session.items if "results" in test.fixturenames}
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(run, name) for name in STATED_IN_FULL if name in selected}
+
+
 @pytest.mark.parametrize("name", STATED_IN_FULL)
-def test_query_matches_its_statement(spark, data_dir, name):
-    query = STATED_IN_FULL[name]
-    assert_same_rows(query(spark, data_dir), run_sql(cross_check_of(query), data_dir))
+def test_query_matches_its_statement(results, data_dir, name):
+    assert_same_rows(results[name].result(), run_sql(cross_check_of(STATED_IN_FULL[name]), data_dir))
 
 
 @pytest.mark.parametrize(
