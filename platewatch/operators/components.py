@@ -15,34 +15,33 @@ from platewatch.operators.salting import salted_join
 from platewatch.session import TASK_EDGES
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Give every linked ``node`` of the bigint edges ``source``-``target`` a ``component``: one of its members.
 
     In each pass, every node merges into the neighbour with the lowest hash. That shrinks any graph by a constant
     factor on average, so even one long chain takes only a logarithmic number of ever smaller passes. Each pass is
-    written to shared storage. Once the counted edges number at most ``TASK_EDGES``, one task merges that rest.
+    written to ``scratch``. Once the counted edges number at most ``TASK_EDGES``, one task merges that rest.
     """
-    spark = edges.sparkSession
-    with Scratch(spark, "contraction") as scratch:
-        passes = []
-        edges = scratch.keep(_simplified(edges))
-        while edges.count() > TASK_EDGES.get(spark):
-            leaders = scratch.keep(_leaders(edges, seed=len(passes)))
-            passes.append(leaders)
-            edges = scratch.keep(_contracted(edges, leaders))
-
-        components = _merged_in_one_task(edges)
-        for leaders in reversed(passes):
-            merged = salted_join(leaders, components.withColumnRenamed("node", "leader"), ["leader"], "left", "node")
-            components = merged.select("node", F.coalesce("component", "leader").alias("component"))
-        return Scratch(spark, "components").keep(components)
+    passes = []
+    edges = scratch.keep(_simplified(edges))
+    while edges.count() > TASK_EDGES.get(edges.sparkSession):
+        leaders = scratch.keep(_leaders(edges, seed=len(passes)))
+        passes.append(leaders)
+        edges = scratch.keep(_contracted(edges, leaders))
+
+    components = _merged_in_one_task(edges)
+    for leaders in reversed(passes):
+        merged = salted_join(leaders, components.withColumnRenamed("node", "leader"), ["leader"], "left", "node")
+        components = merged.select("node", F.coalesce("component", "leader").alias("component"))
+    return components
 
 
 def with_component_figures(rows: DataFrame, node: str, edges: DataFrame, *figures: Column) -> DataFrame:
     """Add to the row of each ``node`` aggregates over its whole component. A node without links is one of its own."""
-    components = connected_components(edges).withColumnRenamed("node", node)
-    members = rows.join(components, node, "left").withColumn("component", F.coalesce("component", node))
-    members = Scratch(rows.sparkSession, "members").keep(members)
+    with Scratch(rows.sparkSession, "contraction") as scratch:
+        components = connected_components(edges, scratch).withColumnRenamed("node", node)
+        members = rows.join(components, node, "left").withColumn("component", F.coalesce("component", node))
+        members = Scratch(rows.sparkSession, "members").keep(members)
     per_component = members.groupBy("component").agg(*figures)
     return salted_join(members, per_component, ["component"], "inner", node).drop("component")
 

@@ -12,8 +12,12 @@ from platewatch.files import Scratch
 from platewatch.functions.parsing import calendar_date, whole_number
 from platewatch.operators.relational import keep_first, top
 from platewatch.schemas import FEED_FIELDS
+from platewatch.session import input_bytes
 
 _IDENTITY = ("record_no", "inspection_id", "inspection_date")
+# The part of a feed that sets the bar for its newest records, and the rough stored size of one record.
+_SCOUTED_SHARE = 0.01
+_RECORD_BYTES = 150
 
 
 def typed(feed: DataFrame) -> DataFrame:
@@ -67,10 +71,28 @@ def verdicts(feed: DataFrame) -> DataFrame:
 
 def newest_records(feed: DataFrame, count: int, page_size: int, offset: int = 0) -> DataFrame:
     """The ``count`` inspections that a limited download sees after ``offset``, with their rank and page."""
-    ranked = top(accepted(feed), [F.desc("inspection_date"), F.desc("inspection_id")], offset + count)
+    contenders = best_versions(_contenders(feed, offset + count))
+    ranked = top(contenders, [F.desc("inspection_date"), F.desc("inspection_id")], offset + count)
     page_no = F.ceil(F.col("rank_no") / page_size).cast("int")
     return ranked.where(F.col("rank_no") > offset).withColumn("page_no", page_no)
 
 
+def _contenders(feed: DataFrame, count: int) -> DataFrame:
+    """The typed records of a feed, less those that cannot be among its ``count`` newest inspections.
+
+    If a small part of the feed already has that many inspections ahead of a record, so has the whole. Looking at
+    such a part first spares a large feed nearly all of its shuffle, and cannot change the result.
+    """
+    records = typed(feed)
+    if input_bytes(feed) * _SCOUTED_SHARE < count * _RECORD_BYTES:
+        return records
+    recency = F.struct(F.unix_date("inspection_date").alias("day"), "inspection_id")
+    scouted = accepted(feed.select(*_IDENTITY).sample(_SCOUTED_SHARE, seed=0)).orderBy(recency.desc()).limit(count)
+    found, last = scouted.agg(F.count("*"), F.min(recency)).first()
+    if last is None or found < count:
+        return records
+    return records.where(recency >= F.struct(*(F.lit(value).alias(name) for name, value in last.asDict().items())))
+
+
 def _fault(inspection_id: Column, inspection_date: Column) -> Column:
     return F.when(inspection_id.isNull(), "bad_id").when(inspection_date.isNull(), "bad_date")

@@ -133,10 +133,10 @@ def test_components_of_long_chains_hubs_and_cycles(spark, task_edges):
         *((hub[0], spoke) for spoke in hub * 2),
         *zip(cycle, cycle[1:] + cycle[:1], strict=True),
     ]
-    with settings(spark, {TASK_EDGES.key: task_edges}):
-        components = connected_components(spark.createDataFrame(edges, "source bigint, target bigint"))
+    with settings(spark, {TASK_EDGES.key: task_edges}), Scratch(spark, "test") as scratch:
+        components = tuples(connected_components(spark.createDataFrame(edges, "source bigint, target bigint"), scratch))
     members = {}
-    for node, component in tuples(components):
+    for node, component in components:
         members.setdefault(component, []).append(node)
     assert sorted(members.values()) == sorted(map(sorted, [chain, hub, cycle, in_order]))
     assert all(component in group for component, group in members.items())

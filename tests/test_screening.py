@@ -1,7 +1,10 @@
 """Which records count, which are set aside, and which a limited download sees."""
 
+import random
 from datetime import date
 
+import pytest
+
 from platewatch.jobs.loading import quarantine
 from platewatch.operators import screening
 from platewatch.schemas import QUARANTINED_RECORDS
@@ -43,3 +46,16 @@ def test_newest_records_order_ids_as_numbers_and_honour_the_offset(spark):
     feed = feed_of(spark, *({"inspection_id": str(number), "inspection_date": "2024-01-01"} for number in range(7, 13)))
     newest = screening.newest_records(feed, count=3, page_size=2, offset=1)
     assert tuples(newest, "rank_no", "page_no", "inspection_id") == [(2, 1, 11), (3, 2, 10), (4, 2, 9)]
+
+
+@pytest.mark.parametrize(("inspections", "count"), [(20_000, 25), (20_000, 0), (10, 25)])
+def test_a_large_feed_gives_the_same_newest_records_as_a_full_sort(spark, inspections, count):
+    dice = random.Random(4)
+    days = [f"2024-0{month}-15" for month in range(1, 10)]
+    versions = [(dice.choice(days), dice.randrange(inspections), arrival) for arrival in range(1, 30_001)]
+    feed = feed_of(spark, *({"inspection_date": day, "inspection_id": str(number)} for day, number, _ in versions))
+    best = {number: (day, number, arrival) for day, number, arrival in sorted(versions)}
+    expected = [arrival for _, _, arrival in sorted(best.values(), reverse=True)[:count]]
+
+    newest = screening.newest_records(feed, count, page_size=10)
+    assert tuples(newest, "rank_no", "record_no") == list(enumerate(expected, start=1))
