@@ -13,6 +13,10 @@ from platewatch.functions.parsing import date_key
 from platewatch.rules import DEFAULT_RULES, Rules
 from platewatch.schemas import DIM_ESTABLISHMENT, DIM_GEOGRAPHY
 
+# English month and day names. Formatting a date instead would pass it through the session's time zone.
+_MONTHS = "January February March April May June July August September October November December".split()
+_WEEKDAYS = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
+
 
 def newest_wins() -> Column:
     """The direct route's precedence: a dimension row describes its newest inspection."""
@@ -35,9 +39,9 @@ def dates(inspections: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         F.year(day).alias("year"),
         F.quarter(day).alias("quarter"),
         F.month(day).alias("month"),
-        F.date_format(day, "MMMM").alias("month_name"),
+        F.lit(_MONTHS)[F.month(day) - 1].alias("month_name"),
         (F.weekday(day) + 1).alias("day_of_week"),
-        F.date_format(day, "EEEE").alias("day_name"),
+        F.lit(_WEEKDAYS)[F.weekday(day)].alias("day_name"),
         (F.weekday(day) >= 5).cast("int").alias("is_weekend"),
     )
 

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from platewatch.functions.grammars import DELIMITED
 from platewatch.jobs import direct_route, downloads, loading, maintenance, staged_route
+from platewatch.operators import dimensions
 from platewatch.operators.audits import constraint_audit, count_rows
 from platewatch.operators.corrections import establishment_actions
+from platewatch.operators.screening import accepted
 from platewatch.operators.star import flatten
 from platewatch.plans import loads_sql
 from platewatch.rules import DEFAULT_RULES, BoundingBox
@@ -28,7 +30,7 @@ from platewatch.schemas import (
     VOIDED_INSPECTIONS,
 )
 from platewatch.sources.warehouse import Warehouse
-from tests.support import Outage, assert_same_rows, failing_at, feed_of, frame, run_sql, tuples
+from tests.support import Outage, assert_same_rows, date_row, failing_at, feed_of, frame, run_sql, tuples
 
 SHOP = {"dba_name": "Shop", "license_": "5", "address": "1 Elm Rd", "inspection_date": "2024-01-05"}
 
@@ -64,6 +66,12 @@ def test_a_new_dimension_row_never_takes_the_key_of_a_dangling_fact(spark, wareh
     assert tuples(flatten(warehouse.star()), "inspection_id", "dba_name") == [(1, None), (2, "SHOP")]
 
 
+def test_a_day_that_the_session_time_zone_skipped_keeps_its_names(spark):
+    skipped = date(1994, 12, 31)
+    inspections = accepted(feed_of(spark, {"inspection_id": "1", "inspection_date": skipped.isoformat()}))
+    assert tuples(dimensions.dates(inspections)) == [tuple(date_row(skipped).values())]
+
+
 def test_another_city_and_grammar(spark, warehouse):
     rules = replace(DEFAULT_RULES, city="PORT TOWN", box=BoundingBox(0, 1, 0, 1), priority_codes=(40, 49))
     record = {"inspection_id": "1", "latitude": "1", "longitude": "0", "violations": "47. NON-FOOD - Comments: X | Y"}
