@@ -34,9 +34,11 @@ class Stock:
         self._found = run_together(self.spark, {table: partial(self._inspect, table) for table in tables})
 
     def rows(self, table: Table) -> DataFrame:
+        """The rows that the table had."""
         return self._found[table].rows
 
     def size(self, table: Table) -> int:
+        """How many rows the table had."""
         return self._found[table].size
 
     def highest(self, key: str) -> int:

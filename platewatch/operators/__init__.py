@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. None of them knows where a warehouse is stored."""
+"""Transformations from DataFrames to DataFrames. None of them knows where a warehouse is stored.
+
+Most only build a plan. Those that look for hot keys, train a model or keep an intermediate table run Spark jobs
+as soon as they are called.
+"""

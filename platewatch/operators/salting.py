@@ -34,6 +34,7 @@ class HotKeys:
     sizes: Mapping[int, int]
 
     def is_hot(self) -> Column:
+        """Whether a row has one of the hot keys. A hash collision merely divides a cold key too."""
         return F.xxhash64(*self.keys).isin(list(self.sizes))
 
 

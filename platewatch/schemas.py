@@ -32,11 +32,15 @@ class Field:
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table whose first column is its key. ``natural_key`` is the unique key behind a surrogate one."""
+    """A table whose first column is its key. ``natural_key`` is the unique key behind a surrogate one.
+
+    Spark reads thousands of a row group's rows at once, so a table of huge rows limits its ``rows_per_group``.
+    """
 
     name: str
     fields: tuple[Field, ...]
     natural_key: tuple[str, ...] = ()
+    rows_per_group: int | None = None
 
     @property
     def key(self) -> str:
@@ -113,6 +117,7 @@ FEED_PAGES = Table(
         Field("http_status", INT),
         Field("body", STRING),
     ),
+    rows_per_group=32,
 )
 
 QUARANTINED_RECORDS = Table(

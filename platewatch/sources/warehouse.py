@@ -32,15 +32,19 @@ class Warehouse:
         return cls(spark, files.new_folder(spark, "sandbox"))
 
     def path(self, name: str) -> str:
+        """Where the table of that name lies. It may be a folder or, if it is only read, a single file."""
         return f"{self.location}/{name}.parquet"
 
     def has(self, table: Table) -> bool:
+        """Whether the table exists, with or without rows."""
         return files.exists(self.spark, self.path(table.name))
 
     def read(self, table: Table) -> DataFrame:
+        """Read a table with its declared columns and types."""
         return self.spark.read.schema(table.schema).parquet(self.path(table.name))
 
     def read_all(self, tables: Iterable[Table]) -> dict[str, DataFrame]:
+        """Read several tables, by name."""
         return {table.name: self.read(table) for table in tables}
 
     def added_since(self, table: Table, earlier: DataFrame) -> DataFrame:
@@ -65,6 +69,7 @@ class Warehouse:
         return self.spark.readStream.schema(table.schema).options(recursiveFileLookup=True, **limits).parquet(pattern)
 
     def star(self) -> Star:
+        """The six star tables, as reports take them."""
         return Star(self.read)
 
     def create(self, tables: Iterable[Table]) -> None:
@@ -76,8 +81,10 @@ class Warehouse:
         left_out = table.defaults.keys() - set(rows.columns)
         rows = rows.withColumns({column: F.lit(table.defaults[column]) for column in left_out}).to(table.schema)
         # With a shared attempt id, this commit would also publish task files that a killed job left behind.
-        attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-        rows.write.options(**attempt).mode("append").parquet(self.path(table.name))
+        options = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
+        if table.rows_per_group:
+            options["parquet.block.row.count.limit"] = table.rows_per_group
+        rows.write.options(**options).mode("append").parquet(self.path(table.name))
 
     def append_all(self, new_rows: Mapping[Table, DataFrame]) -> None:
         """Insert rows into several tables side by side."""

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from platewatch.operators.history import CHRONIC_FAILURES, failed, of_known_establishments, with_dates
 from platewatch.operators.profiles import risk_profiles
@@ -10,7 +9,7 @@ from platewatch.operators.relational import unseen
 from platewatch.operators.star import Star
 from platewatch.schemas import BIGINT, STRING, Field, Table
 from platewatch.sources.warehouse import Warehouse
-from platewatch.streaming import runner
+from platewatch.streaming.job import StreamJob
 from platewatch.streaming.tables import KeyedTable
 
 _PROFILE = """
@@ -31,20 +30,21 @@ CHRONIC_ALERTS = Table(
 )
 
 
-class EstablishmentRisk:
+class EstablishmentRisk(StreamJob):
     """Merges each micro-batch into the stored profiles of the establishments it touches.
 
     ``star`` supplies the dimensions, which stand still while the stream runs.
     """
 
+    name = "establishment_risk"
+
     def __init__(self, star: Star, output: Warehouse) -> None:
+        super().__init__(output)
         self._star = star
-        self._output = output
         self._profiles = KeyedTable(output, "establishment_risk", _PROFILE, ["establishment_key"])
 
-    def start(self, facts: DataFrame, every: str | None = None) -> StreamingQuery:
-        needed = facts.select("inspection_id", "date_key", "establishment_key", "results", "is_failure")
-        return runner.start(needed, self.write_batch, self._output, "establishment_risk", every)
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.select("inspection_id", "date_key", "establishment_key", "results", "is_failure")
 
     def write_batch(self, facts: DataFrame, batch_id: int) -> None:
         earlier = self._profiles.read(before=batch_id, matching=facts)
@@ -52,32 +52,36 @@ class EstablishmentRisk:
         self._profiles.upsert(of_known_establishments(profiles, self._star), batch_id)
 
     def profiles(self) -> DataFrame:
+        """The current profile of every establishment that has had a visit."""
         return self._profiles.read().drop("recent_visits")
 
 
-class ChronicAlerts:
+class ChronicAlerts(StreamJob):
     """Appends one alert per establishment in the micro-batch that brings its second failure.
 
     The streaming state is one count per establishment, which every task pre-aggregates before the shuffle.
     """
 
+    name = "chronic_alerts"
+    output_mode = "update"
+
     def __init__(self, star: Star, output: Warehouse) -> None:
+        super().__init__(output)
         self._star = star
-        self._output = output
+        output.create([CHRONIC_ALERTS])
 
-    def start(self, facts: DataFrame, every: str | None = None) -> StreamingQuery:
-        self._output.create([CHRONIC_ALERTS])
-        offenders = (
-            with_dates(facts.where(failed() & F.col("establishment_key").isNotNull()), self._star)
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return (
+            with_dates(arrivals.where(failed() & F.col("establishment_key").isNotNull()), self._star)
             .groupBy("establishment_key")
             .agg(F.count("*").alias("failures"), F.max_by("inspection_id", "inspection_date").alias("inspection_id"))
             .where(F.col("failures") >= CHRONIC_FAILURES)
         )
-        return runner.start(offenders, self.write_batch, self._output, "chronic_alerts", every, mode="update")
 
     def write_batch(self, offenders: DataFrame, batch_id: int) -> None:
         unannounced = unseen(offenders, self.alerts(), ["establishment_key"])
         self._output.append(CHRONIC_ALERTS, unannounced.join(self._star.establishments, "establishment_key"))
 
     def alerts(self) -> DataFrame:
+        """All alerts raised so far."""
         return self._output.read(CHRONIC_ALERTS)

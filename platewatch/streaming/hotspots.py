@@ -1,14 +1,13 @@
 """Keeps the zip hotspot scores current as inspection facts arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from platewatch.operators.measures import add_up
 from platewatch.operators.star import Star
 from platewatch.operators.zips import score_hotspots, zip_totals
 from platewatch.rules import DEFAULT_RULES, Rules
 from platewatch.sources.warehouse import Warehouse
-from platewatch.streaming import runner
+from platewatch.streaming.job import StreamJob
 from platewatch.streaming.tables import KeyedTable
 
 _TOTALS = "zip_code string, inspections bigint, failures bigint, priority_violations bigint"
@@ -19,23 +18,24 @@ _SCORES = """
 """
 
 
-class ZipHotspots:
+class ZipHotspots(StreamJob):
     """Adds each micro-batch to running totals per zip, kept also for zips that are too small to score yet.
 
     The dimensions of ``star`` are joined to each batch's sums. Joined to the stream itself, they would send all
     facts of a busy address to one task.
     """
 
+    name = "zip_hotspots"
+
     def __init__(self, star: Star, output: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
+        super().__init__(output)
         self._star = star
-        self._output = output
         self._rules = rules
         self._totals = KeyedTable(output, "zip_totals", _TOTALS, ["zip_code"])
         self._scores = KeyedTable(output, "zip_hotspots", _SCORES, ["zip_code"])
 
-    def start(self, facts: DataFrame, every: str | None = None) -> StreamingQuery:
-        needed = facts.select("geography_key", "establishment_key", "is_failure", "priority_violations_count")
-        return runner.start(needed, self.write_batch, self._output, "zip_hotspots", every)
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.select("geography_key", "establishment_key", "is_failure", "priority_violations_count")
 
     def write_batch(self, facts: DataFrame, batch_id: int) -> None:
         parts = zip_totals(facts, self._star).unionByName(self._totals.read(before=batch_id))
@@ -43,4 +43,5 @@ class ZipHotspots:
         self._scores.upsert(score_hotspots(self._totals.read(), self._rules), batch_id)
 
     def scores(self) -> DataFrame:
+        """The current scores of the zips that have enough inspections."""
         return self._scores.read()

@@ -2,15 +2,15 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from platewatch.files import Scratch
 from platewatch.functions.labels import failure_flag, inspection_result
 from platewatch.functions.ratios import percentage
 from platewatch.operators.relational import union_all
 from platewatch.operators.screening import usable
 from platewatch.rules import DEFAULT_RULES, Rules
 from platewatch.sources.warehouse import Warehouse
-from platewatch.streaming import runner
+from platewatch.streaming.job import StreamJob
 from platewatch.streaming.tables import KeyedTable
 
 # Of two versions of an inspection, the greater struct is the better one.
@@ -18,21 +18,22 @@ _VERSION = "inspection_id bigint, version struct<inspection_date date, record_no
 _MONTH = "year int, month int, total_inspections bigint, failed_inspections bigint, monthly_fail_rate double"
 
 
-class MonthlyFailures:
+class MonthlyFailures(StreamJob):
     """Counts each inspection once, by its best version so far.
 
     A better version takes the old one out of its month and is added to its own, so months are never recounted.
     """
 
+    name = "monthly_failures"
+
     def __init__(self, output: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
-        self._output = output
+        super().__init__(output)
         self._rules = rules
         self._versions = KeyedTable(output, "counted_versions", _VERSION, ["inspection_id"])
         self._months = KeyedTable(output, "monthly_failures", _MONTH, ["year", "month"])
 
-    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        needed = feed.select("record_no", "inspection_id", "inspection_date", "results")
-        return runner.start(needed, self.write_batch, self._output, "monthly_failures", every)
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.select("record_no", "inspection_id", "inspection_date", "results")
 
     def write_batch(self, feed: DataFrame, batch_id: int) -> None:
         is_failure = failure_flag(inspection_result("results", self._rules)).alias("is_failure")
@@ -41,7 +42,8 @@ class MonthlyFailures:
         best = offered.groupBy("inspection_id").agg(F.max("version").alias("version"))
         counted = self._versions.read(before=batch_id, matching=offered).withColumnRenamed("version", "replaced")
         is_better = F.col("replaced").isNull() | (F.col("version") > F.col("replaced"))
-        with runner.cached(best.join(counted, "inspection_id", "left").where(is_better)) as changes:
+        with Scratch(self._output.spark, "changes") as scratch:
+            changes = scratch.keep(best.join(counted, "inspection_id", "left").where(is_better))
             self._versions.upsert(changes, batch_id)
             moves = changes.select(F.inline(F.array(_move("version", 1), _move("replaced", -1)))).dropna()
             months = (

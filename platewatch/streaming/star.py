@@ -1,7 +1,6 @@
 """Keeps the star loaded as downloads arrive in a landing folder."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from platewatch.files import Scratch
 from platewatch.jobs.loading import insert_batch, receive_downloads
@@ -9,13 +8,13 @@ from platewatch.operators.relational import missing_from, union_all
 from platewatch.rules import DEFAULT_RULES, Rules
 from platewatch.schemas import BIGINT, FACT_INSPECTIONS, INT, STAR_TABLES, Field, Table
 from platewatch.sources.warehouse import Warehouse
-from platewatch.streaming import runner
+from platewatch.streaming.job import StreamJob
 
 # The download that supplied each fact.
 FACT_SOURCES = Table("fact_sources", (Field("inspection_id", BIGINT), Field("batch_no", INT)))
 
 
-class StarLoad:
+class StarLoad(StreamJob):
     """Loads each micro-batch as if its downloads had been loaded one after the other.
 
     Downloads must arrive whole and in ascending ``batch_no``: write each elsewhere, then move it into the folder.
@@ -23,21 +22,21 @@ class StarLoad:
     Every write skips what is stored, so a replay only finishes what the first attempt left undone.
     """
 
-    def __init__(self, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
-        self._warehouse = warehouse
-        self._rules = rules
+    name = "star_load"
 
-    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        self._warehouse.create([*STAR_TABLES, FACT_SOURCES])
-        return runner.start(feed, self.write_batch, self._warehouse, "star_load", every)
+    def __init__(self, output: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
+        super().__init__(output)
+        self._rules = rules
+        output.create([*STAR_TABLES, FACT_SOURCES])
 
     def write_batch(self, feed: DataFrame, batch_id: int) -> None:
-        with Scratch(self._warehouse.spark, "batch") as scratch:
-            batch, stock = receive_downloads(feed, self._warehouse, scratch, self._rules)
+        with Scratch(self._output.spark, "batch") as scratch:
+            batch, stock = receive_downloads(feed, self._output, scratch, self._rules)
             # Sources go first: once a fact is stored, nothing tells that this batch brought it.
             known = union_all([stock.rows(FACT_INSPECTIONS), self.sources()])
-            self._warehouse.append(FACT_SOURCES, missing_from(known, batch.inspections, "inspection_id", scratch))
+            self._output.append(FACT_SOURCES, missing_from(known, batch.inspections, "inspection_id", scratch))
             insert_batch(batch, stock)
 
     def sources(self) -> DataFrame:
-        return self._warehouse.read(FACT_SOURCES)
+        """The download that supplied each fact loaded by this job."""
+        return self._output.read(FACT_SOURCES)

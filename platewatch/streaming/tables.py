@@ -23,6 +23,7 @@ class BatchLog:
         self._schema = StructType.fromDDL(f"{schema}, batch_id bigint")
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows in place of whatever an earlier attempt at it left."""
         rows.select(self._columns).write.mode("overwrite").parquet(self._folder(batch_id))
 
     def batch_ids(self, before: int | None = None) -> list[int]:

@@ -7,6 +7,7 @@ import urllib.error
 import urllib.request
 from urllib.parse import parse_qs, urlparse
 
+import pyarrow.dataset as ds
 import pytest
 
 from platewatch.jobs.extraction import download_feed, extract_feed
@@ -119,6 +120,12 @@ def test_downloads_pause_and_are_logged_as_separate_runs(spark, warehouse):
     assert len(set(tuples(log, "page_id"))) == 4
 
 
+def test_the_log_is_stored_so_that_readers_hold_few_bodies_at_once(warehouse):
+    download_feed(feed_with(99), warehouse, Paging(page_size=1, connections=1, pause_seconds=0))
+    stored = ds.dataset(warehouse.path(FEED_PAGES.name)).get_fragments()
+    assert [group.num_rows for file in stored for group in file.row_groups] == [32, 32, 32, 4]
+
+
 def test_a_page_that_keeps_failing_fails_the_download(warehouse):
     with pytest.raises(Exception, match="No usable page at offset 0"):
         download_feed(feed_with(7, failures=3), warehouse, Paging(connections=1, pause_seconds=0))
