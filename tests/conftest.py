@@ -20,7 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # Far from UTC, so that any date which passes through a timestamp lands on the wrong day.
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
     }
-    session = build_session("local[*]", config)
+    session = build_session("local[8]", config)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -28,6 +28,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
