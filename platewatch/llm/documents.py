@@ -42,9 +42,12 @@ def packed(docs: DataFrame, *beside: Column | str) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), *beside)
 
 
-def one_row_each(rows: DataFrame) -> DataFrame:
-    """Of packed rows that share their ``document``, the one whose other columns come first as text."""
-    return keep_first(rows, ["document"], [F.col("row").dropFields("text").cast("string")])
+def one_row_each(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
+    """One packed row per ``document``, joined to ``decisions``: the row whose other columns come first as text."""
+    # With the very same key type on both sides, the join needs no second shuffle of the texts.
+    key = document_key().cast(decisions.schema["document"].dataType).alias("document")
+    firsts = keep_first(packed(docs, key), ["document"], [F.col("row").dropFields("text").cast("string")])
+    return firsts.join(decisions, "document", how)
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -5,20 +5,22 @@ compared by their exact Jaccard similarity, and of each connected component only
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewatch.llm.documents import BLANKS, bind, document_key, one_row_each, packed, whole_text
-from platewatch.llm.linking import linked_components, shared_buckets
+from platewatch.llm.documents import BLANKS, bind, document_key, one_row_each, whole_text
+from platewatch.llm.linking import Screen, linked_components, shared_buckets
 from platewatch.llm.union_find import find
 from platewatch.llm.workspace import Workspace
 
 # In UTF-32 a shingle is cut out in constant time; in a string, Spark would count characters from the line's start.
 _ENCODING, _CHAR_BYTES = "UTF-32", 4
 # Shingles that share one update of a line's running minima.
-_SHINGLES_PER_ROW = 4
+_SHINGLES_PER_ROW = 16
+# The 64-bit words of a line's parity bitmap, and of its folded form, which is enough to tell short lines apart.
+_PARITY_WORDS, _FOLDED_WORDS = 64, 8
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,7 @@ def remove_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimi
 
 
 def _rewritten(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    rows = one_row_each(packed(docs, document_key())).join(_surviving_lines(docs, similarity), "document", "left")
+    rows = one_row_each(docs, _surviving_lines(docs, similarity), "left")
     lines = F.split("row.text", "\n")
     numbers = F.transform(lines, lambda line, number: F.when(_is_blank(line), number))
     sorted_out = rows.select(
@@ -82,7 +84,8 @@ def _surviving_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
         lines = scratch.keep(banded.select(F.monotonically_increasing_id().alias("node"), "place", "buckets"))
         shared = shared_buckets(lines.select(F.explode("buckets").alias("bucket"), "node"), scratch)
         suspects = scratch.keep(_with_text(lines.join(shared.select("node"), "node", "left_semi"), texts))
-        forest = linked_components(shared, partial(_verified, lines=suspects, similarity=similarity), scratch)
+        screen = Screen(partial(_parity_bitmaps, suspects, similarity), partial(_may_be_similar, similarity))
+        forest = linked_components(shared, partial(_verified, suspects, similarity), scratch, screen)
 
         firsts = find(lines.select("node", "place"), forest).groupBy("root").agg(F.min("place").alias("place"))
         survivors = firsts.select("place.*").groupBy("document").agg(F.collect_list("line_no").alias("survivors"))
@@ -151,17 +154,55 @@ def _with_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
     return wanted.select(F.inline(bind(F.split("text", "\n"), pick))).drop("line_no").dropDuplicates(["node"])
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The pairs whose whole shingle sets, as 64-bit hashes, reach the threshold."""
+def _shingles(line: str, similarity: LineSimilarity) -> Column:
+    """The 64-bit hashes of all shingles of a line."""
     width = similarity.shingle_chars * _CHAR_BYTES
 
-    def shingles(chars: Column) -> Column:
+    def hashes(chars: Column) -> Column:
         starts = F.sequence(F.lit(1), _last_start(chars, width), F.lit(_CHAR_BYTES))
         return F.transform(starts, lambda start: _shingle_hash(chars, start, width))
 
+    return bind(F.encode(line, _ENCODING), hashes)
+
+
+def _parity_bitmaps(lines: DataFrame, similarity: LineSimilarity, nodes: DataFrame) -> DataFrame:
+    """For each of ``nodes``, the number of its distinct shingles and a bitmap in which each of them flips one bit."""
+    shingles = lines.join(nodes, "node").select("node", F.explode(F.array_distinct(_shingles("line", similarity))))
+    words = shingles.groupBy("node", F.pmod(F.shiftright("col", 6), F.lit(_PARITY_WORDS)).alias("word")).agg(
+        F.bit_xor(F.expr("shiftleft(1L, int(col & 63))")).alias("bits"), F.count("*").alias("size")
+    )
+    gathered = words.groupBy("node").agg(
+        F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("words"), F.sum("size").alias("size")
+    )
+    bitmap = [F.coalesce(F.col("words")[word], F.lit(0)) for word in range(_PARITY_WORDS)]
+    folded = [reduce(lambda a, b: a.bitwiseXOR(b), bitmap[word::_FOLDED_WORDS]) for word in range(_FOLDED_WORDS)]
+    sketch = F.struct("size", F.array(folded).alias("folded"), F.array(bitmap).alias("bitmap"))
+    return gathered.select("node", sketch.alias("sketch"))
+
+
+def _may_be_similar(similarity: LineSimilarity, first: Column, second: Column) -> Column:
+    """Shared shingles cancel out, so two bitmaps differ in no more bits than their lines do in shingles."""
+    sizes = first["size"] + second["size"]
+
+    def distance(one: Column, other: Column) -> Column:
+        return F.bit_count(one.bitwiseXOR(other))
+
+    def leaves_hope(differing: Column) -> Column:
+        return (sizes - differing) / (sizes + differing) >= similarity.threshold
+
+    rough = sum(distance(first["folded"][word], second["folded"][word]) for word in range(_FOLDED_WORDS))
+    fine = F.aggregate(F.zip_with(first["bitmap"], second["bitmap"], distance), F.lit(0), lambda a, b: a + b)
+    return leaves_hope(rough) & leaves_hope(fine)
+
+
+def _verified(lines: DataFrame, similarity: LineSimilarity, pairs: DataFrame) -> DataFrame:
+    """The pairs whose whole shingle sets reach the threshold."""
+
     def jaccard(sets: Column) -> Column:
         return F.size(F.array_intersect(sets[0], sets[1])) / F.size(F.array_union(sets[0], sets[1]))
 
-    both = F.transform(F.array(F.encode("line", _ENCODING), F.encode("pivot_line", _ENCODING)), shingles)
-    paired = pairs.join(lines.toDF("pivot", "pivot_line"), "pivot").join(lines, "node")
+    both = F.array(_shingles("line", similarity), _shingles("pivot_line", similarity))
+    # Pairs are a few bytes each but costly, so Spark would give them too few tasks.
+    dealt = pairs.repartition(pairs.sparkSession.sparkContext.defaultParallelism, "pivot", "node")
+    paired = dealt.join(lines.toDF("pivot", "pivot_line"), "pivot").join(lines, "node")
     return paired.where(bind(both, jaccard) >= similarity.threshold).select(pairs.columns)

@@ -3,11 +3,13 @@
 A few members of each bucket, its pivots, are compared with those members that are not yet in their component, and
 then leave the bucket. A bucket is closed once the members left belong to one component. So the components are those
 that comparing every pair of every bucket would give, while a bucket of n copies costs n comparisons.
+Members that share a bucket but resemble nobody must each meet all others; a ``Screen`` makes those meetings cheap.
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.files import Scratch
@@ -17,12 +19,19 @@ from platewatch.operators.relational import lookup
 # Each pass takes this many times more pivots per bucket than the one before.
 PIVOT_GROWTH = 32
 # A bucket's members meet its pivots in slices of about this size, each under a join key of its own.
-SLICE_MEMBERS = 64
+SLICE_MEMBERS = 1_024
 
 # Keeps the rows whose ``pivot`` and ``node`` are truly similar.
 Verify = Callable[[DataFrame], DataFrame]
 
 
+class Screen(NamedTuple):
+    """A quick test of pairs that never rules out a true link. ``sketch`` gives each ``node`` a small ``sketch``."""
+
+    sketch: Callable[[DataFrame], DataFrame]
+    may_link: Callable[[Column, Column], Column]
+
+
 def shared_buckets(entries: DataFrame, scratch: Scratch) -> DataFrame:
     """Of distinct bigint entries ``bucket``-``node``, those that are not alone, with the bucket's first ``pivot``."""
     sizes = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("members"))
@@ -30,18 +39,26 @@ def shared_buckets(entries: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.keep(lookup(entries, shared, ["bucket"], "inner"))
 
 
-def linked_components(shared: DataFrame, verify: Verify, scratch: Scratch) -> DataFrame:
+def linked_components(shared: DataFrame, verify: Verify, scratch: Scratch, screen: Screen | None = None) -> DataFrame:
     """The union-find forest of the verified links among the members of ``shared_buckets``."""
     others = shared.where(F.col("node") != F.col("pivot"))
     links = verify(others.select("pivot", "node").distinct()).select("pivot", "node").toDF("left", "right")
     forest = union(None, scratch.keep(links), scratch)
 
     waiting, quota = others.where(F.col("members") > 2), PIVOT_GROWTH
+    sketches = None
     while True:
         members = scratch.keep(_open_members(find(waiting.select("bucket", "node"), forest), quota))
         if members.isEmpty():
             return forest
-        links = verify(_pivot_pairs(members)).select("left", "right")
+        if screen:
+            sketches = sketches or scratch.keep(screen.sketch(members.select("node").distinct()))
+            pairs = _pivot_pairs(members.join(sketches, "node"))
+            pairs = pairs.where(screen.may_link(F.col("first.sketch"), F.col("second.sketch")))
+        else:
+            pairs = _pivot_pairs(members)
+        ends = pairs.select("first.node", "second.node", "first.root", "second.root")
+        links = verify(ends.toDF("pivot", "node", "left", "right").distinct()).select("left", "right")
         forest = union(forest, scratch.keep(links), scratch)
         waiting, quota = members.where(~F.col("is_pivot")), quota * PIVOT_GROWTH
 
@@ -60,12 +77,11 @@ def _open_members(members: DataFrame, quota: int) -> DataFrame:
 
 
 def _pivot_pairs(members: DataFrame) -> DataFrame:
-    """Each pivot with its bucket's members of other components; ``left`` and ``right`` are their roots."""
-    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
-    pivots = members.where("is_pivot").select(
-        "bucket", every_slice, F.col("node").alias("pivot"), F.col("root").alias("left")
-    )
-    own_slice = F.pmod(F.xxhash64("node"), "slices").alias("slice")
-    partners = members.select("bucket", own_slice, "node", "is_pivot", F.col("root").alias("right"))
-    wanted = (F.col("left") != F.col("right")) & (~F.col("is_pivot") | (F.col("pivot") < F.col("node")))
-    return pivots.join(partners, ["bucket", "slice"]).where(wanted).select("pivot", "node", "left", "right").distinct()
+    """Each pivot, as ``first``, with its bucket's members of other components, as ``second``."""
+    pivots = members.where("is_pivot").withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    partners = members.withColumn("slice", F.pmod(F.xxhash64("node"), "slices"))
+    # The slices are even already. Left to itself, Spark would cut both sides again into thousands of tiny tasks.
+    keys = ["bucket", "slice"]
+    pairs = pivots.repartition(*keys).alias("first").join(partners.repartition(*keys).alias("second"), keys)
+    is_mirrored = F.col("second.is_pivot") & (F.col("second.node") < F.col("first.node"))
+    return pairs.where((F.col("first.root") != F.col("second.root")) & ~is_mirrored)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.llm import golay
-from platewatch.llm.documents import document_key, one_row_each, packed
+from platewatch.llm.documents import document_key, one_row_each
 from platewatch.llm.linking import linked_components, shared_buckets
 from platewatch.llm.scanning import scan_texts
 from platewatch.llm.union_find import find
@@ -44,7 +44,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 def remove_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Exactly one row of each component of ``near_duplicates``, unchanged: that of its lowest id, null last."""
     leaders = _members(docs, shingle_words, max_distance).groupBy("root").agg(F.min("document").alias("document"))
-    return one_row_each(packed(docs, document_key())).join(leaders, "document", "left_semi").select("row.*")
+    return one_row_each(docs, leaders, "left_semi").select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
