@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from types import TracebackType
 
 from py4j.java_gateway import JavaObject
@@ -20,12 +22,47 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and from the root, so that it means the same to any process."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def finished_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the subfolders of ``path`` that a Spark write has completed."""
     system, markers = _resolve(spark, f"{path}/*/_SUCCESS")
     return [marker.getPath().getParent().getName() for marker in system.globStatus(markers) or []]
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str, made_in_this_run: bool = False) -> Iterator[str]:
+    """Yield a new folder, which takes the place of ``path`` if the block succeeds and is removed if it fails.
+
+    What ``path`` held is set aside in ``_retired`` beside it, and removed only if it was ``made_in_this_run``.
+    """
+    parent, _, name = path.rpartition("/")
+    system, current = _resolve(spark, path)
+    draft_path, retired_path = (f"{parent}/{folder}/{name}-{uuid.uuid4().hex}" for folder in ("_drafts", "_retired"))
+    draft, retired = (_resolve(spark, each)[1] for each in (draft_path, retired_path))
+
+    def move(source: JavaObject, target: JavaObject) -> None:
+        if not (system.mkdirs(target.getParent()) and system.rename(source, target)):
+            raise OSError(f"Could not move {source} to {target}.")
+
+    try:
+        yield draft_path
+        if system.exists(current):
+            move(current, retired)
+        move(draft, current)
+    except BaseException:
+        if system.exists(retired) and not system.exists(current):
+            move(retired, current)
+        system.delete(draft, True)
+        raise
+    if made_in_this_run:
+        system.delete(retired, True)
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

@@ -62,3 +62,8 @@ def after(text: Column, separator: str) -> Column:
 def fingerprint(*columns: str) -> Column:
     """A SHA-256 digest of the columns' values, in which null and empty text differ."""
     return F.sha2(F.to_json(F.struct(*columns)), 256)
+
+
+def sql_string(text: str) -> str:
+    """``text`` as a literal of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

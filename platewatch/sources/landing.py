@@ -16,13 +16,14 @@ class Landing:
         self.path = f"{str(location).rstrip('/')}/raw_feed.json"
 
     def land(self, records: DataFrame, record_count: int | None = None) -> bool:
-        """Replace the copy with ``records`` and return True; an empty batch leaves the last good copy alone.
+        """Replace the copy with ``records`` and return True; an empty or failing batch leaves the last good copy alone.
 
         Pass ``record_count`` if it is known, to spare a look at the records.
         """
         if records.isEmpty() if record_count is None else record_count == 0:
             return False
-        records.write.mode("overwrite").json(self.path, encoding="UTF-8")
+        with files.replacing(self._spark, self.path) as draft:
+            records.write.json(draft, encoding="UTF-8")
         return True
 
     def replay(self, schema: StructType) -> DataFrame:

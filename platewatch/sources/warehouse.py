@@ -2,6 +2,7 @@
 
 import secrets
 from collections.abc import Iterable, Mapping
+from contextlib import AbstractContextManager
 from functools import partial
 from urllib.parse import unquote
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewatch import files
+from platewatch.functions.text import sql_string
 from platewatch.operators.relational import no_rows
 from platewatch.operators.star import Star
 from platewatch.schemas import Field, Table
@@ -25,11 +27,14 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = str(location).rstrip("/")
+        self._is_sandbox = False
 
     @classmethod
     def sandbox(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in a new folder of the cluster's shared working space."""
-        return cls(spark, files.new_folder(spark, "sandbox"))
+        sandbox = cls(spark, files.new_folder(spark, "sandbox"))
+        sandbox._is_sandbox = True
+        return sandbox
 
     def path(self, name: str) -> str:
         """Where the table of that name lies. It may be a folder or, if it is only read, a single file."""
@@ -91,31 +96,38 @@ class Warehouse:
         run_together(self.spark, {table: partial(self.append, table, rows) for table, rows in new_rows.items()})
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Rebuild a derived table, such as a mart or a report, and return it as stored."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        """Rebuild a table, perhaps from itself, and return it as stored. A failure leaves the old version in place."""
+        with self.replacing(name) as draft:
+            rows.write.parquet(draft)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
+    def replacing(self, name: str) -> AbstractContextManager[str]:
+        """A folder for a table's next version, which takes its place at the end of the ``with`` block."""
+        return files.replacing(self.spark, self.path(name), made_in_this_run=self._is_sandbox)
+
     def copy_from(self, source: "Warehouse", tables: Iterable[Table]) -> None:
         """Append all rows of the given tables of ``source``."""
         self.append_all({table: source.read(table) for table in tables})
 
     def register(self, database: str, tables: Iterable[Table]) -> None:
         """Declare the tables, with their defaults, in the session's catalog so that SQL can read and fill them."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER({_quoted(database)})")
+        for statement in self.declarations(database, tables):
+            self.spark.sql(statement)
+
+    def declarations(self, database: str, tables: Iterable[Table]) -> list[str]:
+        """The SQL statements that ``register`` runs."""
+        statements = [f"CREATE DATABASE IF NOT EXISTS IDENTIFIER({sql_string(database)})"]
         for table in tables:
-            name = f"IDENTIFIER({_quoted(f'{database}.{table.name}')})"
+            name = f"IDENTIFIER({sql_string(f'{database}.{table.name}')})"
             columns = ", ".join(map(_column_definition, table.fields))
-            location = _quoted(self.path(table.name))
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {location}")
-            self.spark.sql(f"REFRESH TABLE {name}")
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+            location = sql_string(files.qualified(self.spark, self.path(table.name)))
+            statements.append(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {location}")
+            statements.append(f"REFRESH TABLE {name}")
+        return statements
 
 
 def _column_definition(field: Field) -> str:
     definition = f"`{field.name}` {field.type.simpleString()}"
     if field.default is None:
         return definition
-    return f"{definition} DEFAULT {_quoted(field.default) if isinstance(field.default, str) else field.default}"
+    return f"{definition} DEFAULT {sql_string(field.default) if isinstance(field.default, str) else field.default}"
