@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from platewatch.functions.ratios import total
 from platewatch.operators import pages
-from platewatch.schemas import FEED_PAGES
+from platewatch.operators.relational import highest_key
+from platewatch.schemas import FEED_PAGES, FEED_RUNS
 from platewatch.sources.download import Paging, Transport, download_pages
 from platewatch.sources.landing import Landing
 from platewatch.sources.warehouse import Warehouse
@@ -18,24 +19,58 @@ RUN_REPORT = "report_feed_runs"
 
 
 def download_feed(fetch: Transport, warehouse: Warehouse, paging: Paging) -> DataFrame:
-    """Download the feed as a new run of the warehouse's response log, and return that run's stored responses."""
-    warehouse.create([FEED_PAGES])
-    last_run, last_page = warehouse.read(FEED_PAGES).agg(F.max("run_id"), F.max("page_id")).first()
-    run_id = (last_run or 0) + 1
-    warehouse.append(FEED_PAGES, download_pages(warehouse.spark, fetch, paging, run_id, (last_page or 0) + 1))
+    """Download the feed as a run of the warehouse's response log, and return that run's stored responses.
+
+    If a page keeps failing, all responses are stored and then ``ConnectionError`` is raised. The next call with the
+    same paging fetches only what that run lacks. Records that have moved to a fetched page by then wait for a new run.
+    """
+    warehouse.create([FEED_PAGES, FEED_RUNS])
+    settings = {name: getattr(paging, name) for name in FEED_RUNS.columns[1:]}
+    logged, runs = warehouse.read(FEED_PAGES), warehouse.read(FEED_RUNS)
+    run_id = max(highest_key(logged, "run_id"), highest_key(runs, "run_id"))
+    last_run = runs.where(F.col("run_id") == run_id).select(*settings).first()
+    pending = _missing_pages(warehouse, run_id, paging) if last_run and last_run.asDict() == settings else []
+    if not pending:
+        run_id, pending = run_id + 1, range(paging.connections)
+        row = {name: F.lit(value) for name, value in {"run_id": run_id, **settings}.items()}
+        warehouse.append(FEED_RUNS, warehouse.spark.range(1, numPartitions=1).withColumns(row))
+
+    first_page_id = highest_key(logged, "page_id") + 1
+    warehouse.append(FEED_PAGES, download_pages(warehouse.spark, fetch, paging, pending, run_id, first_page_id))
+    if missing := _missing_pages(warehouse, run_id, paging):
+        raise ConnectionError(f"No usable page at offset {min(missing) * paging.page_size}. Run again to resume.")
     return warehouse.read(FEED_PAGES).where(F.col("run_id") == run_id)
 
 
+def run_settings(warehouse: Warehouse) -> DataFrame | None:
+    """The record limits of the runs that were downloaded into this warehouse, if any were."""
+    return warehouse.read(FEED_RUNS) if warehouse.has(FEED_RUNS) else None
+
+
 def extract_feed(responses: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, int]:
     """Unpack logged responses into the raw JSON copy, and return the records with their number.
 
     How each run ended is stored in ``report_feed_runs``. Without any record, the previous copy stays.
     """
-    extraction = pages.extract(responses)
+    extraction = pages.extract(responses, run_settings(warehouse))
     runs = warehouse.replace(RUN_REPORT, extraction.runs)
-    extracted, broken_runs = runs.agg(total("records_taken"), F.count_if(F.col("ending") != "complete")).first()
+    ended_cleanly = F.col("ending").isin(*pages.CLEAN_ENDINGS)
+    extracted, broken_runs = runs.agg(total("records_taken"), F.count_if(~ended_cleanly)).first()
     if broken_runs:
         log.warning("%d runs ended on an error or a missing page; see %s.", broken_runs, warehouse.path(RUN_REPORT))
 
     Landing(warehouse.spark, warehouse.location).land(extraction.records, extracted)
     return extraction.records, extracted
+
+
+def _missing_pages(warehouse: Warehouse, run_id: int, paging: Paging) -> list[int]:
+    """The next page of each connection that has stopped short of both the feed's end and the record limit."""
+    index = pages.index_pages(warehouse.read(FEED_PAGES).where(F.col("run_id") == run_id)).dropna(subset="size")
+    page = F.floor(F.col("row_offset") / paging.page_size)
+    last_offset = F.min(F.when(F.col("is_last"), F.col("row_offset")))
+    progress = index.groupBy(page % paging.connections).agg(F.max(page), last_offset).collect()
+
+    following = {connection: connection for connection in range(paging.connections)}
+    following |= {connection: fetched + paging.connections for connection, fetched, _ in progress}
+    ends = [end for end in (paging.record_limit, *(offset for *_, offset in progress)) if end is not None]
+    return [number for number in following.values() if all(number * paging.page_size < end for end in ends)]

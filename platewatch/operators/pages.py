@@ -1,5 +1,6 @@
 """Raw records from the logged responses of the paged JSON feed."""
 
+import secrets
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +14,14 @@ from platewatch.schemas import FEED_FIELDS
 
 HTTP_OK = 200
 RECORD_PLACE = ("run_id", "row_offset", "item_no")
+CLEAN_ENDINGS = ("complete", "limit_reached")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+# A word that no body can know, and so cannot use to imitate the envelope.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+_RESPONSE = ("log_row", "page_id", "run_id", "row_offset", "row_limit")
 
 
 @dataclass(frozen=True)
@@ -28,22 +35,20 @@ class Extraction:
 def decoded(responses: DataFrame) -> DataFrame:
     """Add the parsed form of each ``body``, which ``page_records`` reads. Only the feed's fields are kept, as text.
 
-    Spark's parser takes a lone object for an array and overlooks trailing text. Inside an envelope with a closing
-    field, both become errors.
+    Spark's parser takes a lone object for an array and overlooks trailing text. Inside an envelope, where a seal has
+    to follow the body directly, both become errors.
     """
-    record = ", ".join(f"{field} string" for field in FEED_FIELDS)
-    schema = f"content array<array<struct<{record}>>>, closed boolean, damage string"
-    body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
-    envelope = F.concat(F.lit('{"content":['), body, F.lit('],"closed":true}'))
-    return responses.withColumn("envelope", F.from_json(envelope, schema, _STRICT_JSON))
+    pages = "array<array<struct<" + ", ".join(f"{field} string" for field in FEED_FIELDS) + ">>>"
+    body = _with_quoted_numbers(F.when(F.col("http_status") == HTTP_OK, F.col("body")))
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f',[{{"inspection_id":"{_SEAL}"}}]]}}'))
+    return responses.withColumn("envelope", F.from_json(envelope, f"{_SEAL} {pages}, damage string", _STRICT_JSON))
 
 
 def page_records() -> Column:
     """The records of a decoded response. Null unless it has status 200 and a well-formed array of objects."""
-    envelope = F.col("envelope")
-    records = F.get(envelope["content"], 0)
-    intact = envelope["closed"] & envelope["damage"].isNull() & (F.size(envelope["content"]) == 1)
-    return F.when(intact & F.forall(records, F.isnotnull), records)
+    content = F.col("envelope")[_SEAL]
+    records, seal = F.get(content, 0), F.get(F.get(content, 1), 0)["inspection_id"]
+    return F.when((seal == _SEAL) & F.col("envelope.damage").isNull() & F.forall(records, F.isnotnull), records)
 
 
 def explode_records(decoded_responses: DataFrame, *keys: str) -> DataFrame:
@@ -57,18 +62,50 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return keep_first(responses, ["page_id"], ["fetched_at"])
 
 
-def extract(responses: DataFrame) -> Extraction:
+def extract(responses: DataFrame, limits: DataFrame | None = None) -> Extraction:
     """Follow each run's pages from offset 0, up to the first gap or the first page that is not full.
 
-    Of several responses for one offset, the first good one counts. A run's ``ending`` is 'complete' after a short
-    or empty page, 'error' if every request for its next page failed, and otherwise 'missing_page'.
-
+    Of several responses for one offset, the first good one counts. The runs are those of ``run_report``.
     Bodies are parsed once and written out. The stopping rules then need only an index of the pages' sizes.
     """
     scratch = Scratch(responses.sparkSession, "pages")
     items = scratch.keep(_items(responses))
-    index = scratch.keep(_with_reach(_page_index(items)))
+    index = scratch.keep(_with_reach(_page_index(items.where(F.col("item_no") == 1))))
+    records = items.join(index.where(F.col("reached") & (F.col("size") > 0)), "log_row", "left_semi")
+    return Extraction(records.select(*RECORD_PLACE, *FEED_FIELDS), _runs(index, limits))
+
+
+def index_pages(responses: DataFrame) -> DataFrame:
+    """Per run and offset, the ``size`` of its page and whether that ``is_last``; nulls if no response was good."""
+    return Scratch(responses.sparkSession, "page-index").keep(_page_index(_sized(responses)))
+
+
+def run_report(index: DataFrame, limits: DataFrame | None = None) -> DataFrame:
+    """For each run of ``index_pages``, the pages and records taken and its ``ending``.
+
+    That is 'complete' after a short or empty page, 'limit_reached' at the run's ``record_limit`` in ``limits``,
+    'error' if every request for its next page failed, and otherwise 'missing_page'.
+    """
+    return _runs(_with_reach(index), limits)
+
+
+def as_feed(records: DataFrame) -> DataFrame:
+    """Let the extracted records' place in the log stand in for their arrival number."""
+    return records.withColumn("record_no", F.struct(*RECORD_PLACE))
+
+
+def _with_quoted_numbers(body: Column) -> Column:
+    """Turn the records' numbers into strings, or the parser would pass them through doubles and lose their text."""
+
+    def nested(depth: int) -> str:
+        deeper = f"|{nested(depth - 1)}" if depth else ""
+        return rf'[\[{{](?:[^"\[\]{{}}]++|{_JSON_STRING}{deeper})*+[\]}}]'
+
+    skipped = rf'(?:[^":]++|{_JSON_STRING}|:\s*+(?:{nested(8)}|(?![-0-9])))*+'
+    return F.regexp_replace(body, rf"\G({skipped}:\s*+)({_JSON_NUMBER})", '$1"$2"')
+
 
+def _runs(index: DataFrame, limits: DataFrame | None) -> DataFrame:
     size, reached = F.col("size"), F.col("reached")
     taken = reached & size.isNotNull()
     ending = F.when(F.bool_or(taken & F.col("is_last")), "complete").when(F.bool_or(reached & size.isNull()), "error")
@@ -77,29 +114,29 @@ def extract(responses: DataFrame) -> Extraction:
         total(F.when(taken, size)).alias("records_taken"),
         ending.otherwise("missing_page").alias("ending"),
     )
-    records = items.join(index.where(taken & (size > 0)), "log_row", "left_semi")
-    return Extraction(records.select(*RECORD_PLACE, *FEED_FIELDS), runs)
+    if limits is None:
+        return runs
+    ending = F.when(F.col("records_taken") >= F.col("record_limit"), "limit_reached").otherwise(F.col("ending"))
+    return runs.join(limits, "run_id", "left").withColumn("ending", ending).select(runs.columns)
 
 
-def as_feed(records: DataFrame) -> DataFrame:
-    """Let the extracted records' place in the log stand in for their arrival number."""
-    return records.withColumn("record_no", F.struct(*RECORD_PLACE))
+def _sized(responses: DataFrame) -> DataFrame:
+    """Each response's ``records`` and their number. ``log_row`` tells copies of a response apart."""
+    parsed = decoded(responses).withColumns({"log_row": F.monotonically_increasing_id(), "records": page_records()})
+    return parsed.select(*_RESPONSE, F.array_size("records").alias("size"), "records")
 
 
 def _items(responses: DataFrame) -> DataFrame:
-    """One row per record, or a single one for a response without any. ``log_row`` tells copies of a response apart."""
-    response = ("log_row", "page_id", "run_id", "row_offset", "row_limit")
-    parsed = decoded(responses).withColumns({"log_row": F.monotonically_increasing_id(), "records": page_records()})
-    sized = parsed.select(*response, F.array_size("records").alias("size"), "records")
-    items = sized.select(*response, "size", F.posexplode_outer("records").alias("position", "record"))
-    return items.select(*response, "size", (F.coalesce("position", F.lit(0)) + 1).alias("item_no"), "record.*")
+    """One row per record, or a single one for a response without any."""
+    items = _sized(responses).select(*_RESPONSE, "size", F.posexplode_outer("records").alias("position", "record"))
+    return items.select(*_RESPONSE, "size", (F.coalesce("position", F.lit(0)) + 1).alias("item_no"), "record.*")
 
 
-def _page_index(items: DataFrame) -> DataFrame:
+def _page_index(sized: DataFrame) -> DataFrame:
     """Per run and offset, the log row and size of the first good response; nulls if there was none."""
     size = F.col("size")
     page = F.struct("page_id", "log_row", size, ((size == 0) | (size < F.col("row_limit"))).alias("is_last"))
-    offsets = items.where(F.col("item_no") == 1).groupBy("run_id", "row_offset")
+    offsets = sized.groupBy("run_id", "row_offset")
     return offsets.agg(F.min(F.when(size.isNotNull(), page)).alias("page")).select("run_id", "row_offset", "page.*")
 
 

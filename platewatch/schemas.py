@@ -120,6 +120,17 @@ FEED_PAGES = Table(
     rows_per_group=32,
 )
 
+# How each download run asked for its pages.
+FEED_RUNS = Table(
+    "feed_runs",
+    (
+        Field("run_id", BIGINT, required=True),
+        Field("record_limit", BIGINT),
+        Field("page_size", INT, required=True),
+        Field("connections", INT, required=True),
+    ),
+)
+
 QUARANTINED_RECORDS = Table(
     "quarantined_records",
     (

@@ -6,7 +6,7 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import astuple, dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException
@@ -29,7 +29,10 @@ Transport = Callable[[int, int], tuple[int | None, str | None]]
 
 @dataclass(frozen=True)
 class Paging:
-    """How much to ask the feed for, and how hard. Without ``record_limit`` the whole feed is read."""
+    """How much to ask the feed for, and how hard. Without ``record_limit`` the whole feed is read.
+
+    The connections take turns, so that together they send no more than one request per ``pause_seconds``.
+    """
 
     record_limit: int | None = None
     page_size: int = PAGE_SIZE
@@ -55,12 +58,12 @@ def http_transport(url: str, timeout: float = TIMEOUT_SECONDS) -> Transport:
 
 
 def download_pages(
-    spark: SparkSession, fetch: Transport, paging: Paging, run_id: int = 1, first_page_id: int = 1
+    spark: SparkSession, fetch: Transport, paging: Paging, first_pages: Sequence[int], run_id: int, first_page_id: int
 ) -> DataFrame:
     """The responses of one download run, as rows of ``feed_pages``. Write them once; every action downloads anew.
 
-    The feed's length is unknown, so each connection is a task that takes every n-th page until it meets one that
-    is not full. A page that fails on every attempt fails the job rather than passing off a part as the whole.
+    The feed's length is unknown, so each connection is a task that takes every n-th page from one of the
+    ``first_pages`` on. It stops at a page that is not full, or that fails on every attempt.
     """
     record_limit, page_size, connections, pause_seconds, attempts = astuple(paging)
     schema = to_arrow_schema(FEED_PAGES.schema)
@@ -72,27 +75,26 @@ def download_pages(
             return None
         return len(records) if isinstance(records, list) and all(isinstance(item, dict) for item in records) else None
 
-    def responses(connection: int) -> Iterator[tuple]:
-        for page in itertools.count(connection, connections):
+    def responses(turn: int) -> Iterator[tuple]:
+        time.sleep(pause_seconds * turn)
+        for page in itertools.count(first_pages[turn], connections):
             offset = page * page_size
             limit = page_size if record_limit is None else min(page_size, record_limit - offset)
             if limit <= 0:
                 return
             for attempt in range(attempts):
-                if attempt or page != connection:
-                    time.sleep(pause_seconds * 2**attempt)
+                if attempt or page != first_pages[turn]:
+                    time.sleep(pause_seconds * connections * 2**attempt)
                 status, body = fetch(offset, limit)
                 yield first_page_id + page * attempts + attempt, run_id, offset, limit, datetime.now(UTC), status, body
                 if (received := record_count(status, body)) is not None:
                     break
-            else:
-                raise ConnectionError(f"No usable page at offset {offset}; attempt {attempts} gave status {status}.")
-            if received < limit:
+            if received is None or received < limit:
                 return
 
     def log(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for connection in itertools.chain.from_iterable(batch["id"].to_pylist() for batch in batches):
-            for response in responses(connection):
+        for turn in itertools.chain.from_iterable(batch["id"].to_pylist() for batch in batches):
+            for response in responses(turn):
                 yield pa.record_batch([[value] for value in response], schema=schema)
 
-    return spark.range(connections, numPartitions=connections).mapInArrow(log, FEED_PAGES.schema)
+    return spark.range(len(first_pages), numPartitions=connections).mapInArrow(log, FEED_PAGES.schema)

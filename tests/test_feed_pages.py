@@ -10,11 +10,12 @@ from urllib.parse import parse_qs, urlparse
 import pyarrow.dataset as ds
 import pytest
 
-from platewatch.jobs.extraction import download_feed, extract_feed
+from platewatch.jobs.extraction import RUN_REPORT, download_feed, extract_feed
 from platewatch.operators import pages
 from platewatch.schemas import FEED_PAGES
 from platewatch.sources.download import Paging, http_transport
 from platewatch.sources.landing import Landing
+from platewatch.streaming.pages import PageIngest
 from tests.support import NOON, frame, tuples
 
 
@@ -92,11 +93,24 @@ def test_random_logs_match_a_walk_through_each_run(spark):
 def test_only_well_formed_arrays_of_objects_count(spark):
     bodies = ["{}", "[{}] x", "[{}],[{}]", "[{},null]", "[{},1]", "[[{}]]", "[{},]", "[{'zip':1}]", '[{"zip":NaN}]']
     bodies += ['[{"zip":"\\q"}]', '[{"other":"\\q"}]', '[{"zip":"a\nb"}]', "null", ""]
+    bodies += ['[{"inspection_id":"1"}]],"x":[1', "[{}]]} x", '[{"zip":01}]', '[{"zip":1.}]', "[{1:1}]", '[{"zip":-}]']
     responses = log_of(spark, *((run, 0, 200, body) for run, body in enumerate(bodies)))
     assert pages.explode_records(pages.decoded(responses), "run_id").isEmpty()
     assert set(tuples(pages.extract(responses).runs, "ending")) == {("error",)}
 
 
+def test_numbers_keep_their_text_in_records_raw_copy_and_stream(spark, warehouse):
+    numbers = ["41.80", "1e3", "12345678.0", "1e400", "-87.627679000000000001", "-0"]
+    others = r'"address":{"zip":[1,{"a":"}"}]},"risk":"a\":1.50"'
+    body = "[" + ",".join(f'{{{others},"latitude" : {number}}}' for number in numbers) + "]"
+    responses, stream = log_of(spark, (1, 0, 200, body)), PageIngest(warehouse)
+    records, _ = extract_feed(responses, warehouse)
+    stream.write_batch(responses, 0)
+    expected = [(place, number, '{"zip":[1,{"a":"}"}]}', 'a":1.50') for place, number in enumerate(numbers, 1)]
+    for rows in (records, Landing(spark, warehouse.location).replay(records.schema), stream.records()):
+        assert tuples(rows, "item_no", "latitude", "address", "risk") == expected
+
+
 def test_an_empty_extraction_keeps_the_last_raw_copy(spark, warehouse):
     records, count = extract_feed(log_of(spark, (1, 0, 200, body_of(1))), warehouse)
     assert (count, extract_feed(log_of(spark, (2, 0, 500, "")), warehouse)[1]) == (1, 0)
@@ -126,10 +140,22 @@ def test_the_log_is_stored_so_that_readers_hold_few_bodies_at_once(warehouse):
     assert [group.num_rows for file in stored for group in file.row_groups] == [32, 32, 32, 4]
 
 
-def test_a_page_that_keeps_failing_fails_the_download(warehouse):
-    with pytest.raises(Exception, match="No usable page at offset 0"):
-        download_feed(feed_with(7, failures=3), warehouse, Paging(connections=1, pause_seconds=0))
-    assert warehouse.read(FEED_PAGES).isEmpty()
+@pytest.mark.parametrize("limit", [10, 3])
+def test_a_run_that_reaches_its_limit_ends_cleanly(warehouse, limit):
+    extract_feed(download_feed(feed_with(99), warehouse, Paging(limit, page_size=5, pause_seconds=0)), warehouse)
+    assert tuples(warehouse.read_as_stored(RUN_REPORT), "records_taken", "ending") == [(limit, "limit_reached")]
+
+
+def test_a_dead_page_fails_the_download_which_keeps_its_pages_and_resumes(warehouse):
+    paging, healthy = Paging(page_size=5, connections=2, pause_seconds=0), feed_with(23)
+    with pytest.raises(ConnectionError, match="No usable page at offset 10"):
+        download_feed(lambda offset, limit: (503, "") if offset == 10 else healthy(offset, limit), warehouse, paging)
+    failed = warehouse.read(FEED_PAGES)
+    assert tuples(pages.run_report(pages.index_pages(failed))) == [(1, 2, 10, "error")]
+
+    resumed = download_feed(healthy, warehouse, paging)
+    assert tuples(warehouse.added_since(FEED_PAGES, failed), "row_offset") == [(10,), (20,)]
+    assert tuples(pages.extract(resumed).runs) == [(1, 5, 23, "complete")]
 
 
 def test_http_transport_asks_for_the_newest_records_and_reports_failures(monkeypatch):
