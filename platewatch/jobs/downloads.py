@@ -1,5 +1,6 @@
 """Loads a feed one download at a time, keeping a log from which a stopped job carries on."""
 
+import logging
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
@@ -23,11 +24,12 @@ from platewatch.schemas import (
 )
 from platewatch.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 STARTED, FINISHED = "started", "finished"
-# The size of every star table each time a download's load is started or finished.
-LOAD_LOG = Table(
-    "load_log", (Field(DOWNLOAD, INT), Field("event", STRING), *(Field(table.name, BIGINT) for table in STAR_TABLES))
-)
+# The download's number of records, and the size of every star table, each time its load is started or finished.
+_EVENT = (Field(DOWNLOAD, INT), Field("event", STRING), Field("records", BIGINT))
+LOAD_LOG = Table("load_log", (*_EVENT, *(Field(table.name, BIGINT) for table in STAR_TABLES)))
 # Parents go first. The tables of one step are written side by side.
 _WRITE_STEPS = (DIMENSIONS, (FACT_INSPECTIONS,), (FACT_VIOLATIONS,))
 
@@ -40,13 +42,15 @@ def load_downloads(
 ) -> None:
     """Load, in ascending ``batch_no``, every download that the log does not show as finished.
 
+    A finished download whose number of records has changed since, as when it was still landing, is loaded again.
     The rows that each download adds are drafted for all of them in one pass, so a backlog compares itself with the
     warehouse only once. ``on_written`` is told the download and the table after every write.
     """
-    waiting = _waiting_downloads(feed, warehouse)
-    if not waiting:
+    records = _waiting_downloads(feed, warehouse)
+    if not records:
         return
 
+    waiting = sorted(records)
     with Scratch(warehouse.spark, "downloads") as scratch:
 
         def draft(table: Table, rows: DataFrame) -> DataFrame:
@@ -57,7 +61,7 @@ def load_downloads(
         drafted = _rows_per_download(drafts)
 
         sizes = {table: stock.size(table) for table in STAR_TABLES}
-        _log(warehouse, {STARTED: waiting[0]}, sizes)
+        _log(warehouse, {STARTED: waiting[0]}, records, sizes)
         for download, following in zip(waiting, [*waiting[1:], None], strict=True):
             for step in _WRITE_STEPS:
                 growing = [table for table in step if (download, table.name) in drafted]
@@ -65,23 +69,28 @@ def load_downloads(
                 for table in step:
                     sizes[table] += drafted.get((download, table.name), 0)
                     on_written(download, table)
-            _log(warehouse, {FINISHED: download, STARTED: following}, sizes)
+            _log(warehouse, {FINISHED: download, STARTED: following}, records, sizes)
 
 
 def load_history(warehouse: Warehouse) -> DataFrame:
     """For each finished download and table: the rows it added over all attempts, and the table's size afterwards."""
-    sizes = warehouse.read(LOAD_LOG).unpivot([DOWNLOAD, "event"], None, "table_name", "size")
+    sizes = warehouse.read(LOAD_LOG).drop("records").unpivot([DOWNLOAD, "event"], None, "table_name", "size")
     after = F.max(F.when(F.col("event") == FINISHED, F.col("size")))
     loads = sizes.groupBy(DOWNLOAD, "table_name")
     return loads.agg((after - F.min("size")).alias("rows_added"), after.alias("rows_after")).dropna()
 
 
-def _waiting_downloads(feed: DataFrame, warehouse: Warehouse) -> list[int]:
+def _waiting_downloads(feed: DataFrame, warehouse: Warehouse) -> dict[int, int]:
+    """The number of records of each download that has not been loaded at its present size."""
     warehouse.create([LOAD_LOG])
     finished = warehouse.read(LOAD_LOG).where(F.col("event") == FINISHED)
-    # One number per download, and each gets writes of its own.
-    waiting = feed.groupBy(DOWNLOAD).count().join(finished, DOWNLOAD, "left_anti").collect()
-    return sorted(row[DOWNLOAD] for row in waiting)
+    loaded = finished.groupBy(DOWNLOAD).agg(F.collect_set("records").alias("loaded"))
+    offered = feed.groupBy(DOWNLOAD).count().join(loaded, DOWNLOAD, "left")
+    # One row per download, and each gets writes of its own.
+    waiting = offered.where(~F.coalesce(F.array_contains("loaded", F.col("count")), F.lit(False))).collect()
+    if changed := sorted(download for download, _, sizes in waiting if sizes):
+        log.warning("Downloads %s have changed since they were loaded. Their new inspections are added.", changed)
+    return {download: count for download, count, _ in waiting}
 
 
 def _rows_per_download(drafts: Mapping[Table, DataFrame]) -> dict[tuple[int, str], int]:
@@ -89,8 +98,11 @@ def _rows_per_download(drafts: Mapping[Table, DataFrame]) -> dict[tuple[int, str
     return {(download, table): count for download, table, count in marks.groupBy(DOWNLOAD, "table").count().collect()}
 
 
-def _log(warehouse: Warehouse, events: Mapping[str, int | None], sizes: Mapping[Table, int]) -> None:
+def _log(
+    warehouse: Warehouse, events: Mapping[str, int | None], records: Mapping[int, int], sizes: Mapping[Table, int]
+) -> None:
     """Record, in one write, the download that each of the ``events`` concerns, if any."""
-    by_event = F.map_from_arrays(F.lit(list(events)), F.lit(list(events.values())))
-    entries = warehouse.spark.range(1, numPartitions=1).select(F.explode(by_event).alias("event", DOWNLOAD)).dropna()
+    lines = [(download, event, records[download]) for event, download in events.items() if download is not None]
+    listed = F.array(*(F.struct(*map(F.lit, line)) for line in lines))
+    entries = warehouse.spark.range(1, numPartitions=1).select(F.inline(listed)).toDF(*(each.name for each in _EVENT))
     warehouse.append(LOAD_LOG, entries.withColumns({table.name: F.lit(size) for table, size in sizes.items()}))
