@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from platewatch.files import Scratch
 from platewatch.functions.grammars import TAGGED, Grammar
+from platewatch.functions.parsing import whole_number
 from platewatch.functions.text import fingerprint
 from platewatch.jobs.stock import Stock
 from platewatch.operators.audits import count_rows
@@ -32,7 +33,7 @@ from platewatch.schemas import (
     STAR_TABLES,
     Table,
 )
-from platewatch.session import run_together
+from platewatch.session import fits_broadcast, run_together
 from platewatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -82,17 +83,29 @@ def receive(
     tables: Iterable[Table],
     scratch: Scratch,
 ) -> tuple[DataFrame, Stock]:
-    """Begin a load: clean the feed, quarantine its bad records, and take stock of ``tables``, all side by side.
+    """Begin a load: take stock of ``tables``, then clean the feed and quarantine its bad records side by side.
 
     Several tables draw on the cleaned inspections, so these are written to ``scratch`` and returned from there.
     """
+    stock = Stock(warehouse, tables, scratch)
     steps = {
-        "cleaned": lambda: scratch.keep(clean(spread(feed, "record_no"))),
+        "cleaned": lambda: scratch.keep(clean(spread(without_stored_texts(feed, stock), "record_no"))),
         "rejected": lambda: quarantine(feed, warehouse),
-        "stock": lambda: Stock(warehouse, tables, scratch),
     }
-    done = run_together(warehouse.spark, steps)
-    return done["cleaned"], done["stock"]
+    return run_together(warehouse.spark, steps)["cleaned"], stock
+
+
+def without_stored_texts(feed: DataFrame, stock: Stock) -> DataFrame:
+    """Blank the long ``violations`` of inspections that are stored with their citations, before anything moves them.
+
+    If their ids are too many to broadcast, the join would move the texts itself, and the feed is left as it is.
+    """
+    parsed_id = whole_number("inspection_id")
+    settled = stock.settled(feed.select(parsed_id.alias("inspection_id")))
+    if settled is None or not fits_broadcast(settled):
+        return feed
+    marked = feed.join(settled.toDF("_settled"), parsed_id == F.col("_settled"), "left")
+    return marked.withColumn("violations", F.when(F.col("_settled").isNull(), F.col("violations"))).drop("_settled")
 
 
 def receive_downloads(
@@ -142,7 +155,7 @@ def append_dimensions(feed: DataFrame, warehouse: Warehouse, rules: Rules = DEFA
     with Scratch(warehouse.spark, "batch") as scratch:
         steps = {
             "cleaned": lambda: scratch.keep(described),
-            "stock": lambda: Stock(warehouse, KEYED_DIMENSIONS, scratch),
+            "stock": lambda: Stock(warehouse, [*KEYED_DIMENSIONS, *filter(warehouse.has, [FACT_INSPECTIONS])], scratch),
         }
         done = run_together(warehouse.spark, steps)
         candidates, stock = direct_batch(done["cleaned"], rules).dimensions, done["stock"]
@@ -158,7 +171,7 @@ def append_missing_citations(
     cited = star.violations.select("inspection_id").distinct()
     uncited = star.facts.select("inspection_id").join(cited, "inspection_id", "left_anti")
     citations = parse_citations(accepted_among(feed, uncited, scratch), ["inspection_id"], grammar, rules)
-    added = scratch.keep(with_new_keys(citations, key, highest_key(star.violations, key)))
+    added = with_new_keys(citations, key, highest_key(star.violations, key), scratch=scratch)
     warehouse.append(FACT_VIOLATIONS, added)
     return added.select(key, *citations.columns)
 

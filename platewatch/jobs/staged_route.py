@@ -15,10 +15,18 @@ from platewatch.operators.batches import staged_batch
 from platewatch.operators.citations import parse_citations
 from platewatch.operators.relational import missing_from, spread
 from platewatch.operators.screening import accepted
-from platewatch.operators.staging import conform_inspections, stage_fields
+from platewatch.operators.staging import citations_of, conform_fields, conform_inspections, stage_fields
 from platewatch.rules import DEFAULT_RULES, Rules
-from platewatch.schemas import BIGINT, RAW_INSPECTIONS, RAW_VIOLATIONS, STAGING_TABLES, STAR_TABLES, Field, Table
-from platewatch.session import run_together
+from platewatch.schemas import (
+    BIGINT,
+    FACT_INSPECTIONS,
+    RAW_INSPECTIONS,
+    RAW_VIOLATIONS,
+    STAGING_TABLES,
+    STAR_TABLES,
+    Field,
+    Table,
+)
 from platewatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -47,15 +55,19 @@ def stage_feed(feed: DataFrame, staging: Warehouse, rules: Rules = DEFAULT_RULES
 
 
 def build_star(staging: Warehouse, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> dict[str, int]:
-    """Insert whatever the staging tables hold and the star lacks. Returns the six star tables' row counts."""
+    """Insert whatever the staging tables hold and the star lacks. Returns the six star tables' row counts.
+
+    Only new inspections have their citations counted. Of the others, just the dimensions' columns are read.
+    """
     staged, violations = spread(staging.read(RAW_INSPECTIONS), "inspection_id"), staging.read(RAW_VIOLATIONS)
     with Scratch(warehouse.spark, "batch") as scratch:
-        steps = {
-            "conformed": lambda: scratch.keep(conform_inspections(staged, violations, rules)),
-            "stock": lambda: Stock(warehouse, STAR_TABLES, scratch),
-        }
-        done = run_together(warehouse.spark, steps)
-        insert_batch(staged_batch(done["conformed"], violations, rules), done["stock"])
+        stock = Stock(warehouse, STAR_TABLES, scratch)
+        new, counted = staged, violations
+        if stock.size(FACT_INSPECTIONS):
+            new = scratch.keep(stock.not_in(FACT_INSPECTIONS, staged))
+            counted = citations_of(violations, new)
+        inspections = scratch.keep(conform_inspections(new, counted, rules))
+        insert_batch(staged_batch(conform_fields(staged, rules), inspections, violations, rules), stock)
     return _report_sizes(warehouse, STAR_TABLES)
 
 

@@ -1,18 +1,24 @@
 """What a warehouse holds when a load begins, and thus what a batch has to add."""
 
 from collections.abc import Iterable, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from platewatch.files import Scratch
-from platewatch.operators.relational import lookup, missing_from, no_rows, with_new_keys
+from platewatch.operators.relational import in_ranges_of, lookup, missing_from, no_rows, with_new_keys
 from platewatch.schemas import SURROGATE_KEYS, Table
 from platewatch.session import fits_broadcast, run_together
 from platewatch.sources.warehouse import Warehouse
 
+# With these, Spark answers counts and maxima from the footers of Parquet files.
+_FOOTERS_ONLY = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+
 
 @dataclass(frozen=True)
 class _Found:
@@ -47,7 +53,9 @@ class Stock:
 
     def numbered(self, table: Table, rows: DataFrame) -> DataFrame:
         """Give rows that are about to be written the table's key, if that is a surrogate one."""
-        return with_new_keys(rows, table.key, self.highest(table.key)) if table.key in SURROGATE_KEYS else rows
+        if table.key not in SURROGATE_KEYS:
+            return rows
+        return with_new_keys(rows, table.key, self.highest(table.key), scratch=self._scratch)
 
     def covering(self, dimension: Table, candidates: DataFrame) -> DataFrame:
         """Stored rows of a dimension that include all those which match one of the ``candidates``."""
@@ -58,12 +66,17 @@ class Stock:
 
     def not_in(self, table: Table, inspections: DataFrame) -> DataFrame:
         """The ``inspections`` whose id no stored row of the table has."""
-        key = "inspection_id"
-        stored = self.rows(table).select(key)
-        if not fits_broadcast(stored):
-            # Ids rise with time, so for a batch of recent inspections the files' statistics rule out most of them.
-            stored = stored.where(F.col(key).between(*inspections.agg(F.min(key), F.max(key)).first()))
-        return missing_from(stored, inspections, key, self._scratch)
+        return missing_from(self._ids_near(table, inspections), inspections, "inspection_id", self._scratch)
+
+    def settled(self, ids: DataFrame) -> DataFrame | None:
+        """Those ``ids`` that every table of inspections or citations has; None if those tables are all small."""
+        tables = [table for table in self._found if "inspection_id" in table.columns]
+        if all(fits_broadcast(self.rows(table).select("inspection_id")) for table in tables):
+            return None
+        ids = self._scratch.keep(ids.distinct())
+        for table in tables:
+            ids = self._scratch.keep(self._ids_near(table, ids).join(ids, "inspection_id", "left_semi").distinct())
+        return ids
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Append rows to the warehouse, and return all that its table has gained, as stored."""
@@ -74,8 +87,23 @@ class Stock:
         if self._warehouse.has(table):
             rows = self._warehouse.read(table)
             keys = [key for key in SURROGATE_KEYS if key in table.columns]
-            size, *highest = rows.agg(F.count("*"), *map(F.max, keys)).first()
+            size, *highest = self._size_and_maxima(table, rows, keys)
             if size:
                 return _Found(rows, size, dict(zip(keys, highest, strict=True)))
         self._warehouse.create([table])
         return _Found(no_rows(self._warehouse.spark, table.schema), 0, {})
+
+    def _size_and_maxima(self, table: Table, rows: DataFrame, keys: list[str]) -> Row:
+        """A large table is scanned only if some file's footer lacks a maximum."""
+        figures = (F.count("*"), *map(F.max, keys))
+        if not fits_broadcast(rows):
+            footers = self.spark.newSession()
+            for setting, value in _FOOTERS_ONLY.items():
+                footers.conf.set(setting, value)
+            with suppress(Py4JJavaError, PySparkException):
+                return Warehouse(footers, self._warehouse.location).read(table).agg(*figures).first()
+        return rows.agg(*figures).first()
+
+    def _ids_near(self, table: Table, inspections: DataFrame) -> DataFrame:
+        stored = self.rows(table).select("inspection_id")
+        return stored if fits_broadcast(stored) else stored.where(in_ranges_of(inspections, "inspection_id"))

@@ -73,12 +73,15 @@ def successive_batches(inspections: DataFrame, scratch: Scratch, rules: Rules =
     return StarBatch(candidates, first_seen, first_cited, separate.citations_of)
 
 
-def staged_batch(inspections: DataFrame, violations: DataFrame, rules: Rules = DEFAULT_RULES) -> StarBatch:
-    """The batch that the staged route makes of its conformed inspections and its staged violations."""
+def staged_batch(
+    conformed: DataFrame, inspections: DataFrame, violations: DataFrame, rules: Rules = DEFAULT_RULES
+) -> StarBatch:
+    """The staged route's batch: dimensions and citations of all ``conformed`` rows, and facts of ``inspections``."""
     candidates = {
-        DIM_DATE: dimensions.dates(inspections),
-        DIM_FACILITY_TYPE: dimensions.facility_types(inspections, rules),
-        DIM_GEOGRAPHY: dimensions.geographies(inspections, dimensions.lowest_id_wins(), rules),
-        DIM_ESTABLISHMENT: dimensions.first_seen_establishments(inspections),
+        DIM_DATE: dimensions.dates(conformed),
+        DIM_FACILITY_TYPE: dimensions.facility_types(conformed, rules),
+        DIM_GEOGRAPHY: dimensions.geographies(conformed, dimensions.lowest_id_wins(), rules),
+        DIM_ESTABLISHMENT: dimensions.first_seen_establishments(conformed),
     }
-    return StarBatch(candidates, inspections, inspections, partial(conform_violations, violations))
+    cited = conformed.select("inspection_id")
+    return StarBatch(candidates, inspections, cited, partial(conform_violations, violations))

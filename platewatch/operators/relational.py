@@ -2,6 +2,9 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from heapq import nlargest
+from itertools import accumulate, chain
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,6 +16,10 @@ from platewatch.session import fits_broadcast, input_bytes
 # Spark reads files smaller than this with only a few tasks, though a far smaller piece of text is worth one.
 _FEW_SPLITS_BYTES = 16 * 2**20
 _TEXT_BYTES_PER_TASK = 256 * 2**10
+# monotonically_increasing_id counts a task's rows in this many low bits, and has the task's number above them.
+_TASK_ROW_BITS = 33
+# A batch's keys are summed up in this many cells at most, and these in this many ranges.
+_MAX_CELLS, _MAX_RANGES = 4_096, 32
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
@@ -89,11 +96,35 @@ def highest_key(rows: DataFrame, key: str) -> int:
     return max(rows.agg(F.max(key)).first()[0] or 0, 0)
 
 
-def with_new_keys(rows: DataFrame, key: str, above: int = 0, order: Sequence[str] = ()) -> DataFrame:
-    """Give each row a distinct ``key`` that is greater than ``above``.
+def with_new_keys(
+    rows: DataFrame, key: str, above: int = 0, order: Sequence[str] = (), scratch: Scratch | None = None
+) -> DataFrame:
+    """Number n rows in ``key`` from ``above`` + 1 to ``above`` + n, without a shuffle or a global sort.
 
-    Each task numbers its rows within a range of its own, so nothing is shuffled and keys have gaps. Unless that
-    task also writes the rows, give their unique columns as ``order``, so that a retry hands out the same keys.
+    Each task numbers its own rows, by ``order`` if given, and writes them out. Each task's numbers are then shifted
+    by the sizes of the tasks before it.
     """
     rows = rows.sortWithinPartitions(*order) if order else rows
-    return rows.withColumn(key, F.monotonically_increasing_id() + (above + 1))
+    scratch = scratch or Scratch(rows.sparkSession, "keys")
+    numbered = scratch.keep(rows.withColumn(key, F.monotonically_increasing_id()))
+    task, place = F.shiftright(key, _TASK_ROW_BITS), F.col(key) % 2**_TASK_ROW_BITS
+    sizes = dict(numbered.groupBy(task).count().collect())
+    firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=above + 1)
+    return numbered.withColumn(key, F.expr(f"array({', '.join(map(str, firsts))})")[task] + place)
+
+
+def in_ranges_of(batch: DataFrame, key: str) -> Column:
+    """A condition that every ``key`` of ``batch`` meets: a few ranges, between which lie the batch's widest gaps.
+
+    Parquet's statistics let a scan skip those gaps, so that one late id does not make it read all ids since.
+    """
+    for shift in range(10, 64, 7):
+        cells = batch.groupBy(F.shiftright(key, shift)).agg(F.min(key), F.max(key)).dropna().take(_MAX_CELLS + 1)
+        if len(cells) <= _MAX_CELLS:
+            break
+    if not cells:
+        return F.lit(False)
+    _, lows, highs = zip(*sorted(cells), strict=True)
+    gaps = sorted(nlargest(_MAX_RANGES - 1, zip(highs, lows[1:], strict=False), key=lambda gap: gap[1] - gap[0]))
+    edges = [lows[0], *chain.from_iterable(gaps), highs[-1]]
+    return reduce(or_, (F.col(key).between(low, high) for low, high in zip(edges[::2], edges[1::2], strict=True)))

@@ -142,14 +142,14 @@ def violation_pareto(star: Star) -> DataFrame:
     frequency = F.col("citation_frequency")
     groups = star.violations.groupBy(*_VIOLATION).agg(F.count("*").alias("citation_frequency"))
     # Wordings grow with the data, but n citations have fewer than sqrt(2n) distinct frequencies: 1.4 million for
-    # a trillion citations. Only those pass through the window and the broadcast.
+    # a trillion citations. Only those pass through the window.
     levels = groups.groupBy(frequency).agg(F.sum(frequency).alias("citations"))
     running = levels.select(
         frequency,
         F.sum("citations").over(Window.orderBy(frequency.desc())).alias("down_to_here"),
         F.sum("citations").over(Window.partitionBy()).alias("all_citations"),
     )
-    return groups.join(F.broadcast(running), "citation_frequency").select(
+    return groups.join(running, "citation_frequency").select(
         *_VIOLATION,
         frequency,
         percentage("citation_frequency", "all_citations").alias("pct_of_all_citations"),

@@ -6,7 +6,7 @@ neither: a hot key's rows are dealt out over many salts, and its one partner row
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,10 +38,18 @@ class HotKeys:
         return F.xxhash64(*self.keys).isin(list(self.sizes))
 
 
-@lru_cache(maxsize=16)
+_FOUND: WeakKeyDictionary[DataFrame, dict[tuple, HotKeys]] = WeakKeyDictionary()
+
+
 def hot_keys(rows: DataFrame, *keys: str) -> HotKeys:
-    """Find the hot keys in a sample of ``rows``. The answer is remembered, as reports join the same facts often."""
-    segment_rows = SEGMENT_ROWS.get(rows.sparkSession)
+    """Find the hot keys in a sample of ``rows``. The answer is remembered for as long as ``rows`` is in use."""
+    found, request = _FOUND.setdefault(rows, {}), (keys, SEGMENT_ROWS.get(rows.sparkSession))
+    if request not in found:
+        found[request] = _sampled_hot_keys(rows, *request)
+    return found[request]
+
+
+def _sampled_hot_keys(rows: DataFrame, keys: tuple[str, ...], segment_rows: int) -> HotKeys:
     hot_rows = HOT_SEGMENTS * segment_rows
     if input_bytes(rows) < hot_rows * _ROW_BYTES:
         return HotKeys(keys, {})

@@ -74,10 +74,15 @@ def conform_fields(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     return conformed.withColumn("is_failure", labels.failure_flag(F.col("results")))
 
 
+def citations_of(violations: DataFrame, inspections: DataFrame) -> DataFrame:
+    """The staged citations that belong to one of the ``inspections``."""
+    known = inspections.select("inspection_id")
+    return salted_join(violations, known, ["inspection_id"], "left_semi", "violation_id")
+
+
 def conform_violations(violations: DataFrame, inspections: DataFrame) -> DataFrame:
     """The staged citations of known inspections, with nulls filled and a weight read from the tier's label."""
-    known = inspections.select("inspection_id")
-    filled = salted_join(violations, known, ["inspection_id"], "left_semi", "violation_id").fillna(
+    filled = citations_of(violations, inspections).fillna(
         {"violation_code": NO_CODE, "violation_description": "", "severity_tier": CORE_TIER, "inspector_comment": ""}
     )
     tier = F.col("severity_tier")

@@ -14,8 +14,8 @@ from platewatch.operators.relational import keep_first, lookup, missing_from, sp
 from platewatch.operators.salting import equi_join, salted_join
 from platewatch.operators.sequences import Lag, look_back
 from platewatch.plans import feed, ingest, insights, loads, quality, reports, risk, streams
-from platewatch.session import SEGMENT_ROWS, TASK_EDGES
-from tests.support import assert_same_rows, cross_check_of, run_sql, settings, tuples
+from platewatch.session import SEGMENT_ROWS, TASK_EDGES, settings
+from tests.support import assert_same_rows, cross_check_of, run_sql, tuples
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": False}
@@ -29,12 +29,12 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("segment_rows", [1, 2, 40])
-def test_cut_groups_give_the_same_result_as_a_loop(spark, segment_rows):
+@pytest.mark.parametrize(("segment_rows", "partitions"), [(1, 8), (2, 8), (40, 2), (40, 4), (40, 8), (40, 16)])
+def test_cut_groups_give_the_same_result_as_a_loop(spark, segment_rows, partitions):
     dice = random.Random(segment_rows)
     rows = [
         {"key": dice.choice(["hot", "hot", None, str(n % 90)]), "day": dice.randrange(3), "n": n, "value": value}
-        for n, value in enumerate(dice.choices([None, 1, 2, 5], k=900))
+        for n, value in enumerate(dice.choices([None, 1, 2, 5], k=3_000))
     ]
     expected, seen = [], {}
     for row in sorted(rows, key=lambda row: (row["day"], -row["n"])):
@@ -45,7 +45,7 @@ def test_cut_groups_give_the_same_result_as_a_loop(spark, segment_rows):
 
     with settings(spark, {SEGMENT_ROWS.key: segment_rows}):
         lags = {"last": Lag("value"), "third": Lag("value", 3)}
-        table = spark.createDataFrame(pa.Table.from_pylist(rows))
+        table = spark.createDataFrame(pa.Table.from_pylist(rows)).repartition(partitions, "n")
         result = look_back(table, "key", ["day", -F.col("n")], lags, {"sum": F.col("value")})
     assert "_segment" in plan_of(result)
     assert_same_rows(result, pa.Table.from_pylist(expected))
@@ -142,13 +142,13 @@ def test_components_of_long_chains_hubs_and_cycles(spark, task_edges):
     assert all(component in group for component, group in members.items())
 
 
-def test_new_keys_are_distinct_and_repeatable(spark):
+def test_new_keys_are_dense_and_repeatable(spark):
     def keyed(seed):
         rows = spark.range(1_000).repartition(7, "id").sortWithinPartitions(F.rand(seed))
         return tuples(with_new_keys(rows, "key", above=2**31 - 1, order=["id"]), "key", "id")
 
     keys = [key for key, _ in keyed(1)]
-    assert len(set(keys)) == 1_000 and min(keys) == 2**31
+    assert keys == list(range(2**31, 2**31 + 1_000))
     assert keyed(1) == keyed(2)
 
 
