@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platewatch.files import Scratch
 from platewatch.operators.history import CHRONIC_FAILURES, failed, of_known_establishments, with_dates
 from platewatch.operators.profiles import risk_profiles
-from platewatch.operators.relational import unseen
+from platewatch.operators.relational import missing_from
 from platewatch.operators.star import Star
-from platewatch.schemas import BIGINT, STRING, Field, Table
+from platewatch.schemas import BIGINT, FACT_INSPECTIONS, STRING, Field, Table
 from platewatch.sources.warehouse import Warehouse
 from platewatch.streaming.job import StreamJob
-from platewatch.streaming.tables import KeyedTable
+from platewatch.streaming.tables import RangedTable, id_range, upsert_once
 
 _PROFILE = """
     establishment_key bigint, total_inspections bigint, total_failures bigint, most_recent_inspection_date date,
@@ -37,19 +38,23 @@ class EstablishmentRisk(StreamJob):
     """
 
     name = "establishment_risk"
+    follows = FACT_INSPECTIONS
 
     def __init__(self, star: Star, output: Warehouse) -> None:
         super().__init__(output)
         self._star = star
-        self._profiles = KeyedTable(output, "establishment_risk", _PROFILE, ["establishment_key"])
+        key = "establishment_key"
+        self._profiles = RangedTable(output, "establishment_risk", _PROFILE, [key], id_range(key))
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.select("inspection_id", "date_key", "establishment_key", "results", "is_failure")
 
     def write_batch(self, facts: DataFrame, batch_id: int) -> None:
-        earlier = self._profiles.read(before=batch_id, matching=facts)
-        profiles = risk_profiles(with_dates(facts, self._star), earlier)
-        self._profiles.upsert(of_known_establishments(profiles, self._star), batch_id)
+        def merge() -> None:
+            profiles = risk_profiles(with_dates(facts, self._star), self._profiles.read(matching=facts))
+            self._profiles.prepare(of_known_establishments(profiles, self._star))
+
+        upsert_once(self._output, self.name, batch_id, [self._profiles], merge)
 
     def profiles(self) -> DataFrame:
         """The current profile of every establishment that has had a visit."""
@@ -63,6 +68,7 @@ class ChronicAlerts(StreamJob):
     """
 
     name = "chronic_alerts"
+    follows = FACT_INSPECTIONS
     output_mode = "update"
 
     def __init__(self, star: Star, output: Warehouse) -> None:
@@ -79,8 +85,9 @@ class ChronicAlerts(StreamJob):
         )
 
     def write_batch(self, offenders: DataFrame, batch_id: int) -> None:
-        unannounced = unseen(offenders, self.alerts(), ["establishment_key"])
-        self._output.append(CHRONIC_ALERTS, unannounced.join(self._star.establishments, "establishment_key"))
+        with Scratch(self._output.spark, "alerts") as scratch:
+            unannounced = missing_from(self.alerts(), scratch.keep(offenders), "establishment_key", scratch)
+            self._output.append(CHRONIC_ALERTS, unannounced.join(self._star.establishments, "establishment_key"))
 
     def alerts(self) -> DataFrame:
         """All alerts raised so far."""

@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame
 
+from platewatch.files import Scratch
 from platewatch.operators.measures import add_up
 from platewatch.operators.star import Star
 from platewatch.operators.zips import score_hotspots, zip_totals
 from platewatch.rules import DEFAULT_RULES, Rules
+from platewatch.schemas import FACT_INSPECTIONS
 from platewatch.sources.warehouse import Warehouse
 from platewatch.streaming.job import StreamJob
-from platewatch.streaming.tables import KeyedTable
+from platewatch.streaming.tables import RangedTable, upsert_once
 
 _TOTALS = "zip_code string, inspections bigint, failures bigint, priority_violations bigint"
 _SCORES = """
@@ -26,21 +28,27 @@ class ZipHotspots(StreamJob):
     """
 
     name = "zip_hotspots"
+    follows = FACT_INSPECTIONS
 
     def __init__(self, star: Star, output: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(output)
         self._star = star
         self._rules = rules
-        self._totals = KeyedTable(output, "zip_totals", _TOTALS, ["zip_code"])
-        self._scores = KeyedTable(output, "zip_hotspots", _SCORES, ["zip_code"])
+        self._totals = RangedTable(output, "zip_totals", _TOTALS, ["zip_code"])
+        self._scores = RangedTable(output, "zip_hotspots", _SCORES, ["zip_code"])
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.select("geography_key", "establishment_key", "is_failure", "priority_violations_count")
 
     def write_batch(self, facts: DataFrame, batch_id: int) -> None:
-        parts = zip_totals(facts, self._star).unionByName(self._totals.read(before=batch_id))
-        self._totals.upsert(add_up(parts, ["zip_code"]), batch_id)
-        self._scores.upsert(score_hotspots(self._totals.read(), self._rules), batch_id)
+        def merge() -> None:
+            parts = zip_totals(facts, self._star).unionByName(self._totals.read())
+            with Scratch(self._output.spark, "totals") as scratch:
+                totals = scratch.keep(add_up(parts, ["zip_code"]))
+                self._totals.prepare(totals)
+                self._scores.prepare(score_hotspots(totals, self._rules))
+
+        upsert_once(self._output, self.name, batch_id, [self._totals, self._scores], merge)
 
     def scores(self) -> DataFrame:
         """The current scores of the zips that have enough inspections."""

@@ -5,26 +5,43 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from platewatch.schemas import Table
+from platewatch.session import settings
 from platewatch.sources.warehouse import Warehouse
 
+# No watermark expires the state, so it is kept on the executors' disks and only its changes are checkpointed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A stream whose micro-batches are written to ``output`` by ordinary batch code.
 
-    ``name`` is the folder of the job's checkpoint, so changing it makes the job start over.
+    ``name`` is the folder of the job's checkpoint, so changing it makes the job start over. It ``follows`` a table.
     """
 
     name: str
+    follows: Table
     output_mode = "append"
 
     def __init__(self, output: Warehouse) -> None:
         self._output = output
 
+    def follow(self, source: Warehouse, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
+        """``start`` on the source's files, oldest first and up to ``max_files`` per micro-batch."""
+        return self.start(source.stream(self.follows, max_files), every)
+
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
         """Poll at the interval ``every``, such as ``'1 minute'``; without one, handle what has arrived and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(arrivals).writeStream.outputMode(self.output_mode).foreachBatch(self.write_batch)
-        return writer.trigger(**trigger).start(checkpointLocation=f"{self._output.location}/checkpoints/{self.name}")
+        checkpoint = f"{self._output.location}/checkpoints/{self.name}"
+        with settings(arrivals.sparkSession, _STATE_SETTINGS):
+            return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         """The stream that ``write_batch`` gets. Spark cannot prune columns any later than here."""

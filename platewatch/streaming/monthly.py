@@ -9,9 +9,10 @@ from platewatch.functions.ratios import percentage
 from platewatch.operators.relational import union_all
 from platewatch.operators.screening import usable
 from platewatch.rules import DEFAULT_RULES, Rules
+from platewatch.schemas import INSPECTION_FEED
 from platewatch.sources.warehouse import Warehouse
 from platewatch.streaming.job import StreamJob
-from platewatch.streaming.tables import KeyedTable
+from platewatch.streaming.tables import RangedTable, id_range, upsert_once
 
 # Of two versions of an inspection, the greater struct is the better one.
 _VERSION = "inspection_id bigint, version struct<inspection_date date, record_no bigint, is_failure int>"
@@ -25,34 +26,38 @@ class MonthlyFailures(StreamJob):
     """
 
     name = "monthly_failures"
+    follows = INSPECTION_FEED
 
     def __init__(self, output: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(output)
         self._rules = rules
-        self._versions = KeyedTable(output, "counted_versions", _VERSION, ["inspection_id"])
-        self._months = KeyedTable(output, "monthly_failures", _MONTH, ["year", "month"])
+        self._versions = RangedTable(output, "counted_versions", _VERSION, ["inspection_id"], id_range("inspection_id"))
+        self._months = RangedTable(output, "monthly_failures", _MONTH, ["year", "month"])
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.select("record_no", "inspection_id", "inspection_date", "results")
 
     def write_batch(self, feed: DataFrame, batch_id: int) -> None:
+        upsert_once(self._output, self.name, batch_id, [self._versions, self._months], lambda: self._merge(feed))
+
+    def _merge(self, feed: DataFrame) -> None:
         is_failure = failure_flag(inspection_result("results", self._rules)).alias("is_failure")
         version = F.struct("inspection_date", "record_no", is_failure).alias("version")
         offered = usable(feed).select("inspection_id", version)
         best = offered.groupBy("inspection_id").agg(F.max("version").alias("version"))
-        counted = self._versions.read(before=batch_id, matching=offered).withColumnRenamed("version", "replaced")
+        counted = self._versions.read(matching=offered).withColumnRenamed("version", "replaced")
         is_better = F.col("replaced").isNull() | (F.col("version") > F.col("replaced"))
         with Scratch(self._output.spark, "changes") as scratch:
             changes = scratch.keep(best.join(counted, "inspection_id", "left").where(is_better))
-            self._versions.upsert(changes, batch_id)
+            self._versions.prepare(changes)
             moves = changes.select(F.inline(F.array(_move("version", 1), _move("replaced", -1)))).dropna()
             months = (
-                union_all([moves, self._months.read(before=batch_id)])
+                union_all([moves, self._months.read()])
                 .groupBy("year", "month")
                 .agg(*(F.sum(name).alias(name) for name in ("total_inspections", "failed_inspections")))
                 .withColumn("monthly_fail_rate", percentage("failed_inspections", "total_inspections"))
             )
-            self._months.upsert(months, batch_id)
+            self._months.prepare(months)
 
     def months(self) -> DataFrame:
         """The current figures of the months that have inspections."""

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from platewatch.files import Scratch
 from platewatch.operators import pages
-from platewatch.operators.relational import unseen
 from platewatch.schemas import FEED_FIELDS, FEED_PAGES
 from platewatch.sources.warehouse import Warehouse
 from platewatch.streaming.job import StreamJob
-from platewatch.streaming.tables import BatchLog, KeyedTable
+from platewatch.streaming.tables import BatchLog
 
 _RECORD = "page_id bigint, run_id bigint, item_no int, " + ", ".join(f"{field} string" for field in FEED_FIELDS)
 
@@ -17,27 +16,26 @@ _RECORD = "page_id bigint, run_id bigint, item_no int, " + ", ".join(f"{field} s
 class PageIngest(StreamJob):
     """Appends the records of good responses to ``landed_records`` and the other responses to a quarantine.
 
-    Copies are recognized from a stored list of page ids rather than from streaming state. That state would never
-    expire, and would draw every copy of one response into the same task.
+    The streaming state holds the id of every response seen, and nothing else.
     """
 
     name = "page_ingest"
+    follows = FEED_PAGES
 
     def __init__(self, output: Warehouse) -> None:
         super().__init__(output)
         self._records = BatchLog(output, "landed_records", _RECORD)
         self._failures = BatchLog(output, "quarantined_responses", FEED_PAGES.schema.toDDL())
-        self._seen = KeyedTable(output, "ingested_pages", "page_id bigint", ["page_id"])
+
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.dropDuplicates(["page_id"])
 
     def write_batch(self, responses: DataFrame, batch_id: int) -> None:
-        seen = self._seen.read(before=batch_id, matching=responses)
-        parsed = pages.decoded(unseen(pages.distinct_responses(responses), seen, ["page_id"]))
-        failed = pages.page_records().isNull()
+        parsed, failed = pages.decoded(responses), pages.page_records().isNull()
         with Scratch(self._output.spark, "responses") as scratch:
             fresh = scratch.keep(parsed.withColumns({"failed": failed, "body": F.when(failed, F.col("body"))}))
             self._records.write(pages.explode_records(fresh, "page_id", "run_id"), batch_id)
             self._failures.write(fresh.where("failed"), batch_id)
-            self._seen.upsert(fresh, batch_id)
 
     def records(self) -> DataFrame:
         """The records of all good responses so far."""

@@ -1,12 +1,13 @@
 """Keeps the star loaded as downloads arrive in a landing folder."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from platewatch.files import Scratch
 from platewatch.jobs.loading import insert_batch, receive_downloads
-from platewatch.operators.relational import missing_from, union_all
+from platewatch.operators.relational import in_ranges_of, missing_from, union_all
 from platewatch.rules import DEFAULT_RULES, Rules
-from platewatch.schemas import BIGINT, FACT_INSPECTIONS, INT, STAR_TABLES, Field, Table
+from platewatch.schemas import BIGINT, FACT_INSPECTIONS, INSPECTION_FEED, INT, STAR_TABLES, Field, Table
 from platewatch.sources.warehouse import Warehouse
 from platewatch.streaming.job import StreamJob
 
@@ -18,22 +19,28 @@ class StarLoad(StreamJob):
     """Loads each micro-batch as if its downloads had been loaded one after the other.
 
     Downloads must arrive whole and in ascending ``batch_no``: write each elsewhere, then move it into the folder.
-    For the same reason, limit the files per micro-batch only if each download is a single file.
     Every write skips what is stored, so a replay only finishes what the first attempt left undone.
     """
 
     name = "star_load"
+    follows = INSPECTION_FEED
 
     def __init__(self, output: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(output)
         self._rules = rules
         output.create([*STAR_TABLES, FACT_SOURCES])
 
+    def follow(self, source: Warehouse, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
+        if max_files:
+            raise ValueError("The star cannot be paced by files: part of a download would decide its facts for good.")
+        return super().follow(source, every)
+
     def write_batch(self, feed: DataFrame, batch_id: int) -> None:
         with Scratch(self._output.spark, "batch") as scratch:
             batch, stock = receive_downloads(feed, self._output, scratch, self._rules)
             # Sources go first: once a fact is stored, nothing tells that this batch brought it.
-            known = union_all([stock.rows(FACT_INSPECTIONS), self.sources()])
+            nearby = in_ranges_of(batch.inspections, "inspection_id")
+            known = union_all([stock.rows(FACT_INSPECTIONS), self.sources()]).where(nearby)
             self._output.append(FACT_SOURCES, missing_from(known, batch.inspections, "inspection_id", scratch))
             insert_batch(batch, stock)
 

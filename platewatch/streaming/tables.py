@@ -1,15 +1,17 @@
-"""Tables with one folder per micro-batch, so that a replayed batch rewrites its own rows and no others."""
+"""The two kinds of table that streams write. In both, a replayed micro-batch has the effect of running once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from platewatch import files
-from platewatch.operators.relational import keep_first, no_rows, unseen
+from platewatch.operators.relational import no_rows, unseen
 from platewatch.sources.warehouse import Warehouse
 
+# A folder of a table that is partitioned by id holds up to 2**20 consecutive ids.
+_ID_RANGE_BITS = 20
 _FOLDER_PREFIX = "batch_id="
 
 
@@ -26,15 +28,9 @@ class BatchLog:
         """Store a batch's rows in place of whatever an earlier attempt at it left."""
         rows.select(self._columns).write.mode("overwrite").parquet(self._folder(batch_id))
 
-    def batch_ids(self, before: int | None = None) -> list[int]:
-        """The finished batches, oldest first. A batch passes its own id so as not to see its failed attempt."""
-        folders = files.finished_folders(self._spark, self._path)
-        finished = sorted(int(folder.removeprefix(_FOLDER_PREFIX)) for folder in folders)
-        return [batch_id for batch_id in finished if before is None or batch_id < before]
-
-    def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, by default of all finished ones."""
-        folders = [self._folder(batch_id) for batch_id in (self.batch_ids() if batch_ids is None else batch_ids)]
+    def read(self) -> DataFrame:
+        """The rows of all finished batches."""
+        folders = [f"{self._path}/{folder}" for folder in files.finished_folders(self._spark, self._path)]
         if not folders:
             return no_rows(self._spark, self._schema)
         return self._spark.read.schema(self._schema).option("basePath", self._path).parquet(*folders)
@@ -43,35 +39,62 @@ class BatchLog:
         return f"{self._path}/{_FOLDER_PREFIX}{batch_id}"
 
 
-class KeyedTable:
-    """A table with one current row per key, in which a micro-batch writes only the rows it changes.
+def id_range(key: str) -> Column:
+    """The ``key_range`` of a bigint key. New ids lie close together, so they touch few ranges."""
+    return F.shiftright(key, _ID_RANGE_BITS)
+
 
-    Every ``snapshot_every``-th batch writes all rows instead, so a reader never merges more folders than that.
-    Folders older than the last snapshot but one are not read again and may be expired.
-    """
+class RangedTable:
+    """A plain Parquet table with one row per key, partitioned by ``key_range``. A small one needs no ranges."""
 
     def __init__(
-        self, output: Warehouse, name: str, schema: str, keys: Sequence[str], snapshot_every: int = 16
+        self, output: Warehouse, name: str, schema: str, keys: Sequence[str], key_range: Column | None = None
     ) -> None:
-        self._log = BatchLog(output, name, schema)
+        self._spark = output.spark
+        self._path = output.path(name)
+        self._pending = f"{output.location}/checkpoints/pending/{name}"
+        self._schema = StructType.fromDDL(f"{schema}, key_range bigint")
         self._keys = list(keys)
-        self._snapshot_every = snapshot_every
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those just ``before`` a batch; with ``matching``, only for the keys found there."""
-        finished = self._log.batch_ids(before)
-        snapshot = max((batch_id for batch_id in finished if batch_id % self._snapshot_every == 0), default=0)
-        needed = [batch_id for batch_id in finished if batch_id >= snapshot]
-        rows = self._log.read(needed)
-        if matching is not None:
-            rows = rows.join(matching.select(self._keys).distinct(), self._keys, "left_semi")
-        if len(needed) > 1:
-            rows = keep_first(rows, self._keys, [F.desc("batch_id")])
-        return rows.drop("batch_id")
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows``, one per key, the current ones."""
-        if batch_id % self._snapshot_every == 0 and self._log.batch_ids(before=batch_id):
-            unchanged = unseen(self.read(before=batch_id), rows, self._keys)
-            rows = rows.select(unchanged.columns).unionByName(unchanged)
-        self._log.write(rows, batch_id)
+        self._key_range = (F.lit(0) if key_range is None else key_range).cast("bigint")
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The rows; with ``matching``, only those of the keys found there, for which only their ranges are opened."""
+        if matching is None:
+            return self._stored().drop("key_range")
+        wanted = matching.select(self._keys).distinct()
+        return self._ranges_of(matching).join(wanted, self._keys, "left_semi").drop("key_range")
+
+    def prepare(self, rows: DataFrame) -> None:
+        """Write aside the ranges that ``rows``, one per key, touch, as they will be with these rows in them."""
+        unchanged = unseen(self._ranges_of(rows), rows, self._keys)
+        merged = rows.withColumn("key_range", self._key_range).to(self._schema).unionByName(unchanged)
+        merged.hint("rebalance", "key_range").write.mode("overwrite").parquet(self._pending)
+
+    def publish(self) -> None:
+        """Put the prepared ranges in place of the stored ones."""
+        writer = self._spark.read.schema(self._schema).parquet(self._pending).write.partitionBy("key_range")
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self._path)
+
+    def _stored(self) -> DataFrame:
+        if not files.exists(self._spark, self._path):
+            return no_rows(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(self._path)
+
+    def _ranges_of(self, rows: DataFrame) -> DataFrame:
+        if not files.exists(self._spark, self._path):
+            return self._stored()
+        touched = [number for (number,) in rows.select(self._key_range).distinct().collect()]
+        return self._stored().where(F.col("key_range").isin(touched))
+
+
+def upsert_once(
+    output: Warehouse, job: str, batch_id: int, tables: Sequence[RangedTable], prepare: Callable[[], None]
+) -> None:
+    """Let ``prepare`` prepare all ``tables`` for a batch, and publish them. A replay after that only publishes."""
+    marker = f"{output.location}/checkpoints/prepared/{job}"
+    if not files.exists(output.spark, f"{marker}/{_FOLDER_PREFIX}{batch_id}"):
+        prepare()
+        mark = output.spark.range(1, numPartitions=1).withColumn("batch_id", F.lit(batch_id))
+        mark.write.partitionBy("batch_id").option("partitionOverwriteMode", "static").mode("overwrite").parquet(marker)
+    for table in tables:
+        table.publish()

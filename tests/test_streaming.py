@@ -18,7 +18,7 @@ from platewatch.streaming.hotspots import ZipHotspots
 from platewatch.streaming.monthly import MonthlyFailures
 from platewatch.streaming.pages import PageIngest
 from platewatch.streaming.star import StarLoad
-from platewatch.streaming.tables import KeyedTable
+from platewatch.streaming.tables import RangedTable, id_range
 from tests.support import Outage, assert_same_rows, failing_at, feed_of, run_sql, tuples
 
 
@@ -108,6 +108,7 @@ def test_alerts_come_as_failures_arrive_and_are_never_withdrawn(inbox, warehouse
         shuffled_portions(hostile_dir, FACT_INSPECTIONS),
         after_each=lambda job: raised.append(set(tuples(job.alerts()))),
     )
+    assert any(Path(warehouse.location).glob("checkpoints/chronic_alerts/state/**/*.changelog"))
     assert set() < raised[0] < raised[1] < raised[2]
     assert_same_rows(job.alerts().drop("inspection_id"), run_sql(streams_sql.ALERTED_ESTABLISHMENTS, hostile_dir))
 
@@ -127,13 +128,23 @@ def test_star_load(inbox, warehouse, hostile_dir):
     assert_same_rows(loaded, run_sql(streams_sql.STREAM_STAR_LOAD, hostile_dir))
 
 
-def test_keyed_table_keeps_unchanged_rows_across_snapshots(spark, warehouse):
-    table = KeyedTable(warehouse, "latest", "key bigint, value int", ["key"], snapshot_every=2)
-    expected = {}
-    for batch_id, key in enumerate([1, 2, 1, 3, 2]):
-        earlier = sorted(expected.items())
-        table.upsert(spark.sql(f"SELECT {key}L AS key, {batch_id} AS value"), batch_id)
-        expected[key] = batch_id
-        assert tuples(table.read()) == sorted(expected.items())
-        assert tuples(table.read(before=batch_id)) == earlier
-    assert all("batch_id=4" in path for path in table.read().inputFiles())
+def test_a_download_in_two_files_is_loaded_whole_or_not_at_all(spark, inbox, warehouse):
+    for day, result in (("2024-01-01", "Pass"), ("2024-02-01", "Fail")):
+        inbox.append(INSPECTION_FEED, feed_of(spark, {"inspection_id": "7", "inspection_date": day, "results": result}))
+    with pytest.raises(ValueError, match="paced by files"):
+        StarLoad(warehouse).follow(inbox, max_files=1)
+    StarLoad(warehouse).follow(inbox).awaitTermination()
+    assert tuples(warehouse.read(FACT_INSPECTIONS), "date_key", "results") == [(20240201, "Fail")]
+
+
+def test_a_ranged_table_rewrites_only_touched_ranges_and_holds_one_row_per_key(spark, warehouse):
+    table = RangedTable(warehouse, "latest", "key bigint, value int", ["key"], id_range("key"))
+
+    def files_after(*rows):
+        table.prepare(spark.createDataFrame(rows, "key bigint, value int"))
+        table.publish()
+        return set(warehouse.read_as_stored("latest").inputFiles())
+
+    (untouched,) = files_after((1, 1), (2, 1), (10**9, 1)) & files_after((1, 2))
+    assert "key_range=953" in untouched
+    assert tuples(warehouse.read_as_stored("latest"), "key", "value") == [(1, 2), (2, 1), (10**9, 1)]
