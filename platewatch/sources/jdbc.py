@@ -1,17 +1,22 @@
 """Parallel reads from, and repeatable appends to, a relational database."""
 
 import logging
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import closing
+from dataclasses import replace
+from itertools import pairwise
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from platewatch import files
-from platewatch.operators.relational import unseen
-from platewatch.schemas import Table
+from platewatch.operators.relational import no_rows, unseen
+from platewatch.schemas import STRING, Table
 from platewatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -55,29 +60,69 @@ class Database:
 
     def read_table(self, name: str, split_by: str) -> DataFrame:
         """Read a table in ranges of the integer column ``split_by``. Every row comes once, also if that is null."""
-        column = self.quote(split_by)
-        lowest, highest = self._read(f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {name}) bounds").first()
-        if lowest is None:
-            return self._read(name)
-        return self._read(
-            name, partitionColumn=split_by, lowerBound=lowest, upperBound=highest, numPartitions=self._connections
-        )
+        return self._read(name, self.ranges(name, split_by))
 
-    def read_query(self, sql: str, split_by: str | None = None) -> DataFrame:
-        """Read the result of a query that the database runs; in parallel if ``split_by`` is given."""
-        subquery = f"({sql}) result_rows"
-        return self.read_table(subquery, split_by) if split_by else self._read(subquery)
+    def read_query(self, sql: str, ranges: Sequence[str] = ()) -> DataFrame:
+        """Read the result of a query that the database runs; in parallel if given ``ranges`` of a table it reads."""
+        return self._read(f"({sql}) result_rows", ranges)
+
+    def ranges(self, name: str, split_by: str) -> list[str]:
+        """SQL conditions that divide a table evenly among the connections, whatever gaps its keys have."""
+        column = self.quote(split_by)
+        low, high = self._read(f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {name}) bounds").first()
+        if low is None or self._connections == 1:
+            return []
+        steps = range(1, self._connections)
+        keys = self._read(name, _between(column, [low + (high - low) * step // self._connections for step in steps]))
+        quantiles = F.percentile_approx(split_by, [step / self._connections for step in steps])
+        return _between(column, keys.agg(quantiles).first()[0])
 
     def export(self, warehouse: Warehouse, tables: Iterable[Table]) -> None:
         """Append warehouse tables one after the other. List parents first, in case the database has foreign keys."""
         for table in tables:
             self.append(table, warehouse.read(table))
 
-    def copy_into(self, warehouse: Warehouse, tables: Iterable[Table]) -> None:
-        """Append to warehouse tables the database's rows whose key they lack."""
+    def copy_into(self, warehouse: Warehouse, tables: Iterable[Table]) -> dict[str, int]:
+        """Append to warehouse tables, one after the other, the database's rows whose key they lack; count those."""
+        inserted = {}
         for table in tables:
             warehouse.create([table])
-            warehouse.append(table, unseen(self.read(table), warehouse.read(table), [table.key]))
+            stored = warehouse.read(table)
+            warehouse.append(table, unseen(self.read(table), stored, [table.key]))
+            inserted[table.name] = warehouse.added_since(table, stored).count()
+        log.info("Imported %s.", inserted)
+        return inserted
+
+    def replace(self, table: Table, rows: DataFrame, indexed: Sequence[str] = ()) -> None:
+        """Make ``rows`` the table's whole content, with its key as primary key and an index on each of ``indexed``.
+
+        Tasks fill a draft table, and one transaction then rebuilds the real one from it. A failure leaves the old
+        table as it was, provided that the database can roll back the creation of tables.
+        """
+        draft = replace(table, name=f"draft_{uuid.uuid4().hex}")
+        types = {field.name: self._type_of(field.type) for field in table.fields}
+        # Text of unlimited length cannot be indexed.
+        if texts := [field.name for field in table.fields if field.name in indexed and field.type == STRING]:
+            longest = rows.agg(*(F.max(F.octet_length(column)) for column in texts)).first()
+            types |= {column: f"VARCHAR({size or 1})" for column, size in zip(texts, longest, strict=True)}
+        columns = ", ".join(
+            f"{self.quote(column)} {kind}{' NOT NULL PRIMARY KEY' * (column == table.key)}"
+            for column, kind in types.items()
+        )
+        values = ", ".join(f"CAST({self.quote(column)} AS {kind})" for column, kind in types.items())
+
+        self._create(draft, rows.select(table.columns))
+        try:
+            self.append(draft, rows)
+            self._create(table, no_rows(self._spark, table.schema))
+            self._execute(
+                f"DROP TABLE {table.name}",
+                f"CREATE TABLE {table.name} ({columns})",
+                f"INSERT INTO {table.name} SELECT {values} FROM {draft.name}",
+                *(f"CREATE INDEX {table.name}_{column} ON {table.name} ({self.quote(column)})" for column in indexed),
+            )
+        finally:
+            self._execute(f"DROP TABLE {draft.name}")
 
     def append(self, table: Table, rows: DataFrame, batch_rows: int = BATCH_ROWS) -> None:
         """Insert, in batches, the rows whose key the database lacks. A missing table is created first.
@@ -108,17 +153,37 @@ class Database:
         self._execute(f"CREATE UNIQUE INDEX {table.name}_key ON {table.name} ({self.quote(table.key)})")
         return True
 
-    def _execute(self, sql: str) -> None:
+    def _type_of(self, kind: DataType) -> str:
+        sql = self._spark._jvm.org.apache.spark.sql
+        dialect, parsed = sql.jdbc.JdbcDialects.get(self.url), sql.types.DataType.fromJson(kind.json())
+        return sql.execution.datasources.jdbc.JdbcUtils.getJdbcType(parsed, dialect).databaseTypeDefinition()
+
+    def _execute(self, *statements: str) -> None:
+        """Run the statements as one transaction."""
         java = self._spark._jvm.java
         properties = java.util.Properties()
         properties.putAll(self._properties)
         with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
-            connection.createStatement().execute(sql)
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            except Py4JJavaError:
+                connection.rollback()
+                raise
 
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
         options = {"url": self.url, "dbtable": table.name, "numPartitions": self._connections, **self._properties}
         return rows.write.format("jdbc").options(**options)
 
-    def _read(self, source: str, **options: str | int) -> DataFrame:
-        reader = self._spark.read.format("jdbc").options(**self._properties, **options)
-        return reader.load(url=self.url, dbtable=source, fetchsize=BATCH_ROWS)
+    def _read(self, source: str, ranges: Sequence[str] = ()) -> DataFrame:
+        properties = {**self._properties, "fetchsize": str(BATCH_ROWS)}
+        return self._spark.read.jdbc(self.url, source, predicates=list(ranges) or None, properties=properties)
+
+
+def _between(column: str, cuts: Iterable[int]) -> list[str]:
+    """Conditions of which every value, and null, meets exactly one."""
+    cuts = sorted(set(cuts))
+    inner = (f"{column} > {low} AND {column} <= {high}" for low, high in pairwise(cuts))
+    return [f"{column} <= {cuts[0]} OR {column} IS NULL", *inner, f"{column} > {cuts[-1]}"]

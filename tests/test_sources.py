@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -96,6 +97,16 @@ def test_landing_replaces_the_copy_unless_the_batch_is_empty(spark, tmp_path):
     assert_same_rows(landing.replay(INSPECTION_FEED.schema), odd)
 
 
+def test_a_failed_replacement_leaves_the_last_good_copy(spark, warehouse):
+    landing, good = Landing(spark, warehouse.location), spark.range(3)
+    for replace in (partial(warehouse.replace, "mart"), landing.land):
+        replace(spark.range(1))
+        replace(good)
+        with pytest.raises(Exception, match="broken"):
+            replace(good.where("raise_error('broken') IS NULL"))
+    assert tuples(warehouse.read_as_stored("mart")) == tuples(landing.replay(good.schema)) == tuples(good)
+
+
 def test_exported_arrays_load_like_a_feed(spark, tmp_path):
     records = [{"inspection_id": 12, "dba_name": "shop", "location": {"x": 1}}] * 2 + [{"inspection_id": "13"}]
     (tmp_path / "export.json").write_text(json.dumps(records, indent=2))
@@ -117,6 +128,23 @@ def test_database_appends_send_only_missing_rows(spark, citations):
         assert_same_rows(database.read_table(RAW_VIOLATIONS.name, split_by), citations)
 
 
+def test_database_reads_stay_even_whatever_gaps_the_keys_have(spark, citations):
+    database = Database(spark, Database.from_session(spark).url, connections=4)
+    database.append(RAW_VIOLATIONS, citations)
+    assert tuples(database.read(RAW_VIOLATIONS).groupBy(F.spark_partition_id()).count(), "count") == [(3,)] * 4
+
+
+def test_a_database_table_is_replaced_whole_or_not_at_all(spark, citations):
+    database, fewer = Database.from_session(spark), citations.where("violation_id < 1000").fillna("é ", "severity_tier")
+    for rows in (citations, fewer):
+        database.replace(RAW_VIOLATIONS, rows, ["inspection_id", "severity_tier"])
+    with pytest.raises(Exception, match="no_such_column"):
+        database.replace(RAW_VIOLATIONS, citations, ["no_such_column"])
+    assert_same_rows(database.read(RAW_VIOLATIONS), fewer)
+    indexes = "SELECT tablename FROM sys.systables NATURAL JOIN sys.sysconglomerates WHERE isindex AND tabletype = 'T'"
+    assert tuples(database.read_query(indexes)) == [("RAW_VIOLATIONS",)] * 3
+
+
 def test_a_database_with_other_column_types_is_copied_once(spark, warehouse):
     day = date_row(date(2024, 3, 2))
     foreign_types = {"date_key": F.col("date_key").cast("int"), "is_weekend": F.col("is_weekend") == 1}
