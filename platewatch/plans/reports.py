@@ -1,16 +1,32 @@
 """Business reports over the stored star."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewatch.jobs.marts import DASHBOARD_CUBE, publish_views
+from platewatch.jobs import marts
+from platewatch.jobs.loading import load_feed
 from platewatch.operators import management, reports, zips
+from platewatch.operators.history import risk_mart
 from platewatch.operators.relational import union_all
-from platewatch.plans.inputs import WAREHOUSE_AS_OF, read_star
+from platewatch.plans.inputs import FEED_AS_OF, WAREHOUSE_AS_OF, read_feed, read_star, writable_copy
+from platewatch.schemas import STAR_TABLES
 from platewatch.sources.warehouse import Warehouse
 
+# For each published object, a column whose sum shows whether its content has changed.
+_CONTROL_COLUMNS = {
+    marts.RISK_MART: "cumulative_prior_failures",
+    "vw_establishment_risk_mart": "cumulative_prior_failures",
+    "vw_zip_code_risk_summary": "total_inspections",
+    "vw_top_violations_pareto": "citation_frequency",
+    "vw_monthly_seasonality": "total_inspections",
+    "vw_inspection_type_comparison": "total_inspections",
+    "vw_overdue_inspections": "days_since_last_inspection",
+    "vw_geospatial_hotspot_scores": "total_inspections",
+}
+
 
 def overall_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures: inspections, establishments, pass and fail rates, and violations."""
@@ -47,7 +63,7 @@ def zip_violation_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return zips.zip_violation_leaders(read_star(spark, data_dir))
 
 
-def chronic_offenders(spark: SparkSession, data_dir: str, as_of: date = WAREHOUSE_AS_OF) -> DataFrame:
+def chronic_offenders(spark: SparkSession, data_dir: str, as_of: date | None = WAREHOUSE_AS_OF) -> DataFrame:
     """The 25 establishments that have failed most often, and when they were last seen."""
     return reports.chronic_offenders(read_star(spark, data_dir), as_of)
 
@@ -94,7 +110,7 @@ def top_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and return the stored dashboard figures by year, zip and facility category, with all subtotals."""
-    return Warehouse.sandbox(spark).replace(DASHBOARD_CUBE, reports.dashboard_cube(read_star(spark, data_dir)))
+    return Warehouse.sandbox(spark).replace(marts.DASHBOARD_CUBE, reports.dashboard_cube(read_star(spark, data_dir)))
 
 
 def kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,13 +118,35 @@ def kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return management.report_lines(management.management_report(read_star(spark, data_dir)))
 
 
-def publish_report_views(spark: SparkSession, data_dir: str, as_of: date = WAREHOUSE_AS_OF) -> DataFrame:
-    """Publish the seven reporting views, and return the size of each as SQL finds it under its name."""
-    views = management.report_views(read_star(spark, data_dir), as_of)
-    publish_views(views)
-    return union_all(
-        spark.sql(f"SELECT count(*) AS row_count FROM {name}").select(
-            F.lit(name).alias("view_name"), "row_count", F.lit(len(spark.table(name).columns)).alias("column_count")
+def publish_report_views(spark: SparkSession, data_dir: str, as_of: date | None = WAREHOUSE_AS_OF) -> DataFrame:
+    """Publish the seven views in the current database, and return the size of each as SQL finds it by name."""
+    database = spark.catalog.currentDatabase()
+    views = marts.view_declarations(Warehouse(spark, data_dir), database, as_of)
+    for statement in views.values():
+        spark.sql(statement)
+
+    def size(name: str) -> DataFrame:
+        view = spark.table(f"{database}.{name}")
+        columns = F.lit(len(view.columns)).alias("column_count")
+        return view.agg(F.lit(name).alias("view_name"), F.count("*").alias("row_count"), columns)
+
+    return union_all(map(size, views))
+
+
+def lasting_report_catalog(spark: SparkSession, data_dir: str, as_of: date | None = FEED_AS_OF) -> DataFrame:
+    """Publish a copy of the warehouse once; then what new sessions find in its views and mart, around a load."""
+    warehouse, database = writable_copy(spark, data_dir, STAR_TABLES), f"sandbox_{uuid.uuid4().hex}"
+    warehouse.replace(marts.RISK_MART, risk_mart(warehouse.star()))
+    marts.publish_catalog(warehouse, database, as_of)
+
+    def seen(moment: str) -> DataFrame:
+        figures = " UNION ALL ".join(
+            f"SELECT '{moment}' AS moment, '{name}' AS object_name, count(*) AS row_count, "
+            f"coalesce(sum({column}), 0) AS control_total FROM {database}.{name}"
+            for name, column in _CONTROL_COLUMNS.items()
         )
-        for name in views
-    )
+        return warehouse.replace(f"catalog_{moment}", spark.newSession().sql(figures))
+
+    before = seen("before")
+    load_feed(read_feed(spark, data_dir), warehouse)
+    return before.unionByName(seen("after"))

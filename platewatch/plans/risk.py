@@ -15,7 +15,7 @@ def inspection_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.inspection_history(read_star(spark, data_dir))
 
 
-def risk_mart_refresh(spark: SparkSession, data_dir: str, as_of: date = WAREHOUSE_AS_OF) -> DataFrame:
+def risk_mart_refresh(spark: SparkSession, data_dir: str, as_of: date | None = WAREHOUSE_AS_OF) -> DataFrame:
     """Rebuild and return the stored risk mart: each inspection with the gaps and failures that came before it."""
     return refresh_marts(Warehouse(spark, data_dir), as_of, output=Warehouse.sandbox(spark)).mart
 
@@ -45,21 +45,21 @@ def latest_visit(spark: SparkSession, data_dir: str) -> DataFrame:
     return overdue.latest_visits(read_star(spark, data_dir))
 
 
-def overdue_inspections(spark: SparkSession, data_dir: str, as_of: date = WAREHOUSE_AS_OF) -> DataFrame:
+def overdue_inspections(spark: SparkSession, data_dir: str, as_of: date | None = WAREHOUSE_AS_OF) -> DataFrame:
     """For every open establishment, whether its next inspection is overdue for its risk level."""
     return overdue.overdue_inspections(read_star(spark, data_dir), as_of)
 
 
-def overdue_breakdown(spark: SparkSession, data_dir: str, as_of: date = WAREHOUSE_AS_OF) -> DataFrame:
+def overdue_breakdown(spark: SparkSession, data_dir: str, as_of: date | None = WAREHOUSE_AS_OF) -> DataFrame:
     """The number of open establishments per overdue status."""
     return overdue.overdue_breakdown(read_star(spark, data_dir), as_of)
 
 
-def longest_uninspected(spark: SparkSession, data_dir: str, as_of: date = WAREHOUSE_AS_OF) -> DataFrame:
+def longest_uninspected(spark: SparkSession, data_dir: str, as_of: date | None = WAREHOUSE_AS_OF) -> DataFrame:
     """The ten open establishments that have gone longest without a visit."""
     return overdue.longest_uninspected(read_star(spark, data_dir), as_of)
 
 
-def inspection_worklist(spark: SparkSession, data_dir: str, as_of: date = WAREHOUSE_AS_OF) -> DataFrame:
+def inspection_worklist(spark: SparkSession, data_dir: str, as_of: date | None = WAREHOUSE_AS_OF) -> DataFrame:
     """The overdue establishments of each zip, in the order in which inspectors should visit them."""
     return overdue.inspection_worklist(read_star(spark, data_dir), as_of)
