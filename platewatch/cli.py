@@ -1,6 +1,7 @@
 """Load food inspections into a star schema, keep its risk marts current, and report on them."""
 
 import argparse
+import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Mapping, Sequence
@@ -13,7 +14,6 @@ from platewatch.jobs import direct_route, downloads, extraction, loading, mainte
 from platewatch.operators import management, pages
 from platewatch.plans.catalog import named_queries
 from platewatch.schemas import (
-    FACT_INSPECTIONS,
     FEED_PAGES,
     INSPECTION_FEED,
     STAGING_TABLES,
@@ -35,14 +35,14 @@ from platewatch.streaming.star import StarLoad
 SHOWN_ROWS = 60
 GRAMMARS = {"tagged": TAGGED, "delimited": DELIMITED}
 TABLE_SETS = {"all": WAREHOUSE_TABLES, "staging": STAGING_TABLES, "star": STAR_TABLES}
-# For each stream: the table it follows, and how to make its job from the source and the output.
+# How to make each stream's job from the source and the output.
 STREAMS = {
-    "pages": (FEED_PAGES, lambda source, output: PageIngest(output)),
-    "star": (INSPECTION_FEED, lambda source, output: StarLoad(output)),
-    "months": (INSPECTION_FEED, lambda source, output: MonthlyFailures(output)),
-    "profiles": (FACT_INSPECTIONS, lambda source, output: EstablishmentRisk(source.star(), output)),
-    "alerts": (FACT_INSPECTIONS, lambda source, output: ChronicAlerts(source.star(), output)),
-    "hotspots": (FACT_INSPECTIONS, lambda source, output: ZipHotspots(source.star(), output)),
+    "pages": lambda source, output: PageIngest(output),
+    "star": lambda source, output: StarLoad(output),
+    "months": lambda source, output: MonthlyFailures(output),
+    "profiles": lambda source, output: EstablishmentRisk(source.star(), output),
+    "alerts": lambda source, output: ChronicAlerts(source.star(), output),
+    "hotspots": lambda source, output: ZipHotspots(source.star(), output),
 }
 ARGUMENTS = {
     "pages": {"help": "the feed's URL, or a folder with feed_pages.parquet"},
@@ -60,8 +60,9 @@ ARGUMENTS = {
     "--grammar": {"choices": GRAMMARS, "default": "tagged", "help": "how to read violations (default: %(default)s)"},
     "--tables": {"choices": TABLE_SETS, "default": "all", "help": "which tables to copy (default: %(default)s)"},
     "--every": {"help": "keep running, and look for new files at this interval, such as '1 minute'"},
-    "--max-files": {"type": int, "help": "take at most this many files per micro-batch (default: all)"},
-    "--database": {"help": "also declare the tables in this database of the catalog"},
+    "--max-files": {"type": int, "help": "take at most this many files per micro-batch (not for star)"},
+    "--file-rows": {"type": int, "default": maintenance.FILE_ROWS, "help": "rows per file (default: %(default)s)"},
+    "--database": {"help": "also declare the tables, mart and views in this database of the catalog"},
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing its first rows"},
 }
 
@@ -71,7 +72,7 @@ def init(spark: SparkSession, args: Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse)
     warehouse.create(WAREHOUSE_TABLES)
     if args.database:
-        warehouse.register(args.database, WAREHOUSE_TABLES)
+        marts.publish_catalog(warehouse, args.database)
 
 
 def direct(spark: SparkSession, args: Namespace) -> None:
@@ -109,7 +110,10 @@ def build_star(spark: SparkSession, args: Namespace) -> None:
 
 def refresh_marts(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the risk mart and show its summary reports."""
-    _show(marts.refresh_marts(Warehouse(spark, args.warehouse), args.as_of).reports)
+    warehouse = Warehouse(spark, args.warehouse)
+    _show(marts.refresh_marts(warehouse, args.as_of).reports)
+    if args.database:
+        marts.publish_catalog(warehouse, args.database, args.as_of)
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
@@ -125,14 +129,16 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the named queries."""
-    _deliver(named_queries()[args.name](spark, args.source), args.output)
+    run = named_queries()[args.name]
+    dated = {"as_of": args.as_of} if "as_of" in inspect.signature(run).parameters else {}
+    _deliver(run(spark, args.source, **dated), args.output)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Catch a streaming job up with the files that have arrived since its last run."""
-    source, (table, make_job) = Warehouse(spark, args.source), STREAMS[args.job]
-    arrivals = source.stream(table, args.max_files)
-    make_job(source, Warehouse(spark, args.target)).start(arrivals, args.every).awaitTermination()
+    source = Warehouse(spark, args.source)
+    job = STREAMS[args.job](source, Warehouse(spark, args.target))
+    job.follow(source, args.every, args.max_files).awaitTermination()
 
 
 def export_database(spark: SparkSession, args: Namespace) -> None:
@@ -141,6 +147,11 @@ def export_database(spark: SparkSession, args: Namespace) -> None:
     Database(spark, args.url).export(warehouse, filter(warehouse.has, TABLE_SETS[args.tables]))
 
 
+def export_mart(spark: SparkSession, args: Namespace) -> None:
+    """Replace the risk mart in a relational database, for dashboards."""
+    marts.export_mart(Warehouse(spark, args.warehouse), Database(spark, args.url))
+
+
 def import_database(spark: SparkSession, args: Namespace) -> None:
     """Append the rows that the warehouse lacks from a relational database's staging or star tables."""
     Database(spark, args.url).copy_into(Warehouse(spark, args.warehouse), TABLE_SETS[args.tables])
@@ -152,6 +163,13 @@ def upsert_establishments(spark: SparkSession, args: Namespace) -> None:
     maintenance.upsert_establishments(_feed(args.feed, target, args.limit), Warehouse(spark, args.warehouse), target)
 
 
+def apply_corrections(spark: SparkSession, args: Namespace) -> None:
+    """Update the stored inspections that a feed has since corrected, and replace their citations."""
+    warehouse = Warehouse(spark, args.warehouse)
+    corrected = maintenance.apply_corrections(_feed(args.feed, warehouse, args.limit), warehouse)
+    print(f"Corrected {corrected.count()} inspections.")
+
+
 def delete_voided(spark: SparkSession, args: Namespace) -> None:
     """Write both fact tables without the inspections listed in the warehouse's voided_inspections."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -164,9 +182,9 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Write the warehouse's tables as few large files, sorted by key."""
+    """Rewrite the warehouse's tables as few large files, sorted by key."""
     warehouse = Warehouse(spark, args.warehouse)
-    maintenance.compact(warehouse, Warehouse(spark, args.target), filter(warehouse.has, TABLE_SETS[args.tables]))
+    maintenance.compact(warehouse, filter(warehouse.has, TABLE_SETS[args.tables]), args.file_rows)
 
 
 COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
@@ -176,17 +194,19 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
     load_downloads: ("source", "warehouse"),
     stage: ("feed", "staging", "--limit"),
     build_star: ("staging", "warehouse"),
-    refresh_marts: ("warehouse", "--as-of"),
+    refresh_marts: ("warehouse", "--as-of", "--database"),
     report: ("warehouse",),
     sql: ("warehouse", "statement", "--as-of", "--output"),
-    query: ("name", "source", "--output"),
+    query: ("name", "source", "--as-of", "--output"),
     stream: ("job", "source", "target", "--every", "--max-files"),
     export_database: ("warehouse", "url", "--tables"),
+    export_mart: ("warehouse", "url"),
     import_database: ("url", "warehouse", "--tables"),
     upsert_establishments: ("feed", "warehouse", "target", "--limit"),
+    apply_corrections: ("feed", "warehouse", "--limit"),
     delete_voided: ("warehouse", "target"),
     backfill: ("warehouse", "target"),
-    compact: ("warehouse", "target", "--tables"),
+    compact: ("warehouse", "--tables", "--file-rows"),
 }
 
 

@@ -1,20 +1,46 @@
 """Jobs that change, remove or rearrange stored rows.
 
-Parquet cannot be edited in place, and a failed overwrite would lose a table that nothing can rebuild. So each job
-reads one warehouse and writes the new version of the tables it changes into another, which must not have them yet.
+Parquet cannot be edited in place, and a failed overwrite would lose a table that nothing can rebuild. So a job with
+a ``source`` and a ``target`` writes the tables it changes into a warehouse that must not have them yet. The others
+write each new version beside the old one, and switch once it is complete.
 """
 
+import logging
+import math
 from collections.abc import Iterable, Mapping
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from platewatch.files import Scratch
+from platewatch.functions.grammars import TAGGED
+from platewatch.jobs.stock import Stock
 from platewatch.operators import corrections, dimensions, history
+from platewatch.operators.citations import explode_citations
 from platewatch.operators.cleaning import clean_inspections
+from platewatch.operators.reconciliation import ignored_corrections
+from platewatch.operators.relational import unseen
+from platewatch.operators.screening import typed
 from platewatch.rules import DEFAULT_RULES, Rules
-from platewatch.schemas import DIM_ESTABLISHMENT, FACT_INSPECTIONS, FACT_VIOLATIONS, Table
+from platewatch.schemas import DIM_DATE, DIM_ESTABLISHMENT, FACT_INSPECTIONS, FACT_VIOLATIONS, Table
+from platewatch.session import run_together
 from platewatch.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+FILE_ROWS = 1_000_000
+
+
+class Compaction(NamedTuple):
+    """What compacting did to one table."""
+
+    files_before: int
+    rows_before: int
+    files_after: int
+    rows_after: int
+
 
 def upsert_establishments(
     feed: DataFrame, source: Warehouse, target: Warehouse, rules: Rules = DEFAULT_RULES
@@ -22,7 +48,9 @@ def upsert_establishments(
     """Write the establishment dimension with the feed's new businesses, aliases, risk levels and dates."""
     with Scratch(source.spark, "businesses") as scratch:
         reported = scratch.keep(dimensions.establishments(clean_inspections(feed, rules)))
-        merged = corrections.merge_establishments(source.read(DIM_ESTABLISHMENT), reported)
+        stock = Stock(source, filter(source.has, (DIM_ESTABLISHMENT, FACT_INSPECTIONS)), scratch)
+        highest = stock.highest(DIM_ESTABLISHMENT.key)
+        merged = corrections.merge_establishments(source.read(DIM_ESTABLISHMENT), reported, highest)
         _write_new_versions({DIM_ESTABLISHMENT: merged}, target)
 
 
@@ -36,18 +64,53 @@ def backfill_history(source: Warehouse, target: Warehouse) -> None:
     _write_new_versions({FACT_INSPECTIONS: history.backfilled_facts(source.star())}, target)
 
 
-def compact(source: Warehouse, target: Warehouse, tables: Iterable[Table]) -> None:
-    """Write tables that many small loads have fragmented as few files, each covering one range of keys.
+def apply_corrections(feed: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Give the stored inspections that the feed now reports differently its outcome, date and citations.
 
-    Parquet has no indexes. With this layout, a lookup by key skips all files but one on their statistics. Citations
-    are arranged by their inspection, which is how they are looked up.
+    Returns their ids. The facts are written last, because a fact that agrees with the feed is what marks an
+    inspection as done. So a stopped job can be run again, and a finished one changes nothing the second time.
     """
-
-    def arranged(table: Table) -> DataFrame:
-        order = ["inspection_id", table.key] if table.key == FACT_VIOLATIONS.key else [table.key]
-        return source.read(table).orderBy(order)
-
-    _write_new_versions({table: arranged(table) for table in tables}, target)
+    star, key = warehouse.star(), FACT_INSPECTIONS.key
+    differing = ignored_corrections(feed, star.facts, rules).select(key).distinct()
+    ids = Scratch(warehouse.spark, "corrected").keep(differing)
+    if ids.isEmpty():
+        return ids
+
+    with Scratch(warehouse.spark, "corrections") as scratch:
+        versions = scratch.keep(typed(feed).join(ids, key, "left_semi").select("record_no"))
+        reported = scratch.keep(clean_inspections(feed.join(versions, "record_no", "left_semi"), rules))
+        warehouse.append(DIM_DATE, unseen(dimensions.dates(reported), star.dates, DIM_DATE.identity))
+
+        citations = explode_citations(reported, [key], F.col("entries"), TAGGED, rules)
+        added = Stock(warehouse, [FACT_VIOLATIONS], scratch).numbered(FACT_VIOLATIONS, citations)
+        others = corrections.without_inspections(star, ids)[FACT_VIOLATIONS]
+        warehouse.replace(FACT_VIOLATIONS.name, added.to(FACT_VIOLATIONS.schema).unionByName(others))
+        warehouse.replace(FACT_INSPECTIONS.name, corrections.corrected_facts(star.facts, reported))
+    return ids
+
+
+def compact(warehouse: Warehouse, tables: Iterable[Table], file_rows: int = FILE_ROWS) -> dict[str, Compaction]:
+    """Rewrite tables that many small loads have fragmented as files of about ``file_rows``, sorted by key.
+
+    Parquet has no indexes. With this layout, a lookup by key skips all files but one on their statistics. A table's
+    fragments are given up only after its new files have been counted.
+    """
+    done = run_together(warehouse.spark, {each.name: partial(_compact, warehouse, each, file_rows) for each in tables})
+    log.info("Compacted %s.", done)
+    return done
+
+
+def _compact(warehouse: Warehouse, table: Table, file_rows: int) -> Compaction:
+    fragments = warehouse.read(table)
+    files_before, rows_before = len(fragments.inputFiles()), fragments.count()
+    ranges = max(math.ceil(rows_before / file_rows), 1)
+    with warehouse.replacing(table.name) as draft:
+        fragments.repartitionByRange(ranges, table.key).sortWithinPartitions(table.key).write.parquet(draft)
+        written = warehouse.spark.read.schema(table.schema).parquet(draft)
+        result = Compaction(files_before, rows_before, len(written.inputFiles()), written.count())
+        if result.rows_after != rows_before:
+            raise RuntimeError(f"Compacting {table.name} changed its number of rows: {result}.")
+    return result
 
 
 def _write_new_versions(versions: Mapping[Table, DataFrame], target: Warehouse) -> None:

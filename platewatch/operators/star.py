@@ -97,15 +97,20 @@ def resolve_keys(inspections: DataFrame, star: Star, like: DataFrame | None = No
     return facts.withColumns(unfilled)
 
 
+def with_stored_citations(facts: DataFrame, star: Star) -> DataFrame:
+    """Add each fact's number of stored citations and their summed weight."""
+    cited = star.violations.groupBy("inspection_id").agg(
+        F.count("*").alias("stored_violations"), F.sum("severity_weight").alias("severity_points")
+    )
+    return facts.join(cited, "inspection_id", "left").fillna(0, ["stored_violations", "severity_points"])
+
+
 def flatten(star: Star, facts: DataFrame | None = None) -> DataFrame:
     """One row per fact with its dimensions' columns, its number of stored citations and their summed weight.
 
     ``facts`` may stand in for the star's own; any columns it has beyond theirs come last in the result.
     """
     facts = star.facts if facts is None else facts
-    cited = star.violations.groupBy("inspection_id").agg(
-        F.count("*").alias("stored_violations"), F.sum("severity_weight").alias("severity_points")
-    )
-    rows = facts.join(cited, "inspection_id", "left").fillna(0, ["stored_violations", "severity_points"])
+    rows = with_stored_citations(facts, star)
     extras = [column for column in facts.columns if column not in FACT_INSPECTIONS.columns]
     return star.describe(rows, *DIMENSIONS, how="left").select(*FLAT_COLUMNS, *extras)

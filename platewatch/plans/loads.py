@@ -6,17 +6,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewatch.jobs import direct_route, downloads, loading, maintenance, staged_route
+from platewatch.jobs import direct_route, downloads, loading, maintenance, marts, staged_route
 from platewatch.operators import corrections, reports
 from platewatch.operators.history import HISTORY_COLUMNS
 from platewatch.operators.previews import citations_per_inspection
 from platewatch.operators.relational import union_all
-from platewatch.operators.star import flatten
+from platewatch.operators.star import flatten, with_stored_citations
 from platewatch.plans.inputs import FEED_AS_OF, WAREHOUSE_AS_OF, read_feed, read_responses, writable_copy
 from platewatch.schemas import (
+    DIM_DATE,
     DIM_ESTABLISHMENT,
     DIM_FACILITY_TYPE,
     DIM_GEOGRAPHY,
+    DIMENSIONS,
     FACT_INSPECTIONS,
     FACT_TABLES,
     KEYED_DIMENSIONS,
@@ -27,6 +29,7 @@ from platewatch.schemas import (
     VOIDED_INSPECTIONS,
     Table,
 )
+from platewatch.sources.jdbc import Database
 from platewatch.sources.warehouse import Warehouse
 
 
@@ -67,7 +70,7 @@ def star_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return downloads.load_history(warehouse)
 
 
-def direct_route_end_to_end(spark: SparkSession, data_dir: str, as_of: date = FEED_AS_OF) -> DataFrame:
+def direct_route_end_to_end(spark: SparkSession, data_dir: str, as_of: date | None = FEED_AS_OF) -> DataFrame:
     """Run the direct route from feed pages to reports, and return one row that accounts for every record."""
     warehouse = Warehouse.sandbox(spark)
     run = direct_route.run_direct_route(read_responses(spark, data_dir), warehouse, as_of)
@@ -85,7 +88,7 @@ def direct_route_end_to_end(spark: SparkSession, data_dir: str, as_of: date = FE
     return summary.withColumns(counts).select(*records, *summary.columns, *mart)
 
 
-def load_then_refresh_mart(spark: SparkSession, data_dir: str, as_of: date = WAREHOUSE_AS_OF) -> DataFrame:
+def load_then_refresh_mart(spark: SparkSession, data_dir: str, as_of: date | None = WAREHOUSE_AS_OF) -> DataFrame:
     """Load the feed into a copy of the warehouse, rebuild the mart, and show whose history that changed."""
     mart = direct_route.load_and_refresh(read_feed(spark, data_dir), writable_copy(spark, data_dir, STAR_TABLES), as_of)
     visit = ("inspection_id", "license_number", "dba_name", "inspection_date", "is_failure")
@@ -166,6 +169,27 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def apply_feed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the facts after the feed's corrections, each with its date, a mark if corrected, and its citations."""
+    warehouse = writable_copy(spark, data_dir, (DIM_DATE, *FACT_TABLES))
+    corrected = maintenance.apply_corrections(read_feed(spark, data_dir), warehouse)
+    star = warehouse.star()
+    dated = star.facts.join(star.dates.select("date_key", "full_date"), "date_key", "left")
+    marked = dated.join(corrected.withColumn("is_corrected", F.lit(1)), "inspection_id", "left")
+    facts = marked.select(*FACT_INSPECTIONS.columns, "full_date", "is_corrected").fillna(0, ["is_corrected"])
+    return with_stored_citations(facts, star)
+
+
+def relational_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk mart in the session's database, after it has been replaced by one without the voided inspections."""
+    source, database = Warehouse(spark, data_dir), Database.from_session(spark)
+    marts.export_mart(source, database)
+    remaining = writable_copy(spark, data_dir, DIMENSIONS)
+    kept = corrections.without_inspections(source.star(), source.read(VOIDED_INSPECTIONS))
+    remaining.append(FACT_INSPECTIONS, kept[FACT_INSPECTIONS])
+    return database.read(marts.export_mart(remaining, database))
+
+
 def backfill_fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inspection facts rewritten with the real gap since the previous visit and count of earlier failures."""
     target = Warehouse.sandbox(spark)

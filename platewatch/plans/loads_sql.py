@@ -2,6 +2,7 @@
 
 from platewatch.plans import feed_sql, ingest_sql, reports_sql, risk_sql, staging_sql
 from platewatch.plans.sql_fragments import COUNTS, LOWEST_KEYS, total
+from platewatch.schemas import COUNT_COLUMNS
 
 _FLAT_COLUMNS = f"""
     inspection_id, full_date, license_number, dba_name, aka_name, risk_level, first_inspection_date,
@@ -208,3 +209,34 @@ FROM (
            json_array(s.aka_name, s.risk_level, s.first_inspection_date, s.last_inspection_date)) AS was
     FROM dim_establishment s FULL JOIN ({feed_sql.ESTABLISHMENTS_WITHOUT_KEYS}) f USING (license_number, dba_name))
 """
+
+RELATIONAL_MART_REFRESH = f"""
+WITH fact_inspections AS (FROM main.fact_inspections ANTI JOIN voided_inspections USING (inspection_id))
+FROM ({risk_sql.RISK_MART_REFRESH})
+"""
+
+_CORRECTED_COLUMNS = ", ".join(
+    f"if(c.inspection_id IS NULL, f.{column}, c.{column}) AS {column}"
+    for column in ("date_key", "inspection_type", "results", "is_failure", *COUNT_COLUMNS)
+)
+_COMPARED = """({0}.date_key, {0}.inspection_type, lower({0}.results), {0}.is_failure, {0}.priority_violations_count,
+    {0}.total_violations_count)"""
+APPLY_FEED_CORRECTIONS = f"""
+WITH corrected AS (
+    SELECT c.* FROM ({feed_sql.cleaned("inspection_id")}) c JOIN fact_inspections f USING (inspection_id)
+    WHERE {_COMPARED.format("c")} IS DISTINCT FROM {_COMPARED.format("f")}
+), facts AS (
+    SELECT f.* REPLACE ({_CORRECTED_COLUMNS}), (c.inspection_id IS NOT NULL)::INT AS is_corrected
+    FROM fact_inspections f LEFT JOIN corrected c ON c.inspection_id = f.inspection_id
+), days AS (
+    SELECT date_key, full_date FROM dim_date UNION SELECT date_key, inspection_date FROM corrected
+), citations AS (
+    SELECT inspection_id, severity_weight FROM fact_violations ANTI JOIN corrected USING (inspection_id)
+    UNION ALL
+    SELECT c.inspection_id, severity_weight FROM ({feed_sql.PARSE_VIOLATIONS_DIRECT}) JOIN corrected c USING (record_no)
+)
+SELECT facts.* EXCLUDE (is_corrected), full_date, is_corrected,
+    coalesce(cited, 0) AS stored_violations, coalesce(points, 0) AS severity_points
+FROM facts LEFT JOIN days USING (date_key)
+    LEFT JOIN (SELECT {_CITATION_TOTALS} FROM citations GROUP BY ALL) USING (inspection_id)
+"""

@@ -1,16 +1,19 @@
 """The commands, run from their argument lists."""
 
 import json
+from datetime import date
+from pathlib import Path
 
 import pytest
 
 from platewatch import cli
+from platewatch.jobs.loading import load_feed
 from platewatch.plans import reports_sql, streams_sql
 from platewatch.schemas import FACT_INSPECTIONS, INSPECTION_FEED, RAW_INSPECTIONS, STAGING_TABLES
 from platewatch.sources.jdbc import Database
 from platewatch.sources.warehouse import Warehouse
 from platewatch.streaming.monthly import MonthlyFailures
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.support import assert_same_rows, feed_of, run_sql, tuples
 
 
 def test_direct_route_then_sql_on_the_mart_and_views(warehouse, hostile_dir, capsys):
@@ -48,7 +51,8 @@ def test_a_stream_can_take_its_files_a_few_at_a_time(spark, warehouse, tmp_path,
     inbox = Warehouse(spark, tmp_path / "inbox")
     inbox.append(INSPECTION_FEED, Warehouse(spark, hostile_dir).read(INSPECTION_FEED).repartition(4))
     cli.main(["stream", "months", inbox.location, warehouse.location, "--max-files", "2"])
-    assert tuples(warehouse.read_as_stored("monthly_failures").select("batch_id").distinct()) == [(0,), (1,)]
+    commits = Path(warehouse.location).glob("checkpoints/monthly_failures/commits/[0-9]*")
+    assert sorted(commit.name for commit in commits) == ["0", "1"]
     assert_same_rows(MonthlyFailures(warehouse).months(), run_sql(streams_sql.STREAM_MONTHLY_FAILURES, hostile_dir))
 
 
@@ -57,6 +61,18 @@ def test_named_query_can_be_written_out(spark, hostile_dir, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "trend")), run_sql(reports_sql.MONTHLY_TREND, hostile_dir))
 
 
+def test_named_queries_count_waits_up_to_today_unless_given_a_day(spark, warehouse, tmp_path):
+    visit = {"inspection_id": "1", "inspection_date": "2024-01-02", "risk": "High", "results": "Pass"}
+    load_feed(feed_of(spark, visit), warehouse)
+
+    def waited(output, *options):
+        cli.main(["query", "overdue_inspections", warehouse.location, "--output", str(tmp_path / output), *options])
+        return spark.read.parquet(str(tmp_path / output)).first().days_since_last_inspection
+
+    assert waited("then", "--as-of", "2024-01-12") == 10
+    assert waited("now") == pytest.approx((date.today() - date(2024, 1, 2)).days, abs=1)
+
+
 @pytest.mark.parametrize(
     ("command", "written"),
     [

@@ -3,14 +3,18 @@
 from dataclasses import replace
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from platewatch.files import Scratch
 from platewatch.functions.grammars import DELIMITED
 from platewatch.jobs import direct_route, downloads, loading, maintenance, staged_route
-from platewatch.operators import dimensions
+from platewatch.jobs.stock import Stock
+from platewatch.operators import corrections, dimensions
 from platewatch.operators.audits import constraint_audit, count_rows
 from platewatch.operators.corrections import establishment_actions
+from platewatch.operators.relational import in_ranges_of
 from platewatch.operators.screening import accepted
 from platewatch.operators.star import flatten
 from platewatch.plans import loads_sql
@@ -29,6 +33,7 @@ from platewatch.schemas import (
     STAR_TABLES,
     VOIDED_INSPECTIONS,
 )
+from platewatch.session import settings
 from platewatch.sources.warehouse import Warehouse
 from tests.support import Outage, assert_same_rows, date_row, failing_at, feed_of, frame, run_sql, tuples
 
@@ -66,6 +71,35 @@ def test_a_new_dimension_row_never_takes_the_key_of_a_dangling_fact(spark, wareh
     assert tuples(flatten(warehouse.star()), "inspection_id", "dba_name") == [(1, None), (2, "SHOP")]
 
 
+def test_dimension_upkeep_never_takes_the_key_of_a_dangling_fact_either(spark, warehouse, tmp_path):
+    warehouse.create([DIM_ESTABLISHMENT])
+    warehouse.append(FACT_INSPECTIONS, frame(spark, FACT_INSPECTIONS, [{"inspection_id": 1, "establishment_key": 7}]))
+    feed, target = feed_of(spark, {**SHOP, "inspection_id": "2"}), Warehouse(spark, tmp_path / "target")
+    maintenance.upsert_establishments(feed, warehouse, target)
+    loading.append_dimensions(feed, warehouse)
+    assert [tuples(each.read(DIM_ESTABLISHMENT), "establishment_key") for each in (target, warehouse)] == [[(8,)]] * 2
+
+
+def test_a_late_record_does_not_make_a_load_read_all_ids_since(spark, warehouse):
+    warehouse.append(FACT_INSPECTIONS, spark.range(200_000, numPartitions=20).toDF("inspection_id"))
+    batch = spark.range(199_000, 201_000).union(spark.range(5, 6)).toDF("inspection_id")
+    nearby = warehouse.read(FACT_INSPECTIONS).where(in_ranges_of(batch, "inspection_id"))
+    assert len(nearby.collect()) == 1_001
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 20_000
+
+
+def test_texts_that_are_stored_already_are_dropped_before_a_load_shuffles(spark, warehouse):
+    records = [{**SHOP, "inspection_id": number, "violations": "3. SINKS"} for number in "123"]
+    loading.load_feed(feed_of(spark, records[0], {**records[1], "violations": None}), warehouse)
+    warehouse.append(FACT_INSPECTIONS, spark.range(10, 200_000).toDF("inspection_id"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 20_000}), Scratch(spark, "test") as scratch:
+        stock = Stock(warehouse, STAR_TABLES, scratch)
+        lightened = loading.without_stored_texts(feed_of(spark, *records), stock)
+        assert tuples(lightened, "inspection_id", "violations") == [("1", None), ("2", "3. SINKS"), ("3", "3. SINKS")]
+        assert (stock.size(FACT_INSPECTIONS), stock.highest("geography_key")) == (199_992, 1)
+
+
 def test_a_day_that_the_session_time_zone_skipped_keeps_its_names(spark):
     skipped = date(1994, 12, 31)
     inspections = accepted(feed_of(spark, {"inspection_id": "1", "inspection_date": skipped.isoformat()}))
@@ -104,6 +138,14 @@ def test_finished_downloads_are_not_loaded_again(spark, warehouse):
     assert tuples(facts, "batch_no", "rows_added", "rows_after") == [(1, 1, 1), (4, 1, 2)]
 
 
+def test_a_download_that_grows_after_its_load_is_loaded_again(spark, warehouse, caplog):
+    records = [{**SHOP, "inspection_id": number} for number in "12"]
+    for landed in (records[:1], records):
+        downloads.load_downloads(feed_of(spark, *landed), warehouse)
+    assert tuples(warehouse.read(FACT_INSPECTIONS), "inspection_id") == [(1,), (2,)]
+    assert "Downloads [1] have changed" in caplog.text
+
+
 def test_a_backlog_with_outages_ends_like_its_downloads_loaded_one_by_one(spark, tmp_path, hostile_dir):
     feed = Warehouse(spark, hostile_dir).read(INSPECTION_FEED)
     together, apart = Warehouse(spark, tmp_path / "together"), Warehouse(spark, tmp_path / "apart")
@@ -179,15 +221,32 @@ def test_maintenance_changes_nothing_the_second_time(spark, tmp_path, hostile_di
         assert once.read(table).exceptAll(given.read(table)).isEmpty()
 
 
-def test_compaction_keeps_the_rows_in_fewer_and_sorted_files(spark, tmp_path, warehouse, hostile_dir):
+def test_compaction_keeps_the_rows_in_fewer_and_sorted_files(spark, warehouse, hostile_dir):
     citations = Warehouse(spark, hostile_dir).read(FACT_VIOLATIONS)
     warehouse.append(FACT_VIOLATIONS, citations.repartition(20))
-    target = Warehouse(spark, tmp_path / "compacted")
-    maintenance.compact(warehouse, target, [FACT_VIOLATIONS])
+    rows = citations.count()
+    assert maintenance.compact(warehouse, [FACT_VIOLATIONS], rows // 3 + 1) == {"fact_violations": (20, rows, 3, rows)}
+
+    stored = pq.read_table(warehouse.path(FACT_VIOLATIONS.name))
+    assert stored.to_pylist() == citations.orderBy("violation_id").toArrow().to_pylist()
+
+
+def test_corrections_survive_a_stop_and_change_nothing_the_second_time(spark, warehouse, monkeypatch):
+    first = [{**SHOP, "inspection_id": number, "results": "Pass", "violations": "40. LABELS"} for number in "12"]
+    loading.load_feed(feed_of(spark, *first), warehouse)
+    news = {"inspection_date": "2024-02-01", "results": "Fail", "violations": "3. SINKS | 3. SINKS"}
+    feed = feed_of(spark, *first, {**first[0], **news}, {**SHOP, "inspection_id": "3"})
+
+    def stop(*_):
+        raise Outage
 
-    compacted = target.read(FACT_VIOLATIONS)
-    assert len(compacted.inputFiles()) == 1
-    assert compacted.collect() == citations.orderBy("inspection_id", "violation_id").collect()
+    with monkeypatch.context() as patch, pytest.raises(Outage):
+        patch.setattr(corrections, "corrected_facts", stop)
+        maintenance.apply_corrections(feed, warehouse)
+    assert [tuples(maintenance.apply_corrections(feed, warehouse)) for _ in range(2)] == [[(1,)], []]
+    columns = ("inspection_id", "full_date", "is_failure", "total_violations_count", "severity_points")
+    expected = [(1, date(2024, 2, 1), 1, 2, 6), (2, date(2024, 1, 5), 0, 1, 1)]
+    assert tuples(flatten(warehouse.star()), *columns) == expected
 
 
 def test_maintenance_never_writes_over_a_table(spark, warehouse, hostile_dir):
