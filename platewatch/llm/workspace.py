@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from platewatch.files import Scratch
+from platewatch.session import settings
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -14,10 +15,5 @@ class Workspace(Scratch):
     """
 
     def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
-        settings = rows.sparkSession.conf
-        earlier = settings.get(_RELEASE_SHUFFLES)
-        settings.set(_RELEASE_SHUFFLES, "true")
-        try:
+        with settings(rows.sparkSession, {_RELEASE_SHUFFLES: True}):
             return super().keep(rows, *partition_by)
-        finally:
-            settings.set(_RELEASE_SHUFFLES, earlier)
