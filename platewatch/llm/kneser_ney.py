@@ -64,7 +64,8 @@ class KneserNey:
             table = self.contexts.where(F.col("order") == order).drop("order")
             table = F.broadcast(table) if self.sizes.get(order, 0) <= BROADCAST_GRAMS else table
             keyed = refined.withColumn("context", F.shiftright(_last_bytes(order), 8))
-            refined = lookup(keyed, table, ["lang", "context"]).select(*grams.columns, interpolated.alias("probability"))
+            joined = lookup(keyed, table, ["lang", "context"])
+            refined = joined.select(*grams.columns, interpolated.alias("probability"))
         return refined
 
 
