@@ -5,7 +5,11 @@ from pyspark.sql import DataFrame
 from platewatch.files import Scratch
 from platewatch.session import settings
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
+    # Texts reach Python in batches that lie outside the heap, several times over.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 class Workspace(Scratch):
@@ -15,5 +19,5 @@ class Workspace(Scratch):
     """
 
     def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
-        with settings(rows.sparkSession, {_RELEASE_SHUFFLES: True}):
+        with settings(rows.sparkSession, _FRUGAL):
             return super().keep(rows, *partition_by)
