@@ -58,11 +58,10 @@ def remove_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimi
 
 def _rewritten(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     rows = one_row_each(docs, _surviving_lines(docs, similarity), "left")
-    lines = F.split("row.text", "\n")
-    numbers = F.transform(lines, lambda line, number: F.when(_is_blank(line), number))
-    sorted_out = rows.select(
+    numbers = F.transform("lines", lambda line, number: F.when(_is_blank(line), number))
+    sorted_out = rows.withColumn("lines", F.split("row.text", "\n")).select(
         "row",
-        lines.alias("lines"),
+        "lines",
         F.array_compact(numbers).alias("blank"),
         F.coalesce("survivors", F.array()).alias("survivors"),
     )
@@ -93,15 +92,21 @@ def _surviving_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 
 def _is_blank(line: Column) -> Column:
-    return F.ltrim(line, F.lit(BLANKS)) == ""
+    # Trimming copies the line, and nearly every line is ruled out by its first character.
+    return (line < "!") & (F.ltrim(line, F.lit(BLANKS)) == "")
 
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:
     """Each line once, under a 128-bit hash, with the ``place`` where it first occurs."""
-    lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+
+    def placed(line: Column, number: Column) -> Column:
+        return F.struct(F.struct("document", number.alias("line_no")).alias("place"), line.alias("line"))
+
+    # The key goes through the generator. Beside it, the whole text could be hashed again for every line.
+    lines = texts.select(F.inline(F.transform(F.split("text", "\n"), placed)))
     digest = (F.xxhash64("line").alias("high"), F.xxhash64(F.lit(1), "line").alias("low"))
     occurrences = lines.where(~_is_blank(F.col("line"))).groupBy(*digest)
-    return occurrences.agg(F.first("line").alias("line"), F.min(F.struct("document", "line_no")).alias("place"))
+    return occurrences.agg(F.first("line").alias("line"), F.min("place").alias("place"))
 
 
 def _with_bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
