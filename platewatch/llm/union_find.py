@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 
 from platewatch.files import Scratch
 from platewatch.operators.relational import lookup
+from platewatch.session import input_bytes
+
+# Forests are often tiny and always rewritten often, so a pass gets one task and file per this much of its input.
+_TASK_BYTES = 2**20
 
 
 def union(forest: DataFrame | None, links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -18,7 +22,7 @@ def union(forest: DataFrame | None, links: DataFrame, scratch: Scratch) -> DataF
     # Forest and links share one table, so that a pass is a single write.
     state = _tagged(forest, False).unionByName(_tagged(links.where(F.col("left") != F.col("right")), True))
     while not state.where("is_link").isEmpty():
-        state = scratch.keep(_hook_and_follow(state))
+        state = scratch.keep(_hook_and_follow(state).coalesce(input_bytes(state) // _TASK_BYTES + 1))
     return state.select(F.col("left").alias("node"), F.col("right").alias("root"))
 
 
