@@ -24,7 +24,9 @@ def train_on_corpus(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS, sample_by
     With annotated texts at hand, ``tagger.train`` gives a better model.
     """
     short = docs.select("doc_id", whole_text().alias("text")).where(F.octet_length("text") <= sample_bytes)
-    sample = short.orderBy(F.xxhash64("doc_id", "text")).take(sample_texts)
+    # Thinned out first, or every task would send in a full sample of its own.
+    draw, every = F.xxhash64("doc_id", "text"), short.count() // (2 * sample_texts) + 1
+    sample = short.where(F.pmod(draw, F.lit(every)) == 0).distinct().orderBy(draw).take(sample_texts)
     return train(planted_examples(list(dict.fromkeys(row.text for row in sample)), sample_texts))
 
 
