@@ -46,4 +46,5 @@ def _hook_and_follow(state: DataFrame) -> DataFrame:
         return hooked.withColumn(end, F.coalesce("parent", end)).drop("parent")
 
     moved = followed(followed(links, "left").unionByName(state.where(~F.col("is_link"))), "right")
-    return moved.where(left != right).distinct().unionByName(_tagged(hooks.toDF("left", "right"), False))
+    # A node that was parent and child in one pass hooks again in a later one, and may repeat its row of the forest.
+    return moved.where(left != right).unionByName(_tagged(hooks.toDF("left", "right"), False)).distinct()

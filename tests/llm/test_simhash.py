@@ -42,6 +42,12 @@ def test_a_long_chain_and_a_star_each_end_with_one_root(spark):
     assert len(set(roots.values())) == 402
 
 
+def test_no_node_gets_two_rows_in_the_forest(spark):
+    links = [(start + step, start + step + 1) for start in range(0, 150, 3) for step in (0, 1)]
+    with Workspace(spark, "test") as scratch:
+        assert union(None, table(spark, links, left=pa.int64(), right=pa.int64()), scratch).count() == len(links)
+
+
 @pytest.mark.parametrize("distance", [2, 5])
 def test_linked_fingerprints_are_the_components_of_all_pairs(spark, distance):
     dice = random.Random(distance)
