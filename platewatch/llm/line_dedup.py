@@ -14,6 +14,7 @@ from platewatch.llm.documents import BLANKS, bind, document_key, one_row_each, w
 from platewatch.llm.linking import Screen, linked_components, shared_buckets
 from platewatch.llm.union_find import find
 from platewatch.llm.workspace import Workspace
+from platewatch.operators.relational import union_all
 
 # In UTF-32 a shingle is cut out in constant time; in a string, Spark would count characters from the line's start.
 _ENCODING, _CHAR_BYTES = "UTF-32", 4
@@ -85,12 +86,19 @@ def _surviving_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
         suspects = scratch.keep(_with_text(lines.join(shared.select("node"), "node", "left_semi"), texts))
         screen = Screen(partial(_parity_bitmaps, suspects, similarity), partial(_may_be_similar, similarity))
         forest = linked_components(shared, partial(_verified, suspects, similarity), scratch, screen)
-
-        firsts = find(lines.select("node", "place"), forest).groupBy("root").agg(F.min("place").alias("place"))
-        survivors = firsts.select("place.*").groupBy("document").agg(F.collect_list("line_no").alias("survivors"))
+        survivors = _first_lines(lines, find(suspects.select("node", "place"), forest))
         return Workspace(docs.sparkSession, "surviving-lines").keep(survivors)
 
 
+def _first_lines(lines: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Per ``document``, its ``survivors``: distinct lines that are no suspects, or the first suspect of a ``root``."""
+    firsts = suspects.groupBy("root").agg(F.min("place").alias("place"))
+    roles = {"distinct": lines, "suspect": suspects, "first": firsts}
+    places = union_all(rows.select("place.*", F.lit(role).alias("role")) for role, rows in roles.items())
+    distinct, suspect, first = (F.collect_list(F.when(F.col("role") == role, F.col("line_no"))) for role in roles)
+    return places.groupBy("document").agg(F.concat(F.array_except(distinct, suspect), first).alias("survivors"))
+
+
 def _is_blank(line: Column) -> Column:
     # Trimming copies the line, and nearly every line is ruled out by its first character.
     return (line < "!") & (F.ltrim(line, F.lit(BLANKS)) == "")
@@ -149,14 +157,14 @@ def _shingle_hash(chars: Column, start: Column, width: int) -> Column:
 
 
 def _with_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """Fetch each ``node``'s ``line`` from its document."""
-    requests = F.collect_list(F.struct("node", "place.line_no")).alias("requests")
+    """Fetch each ``node``'s ``line`` from its ``place``."""
+    requests = F.collect_list(F.struct("node", "place")).alias("requests")
     wanted = texts.join(lines.groupBy(F.col("place.document").alias("document")).agg(requests), "document")
 
     def pick(split: Column) -> Column:
-        return F.transform("requests", lambda request: request.withField("line", split[request["line_no"]]))
+        return F.transform("requests", lambda request: request.withField("line", split[request["place"]["line_no"]]))
 
-    return wanted.select(F.inline(bind(F.split("text", "\n"), pick))).drop("line_no").dropDuplicates(["node"])
+    return wanted.select(F.inline(bind(F.split("text", "\n"), pick))).dropDuplicates(["node"])
 
 
 def _shingles(line: str, similarity: LineSimilarity) -> Column:
@@ -173,16 +181,11 @@ def _shingles(line: str, similarity: LineSimilarity) -> Column:
 def _parity_bitmaps(lines: DataFrame, similarity: LineSimilarity, nodes: DataFrame) -> DataFrame:
     """For each of ``nodes``, the number of its distinct shingles and a bitmap in which each of them flips one bit."""
     shingles = lines.join(nodes, "node").select("node", F.explode(F.array_distinct(_shingles("line", similarity))))
-    words = shingles.groupBy("node", F.pmod(F.shiftright("col", 6), F.lit(_PARITY_WORDS)).alias("word")).agg(
-        F.bit_xor(F.expr("shiftleft(1L, int(col & 63))")).alias("bits"), F.count("*").alias("size")
-    )
-    gathered = words.groupBy("node").agg(
-        F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("words"), F.sum("size").alias("size")
-    )
-    bitmap = [F.coalesce(F.col("words")[word], F.lit(0)) for word in range(_PARITY_WORDS)]
-    folded = [reduce(lambda a, b: a.bitwiseXOR(b), bitmap[word::_FOLDED_WORDS]) for word in range(_FOLDED_WORDS)]
-    sketch = F.struct("size", F.array(folded).alias("folded"), F.array(bitmap).alias("bitmap"))
-    return gathered.select("node", sketch.alias("sketch"))
+    word, bit = F.shiftright("col", 6).bitwiseAND(_PARITY_WORDS - 1), F.expr("shiftleft(1L, int(col & 63))")
+    bitmap = [F.bit_xor(F.when(word == number, bit).otherwise(0)) for number in range(_PARITY_WORDS)]
+    folded = [reduce(lambda a, b: a.bitwiseXOR(b), bitmap[start::_FOLDED_WORDS]) for start in range(_FOLDED_WORDS)]
+    sketch = F.struct(F.count("*").alias("size"), F.array(folded).alias("folded"), F.array(bitmap).alias("bitmap"))
+    return shingles.groupBy("node").agg(sketch.alias("sketch"))
 
 
 def _may_be_similar(similarity: LineSimilarity, first: Column, second: Column) -> Column:
@@ -202,12 +205,12 @@ def _may_be_similar(similarity: LineSimilarity, first: Column, second: Column) -
 
 def _verified(lines: DataFrame, similarity: LineSimilarity, pairs: DataFrame) -> DataFrame:
     """The pairs whose whole shingle sets reach the threshold."""
-
-    def jaccard(sets: Column) -> Column:
-        return F.size(F.array_intersect(sets[0], sets[1])) / F.size(F.array_union(sets[0], sets[1]))
-
-    both = F.array(_shingles("line", similarity), _shingles("pivot_line", similarity))
+    texts = lines.select("node", "line")
     # Pairs are a few bytes each but costly, so Spark would give them too few tasks.
     dealt = pairs.repartition(pairs.sparkSession.sparkContext.defaultParallelism, "pivot", "node")
-    paired = dealt.join(lines.toDF("pivot", "pivot_line"), "pivot").join(lines, "node")
-    return paired.where(bind(both, jaccard) >= similarity.threshold).select(pairs.columns)
+    paired = dealt.join(texts.toDF("pivot", "pivot_line"), "pivot").join(texts, "node")
+    # Behind a generator each line is shingled once, and the set operations are compiled for unboxed numbers.
+    both = F.struct(_shingles("line", similarity).alias("own"), _shingles("pivot_line", similarity).alias("other"))
+    shingled = paired.select(*pairs.columns, F.inline_outer(F.array(both)))
+    jaccard = F.size(F.array_intersect("own", "other")) / F.size(F.array_union("own", "other"))
+    return shingled.where(jaccard >= similarity.threshold).select(pairs.columns)
