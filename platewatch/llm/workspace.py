@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from platewatch.files import Scratch
+from platewatch.files import Scratch, is_single_process
 from platewatch.session import settings
 
 _FRUGAL = {
@@ -13,11 +13,17 @@ _FRUGAL = {
 
 
 class Workspace(Scratch):
-    """Intermediate tables whose shuffle files are released once they are written.
+    """Intermediate tables whose shuffle files and broadcasts are released once they are written.
 
-    A job then needs the disk of its largest step rather than that of all its steps together.
+    A job then needs the disk and memory of its largest step rather than those of all its steps together.
     """
 
     def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
-        with settings(rows.sparkSession, _FRUGAL):
-            return super().keep(rows, *partition_by)
+        spark = rows.sparkSession
+        with settings(spark, _FRUGAL):
+            written = super().keep(rows, *partition_by)
+        # Spark frees a finished step's broadcasts and map statuses only after a garbage collection, which it asks
+        # for just twice an hour. In local mode the same JVM holds the tasks' data, and a collection is too costly.
+        if not is_single_process(spark):
+            spark._jvm.System.gc()
+        return written
