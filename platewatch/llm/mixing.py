@@ -8,8 +8,8 @@ from platewatch.llm.workspace import Workspace
 from platewatch.operators.relational import lookup
 from platewatch.operators.salting import salted_join
 
-# A source's cut is first located among the 65,536 ranges that draws have without their lowest bits.
-_RANGE_BITS = 47
+# A source's cut is located among 256 blocks of draws, then among the block's 256 ranges, then among the range's draws.
+_BLOCK_BITS, _RANGE_BITS = 55, 47
 
 
 class Mix:
@@ -78,8 +78,10 @@ def _with_cuts(targets: DataFrame, sized: DataFrame) -> DataFrame:
     sources = targets.withColumn("epochs", epochs)
     wanted = sources.select("source", (F.col("target") - F.col("epochs") * F.col("source_size")).alias("missing"))
 
-    ranged = sized.withColumn("range", F.shiftright("draw", _RANGE_BITS))
-    last_ranges = _crossing(lookup(_sizes(ranged, "range"), wanted, ["source"]), "range").drop("size")
+    ranged = sized.withColumns({"block": F.shiftright("draw", _BLOCK_BITS), "range": F.shiftright("draw", _RANGE_BITS)})
+    last_blocks = _crossing(lookup(_sizes(ranged, "block"), wanted, ["source"]), "block").drop("size")
+    ranges = lookup(_sizes(ranged, "block", "range"), last_blocks, ["source", "block"], "inner")
+    last_ranges = _crossing(ranges, "range").drop("block", "size")
     inside = lookup(ranged, last_ranges, ["source", "range"], "inner")
     last_draws = _crossing(_sizes(inside, "draw", "missing"), "draw")
     cut = F.when(2 * F.col("missing") >= F.col("size"), F.col("draw")).otherwise(F.col("draw") - 1)

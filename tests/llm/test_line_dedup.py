@@ -1,8 +1,12 @@
 import random
 from functools import cache
+from string import ascii_letters
 
-from platewatch.llm.line_dedup import LineSimilarity, deduplicate_lines
-from tests.llm.corpus import bag, components, documents, odd_documents, prose
+import pyarrow as pa
+from pyspark.sql import functions as F
+
+from platewatch.llm.line_dedup import LineSimilarity, _may_be_similar, _parity_bitmaps, deduplicate_lines
+from tests.llm.corpus import bag, components, documents, odd_documents, prose, table
 
 
 @cache
@@ -53,3 +57,34 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below_it(spark):
     found = {n for n, count in removed.items() if count}
     assert 250 < len(above) < 350 and found <= above
     assert len(found) / len(above) > 0.98 and LineSimilarity().recall(0.8) > 0.99
+
+
+def test_short_and_repetitive_lines_at_the_threshold_are_found(spark):
+    dice = random.Random(12)
+    stems = ["".join(dice.choices(ascii_letters, k=7 + 4 * (n % 10 + 1))) for n in range(1_000)]
+    short = [(stem, stem + "0123456789"[: (len(stem) - 7) // 4]) for stem in stems[:500]]
+    repetitive = [(stem * 40, stem * 2 + "0123456789"[: len(stem) // 4]) for stem in stems[500:]]
+    assert all(0.8 <= jaccard(*pair) < 0.85 for pair in short + repetitive)
+
+    rows = enumerate(map("\n".join, short + repetitive))
+    removed = [count for _, count in sorted(bag(deduplicate_lines(documents(spark, rows)), "doc_id", "n_removed"))]
+    assert max(removed) == 1 and sum(removed[:500]) > 490 and sum(removed[500:]) > 490
+
+
+def test_the_quick_screen_passes_similar_lines_of_every_length_and_stops_strangers(spark):
+    dice, similarity = random.Random(13), LineSimilarity()
+
+    def letters(count):
+        return "".join(dice.choices(ascii_letters, k=count))
+
+    stems = {extra: letters(7 + 4 * extra) for extra in (1, 2, 5, 20, 100, 500, 5_000)}
+    similar = [(stem, stem + letters(extra)) for extra, stem in stems.items()]
+    strangers = [(stems[20] + letters(80), stems[20] + letters(80)) for _ in range(5)]
+    assert all(jaccard(*pair) == 0.8 for pair in similar)
+
+    numbered = enumerate(line for pair in similar + strangers for line in pair)
+    lines = table(spark, numbered, node=pa.int64(), line=pa.string())
+    sketches = _parity_bitmaps(lines, similarity, lines.select("node"))
+    pairs = sketches.groupBy(F.shiftright("node", 1).alias("pair")).agg(F.collect_list("sketch").alias("both"))
+    passed = pairs.where(_may_be_similar(similarity, F.col("both")[0], F.col("both")[1]))
+    assert bag(passed, "pair") == [(pair,) for pair in range(len(similar))]
