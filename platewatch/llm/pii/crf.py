@@ -7,11 +7,18 @@ from typing import NamedTuple
 
 import numpy as np
 
+# So many low bits of a feature's hash choose its row of weights.
 FEATURE_BITS = 18
+# Stands in for a feature that is left out. Its weights stay zero.
+NO_FEATURE = 0
 MAX_SWEEPS = 30
+# Later messages move only halfway, or they would swing for ever in the short loops that a repeated phrase makes.
+UNDAMPED_SWEEPS = 4
 # A node sends new messages only after its belief in some label has moved by more than this.
 TOLERANCE = 1e-3
 
+_ROW_MASK = 2**FEATURE_BITS - 1
+
 
 class Graph(NamedTuple):
     """Hashed ``features``, a column per node; and edges from ``earlier`` to ``later`` nodes, each of some ``kind``."""
@@ -35,30 +42,41 @@ def propagate(graph: Graph, weights: Weights, tolerance: float = TOLERANCE) -> t
     Only nodes whose belief has moved send again. Settled parts of the graph thus cost nothing, and no part's result
     depends on which others are in the graph.
     """
-    beliefs = sum(weights.unary.take(row, axis=0) for row in graph.features)
+    beliefs = sum(weights.unary.take(row & _ROW_MASK, axis=0) for row in graph.features).T.copy()
     senders, receivers = np.concatenate([graph.earlier, graph.later]), np.concatenate([graph.later, graph.earlier])
     opposite = np.roll(np.arange(len(senders)), len(graph.kind))
     factors = np.exp(np.concatenate([weights.pairwise, weights.pairwise.swapaxes(1, 2)]))
     factor_of = np.concatenate([graph.kind, graph.kind + len(weights.pairwise)])
 
-    messages = np.zeros((len(senders), beliefs.shape[1]), beliefs.dtype)
-    due, announced = np.arange(len(senders)), softmax(beliefs)
-    for _ in range(MAX_SWEEPS):
+    # Arrays have a row per label, and messages are sent in the order of their factors, each applied to one slice.
+    by_factor = np.argsort(factor_of, kind="stable")
+    ordered_senders = senders[by_factor]
+    messages = np.zeros((len(beliefs), len(senders)), beliefs.dtype)
+    due, announced = by_factor, _probabilities(beliefs)
+    for sweep in range(MAX_SWEEPS):
         if not len(due):
             break
-        cavity = softmax(beliefs[senders[due]] - messages[opposite[due]])
-        sent = np.log(np.einsum("ea,eab->eb", cavity, factors[factor_of[due]]))
-        for label, change in enumerate((sent - messages[due]).T):
-            np.add.at(beliefs[:, label], receivers[due], change)
-        messages[due] = sent
-
-        reached = np.flatnonzero(np.bincount(receivers[due], minlength=len(beliefs)))
-        current = softmax(beliefs[reached])
-        has_moved = np.zeros(len(beliefs), bool)
-        has_moved[reached] = (np.abs(current - announced[reached]) > tolerance).any(axis=1)
-        announced[has_moved] = current[has_moved[reached]]
-        due = np.flatnonzero(has_moved[senders])
-    return beliefs, messages
+        cavity = _probabilities(beliefs.take(senders[due], axis=1) - messages.take(opposite[due], axis=1))
+        slices = np.split(cavity, factor_of[due].searchsorted(range(1, len(factors))), axis=1)
+        sent = np.log(np.hstack([np.einsum("ab,ae->be", *pair) for pair in zip(factors, slices, strict=True)]))
+        targets, is_damped = receivers[due], sweep >= UNDAMPED_SWEEPS
+        if is_damped:
+            sent = (sent + messages.take(due, axis=1)) / 2
+        for belief, held, new in zip(beliefs, messages, sent, strict=True):
+            np.add.at(belief, targets, new - held.take(due))
+            held[due] = new
+
+        has_moved = np.zeros(beliefs.shape[1], bool)
+        has_moved[targets] = True
+        reached = np.flatnonzero(has_moved)
+        current = _probabilities(beliefs.take(reached, axis=1))
+        has_moved[reached] = moved = (np.abs(current - announced.take(reached, axis=1)) > tolerance).any(axis=0)
+        announced[:, reached[moved]] = current[:, moved]
+        if is_damped:
+            # A halved message is sent again for as long as it moves its receiver.
+            has_moved[senders[due[has_moved[targets]]]] = True
+        due = by_factor[has_moved[ordered_senders]]
+    return beliefs.T, messages.T
 
 
 def fit(
@@ -66,22 +84,27 @@ def fit(
 ) -> Weights:
     """Maximise the L2-penalised likelihood of ``labels`` with AdaGrad. ``shape`` counts edge kinds and labels.
 
-    Loopy beliefs can swing between two states from step to step, so the later half of the steps is averaged.
+    Loopy beliefs can swing between two states from step to step, so each step keeps half the direction of the last,
+    and the later half of the steps is averaged.
     """
     kinds, classes = shape
-    used, compact = np.unique(graph.features, return_inverse=True)
+    used, compact = np.unique(graph.features & _ROW_MASK, return_inverse=True)
     graph = graph._replace(features=compact.reshape(graph.features.shape))
     weights = Weights(np.zeros((len(used), classes), np.float32), np.zeros((kinds, classes, classes), np.float32))
     histories = [np.ones_like(part) for part in weights]
-    steps = []
-    for _ in range(epochs):
-        for part, slope, history in zip(weights, _gradient(graph, labels, weights), histories, strict=True):
+    directions, sums = ([np.zeros_like(part) for part in weights] for _ in range(2))
+    for epoch in range(epochs):
+        slopes = _gradient(graph, labels, weights)
+        slopes.unary[used == NO_FEATURE] = 0
+        for part, slope, history, direction in zip(weights, slopes, histories, directions, strict=True):
             slope = np.clip(slope - penalty * part, -5, 5)
             history += slope**2
-            part += rate * slope / np.sqrt(history)
-        steps.append([part.copy() for part in weights])
+            direction += (slope - direction) / 2
+            part += rate * direction / np.sqrt(history)
+        if epoch >= epochs // 2:
+            sums = [total + part for total, part in zip(sums, weights, strict=True)]
 
-    weights = Weights(*(np.mean(parts, axis=0) for parts in zip(*steps[epochs // 2 :], strict=True)))
+    weights = Weights(*(total / (epochs - epochs // 2) for total in sums))
     unary = np.zeros((2**FEATURE_BITS, classes), np.float32)
     unary[used] = weights.unary
     return weights._replace(unary=unary)
@@ -90,9 +113,14 @@ def fit(
 def softmax(scores: np.ndarray) -> np.ndarray:
     """Each row of log-scores as probabilities."""
     # NumPy reduces a long axis far faster than many short ones.
-    by_label = np.ascontiguousarray(scores.T)
-    powers = np.exp(by_label - by_label.max(axis=0))
-    return (powers / powers.sum(axis=0)).T
+    return _probabilities(np.ascontiguousarray(scores.T)).T
+
+
+def _probabilities(by_label: np.ndarray) -> np.ndarray:
+    powers = by_label - by_label.max(axis=0)
+    np.exp(powers, out=powers)
+    powers /= powers.sum(axis=0)
+    return powers
 
 
 def _gradient(graph: Graph, labels: np.ndarray, weights: Weights) -> Weights:
@@ -102,9 +130,13 @@ def _gradient(graph: Graph, labels: np.ndarray, weights: Weights) -> Weights:
     surprise = np.eye(classes)[labels] - softmax(beliefs)
     unary = [np.bincount(graph.features.ravel(), np.tile(column, len(graph.features)), size) for column in surprise.T]
 
-    along, against = np.split(messages, 2)
-    joint = (beliefs[graph.earlier] - against)[:, :, None] + (beliefs[graph.later] - along)[:, None, :]
-    expected = softmax((joint + weights.pairwise[graph.kind]).reshape(-1, classes**2))
-    pair_surprise = np.eye(classes**2)[labels[graph.earlier] * classes + labels[graph.later]] - expected
-    pairwise = [pair_surprise[graph.kind == kind].sum(axis=0) for kind in range(len(weights.pairwise))]
-    return Weights(np.column_stack(unary), np.reshape(pairwise, weights.pairwise.shape))
+    along, against = np.split(messages.T, 2, axis=1)
+    earlier = _probabilities(beliefs.T.take(graph.earlier, axis=1) - against)
+    later = _probabilities(beliefs.T.take(graph.later, axis=1) - along)
+    pairs = (graph.kind * classes + labels[graph.earlier]) * classes + labels[graph.later]
+    pairwise = np.bincount(pairs, minlength=weights.pairwise.size).reshape(weights.pairwise.shape).astype(float)
+    for kind, factor in enumerate(np.exp(weights.pairwise)):
+        first, second = (ends.compress(graph.kind == kind, axis=1) for ends in (earlier, later))
+        totals = (np.einsum("ab,ae->be", factor, first) * second).sum(axis=0)
+        pairwise[kind] -= factor * np.einsum("ae,be->ab", first / totals, second, dtype=float)
+    return Weights(np.column_stack(unary), pairwise)

@@ -1,7 +1,8 @@
 """Annotated texts for corpora that have none: made-up mentions, planted in texts taken to be ordinary.
 
-The texts teach the field what the corpus's own capitalised words and numbers look like. The mentions teach it the
-English cues for each kind, and that a name which was introduced once stays a name.
+The texts teach the field what the corpus's own words and numbers look like. The mentions teach it the English cues
+for each kind, some Chinese, Arabic and Hindi cues for names, and that a name which was introduced once stays a name,
+with or without its capital.
 """
 
 import random
@@ -9,6 +10,7 @@ import re
 import string
 from collections.abc import Sequence
 from itertools import chain, filterfalse, islice, repeat
+from typing import NamedTuple
 
 from platewatch.llm.pii.patterns import Span
 from platewatch.llm.pii.tagger import Example
@@ -34,6 +36,7 @@ LATER_MENTIONS = (
     "We saw {word} again.",
     "It is about {word}, as before.",
     "They left {word} in the spring.",
+    "Just ask {word} about it.",
 )
 DETAILS = (
     "She lives at {street}.",
@@ -49,6 +52,7 @@ DETAILS = (
     "secret={secret}",
     "Authorization: Bearer {secret}",
 )
+PASSWORDS = ("password: {password}", "My password is {password}.", "passwd={password}", 'secret = "{password}"')
 # Phrases that resemble the above but hold no personal data.
 DECOYS = (
     "It sold {number} copies in {year}.",
@@ -60,7 +64,53 @@ DECOYS = (
     "{heading}",
     "{stutter}",
 )
+# Phrases in which a cue is followed by ordinary words.
+IDLE_CUES = (
+    "Please contact us today.",
+    "Please contact the {plain} office.",
+    "The name of the {plain} is long.",
+    "My name is not on the list.",
+    "It was signed by the {plain} board.",
+    "Reset your password before the {plain} ends.",
+    "The password is too short.",
+    "It is no secret that {plain} sells.",
+    "She lives at home.",
+    "Send it to the {plain} desk.",
+)
 STREET_KINDS = ("Street", "Road", "Avenue", "Lane", "Drive", "Boulevard")
+STREET_OPENINGS = ("rue de la", "rue du", "avenue des", "calle de", "via della")
+PARTICLES = ("van der", "van", "von", "de la", "de", "da", "bin")
+
+
+class Script(NamedTuple):
+    """A way of writing: the alphabets that a syllable takes one letter from each, and phrases around names."""
+
+    syllable: Sequence[str]
+    is_spaced: bool
+    introductions: Sequence[str]
+    later_mentions: Sequence[str]
+
+
+UNCASED_SCRIPTS = (
+    Script(
+        ("".join(map(chr, range(0x4E00, 0x9FA6))),),
+        False,
+        ("我叫{name}。", "我的名字是{name}。", "姓名：{name}", "请联系{name}。"),
+        ("{word}也在那里。", "我们又见到{word}了。"),
+    ),
+    Script(
+        ("بتجحخدرزسشصطعفقكلمنه", "اويمدرل"),
+        True,
+        ("اسمي {name}.", "الاسم: {name}", "اتصل السيد {name} اليوم."),
+        ("كان {word} هناك.", "رأينا {word} مرة أخرى."),
+    ),
+    Script(
+        ("कगचजतदनपबमयरलवशसह", "ािीुूेो्"),
+        True,
+        ("मेरा नाम {name} है।", "नाम: {name}", "श्री {name} ने फोन किया।"),
+        ("{word} वहाँ था।", "हमने {word} को फिर देखा।"),
+    ),
+)
 
 _SLOT = re.compile(r"\{(\w+)\}")
 _CODE = re.compile(r"[0-9][A-Za-z0-9-]{7}")
@@ -80,14 +130,47 @@ def planted_examples(ordinary_texts: Sequence[str], count: int, seed: int = 0) -
     return [_planted(carrier, dice) for carrier in islice(carriers, count)]
 
 
-def _planted(ordinary: str, dice: random.Random) -> Example:
+def _cased_mentions(dice: random.Random) -> list[Phrase]:
     surname, place = _word(dice), _word(dice)
     phrases = [_filled(dice.choice(group), surname, dice) for group in (INTRODUCTIONS, DETAILS, DECOYS)]
     # Names and other words recur in the same phrases, so that nothing but the skip edges tells them apart.
     for word, kind in ((surname, "person"), (place, None), (_word(dice), None)):
         for _ in range(dice.randint(1, 3)):
-            form = dice.choice([word] * 6 + [word.upper(), f"{word}s"])
+            form = dice.choice([word] * 6 + [word.upper(), f"{word}s"] + [word.lower()] * 2)
             phrases.append(_filled(dice.choice(LATER_MENTIONS), surname, dice, word=(form, kind)))
+    return phrases
+
+
+def _lower_case_mentions(dice: random.Random) -> list[Phrase]:
+    throughout = dice.random() < 0.5
+    phrases = _cased_mentions(dice)
+    # Every second piece of a phrase fills a slot.
+    return [
+        [(piece.lower() if throughout or place % 2 else piece, kind) for place, (piece, kind) in enumerate(phrase)]
+        for phrase in phrases
+    ]
+
+
+def _uncased_mentions(dice: random.Random) -> list[Phrase]:
+    script = dice.choice(UNCASED_SCRIPTS)
+    if dice.random() < 0.3:
+        script = script._replace(introductions=INTRODUCTIONS, later_mentions=LATER_MENTIONS)
+
+    def spelled(syllables: int) -> str:
+        return "".join(dice.choice(letters) for _ in range(syllables) for letters in script.syllable)
+
+    first, surname, place = (spelled(dice.randint(2, 3)) for _ in range(3))
+    name = f"{first} {surname}" if script.is_spaced else surname
+    phrases = [_filled(dice.choice(script.introductions), surname, dice, name=(name, "person"))]
+    for word in ((surname, "person"), (place, None)):
+        for _ in range(dice.randint(1, 3)):
+            phrases.append(_filled(dice.choice(script.later_mentions), surname, dice, word=word))
+    return phrases
+
+
+def _planted(ordinary: str, dice: random.Random) -> Example:
+    phrases = [*_cased_mentions(dice), *_lower_case_mentions(dice), *_uncased_mentions(dice)]
+    phrases.append(_filled(dice.choice(dice.choice([PASSWORDS, IDLE_CUES])), "", dice))
 
     sentences = [[(sentence, None)] for sentence in _BREAK.split(f"{ordinary}\n")]
     for phrase in phrases:
@@ -106,13 +189,23 @@ def _filled(template: str, surname: str, dice: random.Random, **given: tuple[str
     def formatted(form: str) -> str:
         return "".join(dice.choice({"9": string.digits, "A": string.ascii_uppercase}.get(char, char)) for char in form)
 
+    def name() -> str:
+        particle = f"{dice.choice(PARTICLES)} " if dice.random() < 0.25 else ""
+        return f"{_word(dice)} {particle}{surname}"
+
+    def street() -> str:
+        forms = [f"{_word(dice)} {dice.choice(STREET_KINDS)}"] * 2 + [f"{dice.choice(STREET_OPENINGS)} {_word(dice)}"]
+        return f"{dice.randint(1, 999)} {dice.choice(forms)}"
+
     hex_digits, alphanumerics = "0123456789abcdef", string.ascii_letters + string.digits
     slots = {
         "surname": lambda: (surname, "person"),
-        "name": lambda: (f"{_word(dice)} {surname}", "person"),
-        "street": lambda: (f"{dice.randint(1, 999)} {_word(dice)} {dice.choice(STREET_KINDS)}", "address"),
+        "name": lambda: (name(), "person"),
+        "street": lambda: (street(), "address"),
         "identifier": lambda: (formatted(dice.choice(["999-99-9999", "A99999999", "9999999999"])), "identifier"),
         "secret": lambda: (drawn(dice.choice([hex_digits, alphanumerics]), dice.randint(16, 48)), "secret"),
+        "password": lambda: ((_word(dice) + _word(dice)).lower(), "secret"),
+        "plain": lambda: (_word(dice).lower(), None),
         "digest": lambda: (drawn(hex_digits, dice.choice([8, 32, 40])), None),
         "place": lambda: (_word(dice), None),
         "heading": lambda: (dice.choice([str, str.upper])(" ".join(_word(dice) for _ in range(7))), None),

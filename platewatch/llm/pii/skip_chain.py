@@ -1,23 +1,37 @@
 """The skip-chain graph of a list of texts.
 
-Words without a capital or a digit, punctuation, and what the patterns have found are fixed as ordinary text. They
-need no node, and act through the features of their neighbours. Chain edges join the nodes that follow each other.
-Skip edges join each node to the last earlier one of its text that is the same word or a similar one: the same but
-for case, digits and a final s.
+Every word is a node, whatever its case or script; in scripts written without blanks, every letter is. Punctuation
+and what the patterns have found act through the features of their neighbours. Chain edges join the nodes that follow
+each other. Skip edges join each node to the last earlier one of its text that is the same word or a similar one: the
+same but for case, digits and a final s.
 """
 
+import unicodedata
 from collections.abc import Sequence
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 
-from platewatch.llm.pii.crf import FEATURE_BITS, Graph
+from platewatch.llm.pii.crf import Graph
 from platewatch.llm.pii.patterns import Span
 
-SPACED, GLUED, SAME, SIMILAR = EDGE_KINDS = range(4)
-
-_LOWER, _UPPER, _DIGIT, _MARK = 1, 2, 4, 8
-_ALPHANUMERIC = _LOWER | _UPPER | _DIGIT
+SPACED, GLUED, SAME, SIMILAR, TOUCHING = EDGE_KINDS = range(5)
+CHAIN_KINDS = (SPACED, GLUED, TOUCHING)
+
+_LOWER, _UPPER, _DIGIT, _MARK, _UNCASED, _UNSPACED = 1, 2, 4, 8, 16, 32
+_ALPHANUMERIC = _LOWER | _UPPER | _DIGIT | _UNCASED
+# Thai and Lao, Burmese, Khmer, and the blocks of kana and Han characters.
+_UNSPACED_BLOCKS = (
+    (0x0E00, 0x0F00),
+    (0x1000, 0x10A0),
+    (0x1780, 0x1800),
+    (0x3000, 0x3100),
+    (0x3400, 0xA000),
+    (0xF900, 0xFB00),
+    (0xFF66, 0xFFA0),
+    (0x20000, 0x40000),
+)
 # Features look this many tokens to each side. As many line feeds, which are tokens, keep the texts apart.
 _REACH = 3
 _LENGTH_CLASSES = np.array([2, 3, 4, 5, 8, 12, 16, 24])
@@ -34,7 +48,7 @@ class Nodes(NamedTuple):
 
 
 class _Tokens(NamedTuple):
-    """Runs of letters and digits, and single marks. ``word`` is a hash that ignores case."""
+    """Runs of letters and digits, and single marks or unspaced letters. ``word`` is a hash that ignores case."""
 
     start: np.ndarray
     end: np.ndarray
@@ -44,15 +58,10 @@ class _Tokens(NamedTuple):
 
 
 class GraphBuilder:
-    """Holds the class and the lower-case form of each character. Those beyond the basic plane count as marks."""
+    """Holds the class and the lower-case form of each character."""
 
     def __init__(self) -> None:
-        chars = np.arange(2**16, dtype=np.uint32).view("U1")
-        is_blank = np.char.isspace(chars) & (chars != "\n")
-        tests = [np.char.isupper(chars), np.char.isalpha(chars), np.char.isdigit(chars), is_blank]
-        self._classes = np.select(tests, [_UPPER, _LOWER, _DIGIT, 0], _MARK).astype(np.uint8)
-        self._folded = chars.view(np.uint32).copy()
-        self._folded[tests[0]] = [ord(char.lower()[0]) for char in chars[tests[0]]]
+        self._classes, self._folded = _character_tables()
 
     def build(self, texts: Sequence[str], known: Sequence[Sequence[Span]]) -> tuple[Graph, Nodes]:
         """One graph for all ``texts``, with no edge between two of them. ``known`` are each text's pattern spans."""
@@ -62,7 +71,7 @@ class GraphBuilder:
         classes, folded = self._classes.take(codes, mode="clip"), self._folded.take(codes, mode="clip")
         tokens = _tokenized(classes, folded)
 
-        is_node = tokens.classes & (_UPPER | _DIGIT) > 0
+        is_node = tokens.classes != _MARK
         for origin, spans in zip(origins, known, strict=False):
             for _, start, end in spans:
                 first = tokens.end.searchsorted(origin + start, "right")
@@ -75,10 +84,29 @@ class GraphBuilder:
         earlier, later, kind = map(np.concatenate, zip(_chain_edges(tokens, places, codes), skips, strict=True))
         # A word said twice in a row is neither a longer name nor a second witness.
         real = (places[later] > places[earlier] + 1) | (tokens.word[places[later]] != tokens.word[places[earlier]])
+        real = (real | (kind == TOUCHING)) & ~_closes_loop(earlier, later, kind, len(places))
         graph = Graph(_features(tokens, places), earlier[real], later[real], kind[real])
         return graph, Nodes(text, start - origins[text], end - origins[text])
 
 
+@cache
+def _character_tables() -> tuple[np.ndarray, np.ndarray]:
+    """Classes and lower-case forms for the four planes that hold letters. Accents and vowel signs count as letters."""
+    codes = np.arange(4 * 2**16, dtype=np.uint32)
+    chars = codes.view("U1")
+    is_upper, is_blank = np.char.isupper(chars), np.char.isspace(chars) & (chars != "\n")
+    is_letter = np.array([unicodedata.category(chr(code))[0] in "LM" for code in range(len(codes))])
+    # Variation selectors follow emoji, and are no part of a word.
+    is_letter[0xFE00:0xFE10] = False
+    tests = [is_upper, np.char.islower(chars), is_letter, np.char.isdigit(chars), is_blank]
+    classes = np.select(tests, [_UPPER, _LOWER, _UNCASED, _DIGIT, 0], _MARK).astype(np.uint8)
+    for start, end in _UNSPACED_BLOCKS:
+        classes[start:end][is_letter[start:end]] = _UNSPACED
+    folded = codes.copy()
+    folded[is_upper] = [ord(char.lower()[0]) for char in chars[is_upper]]
+    return classes, folded
+
+
 def _tokenized(classes: np.ndarray, folded: np.ndarray) -> _Tokens:
     in_word, in_token = classes & _ALPHANUMERIC > 0, classes > 0
     continues = in_word[1:] & in_word[:-1]
@@ -106,11 +134,12 @@ def _stems(classes: np.ndarray, folded: np.ndarray, start: np.ndarray, end: np.n
 
 
 def _chain_edges(tokens: _Tokens, places: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Edges between nodes that only blanks separate, or only one mark, as in a double name."""
+    """Edges between nodes that touch, or that only blanks separate, or only one mark, as in a double name."""
     steps, ends = np.diff(places), tokens.end[places[:-1]]
     is_glued = (steps == 2) & (tokens.start[places[1:]] == ends + 1) & (codes[ends] != ord("\n"))
     earlier = np.flatnonzero((steps == 1) | is_glued)
-    return earlier, earlier + 1, np.where(is_glued[earlier], GLUED, SPACED)
+    touches = tokens.start[places[earlier + 1]] == ends[earlier]
+    return earlier, earlier + 1, np.select([is_glued[earlier], touches], [GLUED, TOUCHING], SPACED)
 
 
 def _skip_edges(text: np.ndarray, stem: np.ndarray, word: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -122,9 +151,24 @@ def _skip_edges(text: np.ndarray, stem: np.ndarray, word: np.ndarray, classes: n
     return earlier, later, np.where(are_equal, SAME, SIMILAR)
 
 
+def _closes_loop(earlier: np.ndarray, later: np.ndarray, kind: np.ndarray, nodes: int) -> np.ndarray:
+    """Which edges join touching letters that skip edges already tie to an earlier touching pair.
+
+    In so short a loop the mentions of a name would confirm each other, and drown out its introduction.
+    """
+    is_skip, touching = ~np.isin(kind, CHAIN_KINDS), np.flatnonzero(kind == TOUCHING)
+    previous = np.full(nodes, -1)
+    previous[later[is_skip]] = earlier[is_skip]
+    first, second = previous[earlier[touching]], previous[later[touching]]
+    closes = np.zeros(len(kind), bool)
+    closes[touching] = (second == first + 1) & np.isin(first, earlier[touching])
+    return closes
+
+
 def _features(tokens: _Tokens, places: np.ndarray) -> np.ndarray:
     word = {offset: tokens.word[places + offset] for offset in range(-_REACH, _REACH)}
-    shape = {side: tokens.classes[places + side] << 4 | tokens.first_class[places + side] for side in (-1, 0, 1)}
+    shapes = tokens.classes.astype(np.uint16) << 8 | tokens.first_class
+    shape = {side: shapes[places + side] for side in range(-2, 3)}
     length = _LENGTH_CLASSES.searchsorted(tokens.end[places] - tokens.start[places], "right").astype(np.uint8)
     templates = [
         (shape[0],),
@@ -134,6 +178,11 @@ def _features(tokens: _Tokens, places: np.ndarray) -> np.ndarray:
         *((word[offset], shape[0]) for offset in (-3, -2, -1, 1)),
         (word[-2], word[-1]),
         (word[-3], word[-2]),
+        (word[-1], word[1]),
+        (word[1], word[2]),
+        (word[-2], word[-1], shape[0]),
+        (shape[-2], word[-1], shape[0]),
+        (shape[0], word[1], shape[2]),
         (word[0] == word[-1], word[0] == word[1]),
     ]
     features = np.empty((len(templates), len(places)), np.int64)
@@ -141,5 +190,5 @@ def _features(tokens: _Tokens, places: np.ndarray) -> np.ndarray:
         mixed = np.full(len(places), number << 32, np.uint64)
         for part in parts:
             mixed = (mixed ^ part) * _MIXER
-        features[number] = mixed >> np.uint64(64 - FEATURE_BITS)
+        features[number] = (mixed ^ mixed >> np.uint64(40)).view(np.int64)
     return features

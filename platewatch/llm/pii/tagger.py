@@ -7,7 +7,7 @@ import numpy as np
 
 from platewatch.llm.pii import crf, patterns
 from platewatch.llm.pii.patterns import Span, pattern_spans
-from platewatch.llm.pii.skip_chain import EDGE_KINDS, GLUED, SPACED, GraphBuilder
+from platewatch.llm.pii.skip_chain import CHAIN_KINDS, EDGE_KINDS, GraphBuilder
 
 LABELS = ("ordinary", "person", "address", "identifier", "secret")
 KINDS = (*patterns.KINDS, *LABELS[1:])
@@ -31,9 +31,20 @@ def train(examples: Sequence[Example]) -> crf.Weights:
         own = slice(*nodes.text.searchsorted([number, number + 1]))
         for kind, start, end in example.spans:
             labels[own][(nodes.start[own] < end) & (nodes.end[own] > start)] = LABELS.index(kind)
+    graph = graph._replace(features=_recurring(graph.features, nodes.text))
     return crf.fit(graph, labels, (len(EDGE_KINDS), len(LABELS)))
 
 
+def _recurring(features: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Leave out the features of a single text, with which the field would learn its names instead of their cues."""
+    kept = np.empty_like(features)
+    for number, row in enumerate(features):
+        _, first, feature = np.unique(row, return_index=True, return_inverse=True)
+        elsewhere = np.bincount(feature, text != text[first][feature])
+        kept[number] = np.where(elsewhere[feature] > 0, row, crf.NO_FEATURE)
+    return kept
+
+
 class Tagger:
     """Applies the patterns and trained weights to whole texts."""
 
@@ -48,9 +59,11 @@ class Tagger:
         beliefs = crf.softmax(crf.propagate(graph, self._weights)[0])
         labels = (beliefs >= CONFIDENCE).argmax(axis=1)
 
-        continued = np.isin(graph.kind, (SPACED, GLUED)) & (labels[graph.earlier] == labels[graph.later])
+        continued = (nodes.end[:-1] == nodes.start[1:]) & (nodes.text[:-1] == nodes.text[1:])
+        continued[graph.earlier[np.isin(graph.kind, CHAIN_KINDS)]] = True
+        continued &= labels[:-1] == labels[1:]
         opens, closes = labels > 0, labels > 0
-        opens[graph.later[continued]] = closes[graph.earlier[continued]] = False
+        opens[1:][continued] = closes[:-1][continued] = False
         entities = zip(labels[opens], nodes.text[opens], nodes.start[opens], nodes.end[closes], strict=True)
         for label, text, start, end in sorted(entities):
             found[text].append(Span(LABELS[label], int(start), int(end)))

@@ -13,7 +13,7 @@ from platewatch.llm.pii import crf
 from platewatch.llm.pii.detection import find_personal_data, mask_personal_data, train_on_corpus
 from platewatch.llm.pii.examples import planted_examples
 from platewatch.llm.pii.patterns import pattern_spans
-from platewatch.llm.pii.skip_chain import SAME, SIMILAR, GraphBuilder
+from platewatch.llm.pii.skip_chain import SAME, SIMILAR, SPACED, GraphBuilder
 from platewatch.llm.pii.tagger import LABELS, Tagger, train
 from tests.llm.corpus import bag, documents, odd_documents, prose
 
@@ -74,7 +74,54 @@ def test_beliefs_are_the_exact_marginals_on_a_tree_and_close_with_a_loop():
 
 def test_skip_edges_join_like_words_of_one_text_only():
     graph, _ = GraphBuilder().build(["Morel saw Morel and the MORELS, not Tupa", "Morel"], [[], []])
-    assert sorted(zip(graph.earlier, graph.later, graph.kind, strict=True)) == [(0, 1, SAME), (1, 2, SIMILAR)]
+    assert sorted(zip(graph.earlier, graph.later, graph.kind, strict=True)) == [
+        (0, 1, SPACED),
+        (0, 2, SAME),
+        (1, 2, SPACED),
+        (2, 3, SPACED),
+        (2, 5, SIMILAR),
+        (3, 4, SPACED),
+        (4, 5, SPACED),
+        (6, 7, SPACED),
+    ]
+
+
+def test_every_word_is_a_node_whatever_its_case_or_script():
+    text = "ask van der Berg, 王伟 𠮷田 مُحَمَّد or राहुल: 42 ❤️"
+    _, nodes = GraphBuilder().build([text], [[]])
+    words = [text[start:end] for start, end in zip(nodes.start, nodes.end, strict=True)]
+    assert words == "ask van der Berg 王 伟 𠮷 田 مُحَمَّد or राहुल 42".split()
+
+
+@pytest.mark.parametrize(
+    ("text", "kind", "mentions"),
+    [
+        ("my name is john smith", "person", ["john smith"]),
+        ("password: sunshine", "secret", ["sunshine"]),
+        ("Dear Anna van der Berg,", "person", ["Anna van der Berg"]),
+        ("She lives at 12 rue de la Paix.", "address", ["12 rue de la Paix"]),
+        ("Dr. Morel is in. You can ask morel about it. You can ask tupar about it.", "person", ["Morel", "morel"]),
+        ("我叫王伟。我们又见到王伟了。", "person", ["王伟", "王伟"]),
+        ("اسمي محمد علي.", "person", ["محمد علي"]),
+        ("मेरा नाम राहुल शर्मा है।", "person", ["राहुल शर्मा"]),
+    ],
+)
+def test_mentions_need_no_capital_or_digit(weights, text, kind, mentions):
+    [spans] = Tagger(weights).tag([text])
+    assert [(span.kind, text[span.start : span.end]) for span in spans] == [(kind, mention) for mention in mentions]
+
+
+@pytest.mark.parametrize("letters", ["[a-z ]+", "[\u4e00-\u9fff]+", "[\u0600-\u06ff ]+", "[\u0900-\u097f ]+"])
+def test_held_out_lower_case_and_uncased_mentions_are_found(weights, letters):
+    examples = planted_examples(ORDINARY[400:] * 3, 300, seed=8)
+    tagged = Tagger(weights).tag([example.text for example in examples])
+    hits = [
+        span in found
+        for (text, wanted), found in zip(examples, tagged, strict=True)
+        for span in wanted
+        if re.fullmatch(letters, text[span.start : span.end])
+    ]
+    assert len(hits) > 100 and np.mean(hits) > 0.75
 
 
 def test_held_out_mentions_are_found_and_far_fewer_without_skip_edges(weights):
