@@ -3,16 +3,11 @@
 After Boegeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.files import Scratch
 from platewatch.operators.salting import salted_join
-from platewatch.session import TASK_EDGES
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
@@ -20,16 +15,16 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
 
     In each pass, every node merges into the neighbour with the lowest hash. That shrinks any graph by a constant
     factor on average, so even one long chain takes only a logarithmic number of ever smaller passes. Each pass is
-    written to ``scratch``. Once the counted edges number at most ``TASK_EDGES``, one task merges that rest.
+    written to ``scratch``, and the last leaves no edge.
     """
     passes = []
     edges = scratch.keep(_simplified(edges))
-    while edges.count() > TASK_EDGES.get(edges.sparkSession):
+    while not edges.isEmpty():
         leaders = scratch.keep(_leaders(edges, seed=len(passes)))
         passes.append(leaders)
         edges = scratch.keep(_contracted(edges, leaders))
 
-    components = _merged_in_one_task(edges)
+    components = (passes.pop() if passes else edges).toDF("node", "component")
     for leaders in reversed(passes):
         merged = salted_join(leaders, components.withColumnRenamed("node", "leader"), ["leader"], "left", "node")
         components = merged.select("node", F.coalesce("component", "leader").alias("component"))
@@ -64,21 +59,3 @@ def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
         renamed = leaders.select(F.col("node").alias(end), F.col("leader").alias(f"new_{end}"))
         moved = salted_join(moved, renamed, [end], "inner", other_end, like=edges)
     return _simplified(moved.select(F.col("new_source").alias("source"), F.col("new_target").alias("target")))
-
-
-def _merged_in_one_task(edges: DataFrame) -> DataFrame:
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.column_stack([batch["source"], batch["target"]]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.concatenate(pairs), return_inverse=True)
-        ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
-        while len(ends):
-            np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-            while (root != root[root]).any():
-                root = root[root]
-            ends = root[ends]
-            ends = ends[ends[:, 0] != ends[:, 1]]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(merge, "node bigint, component bigint")

@@ -39,8 +39,6 @@ class Setting:
 
 # Mean size of the pieces into which a hot key's rows are divided for a window or a join.
 SEGMENT_ROWS = Setting("spark.platewatch.segmentRows", 10_000)
-# Size at which a contracted graph is small enough for one task to finish.
-TASK_EDGES = Setting("spark.platewatch.taskEdges", 100_000)
 
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:

@@ -14,7 +14,7 @@ from platewatch.operators.relational import keep_first, lookup, missing_from, sp
 from platewatch.operators.salting import equi_join, salted_join
 from platewatch.operators.sequences import Lag, look_back
 from platewatch.plans import feed, ingest, insights, loads, quality, reports, risk, streams
-from platewatch.session import SEGMENT_ROWS, TASK_EDGES, settings
+from platewatch.session import SEGMENT_ROWS, settings
 from tests.support import assert_same_rows, cross_check_of, run_sql, tuples
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -119,12 +119,11 @@ def test_only_inputs_with_too_few_splits_are_spread(spark, rows, is_shuffled):
     ids=name_of,
 )
 def test_results_do_not_depend_on_how_work_is_split(spark, hostile_dir, query):
-    with settings(spark, {SEGMENT_ROWS.key: 3, TASK_EDGES.key: 0, **NO_BROADCASTS, **NO_COALESCING}):
+    with settings(spark, {SEGMENT_ROWS.key: 3, **NO_BROADCASTS, **NO_COALESCING}):
         assert_same_rows(query(spark, hostile_dir), run_sql(cross_check_of(query), hostile_dir))
 
 
-@pytest.mark.parametrize("task_edges", [0, 200, 10**6])
-def test_components_of_long_chains_hubs_and_cycles(spark, task_edges):
+def test_components_of_long_chains_hubs_and_cycles(spark):
     nodes = random.Random(5).sample(range(-(2**61), 2**61), 1_400)
     chain, hub, cycle, in_order = nodes[:800], nodes[800:1_390], nodes[1_390:], list(range(600))
     edges = [
@@ -133,7 +132,7 @@ def test_components_of_long_chains_hubs_and_cycles(spark, task_edges):
         *((hub[0], spoke) for spoke in hub * 2),
         *zip(cycle, cycle[1:] + cycle[:1], strict=True),
     ]
-    with settings(spark, {TASK_EDGES.key: task_edges}), Scratch(spark, "test") as scratch:
+    with Scratch(spark, "test") as scratch:
         components = tuples(connected_components(spark.createDataFrame(edges, "source bigint, target bigint"), scratch))
     members = {}
     for node, component in components:
@@ -142,6 +141,17 @@ def test_components_of_long_chains_hubs_and_cycles(spark, task_edges):
     assert all(component in group for component, group in members.items())
 
 
+@pytest.mark.parametrize(
+    ("edges", "groups"), [([], []), ([(1, 1)], []), ([(1, 2), (3, 2), (7, 8)], [[1, 2, 3], [7, 8]])]
+)
+def test_even_a_small_graph_is_not_gathered_in_one_task(spark, edges, groups):
+    with Scratch(spark, "test") as scratch:
+        components = connected_components(spark.createDataFrame(edges, "source bigint, target bigint"), scratch)
+        assert "Coalesce 1" not in plan_of(components) and "MapInArrow" not in plan_of(components)
+        members = components.groupBy("component").agg(F.collect_list("node").alias("nodes")).collect()
+    assert sorted(sorted(row.nodes) for row in members) == groups
+
+
 def test_new_keys_are_dense_and_repeatable(spark):
     def keyed(seed):
         rows = spark.range(1_000).repartition(7, "id").sortWithinPartitions(F.rand(seed))
