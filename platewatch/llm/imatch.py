@@ -17,9 +17,12 @@ from platewatch.llm.documents import document_key, whole_text
 from platewatch.llm.workspace import Workspace
 from platewatch.operators.relational import union_all
 from platewatch.operators.salting import salted_join
+from platewatch.session import Setting
 
 # Kana and Chinese characters, which are written without blanks, are a term each. Else a run of letters and digits.
 TERM = r"[぀-鿿]|[\p{L}\p{M}\p{N}&&[^぀-鿿]]+"
+# A lexicon of up to this many terms, at 12 bytes each, is broadcast. For a larger one the texts' terms are shuffled.
+BROADCAST_TERMS = Setting("spark.platewatch.broadcastTerms", 1_000_000)
 
 
 @dataclass(frozen=True)
@@ -56,11 +59,14 @@ class IMatch:
         """
         # Behind a generator the key is computed once. Beside one, the text could be hashed again for every term.
         keyed = docs.select(F.inline(F.array(F.struct(document_key(), _distinct_terms().alias("terms")))))
-        terms = keyed.select("document", F.explode("terms").alias("term"))
-        # Terms are shuffled, sorted and hashed as 32-bit codes.
-        codes = lexicon.select("term", F.hash("term").alias("code"))
-        found = salted_join(terms, codes, ["term"], "inner", "document").drop("term")
-        per_document = union_all([found, docs.select(document_key())]).groupBy("document")
+        terms = keyed.select("document", F.explode("terms").alias("term")).withColumn("term", F.xxhash64("term"))
+        # Terms are looked up by a 64-bit hash; and shuffled, sorted and signed as 32-bit codes.
+        codes = lexicon.select(F.xxhash64("term").alias("term"), F.hash("term").alias("code"))
+        if lexicon.count() <= BROADCAST_TERMS.get(docs.sparkSession):
+            found = terms.join(F.broadcast(codes), "term")
+        else:
+            found = salted_join(terms, codes, ["term"], "inner", "document")
+        per_document = union_all([found.drop("term"), docs.select(document_key())]).groupBy("document")
         listed = per_document.agg(F.sort_array(F.collect_set("code")).alias("codes"))
 
         whole = F.when(F.size("codes") > 0, F.xxhash64("codes")).otherwise(F.col("document.text_hash"))

@@ -11,7 +11,7 @@ import regex
 import xxhash
 from pyspark.sql import functions as F
 
-from platewatch.llm.imatch import IMatch, as_text, likeness
+from platewatch.llm.imatch import BROADCAST_TERMS, IMatch, as_text, likeness
 from platewatch.llm.workspace import Workspace
 from platewatch.session import SEGMENT_ROWS, settings
 from tests.llm.corpus import bag, documents, odd_documents, prose
@@ -44,12 +44,13 @@ def likenesses(spark, corpus, pairs):
     return [tuple(row) for row in found]
 
 
-@pytest.mark.parametrize("broadcast_bytes", [10 * 2**20, -1], ids=["broadcast", "shuffled"])
-def test_lexicon_and_signatures_equal_those_of_plain_loops(spark, corpus, broadcast_bytes):
+@pytest.mark.parametrize("broadcast_terms", [BROADCAST_TERMS.default, 0], ids=["broadcast", "shuffled"])
+def test_lexicon_and_signatures_equal_those_of_plain_loops(spark, corpus, broadcast_terms):
     rows = [*corpus, *odd_documents(), (500, "ÜNÏ 漢字")]
     frequencies = Counter(term for _, text, *_ in rows for term in terms_of(text))
     band = {term for term, count in frequencies.items() if 1.0 <= math.log(len(rows) / count) <= 4.5}
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes, SEGMENT_ROWS.key: 5}):
+    limits = {BROADCAST_TERMS.key: broadcast_terms, "spark.sql.autoBroadcastJoinThreshold": -1, SEGMENT_ROWS.key: 5}
+    with settings(spark, limits):
         lexicon = METHOD.lexicon(documents(spark, rows))
         signed = METHOD.fingerprints(documents(spark, rows), lexicon)
 
