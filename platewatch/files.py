@@ -4,7 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from types import TracebackType
 
 from py4j.java_gateway import JavaObject
@@ -22,6 +22,50 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    system, location = _resolve(spark, path)
+    return system.isDirectory(location)
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, if it exists, without those that Spark's readers pass over."""
+    system, location = _resolve(spark, path)
+    entries = system.listStatus(location) if system.exists(location) else []
+    return [name for entry in entries if not (name := entry.getPath().getName()).startswith(("_", "."))]
+
+
+def depth(spark: SparkSession, path: str) -> int:
+    """The number of names from the root of its file system down to ``path``."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).depth()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a place where nothing is yet."""
+    (system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    if system.exists(new):
+        raise FileExistsError(target)
+    if not (system.mkdirs(new.getParent()) and system.rename(old, new)):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which appears whole or not at all."""
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    system, location = _resolve(spark, draft)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+    move(spark, draft, path)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its file system and from the root, so that it means the same to any process."""
     system, location = _resolve(spark, path)
@@ -41,26 +85,31 @@ def replacing(spark: SparkSession, path: str, made_in_this_run: bool = False) ->
     What ``path`` held is set aside in ``_retired`` beside it, and removed only if it was ``made_in_this_run``.
     """
     parent, _, name = path.rpartition("/")
-    system, current = _resolve(spark, path)
-    draft_path, retired_path = (f"{parent}/{folder}/{name}-{uuid.uuid4().hex}" for folder in ("_drafts", "_retired"))
-    draft, retired = (_resolve(spark, each)[1] for each in (draft_path, retired_path))
-
-    def move(source: JavaObject, target: JavaObject) -> None:
-        if not (system.mkdirs(target.getParent()) and system.rename(source, target)):
-            raise OSError(f"Could not move {source} to {target}.")
-
+    draft, retired = (OwnFolder(spark, f"{parent}/{folder}", name) for folder in ("_drafts", "_retired"))
     try:
-        yield draft_path
-        if system.exists(current):
-            move(current, retired)
-        move(draft, current)
+        yield draft.path
+        if exists(spark, path):
+            move(spark, path, retired.path)
+        move(spark, draft.path, path)
     except BaseException:
-        if system.exists(retired) and not system.exists(current):
-            move(retired, current)
-        system.delete(draft, True)
+        if exists(spark, retired.path) and not exists(spark, path):
+            move(spark, retired.path, path)
+        draft.remove()
         raise
     if made_in_this_run:
-        system.delete(retired, True)
+        retired.remove()
+
+
+class OwnFolder:
+    """An unused ``name`` and ``path`` under ``parent``, for something that this run makes and may remove again."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
+        self.name = f"{purpose}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+        self._system, self._location = _resolve(spark, self.path)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
 
 
 def is_single_process(spark: SparkSession) -> bool:

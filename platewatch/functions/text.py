@@ -67,3 +67,8 @@ def fingerprint(*columns: str) -> Column:
 def sql_string(text: str) -> str:
     """``text`` as a literal of Spark SQL."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_name(name: str) -> str:
+    """``name`` as a quoted identifier of Spark SQL."""
+    return "`" + name.replace("`", "``") + "`"

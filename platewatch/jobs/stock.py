@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from platewatch.files import Scratch
-from platewatch.operators.relational import in_ranges_of, lookup, missing_from, no_rows, with_new_keys
+from platewatch.operators.relational import lookup, missing_from, no_rows, stored_among, with_new_keys
 from platewatch.schemas import SURROGATE_KEYS, Table
 from platewatch.session import fits_broadcast, run_together
+from platewatch.sources.layout import FLAT, ID_BLOCK, PARTITIONED, Layout
 from platewatch.sources.warehouse import Warehouse
 
 # With these, Spark answers counts and maxima from the footers of Parquet files.
@@ -22,18 +23,21 @@ _FOOTERS_ONLY = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.agg
 
 @dataclass(frozen=True)
 class _Found:
-    rows: DataFrame
+    layout: Layout
+    scanned: DataFrame
     size: int
     highest_keys: Mapping[str, int | None]
 
 
 class Stock:
-    """The given tables as they are now, whatever is appended to them later. Missing ones are created.
+    """The given tables as they are now, whatever is appended to them later.
 
-    A batch is often tiny beside them, so a large table is narrowed down to the batch's keys before it is compared.
+    Missing tables are created, partitioned if they hold inspections or citations. A batch is often tiny beside them,
+    so a table is narrowed down to the folders and ranges of the batch's keys before it is compared.
     """
 
     def __init__(self, warehouse: Warehouse, tables: Iterable[Table], scratch: Scratch) -> None:
+        warehouse.recover()
         self.spark = warehouse.spark
         self._warehouse = warehouse
         self._scratch = scratch
@@ -41,7 +45,7 @@ class Stock:
 
     def rows(self, table: Table) -> DataFrame:
         """The rows that the table had."""
-        return self._found[table].rows
+        return self._found[table].scanned.drop(ID_BLOCK)
 
     def size(self, table: Table) -> int:
         """How many rows the table had."""
@@ -68,6 +72,10 @@ class Stock:
         """The ``inspections`` whose id no stored row of the table has."""
         return missing_from(self._ids_near(table, inspections), inspections, "inspection_id", self._scratch)
 
+    def among(self, table: Table, ids: DataFrame) -> DataFrame:
+        """Those of the distinct ``ids`` that a stored row of the table has."""
+        return stored_among(self._ids_near(table, ids), ids, "inspection_id")
+
     def settled(self, ids: DataFrame) -> DataFrame | None:
         """Those ``ids`` that every table of inspections or citations has; None if those tables are all small."""
         tables = [table for table in self._found if "inspection_id" in table.columns]
@@ -75,7 +83,7 @@ class Stock:
             return None
         ids = self._scratch.keep(ids.distinct())
         for table in tables:
-            ids = self._scratch.keep(self._ids_near(table, ids).join(ids, "inspection_id", "left_semi").distinct())
+            ids = self._scratch.keep(self.among(table, ids))
         return ids
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -85,13 +93,14 @@ class Stock:
 
     def _inspect(self, table: Table) -> _Found:
         if self._warehouse.has(table):
-            rows = self._warehouse.read(table)
+            layout = self._warehouse.layout(table)
+            rows = layout.scan(self.spark, table, self._warehouse.path(table.name))
             keys = [key for key in SURROGATE_KEYS if key in table.columns]
             size, *highest = self._size_and_maxima(table, rows, keys)
             if size:
-                return _Found(rows, size, dict(zip(keys, highest, strict=True)))
-        self._warehouse.create([table])
-        return _Found(no_rows(self._warehouse.spark, table.schema), 0, {})
+                return _Found(layout, rows, size, dict(zip(keys, highest, strict=True)))
+        self._warehouse.create([table], PARTITIONED)
+        return _Found(FLAT, no_rows(self.spark, table.schema), 0, {})
 
     def _size_and_maxima(self, table: Table, rows: DataFrame, keys: list[str]) -> Row:
         """A large table is scanned only if some file's footer lacks a maximum."""
@@ -101,9 +110,10 @@ class Stock:
             for setting, value in _FOOTERS_ONLY.items():
                 footers.conf.set(setting, value)
             with suppress(Py4JJavaError, PySparkException):
-                return Warehouse(footers, self._warehouse.location).read(table).agg(*figures).first()
+                return FLAT.scan(footers, table, self._warehouse.path(table.name)).agg(*figures).first()
         return rows.agg(*figures).first()
 
     def _ids_near(self, table: Table, inspections: DataFrame) -> DataFrame:
-        stored = self.rows(table).select("inspection_id")
-        return stored if fits_broadcast(stored) else stored.where(in_ranges_of(inspections, "inspection_id"))
+        found = self._found[table]
+        rows = found.layout.near(found.scanned, inspections) if found.size else found.scanned
+        return rows.select("inspection_id")

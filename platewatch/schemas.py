@@ -106,6 +106,18 @@ INSPECTION_FEED = Table(
     ),
 )
 
+# The two tables of a landing folder: the records that have arrived, and which downloads are whole.
+LANDED_RECORDS = Table("landed_records", INSPECTION_FEED.fields)
+DOWNLOAD_MANIFESTS = Table(
+    "download_manifests",
+    (
+        Field("batch_no", INT, required=True),
+        Field("records", BIGINT, required=True),
+        Field("files", T.ArrayType(STRING), required=True),
+        Field("finished_at", TIMESTAMP, required=True),
+    ),
+)
+
 FEED_PAGES = Table(
     "feed_pages",
     (
@@ -268,6 +280,8 @@ DIMENSIONS = (DIM_DATE, *KEYED_DIMENSIONS)
 FACT_TABLES = (FACT_INSPECTIONS, FACT_VIOLATIONS)
 STAR_TABLES = (*DIMENSIONS, *FACT_TABLES)
 WAREHOUSE_TABLES = (*STAGING_TABLES, *STAR_TABLES)
+# The large tables, whose rows are looked up by their inspection's id.
+INSPECTION_TABLES = (*STAGING_TABLES, *FACT_TABLES)
 
 # The keys that loads hand out.
 SURROGATE_KEYS = tuple(table.key for table in (*KEYED_DIMENSIONS, FACT_VIOLATIONS))

@@ -2,10 +2,12 @@
 
 import logging
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import closing
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import replace
-from itertools import pairwise
+from itertools import accumulate, pairwise
+from typing import NamedTuple
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from platewatch import files
-from platewatch.operators.relational import no_rows, unseen
+from platewatch.operators.relational import in_ranges_of, no_rows, unseen
 from platewatch.schemas import STRING, Table
 from platewatch.sources.warehouse import Warehouse
 
@@ -24,6 +26,16 @@ log = logging.getLogger(__name__)
 URL_SETTING = "spark.platewatch.jdbc.url"
 BATCH_ROWS = 5_000
 APPEND_ATTEMPTS = 3
+# A histogram is refined, this many bars at a time, until each connection's share has at least that many.
+_BARS_PER_STEP, _BARS_PER_CONNECTION = 256, 8
+
+
+class Bar(NamedTuple):
+    """The number of ``rows`` with a key from ``low`` to ``high``."""
+
+    low: int
+    high: int
+    rows: int
 
 
 class Database:
@@ -68,14 +80,34 @@ class Database:
 
     def ranges(self, name: str, split_by: str) -> list[str]:
         """SQL conditions that divide a table evenly among the connections, whatever gaps its keys have."""
-        column = self.quote(split_by)
-        low, high = self._read(f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {name}) bounds").first()
-        if low is None or self._connections == 1:
+        bars = self.histogram(name, split_by) if self._connections > 1 else []
+        if not bars:
             return []
-        steps = range(1, self._connections)
-        keys = self._read(name, _between(column, [low + (high - low) * step // self._connections for step in steps]))
-        quantiles = F.percentile_approx(split_by, [step / self._connections for step in steps])
-        return _between(column, keys.agg(quantiles).first()[0])
+        reached = list(accumulate(bar.rows for bar in bars))
+        shares = (reached[-1] * step / self._connections for step in range(1, self._connections))
+        return _between(self.quote(split_by), (bars[bisect_left(reached, share)].high for share in shares))
+
+    def histogram(self, name: str, split_by: str) -> list[Bar]:
+        """Ascending runs of an integer column's values, counted by the database. No row leaves it.
+
+        A run with a large part of a connection's share is counted again in finer ones, unless it is a single value.
+        """
+        column, measures = self.quote(split_by), "MIN(k) AS low_key, MAX(k) AS high_key, COUNT(k) AS n_rows"
+
+        def counted(statement: str) -> list[Bar]:
+            return [Bar(*map(int, bar)) for bar in self.read_query(statement).collect() if bar[2]]
+
+        def finer(bar: Bar) -> str:
+            width = (bar.high - bar.low) // _BARS_PER_STEP + 1
+            cell = f"FLOOR({column} / {width} - ({bar.low // width}))"
+            keys = f"SELECT {column} AS k, {cell} AS cell FROM {name} WHERE {column} BETWEEN {bar.low} AND {bar.high}"
+            return f"SELECT {measures} FROM ({keys}) cells GROUP BY cell"
+
+        bars = counted(f"SELECT {measures} FROM (SELECT {column} AS k FROM {name}) all_keys")
+        enough = sum(bar.rows for bar in bars) / (self._connections * _BARS_PER_CONNECTION)
+        while coarse := {bar for bar in bars if bar.rows > enough and bar.low < bar.high}:
+            bars = [*set(bars) - coarse, *counted(" UNION ALL ".join(map(finer, coarse)))]
+        return sorted(bars)
 
     def export(self, warehouse: Warehouse, tables: Iterable[Table]) -> None:
         """Append warehouse tables one after the other. List parents first, in case the database has foreign keys."""
@@ -83,12 +115,20 @@ class Database:
             self.append(table, warehouse.read(table))
 
     def copy_into(self, warehouse: Warehouse, tables: Iterable[Table]) -> dict[str, int]:
-        """Append to warehouse tables, one after the other, the database's rows whose key they lack; count those."""
+        """Append to warehouse tables, one after the other, the database's rows whose key they lack; count those.
+
+        The keys are fetched first, and whole rows only from the ranges in which some are missing.
+        """
+        warehouse.recover()
         inserted = {}
         for table in tables:
             warehouse.create([table])
-            stored = warehouse.read(table)
-            warehouse.append(table, unseen(self.read(table), stored, [table.key]))
+            stored, rows = warehouse.read(table), self.read(table)
+            with files.Scratch(self._spark, "import") as scratch:
+                if not stored.isEmpty():
+                    missing = scratch.keep(unseen(rows.select(table.key), stored, [table.key]))
+                    rows = rows.where(in_ranges_of(missing, table.key)).join(missing, table.key, "left_semi")
+                warehouse.append(table, rows)
             inserted[table.name] = warehouse.added_since(table, stored).count()
         log.info("Imported %s.", inserted)
         return inserted
@@ -99,7 +139,6 @@ class Database:
         Tasks fill a draft table, and one transaction then rebuilds the real one from it. A failure leaves the old
         table as it was, provided that the database can roll back the creation of tables.
         """
-        draft = replace(table, name=f"draft_{uuid.uuid4().hex}")
         types = {field.name: self._type_of(field.type) for field in table.fields}
         # Text of unlimited length cannot be indexed.
         if texts := [field.name for field in table.fields if field.name in indexed and field.type == STRING]:
@@ -111,8 +150,7 @@ class Database:
         )
         values = ", ".join(f"CAST({self.quote(column)} AS {kind})" for column, kind in types.items())
 
-        self._create(draft, rows.select(table.columns))
-        try:
+        with self._draft(table) as draft:
             self.append(draft, rows)
             self._create(table, no_rows(self._spark, table.schema))
             self._execute(
@@ -121,27 +159,60 @@ class Database:
                 f"INSERT INTO {table.name} SELECT {values} FROM {draft.name}",
                 *(f"CREATE INDEX {table.name}_{column} ON {table.name} ({self.quote(column)})" for column in indexed),
             )
-        finally:
-            self._execute(f"DROP TABLE {draft.name}")
 
     def append(self, table: Table, rows: DataFrame, batch_rows: int = BATCH_ROWS) -> None:
         """Insert, in batches, the rows whose key the database lacks. A missing table is created first.
 
-        Each task commits on its own. If its executor is lost just after that, the unique key refuses the repeat,
+        Each task commits on its own. If its executor is lost just after that, a unique key refuses the repeat,
         and the next attempt sends only what is still missing.
         """
         rows = rows.select(table.columns)
-        is_empty = self._create(table, rows)
+        send = self._send if self._create(table, rows) else self._merge
         for attempt in range(1, APPEND_ATTEMPTS + 1):
-            missing = rows if is_empty else unseen(rows, self.read_table(table.name, table.key), [table.key])
             try:
-                self._writer(table, missing).option("batchsize", batch_rows).save(mode="append")
-                return
+                return send(table, rows, batch_rows)
             except (Py4JJavaError, PySparkException):
                 if attempt == APPEND_ATTEMPTS:
                     raise
                 log.warning("Appending to %s failed; sending the missing rows again.", table.name)
-                is_empty = False
+                send = self._merge
+
+    def _merge(self, table: Table, rows: DataFrame, batch_rows: int) -> None:
+        """Offer the keys, send the rows that the database then asks for, and let it insert them. No stored key is read."""
+        key, columns = self.quote(table.key), ", ".join(map(self.quote, table.columns))
+        is_absent = f"NOT EXISTS (SELECT 1 FROM {table.name} held WHERE held.{key} = offered.{key})"
+
+        def fill(draft: Table, content: DataFrame) -> list[str]:
+            self._create(draft, content)
+            self._send(draft, content, batch_rows)
+            return self.ranges(draft.name, table.key)
+
+        with files.Scratch(self._spark, "export") as scratch:
+            with self._draft(table) as offer:
+                ranges = fill(offer, rows.select(table.key))
+                wanted = scratch.keep(self.read_query(f"SELECT {key} FROM {offer.name} offered WHERE {is_absent}", ranges))
+            if wanted.isEmpty():
+                return
+            with self._draft(table) as draft:
+                insert = f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {draft.name} offered"
+                missing = rows.where(in_ranges_of(wanted, table.key)).join(wanted, table.key, "left_semi")
+                for keys in fill(draft, missing) or ["1 = 1"]:
+                    self._execute(f"{insert} WHERE ({keys}) AND {is_absent}")
+
+    def _send(self, table: Table, rows: DataFrame, batch_rows: int) -> None:
+        self._writer(table, rows).option("batchsize", batch_rows).save(mode="append")
+
+    @contextmanager
+    def _draft(self, table: Table) -> Iterator[Table]:
+        """An unused name for a table like ``table``, which is dropped at the end of the ``with`` block."""
+        draft = replace(table, name=f"draft_{uuid.uuid4().hex}")
+        try:
+            yield draft
+        finally:
+            try:
+                self._execute(f"DROP TABLE {draft.name}")
+            except Py4JJavaError:
+                log.warning("Could not drop the draft table %s.", draft.name)
 
     def _create(self, table: Table, rows: DataFrame) -> bool:
         try:

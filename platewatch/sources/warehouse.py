@@ -1,20 +1,35 @@
 """A folder of Parquet tables, each stored as ``<name>.parquet``."""
 
-import secrets
-from collections.abc import Iterable, Mapping
+import json
+import logging
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from functools import partial
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewatch import files
 from platewatch.functions.text import sql_string
 from platewatch.operators.relational import no_rows
 from platewatch.operators.star import Star
-from platewatch.schemas import Field, Table
+from platewatch.schemas import INSPECTION_TABLES, Field, Table
 from platewatch.session import run_together
+from platewatch.sources.layout import FLAT, Layout
+
+log = logging.getLogger(__name__)
+
+# Holds the swaps of a change from before the first of them until after the last.
+_JOURNAL = "_pending_change.json"
+
+
+class Swap(NamedTuple):
+    """The data file at ``place``, if any, gives way to the ``draft``, if any. Both are relative to the warehouse."""
+
+    place: str
+    draft: str | None
 
 
 class Warehouse:
@@ -46,7 +61,32 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """Read a table with its declared columns and types."""
-        return self.spark.read.schema(table.schema).parquet(self.path(table.name))
+        return self.layout(table).read(self.spark, table, self.path(table.name))
+
+    def layout(self, table: Table) -> Layout:
+        """How the table is divided into folders and files."""
+        return Layout.of(self.spark, self.path(table.name)) if table in INSPECTION_TABLES else FLAT
+
+    def read_near(self, table: Table, ids: DataFrame) -> DataFrame:
+        """Rows that include all with an ``inspection_id`` among ``ids``. Most other folders and files stay closed."""
+        layout = self.layout(table)
+        return layout.near(layout.scan(self.spark, table, self.path(table.name)), ids)
+
+    def data_files(self, table: Table) -> DataFrame:
+        """Each data ``file`` of the table, named as by ``relative``, with its ``bytes`` and when it was ``modified``."""
+        listing = self.spark.read.load(self.path(table.name), "binaryFile", recursiveFileLookup=True)
+        return listing.select(self.relative(F.col("_metadata.file_path")), "length", "modificationTime").toDF(
+            "file", "bytes", "modified"
+        )
+
+    def relative(self, file_path: Column) -> Column:
+        """The part of a data file's URL that lies within the warehouse, and so stays if the warehouse is moved."""
+        return F.regexp_replace(file_path, f"^[^/]*(//[^/]*)?(/[^/]+){{{files.depth(self.spark, self.location)}}}/", "")
+
+    def read_files(self, table: Table, names: Iterable[str]) -> DataFrame:
+        """The rows of some of the table's ``data_files``."""
+        paths = [f"{self.location}/{unquote(name)}" for name in sorted(names)]
+        return self.spark.read.schema(table.schema).parquet(*paths) if paths else no_rows(self.spark, table.schema)
 
     def read_all(self, tables: Iterable[Table]) -> dict[str, DataFrame]:
         """Read several tables, by name."""
@@ -77,19 +117,19 @@ class Warehouse:
         """The six star tables, as reports take them."""
         return Star(self.read)
 
-    def create(self, tables: Iterable[Table]) -> None:
-        """Create the absent tables, typed and empty. Existing ones keep their rows."""
-        self.append_all({table: no_rows(self.spark, table.schema) for table in tables if not self.has(table)})
+    def create(self, tables: Iterable[Table], layout: Layout = FLAT) -> None:
+        """Create the absent tables, typed and empty; those of inspections and citations in ``layout``."""
+
+        def create(table: Table) -> None:
+            (layout if table in INSPECTION_TABLES else FLAT).create(self.spark, table, self.path(table.name))
+
+        run_together(self.spark, {table: partial(create, table) for table in tables if not self.has(table)})
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Insert rows. Columns that they leave out get the declared default, or null."""
+        """Insert rows, in the table's layout. Columns that they leave out get the declared default, or null."""
         left_out = table.defaults.keys() - set(rows.columns)
         rows = rows.withColumns({column: F.lit(table.defaults[column]) for column in left_out}).to(table.schema)
-        # With a shared attempt id, this commit would also publish task files that a killed job left behind.
-        options = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-        if table.rows_per_group:
-            options["parquet.block.row.count.limit"] = table.rows_per_group
-        rows.write.options(**options).mode("append").parquet(self.path(table.name))
+        self.layout(table).append(table, rows, self.path(table.name))
 
     def append_all(self, new_rows: Mapping[Table, DataFrame]) -> None:
         """Insert rows into several tables side by side."""
@@ -105,25 +145,44 @@ class Warehouse:
         """A folder for a table's next version, which takes its place at the end of the ``with`` block."""
         return files.replacing(self.spark, self.path(name), made_in_this_run=self._is_sandbox)
 
+    def swap_files(self, change: str, swaps: Sequence[Swap]) -> None:
+        """Make all ``swaps`` in turn. They are recorded first, so that after a stop ``recover`` makes the rest."""
+        files.write_text(self.spark, f"{self.location}/{_JOURNAL}", json.dumps({"change": change, "swaps": swaps}))
+        self._swap(change, swaps)
+
+    def recover(self) -> None:
+        """Finish a change that was stopped among its swaps, if there is one. Every job that writes begins so."""
+        if files.exists(self.spark, journal := f"{self.location}/{_JOURNAL}"):
+            log.warning("Finishing the interrupted change in %s.", journal)
+            self._swap(**json.loads(files.read_text(self.spark, journal)))
+
     def copy_from(self, source: "Warehouse", tables: Iterable[Table]) -> None:
         """Append all rows of the given tables of ``source``."""
         self.append_all({table: source.read(table) for table in tables})
 
     def register(self, database: str, tables: Iterable[Table]) -> None:
-        """Declare the tables, with their defaults, in the session's catalog so that SQL can read and fill them."""
-        for statement in self.declarations(database, tables):
-            self.spark.sql(statement)
-
-    def declarations(self, database: str, tables: Iterable[Table]) -> list[str]:
-        """The SQL statements that ``register`` runs."""
-        statements = [f"CREATE DATABASE IF NOT EXISTS IDENTIFIER({sql_string(database)})"]
+        """Declare flat tables, with their defaults, in the catalog so that this session's SQL can read and fill them."""
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
         for table in tables:
+            if self.layout(table) != FLAT:
+                raise ValueError(f"An SQL insert would not put the rows of {table.name} where its layout expects them.")
             name = f"IDENTIFIER({sql_string(f'{database}.{table.name}')})"
             columns = ", ".join(map(_column_definition, table.fields))
             location = sql_string(files.qualified(self.spark, self.path(table.name)))
-            statements.append(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {location}")
-            statements.append(f"REFRESH TABLE {name}")
-        return statements
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {location}")
+            self.spark.sql(f"REFRESH TABLE {name}")
+
+    def _swap(self, change: str, swaps: Sequence[Swap]) -> None:
+        spark, here, retired = self.spark, self.location, f"{self.location}/_retired/{change}"
+        for place, draft in swaps:
+            current, former = f"{here}/{place}", f"{retired}/{place}"
+            if draft and files.exists(spark, current) and not files.exists(spark, f"{here}/{draft}"):
+                continue
+            if files.exists(spark, current) and not files.exists(spark, former):
+                files.move(spark, current, former)
+            if draft:
+                files.move(spark, f"{here}/{draft}", current)
+        files.move(spark, f"{here}/{_JOURNAL}", f"{retired}/{_JOURNAL}")
 
 
 def _column_definition(field: Field) -> str:

@@ -1,5 +1,6 @@
 """The warehouse folder, working space, the raw copy and relational databases."""
 
+import dataclasses
 import json
 from datetime import date
 from functools import partial
@@ -21,6 +22,7 @@ from platewatch.schemas import (
     RAW_VIOLATIONS,
     WAREHOUSE_TABLES,
 )
+from platewatch.session import settings
 from platewatch.sources.jdbc import Database
 from platewatch.sources.landing import Landing, read_exported_arrays
 from tests.support import arrow_table, assert_same_rows, date_row, feed_of, frame, tuples
@@ -169,3 +171,64 @@ def test_database_append_recovers_from_a_failed_task(spark, citations, tmp_path)
     database.append(RAW_VIOLATIONS, citations.withColumn("violation_id", fail_once("violation_id")))
     assert marker.exists()
     assert_same_rows(database.read_query(f"SELECT * FROM {RAW_VIOLATIONS.name}"), citations)
+
+
+@pytest.fixture
+def fetched(monkeypatch):
+    """Every table or query that is opened in a database, with its rows as they were then."""
+    reads, read = [], Database._read
+
+    def recorded(self, source, ranges=()):
+        rows = read(self, source, ranges)
+        reads.append((source, rows.collect()))
+        return rows
+
+    monkeypatch.setattr(Database, "_read", recorded)
+    return reads
+
+
+def test_a_repeated_export_fetches_only_the_keys_that_the_database_lacks(spark, citations, fetched):
+    database = Database(spark, Database.from_session(spark).url, connections=1)
+    for rows in (citations.where("violation_id > 10"), citations, citations):
+        database.append(RAW_VIOLATIONS, rows)
+    assert [sorted(map(tuple, rows)) for _, rows in fetched] == [[(1,), (10,)], []]
+    assert_same_rows(database.read(RAW_VIOLATIONS), citations)
+    assert tuples(database.read_query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")) == [("RAW_VIOLATIONS",)]
+
+
+def test_reads_are_planned_from_counts_that_the_database_makes(spark, fetched):
+    keys = [-(2**63), -1, *range(7, 4_000), *range(2**62, 2**62 + 4_000), 2**63 - 1]
+    database = Database(spark, Database.from_session(spark).url, connections=4)
+    database.append(RAW_VIOLATIONS, frame(spark, RAW_VIOLATIONS, ({"violation_id": key} for key in keys)))
+    ranges = database.ranges(RAW_VIOLATIONS.name, "violation_id")
+    assert all("COUNT(" in source for source, _ in fetched) and sum(len(rows) for _, rows in fetched) < len(keys) / 8
+
+    rows = database.read_query(f"SELECT * FROM {RAW_VIOLATIONS.name}", ranges)
+    sizes = [size for (size,) in tuples(rows.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(sizes) == len(keys) and sizes == pytest.approx([len(keys) / 4] * 4, rel=1 / 8)
+
+
+def test_an_import_fetches_all_keys_but_whole_rows_only_where_some_are_missing(spark, warehouse, monkeypatch):
+    database, keys = Database.from_session(spark), [*range(1, 3_000), 50_001, 50_002]
+    rows = frame(spark, RAW_VIOLATIONS, ({"violation_id": key, "inspector_comment": "DRY"} for key in keys))
+    database.append(RAW_VIOLATIONS, rows)
+    warehouse.append(RAW_VIOLATIONS, rows.where("violation_id < 50000"))
+
+    def measured(write):
+        def run(*arguments):
+            with settings(spark, {"spark.sql.adaptive.enabled": False}):
+                (written := arguments[-1].select("*")).collect()
+            leaves = written._jdf.queryExecution().executedPlan().collectLeaves()
+            for scan in map(leaves.apply, range(leaves.size())):
+                if "JDBC" in scan.nodeName():
+                    scans.append((scan.output().size(), scan.metrics().apply("numOutputRows").value()))
+            return write(*arguments)
+
+        return run
+
+    scans = []
+    monkeypatch.setattr(files.Scratch, "keep", measured(files.Scratch.keep))
+    monkeypatch.setattr(warehouse, "append", measured(warehouse.append))
+    assert [database.copy_into(warehouse, [RAW_VIOLATIONS])["raw_violations"] for _ in range(2)] == [2, 0]
+    assert scans == [(1, len(keys)), (len(RAW_VIOLATIONS.columns), 2), (1, len(keys))]
+    assert_same_rows(warehouse.read(RAW_VIOLATIONS), rows)
