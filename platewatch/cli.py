@@ -5,6 +5,7 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,22 +24,26 @@ from platewatch.schemas import (
 )
 from platewatch.session import build_session
 from platewatch.sources.download import Paging, http_transport
+from platewatch.sources.inbox import Inbox
 from platewatch.sources.jdbc import Database
 from platewatch.sources.landing import read_exported_arrays
+from platewatch.sources.layout import FLAT, PARTITIONED, Layout
 from platewatch.sources.warehouse import Warehouse
 from platewatch.streaming.establishments import ChronicAlerts, EstablishmentRisk
 from platewatch.streaming.hotspots import ZipHotspots
 from platewatch.streaming.monthly import MonthlyFailures
 from platewatch.streaming.pages import PageIngest
-from platewatch.streaming.star import StarLoad
+from platewatch.streaming.star import FinishedDownloads, StarLoad
 
 SHOWN_ROWS = 60
 GRAMMARS = {"tagged": TAGGED, "delimited": DELIMITED}
+LAYOUTS = {"partitioned": PARTITIONED, "flat": FLAT}
 TABLE_SETS = {"all": WAREHOUSE_TABLES, "staging": STAGING_TABLES, "star": STAR_TABLES}
 # How to make each stream's job from the source and the output.
 STREAMS = {
     "pages": lambda source, output: PageIngest(output),
     "star": lambda source, output: StarLoad(output),
+    "downloads": lambda source, output: FinishedDownloads(Inbox(source.spark, source.location), output),
     "months": lambda source, output: MonthlyFailures(output),
     "profiles": lambda source, output: EstablishmentRisk(source.star(), output),
     "alerts": lambda source, output: ChronicAlerts(source.star(), output),
@@ -48,6 +53,9 @@ ARGUMENTS = {
     "pages": {"help": "the feed's URL, or a folder with feed_pages.parquet"},
     "feed": {"help": "the feed's URL, exported *.json files, or a folder with inspection_feed.parquet"},
     "source": {"help": "the folder of tables to read"},
+    "inbox": {"help": "the landing folder"},
+    "download": {"type": int, "help": "the download's batch_no"},
+    "records": {"type": int, "help": "how many records the whole download has"},
     "staging": {"help": "the folder of the staging tables"},
     "warehouse": {"help": "the folder of the star tables"},
     "target": {"help": "the folder to write to"},
@@ -63,14 +71,19 @@ ARGUMENTS = {
     "--max-files": {"type": int, "help": "take at most this many files per micro-batch (not for star)"},
     "--file-rows": {"type": int, "default": maintenance.FILE_ROWS, "help": "rows per file (default: %(default)s)"},
     "--database": {"help": "also declare the tables, mart and views in this database of the catalog"},
+    "--layout": {"choices": LAYOUTS, "help": "whether inspections and citations get a folder per block of ids"},
+    "--buckets": {"type": int, "help": "also hash inspections and citations into this many buckets by their id"},
+    "--whole": {"action": "store_true", "help": "the source has all records of its downloads, so finish them too"},
+    "--from-start": {"action": "store_true", "help": "read all of staging again, not only what it has gained"},
+    "--requests": {"help": "the folder with voided_inspections.parquet (default: the warehouse)"},
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing its first rows"},
 }
 
 
 def init(spark: SparkSession, args: Namespace) -> None:
-    """Create the staging and star tables that are missing."""
+    """Create the staging and star tables that are missing, by default partitioned."""
     warehouse = Warehouse(spark, args.warehouse)
-    warehouse.create(WAREHOUSE_TABLES)
+    warehouse.create(WAREHOUSE_TABLES, _layout(args) or PARTITIONED)
     if args.database:
         marts.publish_catalog(warehouse, args.database)
 
@@ -91,12 +104,30 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 
 def load_downloads(spark: SparkSession, args: Namespace) -> None:
-    """Load the source's downloads one at a time, carrying on where an earlier run stopped."""
+    """Load a complete feed's downloads one at a time, carrying on where an earlier run stopped."""
     warehouse = Warehouse(spark, args.warehouse)
     downloads.load_downloads(Warehouse(spark, args.source).read(INSPECTION_FEED), warehouse)
     _show({"load history": downloads.load_history(warehouse).orderBy("batch_no", "table_name", ascending=False)})
 
 
+def land(spark: SparkSession, args: Namespace) -> None:
+    """Put the records of the source's feed into a landing folder, as parts of their downloads."""
+    inbox, records = Inbox(spark, args.inbox), Warehouse(spark, args.source).read(INSPECTION_FEED)
+    (inbox.deliver if args.whole else inbox.land)(records)
+
+
+def finish(spark: SparkSession, args: Namespace) -> None:
+    """Declare a download whole, provided that all its records have landed."""
+    Inbox(spark, args.inbox).finish({args.download: args.records})
+
+
+def load_finished(spark: SparkSession, args: Namespace) -> None:
+    """Load the landing folder's finished downloads that the star lacks, and show the state of all."""
+    inbox, warehouse = Inbox(spark, args.inbox), Warehouse(spark, args.warehouse)
+    downloads.load_finished(inbox, warehouse)
+    _show({"downloads": downloads.download_states(inbox, warehouse).orderBy("batch_no", ascending=False)})
+
+
 def stage(spark: SparkSession, args: Namespace) -> None:
     """First half of the staged route: append a feed's new inspections to the staging tables."""
     staging = Warehouse(spark, args.staging)
@@ -105,7 +136,8 @@ def stage(spark: SparkSession, args: Namespace) -> None:
 
 def build_star(spark: SparkSession, args: Namespace) -> None:
     """Second half of the staged route: insert the staging tables' new rows into the star."""
-    staged_route.build_star(Warehouse(spark, args.staging), Warehouse(spark, args.warehouse))
+    staging, warehouse = Warehouse(spark, args.staging), Warehouse(spark, args.warehouse)
+    staged_route.build_star(staging, warehouse, from_start=args.from_start)
 
 
 def refresh_marts(spark: SparkSession, args: Namespace) -> None:
@@ -171,9 +203,10 @@ def apply_corrections(spark: SparkSession, args: Namespace) -> None:
 
 
 def delete_voided(spark: SparkSession, args: Namespace) -> None:
-    """Write both fact tables without the inspections listed in the warehouse's voided_inspections."""
-    warehouse = Warehouse(spark, args.warehouse)
-    maintenance.delete_inspections(warehouse.read(VOIDED_INSPECTIONS), warehouse, Warehouse(spark, args.target))
+    """Delete the voided inspections and their citations, replacing only the files that hold them."""
+    requests = Warehouse(spark, args.requests or args.warehouse).read(VOIDED_INSPECTIONS)
+    done = maintenance.void_inspections(requests, Warehouse(spark, args.warehouse))
+    print(f"Deleted {done.inspections} inspections from {done.files} files.")
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -182,18 +215,22 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the warehouse's tables as few large files, sorted by key."""
+    """Rewrite the tables as few large files sorted by key, perhaps in another layout, and retire old marts."""
     warehouse = Warehouse(spark, args.warehouse)
-    maintenance.compact(warehouse, filter(warehouse.has, TABLE_SETS[args.tables]), args.file_rows)
+    maintenance.compact(warehouse, filter(warehouse.has, TABLE_SETS[args.tables]), args.file_rows, _layout(args))
+    marts.stored_mart(warehouse).retire()
 
 
 COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
-    init: ("warehouse", "--database"),
+    init: ("warehouse", "--database", "--layout", "--buckets"),
     direct: ("pages", "warehouse", "--as-of", "--limit", "--grammar"),
     load: ("feed", "warehouse", "--limit", "--grammar"),
     load_downloads: ("source", "warehouse"),
+    land: ("source", "inbox", "--whole"),
+    finish: ("inbox", "download", "records"),
+    load_finished: ("inbox", "warehouse"),
     stage: ("feed", "staging", "--limit"),
-    build_star: ("staging", "warehouse"),
+    build_star: ("staging", "warehouse", "--from-start"),
     refresh_marts: ("warehouse", "--as-of", "--database"),
     report: ("warehouse",),
     sql: ("warehouse", "statement", "--as-of", "--output"),
@@ -204,9 +241,9 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
     import_database: ("url", "warehouse", "--tables"),
     upsert_establishments: ("feed", "warehouse", "target", "--limit"),
     apply_corrections: ("feed", "warehouse", "--limit"),
-    delete_voided: ("warehouse", "target"),
+    delete_voided: ("warehouse", "--requests"),
     backfill: ("warehouse", "target"),
-    compact: ("warehouse", "--tables", "--file-rows"),
+    compact: ("warehouse", "--tables", "--file-rows", "--layout", "--buckets"),
 }
 
 
@@ -226,6 +263,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.run(build_session(), args)
 
 
+def _layout(args: Namespace) -> Layout | None:
+    if not args.layout and not args.buckets:
+        return None
+    return replace(LAYOUTS.get(args.layout, PARTITIONED), buckets=args.buckets)
+
+
 def _is_url(source: str) -> bool:
     return source.startswith(("http://", "https://"))
 

@@ -1,15 +1,19 @@
-"""Loads a feed one download at a time, keeping a log from which a stopped job carries on."""
+"""Loads a feed one whole download at a time, keeping a log from which a stopped job carries on.
+
+The best version of an inspection is chosen within its download, and a stored fact never changes. Part of a download
+would thus decide its facts for good, which is why a landing folder's downloads wait for their manifests.
+"""
 
 import logging
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from platewatch.files import Scratch
 from platewatch.jobs.loading import insert_batch, receive_downloads
 from platewatch.operators.batches import DOWNLOAD
-from platewatch.operators.relational import union_all
+from platewatch.operators.relational import no_rows, union_all
 from platewatch.rules import DEFAULT_RULES, Rules
 from platewatch.schemas import (
     BIGINT,
@@ -22,6 +26,7 @@ from platewatch.schemas import (
     Field,
     Table,
 )
+from platewatch.sources.inbox import Inbox
 from platewatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -32,31 +37,71 @@ _EVENT = (Field(DOWNLOAD, INT), Field("event", STRING), Field("records", BIGINT)
 LOAD_LOG = Table("load_log", (*_EVENT, *(Field(table.name, BIGINT) for table in STAR_TABLES)))
 # Parents go first. The tables of one step are written side by side.
 _WRITE_STEPS = (DIMENSIONS, (FACT_INSPECTIONS,), (FACT_VIOLATIONS,))
+# A backlog is taken in passes of this many downloads, each of which compares itself with the warehouse only once.
+PASS_DOWNLOADS = 64
+
+# Is told the download and the table after every write.
+Progress = Callable[[int, Table], None]
+
+
+def load_finished(
+    inbox: Inbox, warehouse: Warehouse, rules: Rules = DEFAULT_RULES, on_written: Progress = lambda *_: None
+) -> list[int]:
+    """Load, in ascending ``batch_no``, the downloads that have a manifest and are not loaded yet; return their numbers.
+
+    Only their files are opened. Any other download changes no table, and does not hold up later ones.
+    """
+    loaded = []
+    while manifests := _next_pass(inbox.manifests(), warehouse):
+        loaded += _load(inbox.records(manifests), manifests, warehouse, rules, on_written)
+    log.info("Loaded the downloads %s.", loaded)
+    return loaded
 
 
 def load_downloads(
-    feed: DataFrame,
-    warehouse: Warehouse,
-    rules: Rules = DEFAULT_RULES,
-    on_written: Callable[[int, Table], None] = lambda download, table: None,
+    feed: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RULES, on_written: Progress = lambda *_: None
 ) -> None:
-    """Load, in ascending ``batch_no``, every download that the log does not show as finished.
+    """Load, in ascending ``batch_no``, those downloads of a complete feed that are not loaded yet.
 
-    A finished download whose number of records has changed since, as when it was still landing, is loaded again.
-    The rows that each download adds are drafted for all of them in one pass, so a backlog compares itself with the
-    warehouse only once. ``on_written`` is told the download and the table after every write.
+    If a download has changed in size since its load began, the feed was not complete, and nothing more is loaded.
     """
-    records = _waiting_downloads(feed, warehouse)
-    if not records:
-        return
+    with Scratch(warehouse.spark, "sizes") as scratch:
+        sizes = scratch.keep(feed.groupBy(DOWNLOAD).agg(F.count("*").alias("records")))
+        changed = sizes.join(_logged(warehouse), DOWNLOAD).where(F.col("records") != F.col("logged_records")).first()
+        if changed:
+            raise ValueError(f"Download {changed[DOWNLOAD]} has changed. Deliver further records as a new download.")
+        while waiting := _next_pass(sizes, warehouse):
+            records = feed.where(F.col(DOWNLOAD).isin([download[DOWNLOAD] for download in waiting]))
+            _load(records, waiting, warehouse, rules, on_written)
 
+
+def download_states(inbox: Inbox, warehouse: Warehouse) -> DataFrame:
+    """Each download of the inbox with its ``records`` so far, and its ``state``: landing, finished, loading or loaded."""
+    finished = inbox.manifests().select(DOWNLOAD, "records")
+    landing = inbox.landed().join(finished, DOWNLOAD, "left_anti").groupBy(DOWNLOAD)
+    state = F.when(F.col("is_loaded"), "loaded").when(~F.col("is_loaded"), "loading").otherwise("finished")
+    whole = finished.join(_logged(warehouse), DOWNLOAD, "left").select(DOWNLOAD, "records", state.alias("state"))
+    return whole.union(landing.agg(F.count_distinct("record_no"), F.lit("landing")))
+
+
+def load_history(warehouse: Warehouse) -> DataFrame:
+    """For each finished download and table: the rows it added over all attempts, and the table's size afterwards."""
+    sizes = warehouse.read(LOAD_LOG).drop("records").unpivot([DOWNLOAD, "event"], None, "table_name", "size")
+    after = F.max(F.when(F.col("event") == FINISHED, F.col("size")))
+    loads = sizes.groupBy(DOWNLOAD, "table_name")
+    return loads.agg((after - F.min("size")).alias("rows_added"), after.alias("rows_after")).dropna()
+
+
+def _load(feed: DataFrame, downloads: list[Row], warehouse: Warehouse, rules: Rules, on_written: Progress) -> list[int]:
+    """The rows that each download adds are drafted for all of them at once, and then appended in turn."""
+    records = {download[DOWNLOAD]: download.records for download in downloads}
     waiting = sorted(records)
     with Scratch(warehouse.spark, "downloads") as scratch:
 
         def draft(table: Table, rows: DataFrame) -> DataFrame:
             return scratch.keep(rows.select(*table.columns, DOWNLOAD), DOWNLOAD)
 
-        batch, stock = receive_downloads(feed.where(F.col(DOWNLOAD).isin(waiting)), warehouse, scratch, rules)
+        batch, stock = receive_downloads(feed, warehouse, scratch, rules)
         drafts = insert_batch(batch, stock, draft)
         drafted = _rows_per_download(drafts)
 
@@ -70,27 +115,22 @@ def load_downloads(
                     sizes[table] += drafted.get((download, table.name), 0)
                     on_written(download, table)
             _log(warehouse, {FINISHED: download, STARTED: following}, records, sizes)
+    return waiting
 
 
-def load_history(warehouse: Warehouse) -> DataFrame:
-    """For each finished download and table: the rows it added over all attempts, and the table's size afterwards."""
-    sizes = warehouse.read(LOAD_LOG).drop("records").unpivot([DOWNLOAD, "event"], None, "table_name", "size")
-    after = F.max(F.when(F.col("event") == FINISHED, F.col("size")))
-    loads = sizes.groupBy(DOWNLOAD, "table_name")
-    return loads.agg((after - F.min("size")).alias("rows_added"), after.alias("rows_after")).dropna()
+def _logged(warehouse: Warehouse) -> DataFrame:
+    """Per download whose load has begun: whether it ``is_loaded``, and its ``logged_records``."""
+    events = warehouse.read(LOAD_LOG) if warehouse.has(LOAD_LOG) else no_rows(warehouse.spark, LOAD_LOG.schema)
+    is_loaded = F.bool_or(F.col("event") == FINISHED).alias("is_loaded")
+    return events.groupBy(DOWNLOAD).agg(is_loaded, F.max("records").alias("logged_records"))
 
 
-def _waiting_downloads(feed: DataFrame, warehouse: Warehouse) -> dict[int, int]:
-    """The number of records of each download that has not been loaded at its present size."""
-    warehouse.create([LOAD_LOG])
-    finished = warehouse.read(LOAD_LOG).where(F.col("event") == FINISHED)
-    loaded = finished.groupBy(DOWNLOAD).agg(F.collect_set("records").alias("loaded"))
-    offered = feed.groupBy(DOWNLOAD).count().join(loaded, DOWNLOAD, "left")
-    # One row per download, and each gets writes of its own.
-    waiting = offered.where(~F.coalesce(F.array_contains("loaded", F.col("count")), F.lit(False))).collect()
-    if changed := sorted(download for download, _, sizes in waiting if sizes):
-        log.warning("Downloads %s have changed since they were loaded. Their new inspections are added.", changed)
-    return {download: count for download, count, _ in waiting}
+def _next_pass(downloads: DataFrame, warehouse: Warehouse) -> list[Row]:
+    """The lowest ``downloads`` not loaded yet. An interrupted one goes first, or another could supply its citations."""
+    waiting = downloads.join(_logged(warehouse), DOWNLOAD, "left").where(~F.col("is_loaded").eqNullSafe(True))
+    taken = waiting.orderBy(F.asc_nulls_last("is_loaded"), DOWNLOAD).take(PASS_DOWNLOADS)
+    is_ascending = taken == sorted(taken, key=lambda download: download[DOWNLOAD])
+    return taken if is_ascending else taken[:1]
 
 
 def _rows_per_download(drafts: Mapping[Table, DataFrame]) -> dict[tuple[int, str], int]:

@@ -23,7 +23,7 @@ from platewatch.operators.citations import parse_citations
 from platewatch.operators.cleaning import DIMENSION_COLUMNS, clean_business, clean_inspections, clean_location
 from platewatch.operators.relational import highest_key, missing_from, spread, unseen, with_new_keys
 from platewatch.operators.screening import accepted, accepted_among, rejected
-from platewatch.operators.star import Star, resolve_keys
+from platewatch.operators.star import Star, resolve_keys, uncited_inspections
 from platewatch.rules import DEFAULT_RULES, Rules
 from platewatch.schemas import (
     FACT_INSPECTIONS,
@@ -121,12 +121,11 @@ def quarantine(feed: DataFrame, warehouse: Warehouse) -> None:
     """Set the records with a bad id or date aside, each once however often it is loaded."""
     rejects = rejected(feed).withColumn("record_no", F.col("record_no").cast("string"))
     # Separate feeds can reuse a record number, so a record is known only if all its fields agree too.
-    rejects = rejects.withColumn("fingerprint", fingerprint(*rejects.columns))
+    rejects = rejects.withColumn("fingerprint", fingerprint(*rejects.columns)).distinct()
     with Scratch(warehouse.spark, "rejects") as scratch:
         if warehouse.has(QUARANTINED_RECORDS):
             rejects = missing_from(warehouse.read(QUARANTINED_RECORDS), rejects, "fingerprint", scratch)
-        # Rejects are sparse, so each input split would otherwise leave a tiny file.
-        warehouse.append(QUARANTINED_RECORDS, rejects.hint("rebalance"))
+        warehouse.append(QUARANTINED_RECORDS, rejects)
 
 
 def insert_batch(batch: StarBatch, stock: Stock, store: Store | None = None) -> dict[Table, DataFrame]:
@@ -167,9 +166,9 @@ def append_missing_citations(
     feed: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RULES, grammar: Grammar = TAGGED
 ) -> DataFrame:
     """Add the feed's citations to stored inspections that have none yet, and return the added rows."""
+    warehouse.recover()
     star, scratch, key = warehouse.star(), Scratch(warehouse.spark, "citations"), FACT_VIOLATIONS.key
-    cited = star.violations.select("inspection_id").distinct()
-    uncited = star.facts.select("inspection_id").join(cited, "inspection_id", "left_anti")
+    uncited = uncited_inspections(star)
     citations = parse_citations(accepted_among(feed, uncited, scratch), ["inspection_id"], grammar, rules)
     added = with_new_keys(citations, key, highest_key(star.violations, key), scratch=scratch)
     warehouse.append(FACT_VIOLATIONS, added)

@@ -1,8 +1,8 @@
 """Jobs that change, remove or rearrange stored rows.
 
-Parquet cannot be edited in place, and a failed overwrite would lose a table that nothing can rebuild. So a job with
-a ``source`` and a ``target`` writes the tables it changes into a warehouse that must not have them yet. The others
-write each new version beside the old one, and switch once it is complete.
+Parquet cannot be edited in place, and a failed overwrite would lose a table that nothing can rebuild. So deletes and
+corrections replace just the files that they affect, and compaction a whole table, once the successors are complete.
+A job with a ``source`` and a ``target`` writes the tables it changes into a warehouse that must not have them yet.
 """
 
 import logging
@@ -21,11 +21,13 @@ from platewatch.operators import corrections, dimensions, history
 from platewatch.operators.citations import explode_citations
 from platewatch.operators.cleaning import clean_inspections
 from platewatch.operators.reconciliation import ignored_corrections
-from platewatch.operators.relational import unseen
+from platewatch.operators.relational import union_all, unseen
 from platewatch.operators.screening import typed
 from platewatch.rules import DEFAULT_RULES, Rules
-from platewatch.schemas import DIM_DATE, DIM_ESTABLISHMENT, FACT_INSPECTIONS, FACT_VIOLATIONS, Table
+from platewatch.schemas import DIM_DATE, DIM_ESTABLISHMENT, FACT_INSPECTIONS, FACT_VIOLATIONS, INSPECTION_TABLES, Table
 from platewatch.session import run_together
+from platewatch.sources.changes import Change
+from platewatch.sources.layout import ID, ID_BLOCK, Layout
 from platewatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -42,6 +44,13 @@ class Compaction(NamedTuple):
     rows_after: int
 
 
+class Voiding(NamedTuple):
+    """How many inspections a delete removed, and how many data files it replaced for that."""
+
+    inspections: int
+    files: int
+
+
 def upsert_establishments(
     feed: DataFrame, source: Warehouse, target: Warehouse, rules: Rules = DEFAULT_RULES
 ) -> None:
@@ -54,9 +63,21 @@ def upsert_establishments(
         _write_new_versions({DIM_ESTABLISHMENT: merged}, target)
 
 
-def delete_inspections(voided: DataFrame, source: Warehouse, target: Warehouse) -> None:
-    """Write both fact tables without the ``voided`` inspections and their citations."""
-    _write_new_versions(corrections.without_inspections(source.star(), voided), target)
+def void_inspections(requests: DataFrame, warehouse: Warehouse) -> Voiding:
+    """Delete the inspections that ``requests`` name by ``inspection_id``, and their citations, where they lie.
+
+    A request that is repeated, null or for an unknown inspection has no effect, not even on citations with that id.
+    A stopped job can be run again, and a finished one replaces no file the second time.
+    """
+    key = FACT_INSPECTIONS.key
+    with Scratch(warehouse.spark, "voided") as scratch, Change(warehouse) as change:
+        requested = requests.select(key).dropna().distinct()
+        ids = scratch.keep(warehouse.read_near(FACT_INSPECTIONS, requested).select(key).join(requested, key, "left_semi"))
+        if deleted := ids.count():
+            for table in (FACT_VIOLATIONS, FACT_INSPECTIONS):
+                change.rewrite(table, ids, partial(corrections.without_inspections, table, ids))
+    log.info("Deleted %d inspections, replacing these numbers of files: %s.", deleted, change.replaced)
+    return Voiding(deleted, sum(change.replaced.values()))
 
 
 def backfill_history(source: Warehouse, target: Warehouse) -> None:
@@ -67,46 +88,61 @@ def backfill_history(source: Warehouse, target: Warehouse) -> None:
 def apply_corrections(feed: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Give the stored inspections that the feed now reports differently its outcome, date and citations.
 
-    Returns their ids. The facts are written last, because a fact that agrees with the feed is what marks an
-    inspection as done. So a stopped job can be run again, and a finished one changes nothing the second time.
+    Returns their ids. Only the files that hold them are replaced, in one change to both fact tables. So a stopped job
+    can be run again, and a finished one changes nothing the second time.
     """
-    star, key = warehouse.star(), FACT_INSPECTIONS.key
-    differing = ignored_corrections(feed, star.facts, rules).select(key).distinct()
-    ids = Scratch(warehouse.spark, "corrected").keep(differing)
-    if ids.isEmpty():
-        return ids
+    key = FACT_INSPECTIONS.key
+    with Scratch(warehouse.spark, "corrections") as scratch, Change(warehouse) as change:
+        nearby = warehouse.read_near(FACT_INSPECTIONS, typed(feed).select(key).dropna())
+        ids = Scratch(warehouse.spark, "corrected").keep(ignored_corrections(feed, nearby, rules).select(key).distinct())
+        if ids.isEmpty():
+            return ids
 
-    with Scratch(warehouse.spark, "corrections") as scratch:
         versions = scratch.keep(typed(feed).join(ids, key, "left_semi").select("record_no"))
         reported = scratch.keep(clean_inspections(feed.join(versions, "record_no", "left_semi"), rules))
-        warehouse.append(DIM_DATE, unseen(dimensions.dates(reported), star.dates, DIM_DATE.identity))
+        warehouse.append(DIM_DATE, unseen(dimensions.dates(reported), warehouse.read(DIM_DATE), DIM_DATE.identity))
 
         citations = explode_citations(reported, [key], F.col("entries"), TAGGED, rules)
-        added = Stock(warehouse, [FACT_VIOLATIONS], scratch).numbered(FACT_VIOLATIONS, citations)
-        others = corrections.without_inspections(star, ids)[FACT_VIOLATIONS]
-        warehouse.replace(FACT_VIOLATIONS.name, added.to(FACT_VIOLATIONS.schema).unionByName(others))
-        warehouse.replace(FACT_INSPECTIONS.name, corrections.corrected_facts(star.facts, reported))
+        change.rewrite(FACT_VIOLATIONS, ids, partial(corrections.without_inspections, FACT_VIOLATIONS, ids))
+        change.insert(FACT_VIOLATIONS, Stock(warehouse, [FACT_VIOLATIONS], scratch).numbered(FACT_VIOLATIONS, citations))
+        change.rewrite(FACT_INSPECTIONS, ids, lambda facts: corrections.corrected_facts(facts, reported))
     return ids
 
 
-def compact(warehouse: Warehouse, tables: Iterable[Table], file_rows: int = FILE_ROWS) -> dict[str, Compaction]:
+def compact(
+    warehouse: Warehouse, tables: Iterable[Table], file_rows: int = FILE_ROWS, layout: Layout | None = None
+) -> dict[str, Compaction]:
     """Rewrite tables that many small loads have fragmented as files of about ``file_rows``, sorted by key.
 
-    Parquet has no indexes. With this layout, a lookup by key skips all files but one on their statistics. A table's
-    fragments are given up only after its new files have been counted.
+    Parquet has no indexes. Sorted like this, a lookup by key skips all files but one on their statistics. Tables of
+    inspections and citations keep their folders and buckets, or get those of ``layout``. A table's fragments are given
+    up only after its new files have been counted.
     """
-    done = run_together(warehouse.spark, {each.name: partial(_compact, warehouse, each, file_rows) for each in tables})
+    warehouse.recover()
+    steps = {table.name: partial(_compact, warehouse, table, file_rows, layout) for table in tables}
+    done = run_together(warehouse.spark, steps)
     log.info("Compacted %s.", done)
     return done
 
 
-def _compact(warehouse: Warehouse, table: Table, file_rows: int) -> Compaction:
+def partition_profile(warehouse: Warehouse, tables: Iterable[Table]) -> DataFrame:
+    """Per folder of partitioned tables, its rows and their lowest and highest id: what a lookup there has to read."""
+
+    def profile(table: Table) -> DataFrame:
+        rows = warehouse.layout(table).scan(warehouse.spark, table, warehouse.path(table.name))
+        folders = rows.groupBy(F.lit(table.name).alias("table_name"), ID_BLOCK)
+        return folders.agg(F.count("*").alias("row_count"), F.min(ID).alias("lowest_id"), F.max(ID).alias("highest_id"))
+
+    return union_all(map(profile, tables))
+
+
+def _compact(warehouse: Warehouse, table: Table, file_rows: int, layout: Layout | None) -> Compaction:
+    layout = layout if layout and table in INSPECTION_TABLES else warehouse.layout(table)
     fragments = warehouse.read(table)
     files_before, rows_before = len(fragments.inputFiles()), fragments.count()
-    ranges = max(math.ceil(rows_before / file_rows), 1)
     with warehouse.replacing(table.name) as draft:
-        fragments.repartitionByRange(ranges, table.key).sortWithinPartitions(table.key).write.parquet(draft)
-        written = warehouse.spark.read.schema(table.schema).parquet(draft)
+        layout.write_sorted(table, fragments, draft, parts=max(math.ceil(rows_before / file_rows), 1))
+        written = layout.scan(warehouse.spark, table, draft)
         result = Compaction(files_before, rows_before, len(written.inputFiles()), written.count())
         if result.rows_after != rows_before:
             raise RuntimeError(f"Compacting {table.name} changed its number of rows: {result}.")

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from platewatch.files import Scratch
 from platewatch.functions.grammars import DELIMITED
 from platewatch.jobs.loading import insert_batch, receive
+from platewatch.jobs.staging_progress import StagingProgress
 from platewatch.jobs.stock import Stock
 from platewatch.operators.audits import count_rows
 from platewatch.operators.batches import staged_batch
 from platewatch.operators.citations import parse_citations
 from platewatch.operators.relational import missing_from, spread
+from platewatch.operators.salting import salted_join
 from platewatch.operators.screening import accepted
-from platewatch.operators.staging import citations_of, conform_fields, conform_inspections, stage_fields
+from platewatch.operators.staging import conform_inspections, stage_fields
 from platewatch.rules import DEFAULT_RULES, Rules
 from platewatch.schemas import (
     BIGINT,
@@ -54,20 +56,26 @@ def stage_feed(feed: DataFrame, staging: Warehouse, rules: Rules = DEFAULT_RULES
     return _report_sizes(staging, STAGING_TABLES)
 
 
-def build_star(staging: Warehouse, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> dict[str, int]:
-    """Insert whatever the staging tables hold and the star lacks. Returns the six star tables' row counts.
+def build_star(
+    staging: Warehouse, warehouse: Warehouse, rules: Rules = DEFAULT_RULES, from_start: bool = False
+) -> dict[str, int]:
+    """Insert what staging has gained since the last run and the star lacks. Returns the six star tables' row counts.
 
-    Only new inspections have their citations counted. Of the others, just the dimensions' columns are read.
+    Staged files are read once, unless ``from_start`` or the star has no facts. A citation whose inspection has no fact
+    waits for one, by either route. Late citations are stored if their inspection has none, but change no fact's counts.
     """
-    staged, violations = spread(staging.read(RAW_INSPECTIONS), "inspection_id"), staging.read(RAW_VIOLATIONS)
+    key = FACT_INSPECTIONS.key
     with Scratch(warehouse.spark, "batch") as scratch:
         stock = Stock(warehouse, STAR_TABLES, scratch)
-        new, counted = staged, violations
+        progress = StagingProgress(staging, warehouse, from_start or not stock.size(FACT_INSPECTIONS))
+        citations = progress.citations.dropna(subset=key)
+        inspections = scratch.keep(conform_inspections(spread(progress.inspections, key), citations, rules))
+        parents = inspections.select(key)
         if stock.size(FACT_INSPECTIONS):
-            new = scratch.keep(stock.not_in(FACT_INSPECTIONS, staged))
-            counted = citations_of(violations, new)
-        inspections = scratch.keep(conform_inspections(new, counted, rules))
-        insert_batch(staged_batch(conform_fields(staged, rules), inspections, violations, rules), stock)
+            others = scratch.keep(citations.select(key).distinct().join(parents, key, "left_anti"))
+            parents = parents.union(scratch.keep(stock.among(FACT_INSPECTIONS, others)))
+        insert_batch(staged_batch(inspections, citations, parents, rules), stock)
+        progress.commit(waiting=salted_join(citations, parents, [key], "left_anti", RAW_VIOLATIONS.key))
     return _report_sizes(warehouse, STAR_TABLES)
 
 

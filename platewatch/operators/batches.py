@@ -74,14 +74,13 @@ def successive_batches(inspections: DataFrame, scratch: Scratch, rules: Rules =
 
 
 def staged_batch(
-    conformed: DataFrame, inspections: DataFrame, violations: DataFrame, rules: Rules = DEFAULT_RULES
+    inspections: DataFrame, violations: DataFrame, cited: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> StarBatch:
-    """The staged route's batch: dimensions and citations of all ``conformed`` rows, and facts of ``inspections``."""
+    """The staged route's batch: conformed ``inspections``, and the staged ``violations`` of the ids in ``cited``."""
     candidates = {
-        DIM_DATE: dimensions.dates(conformed),
-        DIM_FACILITY_TYPE: dimensions.facility_types(conformed, rules),
-        DIM_GEOGRAPHY: dimensions.geographies(conformed, dimensions.lowest_id_wins(), rules),
-        DIM_ESTABLISHMENT: dimensions.first_seen_establishments(conformed),
+        DIM_DATE: dimensions.dates(inspections),
+        DIM_FACILITY_TYPE: dimensions.facility_types(inspections, rules),
+        DIM_GEOGRAPHY: dimensions.geographies(inspections, dimensions.lowest_id_wins(), rules),
+        DIM_ESTABLISHMENT: dimensions.first_seen_establishments(inspections),
     }
-    cited = conformed.select("inspection_id")
     return StarBatch(candidates, inspections, cited, partial(conform_violations, violations))

@@ -97,6 +97,12 @@ def resolve_keys(inspections: DataFrame, star: Star, like: DataFrame | None = No
     return facts.withColumns(unfilled)
 
 
+def uncited_inspections(star: Star) -> DataFrame:
+    """The ids of the facts that have no stored citation."""
+    cited = star.violations.select("inspection_id").distinct()
+    return star.facts.select("inspection_id").join(cited, "inspection_id", "left_anti")
+
+
 def with_stored_citations(facts: DataFrame, star: Star) -> DataFrame:
     """Add each fact's number of stored citations and their summed weight."""
     cited = star.violations.groupBy("inspection_id").agg(

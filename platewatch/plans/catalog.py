@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewatch.plans import feed, ingest, insights, loads, quality, reports, risk, staging, streams
+from platewatch.plans import feed, ingest, insights, loads, quality, reports, risk, serving, staging, storage, streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -14,7 +14,7 @@ def named_queries() -> dict[str, Query]:
     """Every public function of the query modules, by name."""
     return {
         name: function
-        for module in (ingest, feed, staging, loads, risk, reports, quality, insights, streams)
+        for module in (ingest, feed, staging, loads, storage, risk, reports, serving, quality, insights, streams)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -1,13 +1,14 @@
 """How the named queries open their folder of tables."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.operators.relational import spread
 from platewatch.operators.star import Star
-from platewatch.schemas import FEED_PAGES, INSPECTION_FEED, Table
+from platewatch.schemas import FEED_PAGES, INSPECTION_FEED, INSPECTION_TABLES, Table
+from platewatch.sources.layout import FLAT, Layout
 from platewatch.sources.warehouse import Warehouse
 
 # Fixed default days for reports on recency, so that results can be reproduced: one for the stored warehouse and
@@ -41,8 +42,10 @@ def read_star(spark: SparkSession, data_dir: str) -> Star:
     return Warehouse(spark, data_dir).star()
 
 
-def writable_copy(spark: SparkSession, data_dir: str, tables: Iterable[Table]) -> Warehouse:
-    """A sandbox holding copies of some of the folder's tables."""
+def writable_copy(spark: SparkSession, data_dir: str, tables: Sequence[Table], layout: Layout = FLAT) -> Warehouse:
+    """A sandbox holding copies of some of the folder's tables, those of inspections and citations in ``layout``."""
     copy = Warehouse.sandbox(spark)
+    if layout != FLAT:
+        copy.create(set(tables) & set(INSPECTION_TABLES), layout)
     copy.copy_from(Warehouse(spark, data_dir), tables)
     return copy

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewatch.jobs import direct_route, downloads, loading, maintenance, marts, staged_route
+from platewatch.jobs.staging_progress import StagingProgress
 from platewatch.operators import corrections, reports
 from platewatch.operators.history import HISTORY_COLUMNS
 from platewatch.operators.previews import citations_per_inspection
 from platewatch.operators.relational import union_all
 from platewatch.operators.star import flatten, with_stored_citations
-from platewatch.plans.inputs import FEED_AS_OF, WAREHOUSE_AS_OF, read_feed, read_responses, writable_copy
+from platewatch.plans.inputs import FEED_AS_OF, WAREHOUSE_AS_OF, read_feed, read_responses, read_table, writable_copy
 from platewatch.schemas import (
     DIM_DATE,
     DIM_ESTABLISHMENT,
@@ -30,6 +31,7 @@ from platewatch.schemas import (
     Table,
 )
 from platewatch.sources.jdbc import Database
+from platewatch.sources.layout import PARTITIONED
 from platewatch.sources.warehouse import Warehouse
 
 
@@ -112,6 +114,13 @@ def staged_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten(warehouse.star())
 
 
+def waiting_citations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry staging into a copy of the warehouse, and return the citations that are left waiting for an inspection."""
+    staging, warehouse = Warehouse(spark, data_dir), writable_copy(spark, data_dir, STAR_TABLES, PARTITIONED)
+    staged_route.build_star(staging, warehouse)
+    return StagingProgress(staging, warehouse).waiting()
+
+
 def staged_route_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the whole feed through new staging tables into a new star, and return one row per inspection."""
     warehouse = Warehouse.sandbox(spark)
@@ -159,10 +168,10 @@ def upsert_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows left in both fact tables once the voided inspections and their citations are deleted."""
-    source, target = Warehouse(spark, data_dir), Warehouse.sandbox(spark)
-    maintenance.delete_inspections(source.read(VOIDED_INSPECTIONS), source, target)
+    warehouse = writable_copy(spark, data_dir, FACT_TABLES, PARTITIONED)
+    maintenance.void_inspections(read_table(spark, data_dir, VOIDED_INSPECTIONS), warehouse)
     return union_all(
-        target.read(table).select(
+        warehouse.read(table).select(
             F.lit(table.name).alias("table_name"), F.col(table.key).alias("row_id"), "inspection_id"
         )
         for table in FACT_TABLES
@@ -171,7 +180,7 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_feed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the facts after the feed's corrections, each with its date, a mark if corrected, and its citations."""
-    warehouse = writable_copy(spark, data_dir, (DIM_DATE, *FACT_TABLES))
+    warehouse = writable_copy(spark, data_dir, (DIM_DATE, *FACT_TABLES), PARTITIONED)
     corrected = maintenance.apply_corrections(read_feed(spark, data_dir), warehouse)
     star = warehouse.star()
     dated = star.facts.join(star.dates.select("date_key", "full_date"), "date_key", "left")
@@ -185,8 +194,8 @@ def relational_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     source, database = Warehouse(spark, data_dir), Database.from_session(spark)
     marts.export_mart(source, database)
     remaining = writable_copy(spark, data_dir, DIMENSIONS)
-    kept = corrections.without_inspections(source.star(), source.read(VOIDED_INSPECTIONS))
-    remaining.append(FACT_INSPECTIONS, kept[FACT_INSPECTIONS])
+    voided = source.read(VOIDED_INSPECTIONS).select("inspection_id").distinct()
+    remaining.append(FACT_INSPECTIONS, corrections.without_inspections(FACT_INSPECTIONS, voided, source.star().facts))
     return database.read(marts.export_mart(remaining, database))
 
 

@@ -154,6 +154,11 @@ LEFT JOIN (
 ) USING (inspection_id)
 """
 
+WAITING_CITATIONS = """
+FROM raw_violations ANTI JOIN raw_inspections USING (inspection_id) ANTI JOIN fact_inspections USING (inspection_id)
+WHERE inspection_id IS NOT NULL
+"""
+
 STAGED_ROUTE_END_TO_END = f"""
 WITH raw_inspections AS MATERIALIZED ({feed_sql.STAGE_INSPECTIONS}), raw_violations AS MATERIALIZED ({_STAGED_PIECES})
 FROM ({STAGED_STAR_BUILD})

@@ -71,8 +71,11 @@ SELECT establishment_key, license_number, dba_name, aka_name, risk_level, max(st
 FROM ({INSPECTION_HISTORY}) GROUP BY ALL
 """
 
-_OVERDUE = f"""
-SELECT *, (DATE '2023-01-01' - most_recent_inspection_date)::INT AS days_since_last_inspection,
+
+def overdue(as_of: str) -> str:
+    """The open establishments with their waits up to that day."""
+    return f"""
+SELECT *, (DATE '{as_of}' - most_recent_inspection_date)::INT AS days_since_last_inspection,
     CASE lower(risk_level) WHEN 'medium' THEN 730 WHEN 'low' THEN 1095 ELSE 365 END AS inspection_mandate_days,
     CASE WHEN days_since_last_inspection <= inspection_mandate_days THEN 'Up to Date'
          WHEN lower(risk_level) = 'high' THEN 'CRITICAL OVERDUE'
@@ -82,6 +85,9 @@ SELECT *, (DATE '2023-01-01' - most_recent_inspection_date)::INT AS days_since_l
 FROM ({LATEST_VISIT}) WHERE lower(most_recent_result) NOT IN ('out of business', 'business not located')
 """
 
+
+_OVERDUE = overdue("2023-01-01")
+
 OVERDUE_INSPECTIONS = f"SELECT * EXCLUDE (establishment_key) FROM ({_OVERDUE})"
 
 OVERDUE_BREAKDOWN = f"SELECT overdue_status, count(*) AS total_establishments FROM ({_OVERDUE}) GROUP BY ALL"

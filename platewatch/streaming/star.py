@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from platewatch.files import Scratch
+from platewatch.jobs.downloads import load_finished
 from platewatch.jobs.loading import insert_batch, receive_downloads
 from platewatch.operators.relational import in_ranges_of, missing_from, union_all
 from platewatch.rules import DEFAULT_RULES, Rules
-from platewatch.schemas import BIGINT, FACT_INSPECTIONS, INSPECTION_FEED, INT, STAR_TABLES, Field, Table
+from platewatch.schemas import BIGINT, DOWNLOAD_MANIFESTS, FACT_INSPECTIONS, INSPECTION_FEED, INT, STAR_TABLES, Field, Table
+from platewatch.sources.inbox import Inbox
 from platewatch.sources.warehouse import Warehouse
 from platewatch.streaming.job import StreamJob
 
@@ -47,3 +49,22 @@ class StarLoad(StreamJob):
     def sources(self) -> DataFrame:
         """The download that supplied each fact loaded by this job."""
         return self._output.read(FACT_SOURCES)
+
+
+class FinishedDownloads(StreamJob):
+    """Loads an inbox's downloads as their manifests appear, however their records were split on the way in.
+
+    The warehouse's log tells what is loaded, so this stream and the batch job can take over from each other.
+    """
+
+    name = "finished_downloads"
+    follows = DOWNLOAD_MANIFESTS
+
+    def __init__(self, inbox: Inbox, output: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
+        super().__init__(output)
+        self._inbox = inbox
+        self._rules = rules
+        inbox.folder.create([DOWNLOAD_MANIFESTS])
+
+    def write_batch(self, manifests: DataFrame, batch_id: int) -> None:
+        load_finished(self._inbox, self._output, self._rules)

@@ -1,7 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
+import os
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from importlib import import_module
 from pathlib import Path
@@ -84,6 +86,34 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in rows.select(*columns).orderBy(*columns).collect()]
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def stored_bytes(warehouse: Warehouse, *tables: Table) -> dict[Path, bytes]:
+    """The content of each data file of the tables."""
+    folders = (Path(warehouse.path(table.name)) for table in tables)
+    return {file: file.read_bytes() for folder in folders for file in folder.rglob("[!._]*.parquet")}
+
+
+@contextmanager
+def unreadable(data_files: Iterable[Path]) -> Iterator[None]:
+    """Blank files for the length of a ``with`` block, so that any job which opens one fails. Size and time stay."""
+    saved = {file: (file.read_bytes(), file.stat()) for file in data_files}
+    assert saved
+
+    def overwrite(blank: bool) -> None:
+        for file, (content, status) in saved.items():
+            file.write_bytes(bytes(len(content)) if blank else content)
+            os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+    overwrite(blank=True)
+    try:
+        yield
+    finally:
+        overwrite(blank=False)
+
+
 def cross_check_of(query: Query) -> str | None:
     """The DuckDB statement that gives a named query's whole result, if there is one."""
     return getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)

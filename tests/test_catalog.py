@@ -1,15 +1,20 @@
 """The published views equal the reports they are named for, are seen by other sessions, and follow later loads."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from platewatch.jobs import marts
 from platewatch.jobs.loading import load_feed
+from platewatch.jobs.maintenance import compact, void_inspections
 from platewatch.operators.management import report_views
-from platewatch.plans.reports import lasting_report_catalog
+from platewatch.plans.serving import lasting_report_catalog
+from platewatch.schemas import DIM_DATE, FACT_INSPECTIONS, FACT_TABLES, STAR_TABLES
+from platewatch.sources.layout import FLAT, PARTITIONED
+from platewatch.sources.snapshots import Snapshots
 from platewatch.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, feed_of
+from tests.support import assert_same_rows, feed_of, tuples, unreadable
 
 
 def test_each_view_has_the_rows_and_types_of_its_report(spark, data_dir):
@@ -37,3 +42,57 @@ def test_a_load_shows_in_every_view_but_not_in_the_stored_mart(spark, data_root)
     totals = {(row.object_name, row.moment): row.control_total for row in rows}
     assert len(totals) == 16
     assert {name for name, _ in totals if totals[name, "before"] == totals[name, "after"]} == {marts.RISK_MART}
+
+
+def test_a_client_that_stays_connected_sees_every_finished_change(spark, warehouse):
+    warehouse.create(STAR_TABLES, PARTITIONED)
+    warehouse.register("served", [DIM_DATE])
+    marts.publish_catalog(warehouse, "served")
+    client, visits = spark.newSession(), [{"inspection_id": number, "violations": "3. SINKS"} for number in "12"]
+
+    def seen():
+        names = ("fact_inspections", "fact_violations", marts.RISK_MART)
+        return tuple([number for (number,) in tuples(client.table(f"served.{name}"), "inspection_id")] for name in names)
+
+    assert seen() == ([], [], [])
+    load_feed(feed_of(spark, visits[0]), warehouse)
+    marts.refresh_marts(warehouse)
+    assert seen() == ([1], [1], [1])
+    load_feed(feed_of(spark, visits[1]), warehouse)
+    assert seen() == ([1, 2], [1, 2], [1])
+    void_inspections(spark.range(1, 2).toDF("inspection_id"), warehouse)
+    compact(warehouse, FACT_TABLES, layout=FLAT)
+    assert seen() == ([2], [2], [1])
+    marts.refresh_marts(warehouse)
+    marts.publish_catalog(warehouse, "served")
+    assert seen() == ([2], [2], [2])
+    assert client.table("served.fact_inspections").columns == FACT_INSPECTIONS.columns
+
+
+def test_a_query_that_began_on_one_version_ends_on_it_and_scans_no_other(spark, warehouse):
+    table = Snapshots(warehouse, "numbers")
+    table.publish(spark.range(1))
+    begun = spark.sql(table.query())
+    for start in (2, 5):
+        table.publish(spark.range(start, 7))
+    assert tuples(begun) == [(0,)]
+    with unreadable(Path(warehouse.location).glob("numbers.snapshots/rows/snapshot=2/*.parquet")):
+        assert tuples(spark.sql(table.query())) == [(5,), (6,)]
+
+
+def test_a_version_counts_only_once_it_is_published(spark, warehouse):
+    table = Snapshots(warehouse, "numbers")
+    table.publish(spark.range(1))
+    with pytest.raises(Exception, match="broken"):
+        table.publish(spark.range(9).where("raise_error('broken') IS NULL"))
+    # As a job leaves it that dies between its last row and its marker.
+    spark.range(9).write.parquet(f"{warehouse.location}/numbers.snapshots/rows/snapshot=2")
+    assert tuples(table.read()) == tuples(spark.sql(table.query())) == [(0,)]
+
+    table.publish(spark.range(3, 4))
+    assert table.versions() == [1, 3] and tuples(table.read(1)) == [(0,)]
+    table.retire(keep=1)
+    assert tuples(spark.sql(table.query())) == [(3,)]
+    assert len(list(Path(warehouse.location).glob("_retired/*/snapshot=*"))) == 2
+    with pytest.raises(FileNotFoundError):
+        table.read(1)

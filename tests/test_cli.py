@@ -8,9 +8,17 @@ import pytest
 
 from platewatch import cli
 from platewatch.jobs.loading import load_feed
-from platewatch.plans import reports_sql, streams_sql
-from platewatch.schemas import FACT_INSPECTIONS, INSPECTION_FEED, RAW_INSPECTIONS, STAGING_TABLES
+from platewatch.plans import loads_sql, reports_sql, streams_sql
+from platewatch.schemas import (
+    FACT_INSPECTIONS,
+    FACT_TABLES,
+    FACT_VIOLATIONS,
+    INSPECTION_FEED,
+    RAW_INSPECTIONS,
+    STAGING_TABLES,
+)
 from platewatch.sources.jdbc import Database
+from platewatch.sources.layout import PARTITIONED, Layout
 from platewatch.sources.warehouse import Warehouse
 from platewatch.streaming.monthly import MonthlyFailures
 from tests.support import assert_same_rows, feed_of, run_sql, tuples
@@ -56,6 +64,29 @@ def test_a_stream_can_take_its_files_a_few_at_a_time(spark, warehouse, tmp_path,
     assert_same_rows(MonthlyFailures(warehouse).months(), run_sql(streams_sql.STREAM_MONTHLY_FAILURES, hostile_dir))
 
 
+def test_a_download_is_landed_finished_and_loaded(spark, warehouse, tmp_path, capsys):
+    source, inbox = Warehouse(spark, tmp_path / "source"), str(tmp_path / "inbox")
+    source.append(INSPECTION_FEED, feed_of(spark, {"inspection_id": "1"}, {"inspection_id": "2"}))
+    cli.main(["land", source.location, inbox])
+    cli.main(["load-finished", inbox, warehouse.location])
+    assert "landing" in capsys.readouterr().out
+    cli.main(["finish", inbox, "1", "2"])
+    cli.main(["stream", "downloads", inbox, warehouse.location])
+    assert tuples(warehouse.read(FACT_INSPECTIONS), "inspection_id") == [(1,), (2,)]
+
+
+def test_a_warehouse_is_laid_out_anew_and_voided_in_place(spark, warehouse, hostile_dir):
+    cli.main(["init", warehouse.location])
+    assert warehouse.layout(FACT_VIOLATIONS) == PARTITIONED
+    warehouse.copy_from(Warehouse(spark, hostile_dir), FACT_TABLES)
+    cli.main(["compact", warehouse.location, "--tables", "star", "--layout", "flat", "--buckets", "3"])
+    cli.main(["delete-voided", warehouse.location, "--requests", hostile_dir])
+
+    assert warehouse.layout(FACT_VIOLATIONS) == Layout(buckets=3)
+    left = f"SELECT row_id AS violation_id FROM ({loads_sql.CASCADE_DELETE}) WHERE table_name = 'fact_violations'"
+    assert_same_rows(warehouse.read(FACT_VIOLATIONS).select("violation_id"), run_sql(left, hostile_dir))
+
+
 def test_named_query_can_be_written_out(spark, hostile_dir, tmp_path):
     cli.main(["query", "monthly_trend", hostile_dir, "--output", str(tmp_path / "trend")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "trend")), run_sql(reports_sql.MONTHLY_TREND, hostile_dir))
@@ -78,7 +109,6 @@ def test_named_queries_count_waits_up_to_today_unless_given_a_day(spark, warehou
     [
         (["load"], "fact_violations"),
         (["backfill"], "fact_inspections"),
-        (["delete-voided"], "fact_violations"),
         (["stream", "alerts"], "chronic_alerts"),
     ],
     ids=lambda value: value[0] if isinstance(value, list) else "",

@@ -138,12 +138,12 @@ def test_finished_downloads_are_not_loaded_again(spark, warehouse):
     assert tuples(facts, "batch_no", "rows_added", "rows_after") == [(1, 1, 1), (4, 1, 2)]
 
 
-def test_a_download_that_grows_after_its_load_is_loaded_again(spark, warehouse, caplog):
-    records = [{**SHOP, "inspection_id": number} for number in "12"]
-    for landed in (records[:1], records):
-        downloads.load_downloads(feed_of(spark, *landed), warehouse)
-    assert tuples(warehouse.read(FACT_INSPECTIONS), "inspection_id") == [(1,), (2,)]
-    assert "Downloads [1] have changed" in caplog.text
+def test_a_download_that_grows_after_its_load_is_refused_instead_of_mixing_versions(spark, warehouse):
+    passed = {**SHOP, "inspection_id": "7", "results": "Pass"}
+    downloads.load_downloads(feed_of(spark, passed), warehouse)
+    with pytest.raises(ValueError, match="Download 1 has changed"):
+        downloads.load_downloads(feed_of(spark, passed, {**passed, "violations": "3. SINKS"}), warehouse)
+    assert tuples(flatten(warehouse.star()), "results", "total_violations_count", "stored_violations") == [("Pass", 0, 0)]
 
 
 def test_a_backlog_with_outages_ends_like_its_downloads_loaded_one_by_one(spark, tmp_path, hostile_dir):
@@ -212,7 +212,8 @@ def test_maintenance_changes_nothing_the_second_time(spark, tmp_path, hostile_di
     given, once, twice = (Warehouse(spark, folder) for folder in (hostile_dir, tmp_path / "once", tmp_path / "twice"))
     for source, target in ((given, once), (once, twice)):
         maintenance.upsert_establishments(given.read(INSPECTION_FEED), source, target)
-        maintenance.delete_inspections(given.read(VOIDED_INSPECTIONS), source, target)
+        target.copy_from(source, FACT_TABLES)
+        maintenance.void_inspections(given.read(VOIDED_INSPECTIONS), target)
 
     actions = establishment_actions(once.read(DIM_ESTABLISHMENT), twice.read(DIM_ESTABLISHMENT))
     assert set(tuples(actions, "action")) == {("unchanged",)}

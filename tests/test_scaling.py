@@ -15,7 +15,7 @@ from platewatch.operators.salting import equi_join, salted_join
 from platewatch.operators.sequences import Lag, look_back
 from platewatch.plans import feed, ingest, insights, loads, quality, reports, risk, streams
 from platewatch.session import SEGMENT_ROWS, settings
-from tests.support import assert_same_rows, cross_check_of, run_sql, tuples
+from tests.support import assert_same_rows, cross_check_of, plan_of, run_sql, tuples
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": False}
@@ -25,10 +25,6 @@ def name_of(value):
     return getattr(value, "__name__", "")
 
 
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize(("segment_rows", "partitions"), [(1, 8), (2, 8), (40, 2), (40, 4), (40, 8), (40, 16)])
 def test_cut_groups_give_the_same_result_as_a_loop(spark, segment_rows, partitions):
     dice = random.Random(segment_rows)
