@@ -11,7 +11,7 @@ from platewatch.operators.star import Star
 from platewatch.schemas import BIGINT, FACT_INSPECTIONS, STRING, Field, Table
 from platewatch.sources.warehouse import Warehouse
 from platewatch.streaming.job import StreamJob
-from platewatch.streaming.tables import RangedTable, id_range, upsert_once
+from platewatch.streaming.tables import ChangeLog
 
 _PROFILE = """
     establishment_key bigint, total_inspections bigint, total_failures bigint, most_recent_inspection_date date,
@@ -32,29 +32,26 @@ CHRONIC_ALERTS = Table(
 
 
 class EstablishmentRisk(StreamJob):
-    """Merges each micro-batch into the stored profiles of the establishments it touches.
+    """Merges each micro-batch into the profiles of the establishments it touches, and stores only those.
 
     ``star`` supplies the dimensions, which stand still while the stream runs.
     """
 
-    name = "establishment_risk"
+    name = "establishment_profiles"
     follows = FACT_INSPECTIONS
 
     def __init__(self, star: Star, output: Warehouse) -> None:
         super().__init__(output)
         self._star = star
-        key = "establishment_key"
-        self._profiles = RangedTable(output, "establishment_risk", _PROFILE, [key], id_range(key))
+        self._profiles = ChangeLog(output, self.name, _PROFILE, "establishment_key")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.select("inspection_id", "date_key", "establishment_key", "results", "is_failure")
 
     def write_batch(self, facts: DataFrame, batch_id: int) -> None:
-        def merge() -> None:
-            profiles = risk_profiles(with_dates(facts, self._star), self._profiles.read(matching=facts))
-            self._profiles.prepare(of_known_establishments(profiles, self._star))
-
-        upsert_once(self._output, self.name, batch_id, [self._profiles], merge)
+        self._profiles.fold(before=batch_id)
+        profiles = risk_profiles(with_dates(facts, self._star), self._profiles.read(matching=facts, before=batch_id))
+        self._profiles.changes.write(of_known_establishments(profiles, self._star), batch_id)
 
     def profiles(self) -> DataFrame:
         """The current profile of every establishment that has had a visit."""

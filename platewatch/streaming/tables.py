@@ -1,4 +1,4 @@
-"""The two kinds of table that streams write. In both, a replayed micro-batch has the effect of running once."""
+"""The kinds of table that streams write. In each, a replayed micro-batch has the effect of running once."""
 
 from collections.abc import Callable, Sequence
 
@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from platewatch import files
-from platewatch.operators.relational import no_rows, unseen
+from platewatch.operators.relational import keep_first, no_rows, unseen
+from platewatch.session import input_bytes
+from platewatch.sources.snapshots import Snapshots
 from platewatch.sources.warehouse import Warehouse
 
 # A folder of a table that is partitioned by id holds up to 2**20 consecutive ids.
 _ID_RANGE_BITS = 20
 _FOLDER_PREFIX = "batch_id="
+# So many micro-batches of changes are always folded. Fewer are not worth it below that size.
+_FOLDED_BATCHES, _FOLDED_BYTES = 256, 2**20
 
 
 class BatchLog:
@@ -21,6 +25,7 @@ class BatchLog:
     def __init__(self, output: Warehouse, name: str, schema: str) -> None:
         self._spark = output.spark
         self._path = output.path(name)
+        self._retired = f"{output.location}/_retired/{name}"
         self._columns = StructType.fromDDL(schema).names
         self._schema = StructType.fromDDL(f"{schema}, batch_id bigint")
 
@@ -30,15 +35,59 @@ class BatchLog:
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
-        folders = [f"{self._path}/{folder}" for folder in files.finished_folders(self._spark, self._path)]
-        if not folders:
+        if not (folders := list(map(self._folder, self.batches()))):
             return no_rows(self._spark, self._schema)
         return self._spark.read.schema(self._schema).option("basePath", self._path).parquet(*folders)
 
+    def batches(self) -> list[int]:
+        """The ids of the finished batches."""
+        return [int(name.removeprefix(_FOLDER_PREFIX)) for name in files.finished_folders(self._spark, self._path)]
+
+    def retire(self, batch_id: int) -> None:
+        """Set a batch's rows aside in ``_retired``."""
+        files.move(self._spark, self._folder(batch_id), f"{self._retired}/{_FOLDER_PREFIX}{batch_id}")
+
     def _folder(self, batch_id: int) -> str:
         return f"{self._path}/{_FOLDER_PREFIX}{batch_id}"
 
 
+class ChangeLog:
+    """One row per ``key``, for keys so scattered that every batch touches every range: it stores just its changes.
+
+    These are folded into a snapshot when they have grown as large as the last one, so that a changed row is written
+    only a few times in all.
+    """
+
+    def __init__(self, output: Warehouse, name: str, schema: str, key: str) -> None:
+        self.changes = BatchLog(output, f"{name}_changes", schema)
+        self._folded = Snapshots(output, name)
+        self._key = key
+
+    def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
+        """The latest rows; only of the keys found in ``matching``, and only as they were ``before`` that batch."""
+        return self._latest(matching, before).drop("batch_id")
+
+    def fold(self, before: int) -> None:
+        """Fold the changes if that is due. Only batches ``before`` the running one are sure not to be replayed."""
+        settled = [batch_id for batch_id in self.changes.batches() if batch_id < before]
+        due_bytes = max(input_bytes(self._folded.read()), _FOLDED_BYTES) if self._folded.versions() else 0
+        if settled and (len(settled) >= _FOLDED_BATCHES or input_bytes(self.changes.read()) >= due_bytes):
+            self._folded.publish(self._latest(None, before))
+            self._folded.retire()
+            for batch_id in settled:
+                self.changes.retire(batch_id)
+
+    def _latest(self, matching: DataFrame | None, before: int | None) -> DataFrame:
+        versions = self.changes.read()
+        if self._folded.versions():
+            versions = versions.unionByName(self._folded.read(schema=versions.schema))
+        if before is not None:
+            versions = versions.where(F.col("batch_id") < before)
+        if matching is not None:
+            versions = versions.join(matching.select(self._key).distinct(), self._key, "left_semi")
+        return keep_first(versions, [self._key], [F.desc("batch_id")])
+
+
 def id_range(key: str) -> Column:
     """The ``key_range`` of a bigint key. New ids lie close together, so they touch few ranges."""
     return F.shiftright(key, _ID_RANGE_BITS)

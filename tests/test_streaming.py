@@ -93,6 +93,20 @@ def test_establishment_risk(inbox, warehouse, hostile_dir, star):
     assert_same_rows(job.profiles(), run_sql(streams_sql.STREAM_ESTABLISHMENT_RISK, hostile_dir))
 
 
+def test_a_small_micro_batch_writes_only_the_profiles_that_it_changes(warehouse, hostile_dir, star):
+    def stored_rows():
+        return sum(pq.read_metadata(file).num_rows for file in Path(warehouse.location).rglob("part-*.parquet"))
+
+    job, is_busy = EstablishmentRisk(star, warehouse), "establishment_key <=> 1"
+    job.write_batch(star.facts.where(f"NOT {is_busy}"), 0)
+    job.write_batch(star.facts.where(f"{is_busy} AND inspection_id > 700"), 1)
+    before = stored_rows()
+    for _ in range(2):
+        job.write_batch(star.facts.where(f"{is_busy} AND inspection_id <= 700"), 2)
+        assert stored_rows() == before + 1
+    assert_same_rows(job.profiles(), run_sql(streams_sql.STREAM_ESTABLISHMENT_RISK, hostile_dir))
+
+
 def test_zip_hotspots(inbox, warehouse, hostile_dir, star):
     portions = shuffled_portions(hostile_dir, FACT_INSPECTIONS)
     job = run_with_restarts(lambda: ZipHotspots(star, warehouse), inbox, FACT_INSPECTIONS, portions)
