@@ -24,8 +24,12 @@ BLOCKS = SPACED_BLOCKS | frozenset(
 # These start a line too, but may stand inside a paragraph.
 OWN_LINE = BLOCKS | TABLE_PARTS | {"option", "optgroup", "textarea"}
 
+# Their end tags take effect even inside a block that was opened after them.
+FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+
 # An end tag, written or implied, does not reach beyond these.
 SCOPE = CELLS | {"table", "caption", "template", "object", "button"}
+INLINE_SCOPE = SCOPE | BLOCKS
 TABLE_SCOPE = frozenset({"table", "template"})
 
 # For a start tag: the open elements that it ends, and those beyond which it does not look for them.
@@ -37,7 +41,7 @@ IMPLIED_ENDS = {
     "optgroup": ({"option", "optgroup"}, {"select"}),
     "rt": ({"rt", "rp"}, {"ruby"}),
     "rp": ({"rt", "rp"}, {"ruby"}),
-    "a": ({"a"}, SCOPE | BLOCKS),
+    "a": ({"a"}, INLINE_SCOPE),
 }
 # For a part of a table: the elements that may hold it. Whatever else is open inside the nearest of them ends.
 TABLE_PARENTS = {

@@ -14,7 +14,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """Per row of ``pages``: ``page_id``, and the ``title`` and all visible ``text`` of its ``html``.
 
     Navigation and footers are visible, and so are kept. A page without a title has a null one; a null or empty page
-    has an empty text. Markup of any depth and damage is read, and repeated rows each get their text.
+    has an empty text. Markup of any depth and damage is read, and repeated rows each get their text. A page is
+    rendered whole by one task, in memory that grows in proportion to its length.
     """
     sources = pages.select("page_id", F.col("html").alias("text"))
     return scan_texts(sources, "title string, text string", lambda: partial(map, title_and_text))

@@ -5,12 +5,13 @@ from collections.abc import Iterator
 
 from platewatch.llm.markup import elements
 from platewatch.llm.markup.styles import Style, Styles
-from platewatch.llm.markup.tables import Cell, aligned
+from platewatch.llm.markup.tables import GAP, Cell, aligned
 from platewatch.llm.markup.tree import Element, Page
 
 BULLET, INDENT = "- ", "  "
-# Lists, quotations and tables nested deeper than this keep their text, as plain blocks.
-MAX_NESTING = 32
+# Boxes deeper than this are not padded any further, or the blanks could outgrow the page without bound. Their items
+# keep their markers, and their cells their rows.
+PADDED_DEPTH = 32
 
 _COLLAPSIBLE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
@@ -21,8 +22,8 @@ Steps = Iterator["Steps"]
 
 def render(page: Page) -> str:
     """All visible text of a page. Blocks start lines; paragraphs, headings, lists and tables stand apart."""
-    flow = _Flow()
-    pending = [_Layout(Styles(page.style_sheets)).children(page.root, Style(), flow)]
+    flow, styles = _Flow(), Styles(page.style_sheets)
+    pending = [_Layout(styles).children(page.root, styles.of_page(), flow)]
     while pending:
         if (inner := next(pending[-1], None)) is None:
             pending.pop()
@@ -40,6 +41,8 @@ class _Flow:
         # The next number of each open list, None for bullets; and the rows of each open table.
         self.counters: list[int | None] = [None]
         self.tables: list[list[list[Cell]]] = []
+        # What the next line with any text starts with.
+        self.markers: list[str] = []
         self._lines: list[str] = []
         self._pieces: list[str] = []
         self._empty_lines = 0
@@ -57,6 +60,14 @@ class _Flow:
         if text:
             self._pieces.append(text)
 
+    def leave_gap(self) -> None:
+        if self._pieces:
+            self._pieces[-1] = self._pieces[-1].rstrip(" ") + " " * GAP
+
+    def end_table(self) -> None:
+        self.separate(0)
+        self.add_lines(aligned(self.tables.pop()))
+
     def break_line(self) -> None:
         if not self._end_line():
             self._empty_lines += 1
@@ -79,7 +90,9 @@ class _Flow:
     def _end_line(self) -> bool:
         line = "".join(self._pieces).replace("\xa0", " ").rstrip()
         self._pieces.clear()
-        self.add_lines([line] if line else [])
+        if line:
+            self.add_lines(["".join(self.markers) + line])
+            self.markers.clear()
         return bool(line)
 
 
@@ -88,63 +101,75 @@ class _Layout:
         self._styles = styles
 
     def children(self, parent: Element, style: Style, flow: _Flow) -> Steps:
-        for child in _shown_children(parent):
-            if isinstance(child, str):
+        """Rows and cells that follow each other outside any table imply one."""
+        is_implied = False
+        for child, own in self._styles.of_children(parent, style):
+            is_text = isinstance(child, str)
+            is_tabular = not child.strip() if is_text else own.block in elements.TABLE_PARTS
+            if is_implied and not is_tabular:
+                flow.end_table()
+                is_implied = False
+            elif is_tabular and not is_text and not flow.tables:
+                flow.tables.append([[]])
+                is_implied = True
+
+            if is_text:
                 flow.write(child if style.visible else " ", style.preformatted and style.visible)
-            elif own := self._styles.of(child, style):
-                if child.tag == "br":
-                    flow.break_line()
-                else:
-                    yield self._block(child, own, flow) if own.is_block else self.children(child, own, flow)
+            elif child.tag == "br":
+                flow.break_line()
+            elif own.block in elements.CELLS:
+                yield self._cell(child, own, flow)
+            else:
+                yield self._block(child, own, flow) if own.block else self.children(child, own, flow)
+        if is_implied:
+            flow.end_table()
 
     def _block(self, element: Element, style: Style, flow: _Flow) -> Steps:
-        tag = element.tag
-        margin = int(tag in elements.SPACED_BLOCKS and not (flow.is_item and tag in elements.LISTS))
+        tag = style.block
+        margin = int(element.tag in elements.SPACED_BLOCKS and not (flow.is_item and tag in elements.LISTS))
         flow.separate(margin)
-        if flow.nesting >= MAX_NESTING:
-            yield self.children(element, style, flow)
-        elif tag in elements.LISTS:
+        if tag in elements.LISTS:
             flow.counters.append(_number(element, "start", 1) if tag == "ol" else None)
             yield self.children(element, style, flow)
             flow.counters.pop()
         elif tag in ("li", "dd", "blockquote"):
             yield self._indented(element, style, flow, _marker(element, flow) if tag == "li" else INDENT)
         elif tag == "table":
-            yield self._table(element, style, flow)
-        elif flow.tables and tag in elements.CELLS:
-            yield self._cell(element, style, flow)
+            # The caption, and text that has strayed between the cells, come out above the grid.
+            flow.tables.append([[]])
+            yield self.children(element, style, flow)
+            flow.end_table()
         else:
-            if flow.tables and tag == "tr":
+            if tag == "tr":
                 flow.tables[-1].append([])
             yield self.children(element, style, flow)
         flow.separate(margin)
 
     def _indented(self, element: Element, style: Style, flow: _Flow, marker: str) -> Steps:
+        if flow.nesting >= PADDED_DEPTH:
+            flow.markers.append(marker.lstrip())
+            yield self.children(element, style, flow)
+            flow.separate(0)
+            del flow.markers[-1:]
+            return
         box = _Flow(flow.nesting + 1, is_item=element.tag == "li")
         yield self.children(element, style, box)
         lines, hanging = box.finish(), " " * len(marker)
         flow.add_lines([line and (hanging if number else marker) + line for number, line in enumerate(lines)])
 
-    def _table(self, element: Element, style: Style, flow: _Flow) -> Steps:
-        """The caption, and text that has strayed between the cells, come out above the grid."""
-        flow.tables.append([[]])
-        yield self.children(element, style, flow)
-        flow.separate(0)
-        flow.add_lines(aligned(flow.tables.pop()))
-
     def _cell(self, element: Element, style: Style, flow: _Flow) -> Steps:
+        if flow.nesting >= PADDED_DEPTH:
+            flow.leave_gap()
+            yield self.children(element, style, flow)
+            flow.leave_gap()
+            return
         box = _Flow(flow.nesting + 1)
         yield self.children(element, style, box)
         spans = (max(_number(element, name, 1), 1) for name in ("colspan", "rowspan"))
+        flow.separate(0)
         flow.tables[-1][-1].append(Cell(box.finish(), *spans))
 
 
-def _shown_children(parent: Element) -> list[Element | str]:
-    if parent.tag == "details" and "open" not in parent.attributes:
-        return [child for child in parent.children if isinstance(child, Element) and child.tag == "summary"][:1]
-    return parent.children
-
-
 def _marker(item: Element, flow: _Flow) -> str:
     if flow.counters[-1] is None:
         return BULLET

@@ -1,76 +1,138 @@
 """Decides what is visible: from an element's kind, its attributes, its inline style and the page's style sheets."""
 
 import re
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 from platewatch.llm.markup import elements
+from platewatch.llm.markup.selectors import Matcher, Matches, Surroundings, parse_selectors
 from platewatch.llm.markup.tree import Element
 
+# Pages are shown as on a screen of this many pixels, with the usual size of letters.
+SCREEN_WIDTH, EM_PIXELS = 1_280, 16
+
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space|opacity)\s*+:\s*+([\w.-]++)\s*+(!\s*important)?")
-_SIMPLE_SELECTOR = re.compile(r"[\w-]*+(?:[.#][\w-]++)?")
-_BLOCK_DISPLAYS = frozenset({"block", "flex", "grid", "flow-root", "list-item", "table", "table-row"})
-_INLINE_SPECIFICITY = 1_000
+_WIDTH = re.compile(r"\(\s*(min|max)-width\s*:\s*([0-9]{1,9}(?:\.[0-9]{1,9})?)(px|r?em|)\s*\)")
+_HIDING = {"display": ("none",), "visibility": ("hidden", "collapse"), "opacity": ("0", "0.0")}
+_BLOCK_DISPLAYS = frozenset({"block", "flex", "grid", "flow-root", "list-item"})
+# The tag that an element is laid out as, by its display.
+_TABLE_DISPLAYS = {
+    "table": "table",
+    "inline-table": "table",
+    "table-caption": "caption",
+    "table-header-group": "thead",
+    "table-row-group": "tbody",
+    "table-footer-group": "tfoot",
+    "table-row": "tr",
+    "table-cell": "td",
+}
+_INLINE_SPECIFICITY = 2**30
 
 
 class Style(NamedTuple):
-    """How an element is shown. Its children inherit ``visible`` and ``preformatted``, but may overrule them."""
+    """How an element is shown: as the block that the tag ``block`` makes, or within the line.
+
+    Its children inherit ``visible`` and ``preformatted``, but may overrule them. The first of them finds ``inside``.
+    """
 
+    inside: Surroundings
     visible: bool = True
     preformatted: bool = False
-    is_block: bool = False
+    block: str | None = None
 
 
 class Styles:
-    """The rules of a page that select by tag, class or id. Longer selectors and conditional rules are passed over."""
+    """The rules of a page that apply on a screen. A rule with an unknown condition may show text, but hides none."""
 
     def __init__(self, sheets: Iterable[str]) -> None:
-        self._declarations = defaultdict(list)
-        for number, (selectors, body) in enumerate(rule for sheet in sheets for rule in _top_level_rules(sheet)):
+        self._matcher, self._declarations = Matcher(), {}
+        for number, (selectors, body) in enumerate(rule for sheet in sheets for rule in _screen_rules(sheet)):
             declared = _declared(body)
-            for selector in map(str.strip, selectors.split(",")):
-                if declared and _SIMPLE_SELECTOR.fullmatch(selector):
-                    specificity = 100 * ("#" in selector) + 10 * ("." in selector) + selector[:1].isalpha()
-                    self._declarations[selector] += [(urgent, specificity, number, *rest) for urgent, *rest in declared]
-
-    def of(self, element: Element, parent: Style) -> Style | None:
-        """The style of an element, or None if neither it nor anything in it is shown."""
-        tag, attributes = element.tag, element.attributes
-        if tag in elements.UNRENDERED or "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
-            return None
-        values = self._cascade(element) if self._declarations or "style" in attributes else {}
-        display, visibility, spacing = values.get("display"), values.get("visibility"), values.get("white-space")
-        if display == "none" or values.get("opacity") in ("0", "0.0"):
-            return None
-        return Style(
-            visible=visibility == "visible" or (parent.visible and visibility not in ("hidden", "collapse")),
-            preformatted=spacing.startswith("pre") if spacing else parent.preformatted or tag in elements.PREFORMATTED,
-            is_block=display in _BLOCK_DISPLAYS if display and tag != "table" else tag in elements.OWN_LINE,
-        )
-
-    def _cascade(self, element: Element) -> dict[str, str]:
-        attributes = element.attributes
-        marks = [f"#{attributes.get('id', '')}", *(f".{name}" for name in attributes.get("class", "").split())]
-        selectors = [element.tag, *marks, *(element.tag + mark for mark in marks)]
-        found = [declaration for selector in selectors for declaration in self._declarations.get(selector, ())]
-        found += [(urgent, _INLINE_SPECIFICITY, 0, *rest) for urgent, *rest in _declared(attributes.get("style", ""))]
+            for selector in parse_selectors(selectors) if declared else ():
+                self._declarations[self._matcher.add(selector)] = [
+                    (urgent, selector.specificity, number, place, name, value)
+                    for urgent, place, name, value in declared
+                    if selector.is_exact or value not in _HIDING.get(name, ())
+                ]
+
+    def of_page(self) -> Style:
+        """Everything lies in ``html`` and ``body``, whether or not their tags are written."""
+        around = Surroundings()
+        for tag in ("html", "body"):
+            around = around.inside(self._matcher.matches(Element(tag), around))
+        return Style(around)
+
+    def of_children(self, parent: Element, style: Style) -> Iterator[tuple[Element | str, Style]]:
+        """The texts and elements in ``parent`` with their styles, but for elements of which nothing is shown."""
+        around, children = style.inside, parent.children
+        if parent.tag == "details" and "open" not in parent.attributes:
+            children = [child for child in children if isinstance(child, Element) and child.tag == "summary"][:1]
+        for child in children:
+            if isinstance(child, str):
+                yield child, style
+                continue
+            matches = self._matcher.matches(child, around)
+            if own := _styled(child, self._cascade(child, matches), style, around.inside(matches)):
+                yield child, own
+            around = around.after(matches)
+
+    def _cascade(self, element: Element, matches: Matches) -> dict[str, str]:
+        found = [declaration for number in matches for declaration in self._declarations.get(number, ())]
+        if inline := element.attributes.get("style"):
+            found += [(urgent, _INLINE_SPECIFICITY, 0, *rest) for urgent, *rest in _declared(inline)]
         return {name: value for *_, name, value in sorted(found)}
 
 
+def _styled(element: Element, values: dict[str, str], parent: Style, inside: Surroundings) -> Style | None:
+    tag, attributes = element.tag, element.attributes
+    is_hidden = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
+    display = values.get("display", "none" if is_hidden else None)
+    if tag in elements.UNRENDERED or display == "none" or values.get("opacity") in _HIDING["opacity"]:
+        return None
+    visibility, spacing = values.get("visibility"), values.get("white-space")
+    is_block = display in _BLOCK_DISPLAYS if display and tag != "table" else tag in elements.OWN_LINE
+    return Style(
+        inside,
+        visible=visibility == "visible" or (parent.visible and visibility not in _HIDING["visibility"]),
+        preformatted=spacing.startswith("pre") if spacing else parent.preformatted or tag in elements.PREFORMATTED,
+        block=_TABLE_DISPLAYS.get(display, tag if is_block else None),
+    )
+
+
 def _declared(body: str) -> list[tuple[bool, int, str, str]]:
     """Whether it is important, its place, its property and its value, for each declaration that matters here."""
     found = _DECLARATION.findall(body.lower())
     return [(bool(important), place, name, value) for place, (name, value, important) in enumerate(found)]
 
 
-def _top_level_rules(sheet: str) -> Iterator[tuple[str, str]]:
+def _screen_rules(sheet: str) -> Iterator[tuple[str, str]]:
+    """The selectors and the body of each rule that stands at the top, or in conditions that a screen meets."""
     parts = re.split(r"([{}])", _COMMENT.sub("", sheet))
-    depth, selectors = 0, ""
+    # Of each open block, its heading and whether the rules in it apply.
+    blocks = [("", True)]
     for text, brace in zip(parts[::2], parts[1::2], strict=False):
-        if brace == "{" and depth == 0:
-            selectors = text.rpartition(";")[2].strip()
-        elif brace == "}" and depth == 1 and not selectors.startswith("@"):
-            yield selectors, text
-        depth = depth + 1 if brace == "{" else max(depth - 1, 0)
+        if brace == "{":
+            heading = text.rpartition(";")[2].strip()
+            blocks.append((heading, blocks[-1][1] and _admits(heading.lower())))
+        elif len(blocks) > 1:
+            heading, _ = blocks.pop()
+            if blocks[-1][1] and not heading.startswith("@"):
+                yield heading, text
+
+
+def _admits(heading: str) -> bool:
+    if heading.startswith("@media"):
+        return any(map(_suits_screen, heading.removeprefix("@media").split(",")))
+    return heading.startswith(("@layer", "@supports")) and not heading.startswith("@supports not")
+
+
+def _suits_screen(query: str) -> bool:
+    def holds(condition: str) -> bool:
+        if not (width := _WIDTH.fullmatch(condition)):
+            return condition in ("", "all", "screen")
+        pixels = float(width[2]) * (EM_PIXELS if width[3].endswith("em") else 1)
+        return pixels <= SCREEN_WIDTH if width[1] == "min" else pixels >= SCREEN_WIDTH
+
+    query = " ".join(query.split()).removeprefix("only ")
+    return all(map(holds, query.removeprefix("not ").split(" and "))) != query.startswith("not ")

@@ -1,15 +1,19 @@
 """Sets table cells side by side in aligned columns."""
 
+import re
 import unicodedata
-from collections import Counter
-from itertools import accumulate
+from bisect import bisect_left
+from collections.abc import Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 GAP = 2
-# A longer cell keeps all its text, but does not make the other rows pad their cells to its width.
-MAX_COLUMN_WIDTH = 60
-# Cells that start further to the right just follow each other, which bounds the padding of a line.
-MAX_TABLE_WIDTH = 400
+# A longer cell is wrapped within its column, unless no column follows it.
+COLUMN_WIDTH = 60
+# Columns that would start further to the right go on in a new band of lines, from the left edge.
+PAGE_WIDTH = 400
+
+_WORD = re.compile(" *+[^ ]++")
 
 
 class Cell(NamedTuple):
@@ -20,28 +24,22 @@ class Cell(NamedTuple):
     rows: int
 
 
+class _Start(NamedTuple):
+    band: int
+    offset: int
+
+
 def aligned(rows: list[list[Cell]]) -> list[str]:
-    """The lines of a table."""
-    placed = _placed(rows)
-    widths = Counter()
-    for column, cell in sorted((entry for row in placed for entry in row), key=lambda entry: entry[1].columns):
-        if cell.lines and column < MAX_TABLE_WIDTH:
-            covered = range(column, min(column + cell.columns, MAX_TABLE_WIDTH))
-            needed = min(max(map(display_width, cell.lines)), MAX_COLUMN_WIDTH) + GAP
-            widths[covered[-1]] += max(needed - sum(widths[each] for each in covered), 0)
-    starts = [0, *accumulate(widths[column] for column in range(max(widths, default=0)))]
-
-    lines = []
+    """The lines of a table. Every line of every cell starts exactly where its column does."""
+    placed = [[(column, cell) for column, cell in row if cell.lines] for row in _placed(rows)]
+    starts = _column_starts([entry for row in placed for entry in row])
+    last, lines = max(starts, default=0), []
     for row in placed:
-        height = max((len(cell.lines) for _, cell in row), default=0)
-        parts, filled = [[] for _ in range(height)], [0] * height
-        for column, cell in row:
-            start = min(starts[min(column, len(starts) - 1)], MAX_TABLE_WIDTH)
-            for number, text in enumerate(cell.lines):
-                padding = max(start - filled[number], GAP if filled[number] else 0)
-                parts[number].append(" " * padding + text)
-                filled[number] += padding + display_width(text)
-        lines += ["".join(line).rstrip() for line in parts]
+        for _, band in groupby(row, key=lambda entry: starts[entry[0]].band):
+            lines += _side_by_side(
+                (starts[column].offset, _wrapped(cell.lines) if column + cell.columns <= last else cell.lines)
+                for column, cell in band
+            )
     return lines
 
 
@@ -52,16 +50,55 @@ def display_width(text: str) -> int:
     return sum(1 + (unicodedata.east_asian_width(char) in "WF") for char in text if not unicodedata.combining(char))
 
 
-def _placed(rows: list[list[Cell]]) -> list[list[tuple[int, Cell]]]:
+def _placed(rows: list[list[Cell]]) -> Iterator[list[tuple[int, Cell]]]:
     """Each cell with its first column, which lies beyond those that cells of earlier rows reach down into."""
-    placed, free_from = [], {}
+    reaches = {}
     for number, row in enumerate(rows):
         column, entries = 0, []
         for cell in row:
-            while free_from.get(column, 0) > number:
-                column += 1
+            while column in reaches and reaches[column][0] > number:
+                column = reaches[column][1]
             entries.append((column, cell))
-            free_from |= dict.fromkeys(range(column, min(column + cell.columns, MAX_TABLE_WIDTH)), number + cell.rows)
+            reaches[column] = number + cell.rows, column + cell.columns
             column += cell.columns
-        placed.append(entries)
-    return placed
+        yield entries
+
+
+def _column_starts(cells: list[tuple[int, Cell]]) -> dict[int, _Start]:
+    columns = sorted({column for column, _ in cells})
+    starts = [_Start(0, 0)] * (len(columns) + 1)
+    for column, cell in sorted(cells, key=lambda entry: entry[0]):
+        own, following = bisect_left(columns, column), bisect_left(columns, column + cell.columns)
+        band, offset = starts[own] = max(starts[max(own - 1, 0) : own + 1])
+        offset += min(max(map(display_width, cell.lines)), COLUMN_WIDTH) + GAP
+        starts[following] = max(starts[following], _Start(band, offset) if offset <= PAGE_WIDTH else _Start(band + 1, 0))
+    return dict(zip(columns, starts, strict=False))
+
+
+def _wrapped(lines: list[str]) -> Iterator[str]:
+    """Break lines between words. A word that is wider than a column stays whole."""
+    for line in lines:
+        if display_width(line) <= COLUMN_WIDTH:
+            yield line
+            continue
+        piece = ""
+        for word in _WORD.findall(line):
+            if piece and display_width(piece + word) > COLUMN_WIDTH:
+                yield piece
+                piece, word = "", word.lstrip(" ")
+            piece += word
+        yield piece
+
+
+def _side_by_side(cells: Iterator[tuple[int, Iterator[str]]]) -> list[str]:
+    """Where a wide word reaches into the next column, the rest of that line moves one line down."""
+    levels = []
+    for offset, lines in cells:
+        for number, text in enumerate(lines):
+            if number == len(levels):
+                levels.append([""])
+            level = levels[number]
+            if text and level[-1] and display_width(level[-1]) + GAP > offset:
+                level.append("")
+            level[-1] += text and " " * (offset - display_width(level[-1])) + text
+    return [line for level in levels for line in level]

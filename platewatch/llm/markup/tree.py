@@ -5,6 +5,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from platewatch.llm.markup import elements
 
@@ -19,6 +20,8 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in elements.RAW_TEXT}
 # Python refuses to read numbers of thousands of digits, and eight are beyond Unicode already.
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+# Browsers too give up on a misplaced end tag after this many levels.
+_LIFTED_LEVELS = 8
 
 
 @dataclass
@@ -101,8 +104,7 @@ class _Builder:
         self.current.children.append(element)
         is_empty = closes_itself and (tag in elements.FOREIGN or self._nearest(elements.FOREIGN))
         if tag not in elements.VOID and not is_empty:
-            self._depths[tag].append(len(self._stack))
-            self._stack.append(element)
+            self._open(element)
 
     def end(self, tag: str) -> None:
         if tag in ("body", "html"):
@@ -115,6 +117,9 @@ class _Builder:
             self._close_nearest({tag}, ())
         elif tag == "table" or tag in elements.TABLE_PARTS:
             self._close_nearest({tag}, elements.TABLE_SCOPE)
+        elif tag not in elements.INLINE_SCOPE:
+            if not self._close_nearest({tag}, elements.INLINE_SCOPE) and tag in elements.FORMATTING:
+                self._lift_blocks(self._nearest({tag}))
         elif not self._close_nearest(elements.HEADINGS if tag in elements.HEADINGS else {tag}, elements.SCOPE):
             if tag == "p":
                 self.current.children.append(Element(tag))
@@ -128,12 +133,29 @@ class _Builder:
 
     def raw_text(self, text: str) -> None:
         tag = self.current.tag
-        if tag == "style" and self.current.attributes.get("media", "all") in ("all", "screen"):
-            self.page.style_sheets.append(text)
+        if tag == "style":
+            self.page.style_sheets.append(f"@media {self.current.attributes.get('media', 'all')} {{{text}}}")
         elif tag == "title" and self.page.title is None and not self._nearest(elements.FOREIGN):
             self.page.title = " ".join(_decoded(text).split())
         self.text(_decoded(text) if tag == "textarea" else text)
 
+    def _open(self, element: Element) -> None:
+        self._depths[element.tag].append(len(self._stack))
+        self._stack.append(element)
+
+    def _lift_blocks(self, depth: int) -> None:
+        """End a formatting element around open blocks. They move out of it, and a copy takes their content so far."""
+        if depth <= self._nearest(elements.SCOPE) or len(self._stack) - depth > _LIFTED_LEVELS + 1:
+            return
+        opened = self._stack[depth:]
+        self._close_from(depth)
+        for parent, block in pairwise(opened):
+            if block.tag in elements.BLOCKS:
+                holder = parent.children[0] if parent.tag in elements.BLOCKS else parent
+                self.current.children.append(holder.children.pop())
+                block.children = [Element(opened[0].tag, opened[0].attributes, block.children)]
+                self._open(block)
+
     def _nearest(self, tags: Iterable[str]) -> int:
         """The depth of the innermost open element among ``tags``, or 0."""
         return max((depths[-1] for tag in tags if (depths := self._depths.get(tag))), default=0)

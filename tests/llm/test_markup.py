@@ -1,3 +1,6 @@
+import random
+import re
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -28,6 +31,8 @@ def outline(element):
         ("<dl><dt>1<dd>2<dt>3</dl>", "dl(dt(1)dd(2)dt(3))"),
         ("<div><table><td>1</div>2</table>", "div(table(tbody(tr(td(12)))))"),
         ("<h1>1</h2>2</span>", "h1(1)2"),
+        ("<span><div>1</span>2</div>", "span(div(12))"),
+        ("<b>1<div>2<p>3</b>4</div>5", "b(1)div(b(2)p(b(3)4))5"),
     ],
 )
 def test_omitted_tags_are_implied(source, tree):
@@ -56,6 +61,20 @@ def test_omitted_tags_are_implied(source, tree):
          "<u class='w x'>x</u><u id=y>y</u><b>a</b><i class=x>b</i>", "a\nb"),
         ("<li style='display:inline'>a <li style='display:inline'>b<svg><path/><title>x</title></svg>", "a b"),
         ("a<!-- never closed", "a"),
+        ("<style>.tab{display:none} .tab.active{display:block}</style><p class=tab>x<p class='tab active'>a", "a"),
+        ("<style>#main .panel{display:block} .panel{display:none}</style>"
+         "<p class=panel>x<div id=main><div><p class=panel>a", "a"),
+        ("<style>p{display:none} @media screen{p{display:block}}</style><p>a", "a"),
+        ("<style>@media (max-width:40em){b{display:none}} @media only screen and (min-width:700px){i{display:none}}"
+         "</style><style media=print>b{display:none}</style><b>a</b><i>x</i>", "a"),
+        ("<style>body .nav .ad,[type^=ad]{display:none}</style><b type=ads>x</b><i class=ad>a</i>"
+         "<p class=nav><i class=ad>y", "a"),
+        ("<style>p{display:none} p:nth-child(2){display:block} b:has(u),b:hover{display:none}</style><p><b>a", "a"),
+        ("<div style=display:table-cell>aa</div> <div style=display:table-cell>bb</div>cc", "aa  bb\ncc"),
+        ("<style>p{display:table-row} i{display:table-cell}</style><p><i>a</i><i>b</i><p><i>cc</i><i>d",
+         "a   b\ncc  d"),
+        ("<span><div hidden>x</span>y</div>a", "a"),
+        ("<a hidden><div>x</a>a</div>b", "a\nb"),
     ],
 )
 def test_pages_are_laid_out_as_they_look(source, text):
@@ -74,6 +93,79 @@ def test_endless_nesting_keeps_all_text(piece):
     assert text_of("<table>" + piece * 10_000 + "&#" + "1" * 9_000).count("x") == 10_000
 
 
+def test_every_cell_starts_at_its_column_however_long_or_many_the_cells():
+    dice = random.Random(1)
+    fillers = ["", " word" * 3, " word" * 40, "-" * 150]
+    rows = ("".join(f"<td>c{column}c{dice.choice(fillers)}" for column in range(30)) for _ in range(8))
+    source = "<table><tr>" + "<tr>".join(rows)
+    text = text_of(source)
+    starts = [(found[0], found.start()) for line in text.split("\n") for found in re.finditer("c[0-9]+c", line)]
+    assert len(starts) == 8 * 30 and len(set(starts)) == 30
+    assert sorted(text.split()) == sorted(re.sub("<.*?>", " ", source).split())
+
+
+def test_markers_and_rows_survive_at_any_depth():
+    lines = text_of("<ol><li>x" * 100 + "<li>y<table><tr><td>a<td>b<tr><td>c<td>d").split("\n")
+    assert [line.strip() for line in lines if line] == ["1. x"] * 100 + ["2. y", "a  b", "c  d"]
+
+
+def random_page(dice):
+    """Nodes as (tag, classes, parent, earlier siblings), each of which holds its number as a word; and the markup."""
+    nodes = []
+
+    def grow(parent, depth):
+        siblings, markup = [], ""
+        for _ in range(dice.randint(1, 3) if depth < 4 else 0):
+            tag, classes, number = dice.choice(["div", "span"]), dice.sample("abc", dice.randint(0, 2)), len(nodes)
+            nodes.append((tag, classes, parent, siblings))
+            siblings = [*siblings, nodes[-1]]
+            markup += f"<{tag} class='{' '.join(classes)}'> {number} {grow(nodes[-1], depth + 1)}</{tag}>"
+        return markup
+
+    return nodes, grow(None, 0)
+
+
+def lineage(node):
+    return [node, *lineage(node[2])] if node else []
+
+
+def selects(steps, node):
+    """Match from right to left, trying every ancestor and sibling."""
+    tag, classes, parent, siblings = node
+    traits = {tag, *(f".{name}" if name in classes else f":not(.{name})" for name in "abc")}
+    if not traits.issuperset(steps[-1]):
+        return False
+    related = {" ": lineage(parent), ">": lineage(parent)[:1], "~": siblings, "+": siblings[-1:]}
+    return len(steps) == 1 or any(selects(steps[:-2], other) for other in related[steps[-2]])
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_random_pages_show_the_words_that_a_naive_cascade_shows(seed):
+    dice = random.Random(seed)
+    compounds = [["div"], ["span"], [".a"], [".b"], [".a", ".c"], ["span", ".c"], ["div", ":not(.b)"]]
+    rules = [
+        (
+            [dice.choice(" >~+" if place % 2 else compounds) for place in range(dice.choice([1, 3, 3, 5]))],
+            dice.choice(["none", "block", "inline"]),
+            dice.choice(["", "", "", "!important"]),
+        )
+        for _ in range(12)
+    ]
+
+    def display(node):
+        def weight(steps):
+            simple = [part for compound in steps[::2] for part in compound]
+            return sum(not part.isalpha() for part in simple), sum(part.isalpha() for part in simple)
+
+        applying = [(flag, weight(steps), n, shown) for n, (steps, shown, flag) in enumerate(rules) if selects(steps, node)]
+        return max(applying, default=[None])[-1]
+
+    nodes, markup = random_page(dice)
+    sheet = "".join(f"{''.join(map(''.join, steps))}{{display:{shown}{flag}}}" for steps, shown, flag in rules)
+    visible = [str(number) for number, node in enumerate(nodes) if "none" not in map(display, lineage(node))]
+    assert text_of(f"<style>{sheet}</style>{markup}").split() == visible
+
+
 def test_odd_rows_and_empty_tables(spark):
     def extracted(rows):
         return bag(extract_text(with_clashes(table(spark, rows, page_id=pa.int64(), html=pa.string()))), "*")
