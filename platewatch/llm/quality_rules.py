@@ -1,5 +1,6 @@
 """Rejects documents whose surface statistics are unusual for their language and source. Only native functions run."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,8 +9,6 @@ from pyspark.sql import functions as F
 from platewatch.llm.documents import WORD, bind, whole_text, words_of
 from platewatch.llm.robust_covariance import MinCovDet, chi_square_quantile
 from platewatch.llm.workspace import Workspace
-from platewatch.operators.relational import lookup
-from platewatch.operators.salting import salted_join
 
 SYMBOLS = "[#*$%&|<>]"
 WINDOW_WORDS = 5
@@ -17,6 +16,8 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 # Rates are taken over this many more words than a text has, so that one odd word does not condemn a short text.
 _SMOOTHING_WORDS = 20
+# What the documents of a cohort have in common, from the whole corpus down to one source in one language.
+_LEVELS = ((), ("lang",), ("lang", "source"))
 
 
 @dataclass(frozen=True)
@@ -24,14 +25,15 @@ class QualityRules:
     """The two fixed rules, and the outlier rule.
 
     An outlier lies beyond the distance that a normal distribution exceeds with the probability ``tail``. That is
-    set low because real statistics have heavier tails. A fit needs ``min_cohort`` different vectors.
+    set low because real statistics have heavier tails. A cohort of ``half_trust`` different vectors relies half on
+    its own fit and half on that of the wider cohort; one of twice as many, eight ninths on its own.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
     tail: float = 1e-6
     support: float = 0.75
-    min_cohort: int = 30
+    half_trust: int = 15
 
 
 def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -39,28 +41,24 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
 
     ``docs`` also need a ``lang`` and a ``source``, where null is a value like any other. A text fails the base rules
     if it is too short or too repetitive. The others are kept unless their squared Mahalanobis distance from the
-    robust fit of their language and source is too great. Sources too small for a fit are pooled by language; if the
-    pool is too small as well, the distance is null and the text is kept.
+    robust fit of their language and source exceeds the bar; a tie is kept. That fit is shrunk towards the language's,
+    and this towards the corpus's, so that every such text has a distance, even the only one of its language.
 
     Equal vectors count once in a fit, so a flood of copies cannot make itself the norm. Repeated rows are judged alike.
+    A text of any length is measured whole, in memory proportional to its length.
     """
-    n_words, features = F.col("n_words"), _features()
+    n_words, (values, least_variances) = F.col("n_words"), zip(*_features(), strict=True)
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
-    vector = F.array(*(value for value, _ in features))
     scratch = Workspace(docs.sparkSession, "statistics")
-    measured = scratch.keep(text_statistics(docs)).withColumns({"base_failed": base_failed, "vector": vector})
-
-    samples = scratch.keep(measured.where(~F.col("base_failed")).select("lang", "source", "vector").distinct())
-    cohorts = scratch.keep(_cohorts(samples, rules.min_cohort))
-
-    def assigned(rows: DataFrame, how: str) -> DataFrame:
-        return salted_join(rows, cohorts, ["lang", "source"], how, "vector", join=lookup)
-
-    estimator = MinCovDet([floor for _, floor in features], rules.support)
-    fits = estimator.fit(assigned(samples, "inner").select("cohort", "vector"), scratch)
-    is_outlier = F.col("distance") > chi_square_quantile(1 - rules.tail, len(features))
-    kept = ~F.col("base_failed") & ~F.coalesce(is_outlier, F.lit(False))
-    judged = estimator.distances(assigned(measured, "left"), fits)
+    measured = scratch.keep(text_statistics(docs)).withColumns({"base_failed": base_failed, "vector": F.array(*values)})
+    sound = measured.where(~F.col("base_failed")).select("lang", "source", "vector", "n_words", "word_chars")
+    samples = scratch.keep(sound.distinct())
+
+    variances = samples.agg(*least_variances).first()
+    estimator = MinCovDet([math.sqrt(variance or 1) for variance in variances], rules.support)
+    fits = _nested_fits(samples, estimator, rules.half_trust, scratch)
+    judged = estimator.distances(measured.withColumn("cohort", _cohort(len(_LEVELS) - 1)), fits)
+    kept = ~F.col("base_failed") & (F.col("distance") <= chi_square_quantile(1 - rules.tail, len(values)))
     return judged.select("doc_id", *COUNTS, "base_failed", kept.alias("kept"), F.round("distance", 3).alias("distance"))
 
 
@@ -112,27 +110,44 @@ def _repeated_words(words: Column) -> Column:
     )
 
 
-def _features() -> list[tuple[Column, float]]:
-    """The statistics, transformed to be roughly normal, each with the spread that is always held to be ordinary."""
-    n_words = F.col("n_words")
+def _features() -> list[tuple[Column, Column]]:
+    """The statistics, transformed to be roughly normal, each with the aggregate that gives its ridge.
+
+    Most texts agree in having no symbol or repeat at all, which would leave a fit singular. So it gets the variance
+    that Poisson counts have in texts of the corpus's lengths. Length, no fault in itself, gets that of the corpus.
+    """
+    n_words, word_chars = F.col("n_words"), F.col("word_chars")
 
-    def rate(count: str) -> Column:
-        return F.sqrt(F.col(count) / (n_words + _SMOOTHING_WORDS))
+    def rate(count: str, per_event: int = 1) -> tuple[Column, Column]:
+        words = n_words + _SMOOTHING_WORDS
+        return F.sqrt(F.col(count) / words), F.avg(per_event / (4 * words))
 
     return [
-        (F.log1p(n_words), 1.0),
-        (F.log1p(F.col("word_chars") / F.greatest(n_words, F.lit(1))), 0.08),
-        (rate("n_symbols"), 0.06),
-        (rate("n_capitals"), 0.08),
-        (rate("n_dup_lines"), 0.05),
-        (rate("n_repeat_words"), 0.15),
+        (F.log1p(n_words), F.var_pop(F.log1p(n_words))),
+        (F.log1p(word_chars / F.greatest(n_words, F.lit(1))), F.avg(1 / (word_chars + 1))),
+        rate("n_symbols"),
+        rate("n_capitals"),
+        rate("n_dup_lines"),
+        rate("n_repeat_words", per_event=2 * WINDOW_WORDS),
     ]
 
 
-def _cohorts(samples: DataFrame, min_size: int) -> DataFrame:
-    """The ``cohort`` of each language and source that gets a fit."""
-    is_pooled = F.col("count") < min_size
-    cohort = F.xxhash64(F.to_json(F.struct("lang", is_pooled, F.when(~is_pooled, F.col("source")))))
-    groups = samples.groupBy("lang", "source").count().withColumn("cohort", cohort)
-    large = groups.groupBy("cohort").agg(F.sum("count").alias("size")).where(F.col("size") >= min_size)
-    return lookup(groups, large, ["cohort"], "left_semi").drop("count")
+def _cohort(level: int) -> Column:
+    return F.xxhash64(F.to_json(F.struct(F.lit(level), *_LEVELS[level])))
+
+
+def _nested_fits(samples: DataFrame, estimator: MinCovDet, half_trust: int, scratch: Workspace) -> DataFrame:
+    """The shrunk fits of the narrowest cohorts. Those of all levels are found in the same passes."""
+    memberships = (
+        F.struct(F.lit(level).alias("level"), _cohort(level).alias("cohort"), _cohort(max(level - 1, 0)).alias("parent"))
+        for level in range(len(_LEVELS))
+    )
+    points = scratch.keep(samples.select(F.inline(F.array(*memberships)), "vector"))
+    sizes = points.groupBy("level", "cohort", "parent").count()
+    own = estimator.fit(points.select("cohort", "vector"), scratch).join(sizes, "cohort")
+    # Falls so steeply that an outlier among a handful of texts cannot widen its cohort's fit enough to hide in it.
+    trust = 1 / (1 + (half_trust / F.col("count")) ** 3)
+    fits = own.where(F.col("level") == 0)
+    for level in range(1, len(_LEVELS)):
+        fits = scratch.keep(estimator.shrunk(own.where(F.col("level") == level), fits, trust))
+    return fits

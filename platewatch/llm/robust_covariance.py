@@ -7,6 +7,7 @@ rows, and no group is sorted or gathered however large it is.
 After Rousseeuw and Van Driessen, "A fast algorithm for the minimum covariance determinant estimator", 1999.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -19,6 +20,8 @@ from platewatch.files import Scratch
 from platewatch.operators.relational import keep_first
 from platewatch.operators.salting import salted_join
 
+log = logging.getLogger(__name__)
+
 # Shells per unit of log(1 + squared distance). A group has a few hundred at most.
 _SHELL_DENSITY = 16
 
@@ -40,7 +43,7 @@ class MinCovDet:
 
     ``floors`` are standard deviations added to the diagonal, which keep a fit invertible if most rows agree in a
     coordinate. A fit rests on the ``support`` share of its cohort, so the rest may be arbitrarily bad. Steps end
-    once one lowers the log-determinant by less than ``tolerance``, or after ``max_steps``.
+    once one lowers the log-determinant by less than ``tolerance``, or with a warning after ``max_steps``.
     """
 
     floors: Sequence[float]
@@ -56,6 +59,8 @@ class MinCovDet:
             if moving.isEmpty():
                 break
             fits = scratch.keep(self._concentrated(points, moving).unionByName(fits.where("settled")))
+        else:
+            log.warning("Some covariance fits were still improving after %d steps.", self.max_steps)
         return scratch.keep(keep_first(fits, ["cohort"], ["log_det", "start"]).drop("start", "settled"))
 
     def distances(self, points: DataFrame, fits: DataFrame, how: str = "left") -> DataFrame:
@@ -66,6 +71,21 @@ class MinCovDet:
         fitted = salted_join(points, fits, ["cohort"], how, "vector")
         return fitted.withColumn("distance", F.abs(F.expr(" + ".join(terms))))
 
+    def shrunk(self, fits: DataFrame, priors: DataFrame, weight: Column) -> DataFrame:
+        """Give each fit the ``weight`` in a mean of its center and covariance with those of its ``parent`` in ``priors``."""
+        size = len(self.floors)
+
+        def mean(own: Column, prior: Column) -> Column:
+            return F.zip_with(own, prior, lambda first, second: weight * first + (1 - weight) * second)
+
+        parents = priors.select(F.col("cohort").alias("parent"), F.struct("center", "precision").alias("prior"))
+        covariance = mean(*(_inverted(F.col(name), size)["precision"] for name in ("precision", "prior.precision")))
+        return salted_join(fits, parents, ["parent"], "inner", "cohort").select(
+            "cohort",
+            mean(F.col("center"), F.col("prior.center")).alias("center"),
+            _inverted(covariance, size)["precision"].alias("precision"),
+        )
+
     def _pairs(self) -> list[tuple[int, int]]:
         return [(i, j) for j in range(len(self.floors)) for i in range(j + 1)]
 

@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,31 @@ def test_a_fifth_of_outliers_does_not_bend_the_fit(spark):
     assert (distances > chi_square_quantile(0.9999, 3)).sum() == len(planted)
 
 
+def test_small_cohorts_get_the_subset_that_an_exhaustive_search_finds(spark):
+    dice, floor = np.random.default_rng(8), 0.01
+    cohorts = [np.vstack([dice.normal(0, [1, 3], (9, 2)), dice.choice([-90, -60, 50, 80], (3, 2))]) for _ in range(8)]
+    rows = [(cohort, vector) for cohort, vectors in enumerate(cohorts) for vector in vectors.tolist()]
+    points = table(spark, rows, cohort=pa.int64(), vector=pa.list_(pa.float64()))
+    with Workspace(spark, "test") as scratch:
+        fits = MinCovDet([floor] * 2).fit(points, scratch).orderBy("cohort").collect()
+
+    for vectors, fit in zip(cohorts, fits, strict=True):
+        best = min(map(np.array, combinations(vectors, 9)), key=lambda subset: np.linalg.det(np.cov(subset.T)))
+        scatter = np.linalg.inv(np.reshape(fit.precision, (2, 2))) - floor**2 * np.eye(2)
+        assert fit.center == pytest.approx(best.mean(axis=0))
+        assert scatter / scatter.trace() == pytest.approx(np.cov(best.T) / np.cov(best.T).trace(), abs=1e-4)
+
+
+def test_lone_texts_are_judged_by_their_language_or_else_by_the_corpus(spark):
+    dice = random.Random(9)
+    rows = [(0, prose(dice, dice.randint(30, 300)), "en", "web") for _ in range(80)]
+    for doc_id, lang, source in ((1, "en", "new"), (3, "rare", None)):
+        rows += [(doc_id, prose(dice, 100), lang, source), (doc_id + 1, prose(dice, 100).upper(), lang, source)]
+    judged = judge_documents(documents(spark, rows))
+    assert judged.where("distance IS NULL").isEmpty()
+    assert set(bag(judged, "doc_id", "kept")) == {(0, True), (1, True), (2, False), (3, True), (4, False)}
+
+
 def test_a_text_is_judged_by_the_habits_of_its_own_source(spark):
     dice = random.Random(7)
 
