@@ -20,7 +20,8 @@ class Mix:
     target, and then once more in an order drawn from ``seed`` until it is met to within half a document.
 
     Null is a source like any other. A source without a positive weight, or without words, is not taken; repeated
-    weights add up. Repeated rows all count, and are taken equally often.
+    weights add up. Repeated rows all count, and are taken equally often. A text of any length is taken whole or not
+    at all, so a very long one can leave its source that much further from the target.
     """
 
     def __init__(

@@ -8,7 +8,6 @@ same but for case, digits and a final s.
 
 import unicodedata
 from collections.abc import Sequence
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -89,7 +88,6 @@ class GraphBuilder:
         return graph, Nodes(text, start - origins[text], end - origins[text])
 
 
-@cache
 def _character_tables() -> tuple[np.ndarray, np.ndarray]:
     """Classes and lower-case forms for the four planes that hold letters. Accents and vowel signs count as letters."""
     codes = np.arange(4 * 2**16, dtype=np.uint32)
