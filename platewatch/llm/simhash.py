@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.llm import golay
-from platewatch.llm.documents import document_key, one_row_each
+from platewatch.llm.documents import document_key, one_row_each, whole_text, without
 from platewatch.llm.linking import linked_components, shared_buckets
 from platewatch.llm.scanning import scan_texts
 from platewatch.llm.union_find import find
 from platewatch.llm.workspace import Workspace
-from platewatch.operators.relational import lookup
+from platewatch.operators.relational import lookup, unseen
 
 HASH_SEED = 42
 # The lowest bit and the width of each segment.
@@ -47,6 +47,26 @@ def remove_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance
     return one_row_each(docs, leaders, "left_semi").select("row.*")
 
 
+def remove_former_duplicates(
+    docs: DataFrame, originals: DataFrame, shingle_words: int = 3, max_distance: int = 2
+) -> DataFrame:
+    """Of ``docs`` whose ``originals`` are near duplicates, just that with the lowest id; and all others, unchanged.
+
+    Once shared lines are removed, what is left of a copy no longer resembles anything. A row's original has its id and
+    all its lines; a row without one stays. Repeated rows share their fate.
+    """
+    lines = F.transform(F.split(whole_text(), "\n"), lambda line: F.xxhash64(line))
+    rooted = _members(originals, shingle_words, max_distance).distinct()
+    formerly = rooted.join(originals.select(document_key(), lines.alias("had")).distinct(), "document")
+    now = docs.select(document_key(), "doc_id", lines.alias("has")).distinct()
+    paired = now.join(formerly.select("document.doc_id", "had", "root"), "doc_id")
+
+    scratch = Workspace(docs.sparkSession, "former-duplicates")
+    traced = scratch.keep(paired.where(F.size(F.array_except("has", "had")) == 0).select("document", "root"))
+    leaders = traced.groupBy("root").agg(F.min("document").alias("document"))
+    return without(docs, scratch.keep(unseen(traced.select("document"), leaders, ["document"])))
+
+
 def fingerprint(text: bytes, shingle_words: int) -> int:
     """The bits set in over half of the shingles' XXH64 values, as a signed number. Only A to Z are lower-cased.
 
