@@ -1,5 +1,6 @@
 """The queries and the pipeline on the sample tables, and the stages on odd and empty ones."""
 
+import random
 from collections import Counter
 
 import duckdb
@@ -8,7 +9,7 @@ import pytest
 import corpus_pipeline
 from platewatch.llm import queries, queries_sql
 from platewatch.llm.workspace import Workspace
-from tests.llm.corpus import COLUMNS, bag, documents, odd_documents
+from tests.llm.corpus import COLUMNS, bag, documents, odd_documents, prose
 from tests.support import assert_same_rows
 
 
@@ -63,6 +64,20 @@ def test_stages_pass_on_the_odd_rows_they_keep_with_all_their_columns(spark, sam
     assert bag(row[:1] for row in rows) == bag((doc_id,) for doc_id in ids)
 
 
+def test_a_near_copy_leaves_no_remnant(spark, tmp_path):
+    dice = random.Random(1)
+    story, other = ("\n".join(prose(dice, 200) for _ in range(10)) for _ in range(2))
+    rows = [(1, story), (2, f"{story}\nposted by user 17"), (3, other), (4, f"{other}\nsigned"), (5, story)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+
+    # Document 3 has not come this far, and the id 5 now stands for another text.
+    docs = documents(spark, [*rows[:2], rows[3], (5, "all new")])
+    docs = corpus_pipeline.deduplicate_lines(spark, docs, str(tmp_path))
+    assert (2, "posted by user 17") in bag(docs, "doc_id", "text")
+    kept = corpus_pipeline.deduplicate_documents(spark, docs, str(tmp_path))
+    assert bag(kept, "doc_id", "text") == [rows[0], rows[3], (5, "all new")]
+
+
 def test_the_last_stage_repeats_odd_rows_unchanged(spark, sample):
     mixed = bag(corpus_pipeline.mix_sources(spark, documents(spark, odd_documents()), sample), *COLUMNS)
     assert set(mixed) <= set(odd_documents()) and mixed.count(odd_documents()[4]) == 3
