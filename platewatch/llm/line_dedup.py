@@ -5,23 +5,23 @@ compared by their exact Jaccard similarity, and of each connected component only
 """
 
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewatch.llm.documents import BLANKS, bind, document_key, one_row_each, whole_text
 from platewatch.llm.linking import Screen, linked_components, shared_buckets
 from platewatch.llm.union_find import find
 from platewatch.llm.workspace import Workspace
-from platewatch.operators.relational import union_all
+from platewatch.operators.relational import lookup, union_all
 
 # In UTF-32 a shingle is cut out in constant time; in a string, Spark would count characters from the line's start.
 _ENCODING, _CHAR_BYTES = "UTF-32", 4
 # Shingles that share one update of a line's running minima.
 _SHINGLES_PER_ROW = 16
-# The 64-bit words of a line's parity bitmap, and of its folded form, which is enough to tell short lines apart.
-_PARITY_WORDS, _FOLDED_WORDS = 64, 8
+# The 64-bit words of a line's parity bitmap.
+_PARITY_WORDS = 64
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,8 @@ def deduplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilari
     """Per document: ``doc_id``, the remaining ``text``, and ``n_lines`` and ``n_removed``, not counting blank lines.
 
     Lines end at line feeds. The occurrence in the lowest ``doc_id`` (null last) and earliest line stays. Blank lines
-    always stay, and a null text stays null. Rows that repeat both id and text count, and come out, as one.
+    always stay, and a null text stays null. Rows that repeat both id and text count, and come out, as one. Texts and
+    lines of any length are read whole, in memory proportional to their length.
     """
     return _rewritten(docs, similarity).select("row.doc_id", "row.text", "n_lines", "n_removed")
 
@@ -83,9 +84,11 @@ def _surviving_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
         banded = _with_bands(_distinct_lines(texts), similarity).sortWithinPartitions("high", "low")
         lines = scratch.keep(banded.select(F.monotonically_increasing_id().alias("node"), "place", "buckets"))
         shared = shared_buckets(lines.select(F.explode("buckets").alias("bucket"), "node"), scratch)
-        suspects = scratch.keep(_with_text(lines.join(shared.select("node"), "node", "left_semi"), texts))
+        sharing = lines.join(shared.select("node").hint("shuffle_hash"), "node", "left_semi")
+        suspects = scratch.keep(_with_text(sharing, texts))
         screen = Screen(partial(_parity_bitmaps, suspects, similarity), partial(_may_be_similar, similarity))
-        forest = linked_components(shared, partial(_verified, suspects, similarity), scratch, screen)
+        verify, regroup = (partial(step, suspects, similarity) for step in (_verified, _rare_shingles))
+        forest = linked_components(shared, verify, scratch, screen, regroup)
         survivors = _first_lines(lines, find(suspects.select("node", "place"), forest))
         return Workspace(docs.sparkSession, "surviving-lines").keep(survivors)
 
@@ -93,10 +96,13 @@ def _surviving_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
 def _first_lines(lines: DataFrame, suspects: DataFrame) -> DataFrame:
     """Per ``document``, its ``survivors``: distinct lines that are no suspects, or the first suspect of a ``root``."""
     firsts = suspects.groupBy("root").agg(F.min("place").alias("place"))
-    roles = {"distinct": lines, "suspect": suspects, "first": firsts}
-    places = union_all(rows.select("place.*", F.lit(role).alias("role")) for role, rows in roles.items())
-    distinct, suspect, first = (F.collect_list(F.when(F.col("role") == role, F.col("line_no"))) for role in roles)
-    return places.groupBy("document").agg(F.concat(F.array_except(distinct, suspect), first).alias("survivors"))
+    # Each of the three lists flips a line's bit, so those in one of them or in all three are left set.
+    places = union_all(rows.select("place.*") for rows in (lines, suspects, firsts)).repartition("document")
+    bits = F.expr("bit_xor(shiftleft(1L, line_no)) AS bits")
+    blocks = places.groupBy("document", F.expr("line_no - line_no % 64 AS base")).agg(bits)
+    offsets = F.sequence(F.lit(0), F.length(F.bin("bits")) - 1)
+    numbers = F.transform(F.filter(offsets, lambda at: F.getbit("bits", at) == 1), lambda at: F.col("base") + at)
+    return blocks.groupBy("document").agg(F.flatten(F.collect_list(numbers)).alias("survivors"))
 
 
 def _is_blank(line: Column) -> Column:
@@ -133,19 +139,20 @@ def _with_bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         start = F.least(F.col("start") + number * _CHAR_BYTES, _last_start(chars, width))
         return _shingle_hash(chars, start, width).alias(f"shingle_{number}")
 
-    def minimum(band: int, row: int) -> Column:
-        turn, flip = 64 * row // similarity.band_rows, 2**64 * band // similarity.bands - 2**63
-        hashes = (F.col(f"shingle_{number}") for number in range(_SHINGLES_PER_ROW))
-        rotated = (F.shiftleft(value, turn).bitwiseOR(F.shiftrightunsigned(value, 64 - turn)) for value in hashes)
-        return F.min(F.least(*(value.bitwiseXOR(flip) for value in rotated)))
+    def rotated(number: int, row: int) -> str:
+        turn = 64 * row // similarity.band_rows
+        return f"(shingle_{number} << {turn}) | (shingle_{number} >>> {64 - turn}) AS turned_{number}_{row}"
 
-    buckets = [
-        F.xxhash64(F.lit(band), *(minimum(band, row) for row in range(similarity.band_rows)))
-        for band in range(similarity.bands)
-    ]
+    def minimum(band: int, row: int) -> str:
+        flip = 2**64 * band // similarity.bands - 2**63
+        return f"min(least({', '.join(f'turned_{number}_{row} ^ {flip}L' for number in numbers)}))"
+
+    numbers, rows = range(_SHINGLES_PER_ROW), range(similarity.band_rows)
+    buckets = (f"xxhash64({band}, {', '.join(minimum(band, row) for row in rows)})" for band in range(similarity.bands))
     place = F.struct(document_key(F.first("doc_id"), F.first("text_hash")), F.first("line_no").alias("line_no"))
-    hashed = groups.select(*carried, *map(shingle, range(_SHINGLES_PER_ROW)))
-    return hashed.groupBy("high", "low").agg(place.alias("place"), F.array(*buckets).alias("buckets"))
+    hashed = groups.select(*carried, *map(shingle, numbers))
+    turned = hashed.selectExpr(*carried, *(rotated(number, row) for number in numbers for row in rows))
+    return turned.groupBy("high", "low").agg(place.alias("place"), F.array(*map(F.expr, buckets)).alias("buckets"))
 
 
 def _last_start(chars: Column, width: int) -> Column:
@@ -159,7 +166,8 @@ def _shingle_hash(chars: Column, start: Column, width: int) -> Column:
 def _with_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch each ``node``'s ``line`` from its ``place``."""
     requests = F.collect_list(F.struct("node", "place")).alias("requests")
-    wanted = texts.join(lines.groupBy(F.col("place.document").alias("document")).agg(requests), "document")
+    asked = lines.groupBy(F.col("place.document").alias("document")).agg(requests)
+    wanted = texts.join(asked.hint("shuffle_hash"), "document")
 
     def pick(split: Column) -> Column:
         return F.transform("requests", lambda request: request.withField("line", split[request["place"]["line_no"]]))
@@ -179,28 +187,41 @@ def _shingles(line: str, similarity: LineSimilarity) -> Column:
 
 
 def _parity_bitmaps(lines: DataFrame, similarity: LineSimilarity, nodes: DataFrame) -> DataFrame:
-    """For each of ``nodes``, the number of its distinct shingles and a bitmap in which each of them flips one bit."""
+    """For each of ``nodes``, the number of its shingles and a bitmap in which each of them flips one bit."""
     shingles = lines.join(nodes, "node").select("node", F.explode(F.array_distinct(_shingles("line", similarity))))
-    word, bit = F.shiftright("col", 6).bitwiseAND(_PARITY_WORDS - 1), F.expr("shiftleft(1L, int(col & 63))")
-    bitmap = [F.bit_xor(F.when(word == number, bit).otherwise(0)) for number in range(_PARITY_WORDS)]
-    folded = [reduce(lambda a, b: a.bitwiseXOR(b), bitmap[start::_FOLDED_WORDS]) for start in range(_FOLDED_WORDS)]
-    sketch = F.struct(F.count("*").alias("size"), F.array(folded).alias("folded"), F.array(bitmap).alias("bitmap"))
-    return shingles.groupBy("node").agg(sketch.alias("sketch"))
+    words = shingles.groupBy("node", F.shiftright("col", 6).bitwiseAND(_PARITY_WORDS - 1).alias("word")).agg(
+        F.expr("bit_xor(shiftleft(1L, int(col & 63))) AS bits"), F.count("*").alias("size")
+    )
+    bitmap = [F.expr(f"bit_xor(if(word = {number}, bits, 0))") for number in range(_PARITY_WORDS)]
+    sketch = F.struct(F.sum("size").alias("size"), F.array(bitmap).alias("bitmap"))
+    return words.groupBy("node").agg(sketch.alias("sketch"))
 
 
 def _may_be_similar(similarity: LineSimilarity, first: Column, second: Column) -> Column:
     """Shared shingles cancel out, so two bitmaps differ in no more bits than their lines do in shingles."""
-    sizes = first["size"] + second["size"]
+    one, other = first["bitmap"], second["bitmap"]
+    differing = sum(F.bit_count(F.get(one, word).bitwiseXOR(F.get(other, word))) for word in range(_PARITY_WORDS))
+    return differing <= _share(first["size"] + second["size"], (1 - similarity.threshold) / (1 + similarity.threshold))
 
-    def distance(one: Column, other: Column) -> Column:
-        return F.bit_count(one.bitwiseXOR(other))
 
-    def leaves_hope(differing: Column) -> Column:
-        return (sizes - differing) / (sizes + differing) >= similarity.threshold
+def _rare_shingles(lines: DataFrame, similarity: LineSimilarity, nodes: DataFrame) -> DataFrame:
+    """The prefix filter: with all sets sorted from rare to common, two similar ones share one of their first shingles.
 
-    rough = sum(distance(first["folded"][word], second["folded"][word]) for word in range(_FOLDED_WORDS))
-    fine = F.aggregate(F.zip_with(first["bitmap"], second["bitmap"], distance), F.lit(0), lambda a, b: a + b)
-    return leaves_hope(rough) & leaves_hope(fine)
+    In the smaller set it comes earlier still, where that line ``leads``. A shared template is common, and comes last.
+    """
+    shingles = lines.join(nodes, "node").select("node", F.explode(F.array_distinct(_shingles("line", similarity))))
+    counted = lookup(shingles, shingles.groupBy("col").count(), ["col"], "inner")
+    line = Window.partitionBy("node")
+    places = {"rarer": F.row_number().over(line.orderBy("count", "col")) - 1, "size": F.count("*").over(line)}
+    rarer, size, slack = F.col("rarer"), F.col("size"), 1 - similarity.threshold
+    leads = rarer <= _share(size, slack / (1 + similarity.threshold))
+    prefixes = counted.withColumns(places).where((rarer <= _share(size, slack)) & (F.col("count") > 1))
+    return prefixes.select(F.col("col").alias("bucket"), "node", leads.alias("leads"))
+
+
+def _share(count: Column, fraction: float) -> Column:
+    """An upper bound that rounding cannot make too tight."""
+    return count * (fraction + 1e-9)
 
 
 def _verified(lines: DataFrame, similarity: LineSimilarity, pairs: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 A few members of each bucket, its pivots, are compared with those members that are not yet in their component, and
 then leave the bucket. A bucket is closed once the members left belong to one component. So the components are those
 that comparing every pair of every bucket would give, while a bucket of n copies costs n comparisons.
-Members that share a bucket but resemble nobody must each meet all others; a ``Screen`` makes those meetings cheap.
+Members that share a bucket but resemble nobody must each meet all others. A ``Screen`` makes those meetings cheap,
+and a crowd of such members can be regrouped into buckets that keep them apart.
 """
 
 from collections.abc import Callable
@@ -14,15 +15,19 @@ from pyspark.sql import functions as F
 
 from platewatch.files import Scratch
 from platewatch.llm.union_find import find, union
-from platewatch.operators.relational import lookup
+from platewatch.operators.relational import lookup, union_all
 
 # Each pass takes this many times more pivots per bucket than the one before.
 PIVOT_GROWTH = 32
 # A bucket's members meet its pivots in slices of about this size, each under a join key of its own.
-SLICE_MEMBERS = 1_024
+SLICE_MEMBERS = 256
+# A bucket is a crowd if, after two passes, it still needs more pivots than this.
+CROWD_PIVOTS = 512
 
 # Keeps the rows whose ``pivot`` and ``node`` are truly similar.
 Verify = Callable[[DataFrame], DataFrame]
+# Gives each ``node`` some new ``bucket`` entries, so that two similar nodes share one in which either ``leads``.
+Regroup = Callable[[DataFrame], DataFrame]
 
 
 class Screen(NamedTuple):
@@ -39,18 +44,25 @@ def shared_buckets(entries: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.keep(lookup(entries, shared, ["bucket"], "inner"))
 
 
-def linked_components(shared: DataFrame, verify: Verify, scratch: Scratch, screen: Screen | None = None) -> DataFrame:
+def linked_components(
+    shared: DataFrame, verify: Verify, scratch: Scratch, screen: Screen | None = None, regroup: Regroup | None = None
+) -> DataFrame:
     """The union-find forest of the verified links among the members of ``shared_buckets``."""
     others = shared.where(F.col("node") != F.col("pivot"))
     links = verify(others.select("pivot", "node").distinct()).select("pivot", "node").toDF("left", "right")
     forest = union(None, scratch.keep(links), scratch)
 
-    waiting, quota = others.where(F.col("members") > 2), PIVOT_GROWTH
+    waiting, quota = others.where(F.col("members") > 2).withColumn("leads", F.lit(True)), PIVOT_GROWTH
     sketches = None
     while True:
-        members = scratch.keep(_open_members(find(waiting.select("bucket", "node"), forest), quota))
+        members = scratch.keep(_open_members(find(waiting.select("bucket", "node", "leads"), forest), quota))
         if members.isEmpty():
             return forest
+        is_crowd = F.col("needed") > CROWD_PIVOTS
+        if regroup and quota > PIVOT_GROWTH and not members.where(is_crowd).isEmpty():
+            regrouped = scratch.keep(regroup(members.where(is_crowd).select("node").distinct()))
+            waiting, regroup = union_all([members.where(~is_crowd), regrouped]), None
+            continue
         if screen:
             sketches = sketches or scratch.keep(screen.sketch(members.select("node").distinct()))
             pairs = _pivot_pairs(members.join(sketches, "node"))
@@ -64,14 +76,21 @@ def linked_components(shared: DataFrame, verify: Verify, scratch: Scratch, scree
 
 
 def _open_members(members: DataFrame, quota: int) -> DataFrame:
-    """The members of buckets with several components. About ``quota`` outside the largest one become pivots."""
-    parts = members.groupBy("bucket", "root").count()
-    buckets = parts.groupBy("bucket").agg(F.sum("count").alias("size"), F.max(F.struct("count", "root")).alias("main"))
-    outsiders = F.col("size") - F.col("main.count")
-    drawn = F.pmod(F.xxhash64("node", F.lit(quota)), F.greatest(F.ceil(outsiders / quota), F.lit(1))) == 0
-    return lookup(members, buckets.where(outsiders > 0), ["bucket"], "inner").select(
+    """The members of buckets with pairs left to compare, of which about ``quota`` become pivots.
+
+    Such a pair has a member that leads, and one outside the largest component. The rarer of the two are ``needed``.
+    """
+    parts = members.groupBy("bucket", "root").agg(F.count("*").alias("count"), F.count_if("leads").alias("leaders"))
+    buckets = parts.groupBy("bucket").agg(
+        F.sum("count").alias("size"), F.sum("leaders").alias("leaders"), F.max(F.struct("count", "root")).alias("main")
+    )
+    needed = F.least(F.col("size") - F.col("main.count"), "leaders")
+    is_needed = F.when(needed == F.col("leaders"), F.col("leads")).otherwise(F.col("root") != F.col("main.root"))
+    drawn = F.pmod(F.xxhash64("node", F.lit(quota)), F.greatest(F.ceil(needed / quota), F.lit(1))) == 0
+    return lookup(members, buckets.where(needed > 0), ["bucket"], "inner").select(
         *members.columns,
-        ((F.col("root") != F.col("main.root")) & drawn).alias("is_pivot"),
+        needed.alias("needed"),
+        (is_needed & drawn).alias("is_pivot"),
         F.ceil(F.col("size") / SLICE_MEMBERS).alias("slices"),
     )
 

@@ -1,11 +1,19 @@
 import random
 from functools import cache
+from itertools import combinations
 from string import ascii_letters
 
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from platewatch.llm.line_dedup import LineSimilarity, _may_be_similar, _parity_bitmaps, deduplicate_lines
+from platewatch.llm import linking
+from platewatch.llm.line_dedup import (
+    LineSimilarity,
+    _may_be_similar,
+    _parity_bitmaps,
+    _rare_shingles,
+    deduplicate_lines,
+)
 from tests.llm.corpus import bag, components, documents, odd_documents, prose, table
 
 
@@ -88,3 +96,33 @@ def test_the_quick_screen_passes_similar_lines_of_every_length_and_stops_strange
     pairs = sketches.groupBy(F.shiftright("node", 1).alias("pair")).agg(F.collect_list("sketch").alias("both"))
     passed = pairs.where(_may_be_similar(similarity, F.col("both")[0], F.col("both")[1]))
     assert bag(passed, "pair") == [(pair,) for pair in range(len(similar))]
+
+
+def test_similar_lines_always_share_a_rare_shingle_in_which_one_of_them_leads(spark):
+    dice, similarity = random.Random(14), LineSimilarity()
+    story = prose(dice, 40)
+    texts = list({story[(start := dice.randrange(30)) : start + dice.randint(8, 90)] for _ in range(300)})
+    lines = table(spark, enumerate(texts), node=pa.int64(), line=pa.string())
+    listed, led = ([set() for _ in texts] for _ in range(2))
+    for bucket, node, leads in _rare_shingles(lines, similarity, lines.select("node")).collect():
+        listed[node].add(bucket)
+        led[node].update([bucket] * leads)
+
+    similar = [(a, b) for a, b in combinations(range(len(texts)), 2) if jaccard(texts[a], texts[b]) >= 0.8]
+    assert len(similar) > 500 and all(led[a] & listed[b] or led[b] & listed[a] for a, b in similar)
+
+
+def test_lines_from_one_template_take_a_bounded_number_of_comparisons_each(spark, monkeypatch):
+    dice, meetings, pivot_pairs = random.Random(15), [], linking._pivot_pairs
+
+    def counted(members):
+        meetings.append(pivot_pairs(members).count())
+        return pivot_pairs(members)
+
+    monkeypatch.setattr(linking, "_pivot_pairs", counted)
+    stem = "".join(dice.choices(ascii_letters, k=120))
+    strangers = [stem + "".join(dice.choices(ascii_letters, k=30)) for _ in range(4_000)]
+    copies = [line[:-10] + "0123456789" for line in strangers[:50]]
+    result = deduplicate_lines(documents(spark, enumerate(strangers + copies)))
+    assert bag(result.where("n_removed > 0"), "doc_id") == [(4_000 + number,) for number in range(50)]
+    assert sum(meetings) < 400 * len(strangers)
