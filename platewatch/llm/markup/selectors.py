@@ -10,13 +10,15 @@ from platewatch.llm.markup.tree import Element
 _NAME = r"(?:[\w-]|\\.)++"
 _PART = re.compile(
     rf"(?P<combinator>\s*+[>+~]\s*+|\s++)|\*|(?P<mark>[.#]?)(?P<name>{_NAME})"
-    r"""|\[\s*+(?P<attribute>[\w:-]++)\s*+(?:(?P<operator>[~|^$*]?=)\s*+(?P<value>"[^"]*+"|'[^']*+'|[^\s\]]++))?\s*+\]"""
+    r"""|\[\s*+(?P<attribute>[\w:-]++)\s*+"""
+    r"""(?:(?P<operator>[~|^$*]?=)\s*+(?P<value>"[^"]*+"|'[^']*+'|[^\s\]]++))?\s*+\]"""
     r"|(?P<pseudo>::?[\w-]++)(?:\((?P<argument>(?:[^()]++|\([^()]*+\))*+)\))?"
 )
 _LISTED = re.compile(r"(?:[^,(\[]++|\((?:[^()]++|\([^()]*+\))*+\)?|\[[^\]]*+\]?)++")
 # States that no element of a page has until someone uses it, and parts of an element that are not its content.
 _NEVER = frozenset(
-    ":active :focus :focus-visible :focus-within :hover :target :visited :after :before :first-letter :first-line".split()
+    ":active :focus :focus-visible :focus-within :hover :target :visited "
+    ":after :before :first-letter :first-line".split()
 )
 _COMPARISONS = {
     None: lambda found, wanted: True,

@@ -71,7 +71,8 @@ def _column_starts(cells: list[tuple[int, Cell]]) -> dict[int, _Start]:
         own, following = bisect_left(columns, column), bisect_left(columns, column + cell.columns)
         band, offset = starts[own] = max(starts[max(own - 1, 0) : own + 1])
         offset += min(max(map(display_width, cell.lines)), COLUMN_WIDTH) + GAP
-        starts[following] = max(starts[following], _Start(band, offset) if offset <= PAGE_WIDTH else _Start(band + 1, 0))
+        earliest = _Start(band, offset) if offset <= PAGE_WIDTH else _Start(band + 1, 0)
+        starts[following] = max(starts[following], earliest)
     return dict(zip(columns, starts, strict=False))
 
 

@@ -138,11 +138,12 @@ def _cohort(level: int) -> Column:
 
 def _nested_fits(samples: DataFrame, estimator: MinCovDet, half_trust: int, scratch: Workspace) -> DataFrame:
     """The shrunk fits of the narrowest cohorts. Those of all levels are found in the same passes."""
-    memberships = (
-        F.struct(F.lit(level).alias("level"), _cohort(level).alias("cohort"), _cohort(max(level - 1, 0)).alias("parent"))
-        for level in range(len(_LEVELS))
-    )
-    points = scratch.keep(samples.select(F.inline(F.array(*memberships)), "vector"))
+
+    def membership(level: int) -> Column:
+        parent = _cohort(max(level - 1, 0))
+        return F.struct(F.lit(level).alias("level"), _cohort(level).alias("cohort"), parent.alias("parent"))
+
+    points = scratch.keep(samples.select(F.inline(F.array(*map(membership, range(len(_LEVELS))))), "vector"))
     sizes = points.groupBy("level", "cohort", "parent").count()
     own = estimator.fit(points.select("cohort", "vector"), scratch).join(sizes, "cohort")
     # Falls so steeply that an outlier among a handful of texts cannot widen its cohort's fit enough to hide in it.

@@ -72,7 +72,7 @@ class MinCovDet:
         return fitted.withColumn("distance", F.abs(F.expr(" + ".join(terms))))
 
     def shrunk(self, fits: DataFrame, priors: DataFrame, weight: Column) -> DataFrame:
-        """Give each fit the ``weight`` in a mean of its center and covariance with those of its ``parent`` in ``priors``."""
+        """Average each fit's center and covariance, at that ``weight``, with those of its ``parent`` in ``priors``."""
         size = len(self.floors)
 
         def mean(own: Column, prior: Column) -> Column:

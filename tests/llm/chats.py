@@ -115,7 +115,7 @@ def diagnosis(turns: list[tuple]) -> tuple:
 
 
 def plain_trie(spoken: dict[int, list[tuple]]) -> list[tuple]:
-    """Per node of the conversations' (role, text): the seven figures of ``PrefixTrie.nodes`` and the ids ending there."""
+    """Per node of the conversations' (role, text): the figures of ``PrefixTrie.nodes`` and the ids that end there."""
     root = {"ids": [], "children": {}, "bytes": 0, "depth": 0, "parent": None}
     nodes = [root] if spoken else []
     for conv_id in sorted(spoken):
@@ -135,5 +135,6 @@ def plain_trie(spoken: dict[int, list[tuple]]) -> list[tuple]:
         node["leaves"] = sum(child["leaves"] for child in children) or 1
         node["saved"] = sum(child["saved"] for child in children) + (len(ids) - 1) * node["bytes"]
         ends = [conv_id for conv_id in ids if len(spoken[conv_id]) == node["depth"]]
-        rows.append((ids[0], node["depth"], node["parent"], len(ids), len(children), node["leaves"], node["saved"], ends))
+        own = (ids[0], node["depth"], node["parent"], len(ids), len(children))
+        rows.append((*own, node["leaves"], node["saved"], ends))
     return rows

@@ -157,8 +157,8 @@ def test_random_pages_show_the_words_that_a_naive_cascade_shows(seed):
             simple = [part for compound in steps[::2] for part in compound]
             return sum(not part.isalpha() for part in simple), sum(part.isalpha() for part in simple)
 
-        applying = [(flag, weight(steps), n, shown) for n, (steps, shown, flag) in enumerate(rules) if selects(steps, node)]
-        return max(applying, default=[None])[-1]
+        applying = enumerate(rule for rule in rules if selects(rule[0], node))
+        return max(((flag, weight(steps), n, shown) for n, (steps, shown, flag) in applying), default=[None])[-1]
 
     nodes, markup = random_page(dice)
     sheet = "".join(f"{''.join(map(''.join, steps))}{{display:{shown}{flag}}}" for steps, shown, flag in rules)
