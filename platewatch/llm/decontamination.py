@@ -1,10 +1,12 @@
 """Finds passages of benchmark items in documents."""
 
-from collections import defaultdict
 from collections.abc import Iterable
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +14,15 @@ from pyspark.sql import functions as F
 from platewatch.llm.documents import bind, document_key, without
 from platewatch.llm.scanning import Reader, scan_texts
 from platewatch.llm.workspace import Workspace
-from platewatch.llm.wu_manber import Words, WuManber
+from platewatch.llm.wu_manber import WuManber, expanded
 from platewatch.operators.relational import union_all
 
 WINDOW_WORDS = 10
-# The window text that one pass over the corpus broadcasts. A task's tables take about twenty times as much.
-SHARD_BYTES = 8 * 2**20
+# The hashed words that one pass over the corpus searches for: those of some 55 MB of text. With its tables, a shard
+# takes about four times as much in each worker.
+SHARD_BYTES = 72 * 2**20
+# A long item is cut into overlapping pieces with this many windows, so that shards are even.
+_PIECE_WINDOWS = 4_096
 
 # Lower-cases A to Z and blanks every other ASCII character but letters and digits. Multi-byte characters stay.
 _FOLDING = bytes(code if code > 0x7F or chr(code).isalnum() else 0x20 for code in range(256)).lower()
@@ -32,22 +37,23 @@ def find_contamination(
     ``benchmark`` has an ``item_id`` and a ``text``. A word is hit if it lies in an occurrence of ``window_words``
     consecutive words of an item, or of a whole shorter item. Case of A to Z and ASCII punctuation do not matter.
     Items without words match nothing; those without an id hit words but are not listed. Rows that repeat both id
-    and text come out as one, and ``document`` is their key.
+    and text come out as one, and ``document`` is their key. Words are compared by their 64-bit hashes. A text of any
+    length is searched whole, in memory proportional to its length.
 
     A benchmark of any size is searched in shards of about ``shard_bytes``, each in its own pass over the texts.
     """
     texts = docs.select(document_key(), "text")
     scratch = Workspace(docs.sparkSession, "contamination")
-    windows = scratch.keep(_windows(benchmark, window_words))
-    size = windows.agg(F.sum(F.length("window") + F.octet_length(F.concat_ws("", "item_id")))).first()[0] or 0
+    pieces = scratch.keep(_pieces(benchmark, window_words))
+    size = pieces.agg(F.sum(8 * F.size("words") + F.octet_length(F.concat_ws("", "item_id")))).first()[0] or 0
     shards = size // shard_bytes + 1
 
     findings = []
     for number in range(shards):
-        shard = windows.where(F.pmod(F.xxhash64("window", "item_id"), F.lit(shards)) == number)
-        patterns = docs.sparkSession.sparkContext.broadcast(shard.toArrow())
-        findings.append(scratch.keep(scan_texts(texts, _FINDINGS, partial(_open_search, patterns))))
-        patterns.destroy()
+        shard = pieces.where(F.pmod(F.xxhash64("words", "item_id"), F.lit(shards)) == number)
+        index = docs.sparkSession.sparkContext.broadcast(_index(shard.toArrow(), window_words))
+        findings.append(scratch.keep(scan_texts(texts, _FINDINGS, partial(_open_search, index))))
+        index.destroy()
 
     merged = union_all(findings).groupBy("document").agg(
         F.max("n_words").alias("n_words"),
@@ -64,41 +70,61 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int
     return without(docs, found.where(F.col("n_hit") > 0).select("document"))
 
 
-def _words(text: bytes) -> Words:
-    return tuple(text.translate(_FOLDING).split())
+def _words(text: bytes) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, text.translate(_FOLDING).split()), np.uint64)
 
 
-def _windows(benchmark: DataFrame, width: int) -> DataFrame:
-    """The distinct windows of each item, their words joined by spaces."""
+def _pieces(benchmark: DataFrame, width: int) -> DataFrame:
+    """The hashed ``words`` of each item, in distinct pieces that hold all its windows."""
 
-    def read(texts: list[bytes]) -> Iterable[tuple[list[bytes]]]:
+    def read(texts: list[bytes]) -> Iterable[tuple[list[np.ndarray]]]:
         for words in map(_words, texts):
-            starts = range(max(len(words) - width, 0) + 1) if words else ()
-            yield (sorted({b" ".join(words[start : start + width]) for start in starts}),)
-
-    items = scan_texts(benchmark.select(F.col("item_id").cast("string"), "text"), "windows array<binary>", lambda: read)
-    return items.select(F.explode("windows").alias("window"), "item_id")
-
-
-def _open_search(shard: Broadcast[pa.Table]) -> Reader:
-    items_of = defaultdict(list)
-    for window, item_id in zip(*shard.value.to_pydict().values(), strict=True):
-        items_of[tuple(window.split())].append(item_id)
-    searcher = WuManber(items_of)
-
-    def inspect(text: bytes) -> tuple[int, list[tuple[int, int]], list[str]]:
-        words = _words(text)
-        spans, found = [], set()
-        for start, pattern in sorted(searcher.search(words)):
-            found.add(pattern)
-            end = start + len(pattern)
-            if spans and start <= spans[-1][1]:
-                spans[-1] = (spans[-1][0], max(end, spans[-1][1]))
-            else:
-                spans.append((start, end))
-        return len(words), spans, sorted({item for pattern in found for item in items_of[pattern]} - {None})
-
-    return partial(map, inspect)
+            starts = range(0, max(len(words) - width, 0) + 1, _PIECE_WINDOWS) if len(words) else ()
+            yield ([words[start : start + _PIECE_WINDOWS + width - 1].view(np.int64) for start in starts],)
+
+    items = benchmark.select(F.col("item_id").cast("string"), "text")
+    pieces = scan_texts(items, "pieces array<array<bigint>>", lambda: read)
+    return pieces.select(F.explode("pieces").alias("words"), "item_id").distinct()
+
+
+def _index(pieces: pa.Table, width: int) -> tuple[pa.ChunkedArray, np.ndarray, list[tuple]]:
+    """The item of each piece and where it begins among all words, and the search tables for each width of window."""
+    words = pc.list_flatten(pieces["words"]).to_numpy().view(np.uint64)
+    lengths = pc.list_value_length(pieces["words"]).to_numpy()
+    origins, widths, tables = lengths.cumsum() - lengths, np.minimum(lengths, width), []
+    for own in np.unique(widths).tolist():
+        starts = expanded(origins[widths == own], (origins + lengths - own + 1)[widths == own])[1].astype(np.int32)
+        tables.append(tuple(WuManber.build(words, starts, own)))
+    return pieces["item_id"], origins, tables
+
+
+def _open_search(index: Broadcast[tuple]) -> Reader:
+    item_ids, piece_origins, tables = index.value
+
+    def read(texts: list[bytes]) -> Iterable[tuple[int, list[tuple[int, int]], list[str]]]:
+        # All texts are searched in one go, each followed by a word that no window has.
+        split = list(map(_words, texts))
+        words = np.concatenate([part for each in split for part in (each, np.zeros(1, np.uint64))])
+        origins = np.cumsum([0, *(len(each) + 1 for each in split)])
+        is_hit, spans, items = np.zeros(len(words), bool), [[] for _ in texts], [set() for _ in texts]
+
+        for searcher in map(WuManber._make, tables):
+            places, patterns = searcher.search(words)
+            for offset in range(searcher.width):
+                is_hit[places + offset] = True
+            quoting, patterns = np.unique([origins.searchsorted(places, "right") - 1, patterns], axis=1)
+            numbers, firsts = np.unique(quoting, return_index=True)
+            for number, quoted in zip(numbers, np.split(patterns, firsts)[1:], strict=True):
+                windows = searcher.starts[expanded(searcher.heads[quoted], searcher.heads[quoted + 1])[1]]
+                pieces = np.unique(piece_origins.searchsorted(windows, "right") - 1)
+                items[number].update(item_ids.take(pieces).drop_null().to_pylist())
+
+        for start, end in np.flatnonzero(np.diff(is_hit, prepend=False)).reshape(-1, 2):
+            number = origins.searchsorted(start, "right") - 1
+            spans[number].append((start - origins[number], end - origins[number]))
+        return zip(map(len, split), spans, map(sorted, items), strict=True)
+
+    return read
 
 
 def _disjoint(spans: Column) -> Column:

@@ -1,62 +1,97 @@
-"""Wu-Manber search for many patterns at once, over words instead of characters.
+"""Wu-Manber search for many patterns at once, over the 64-bit hashes of words instead of characters.
+
+A pattern is just an offset into one array of words, so overlapping patterns share their words and all tables are flat
+arrays. A text is searched by many cursors in step, each skipping along its own stretch of it.
 
 After Wu and Manber, "A fast algorithm for multi-pattern searching", 1994.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
-BLOCK_WORDS = 2
+import numpy as np
 
-Words = tuple[bytes, ...]
+BLOCK_WORDS = 3
+_STRETCH_WORDS = 256
+# A key starts with this many bits of the hash of its pattern's last block, so a bucket is a run of the sorted keys.
+_BUCKET_BITS = 26
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
-class WuManber:
-    """Finds every occurrence of any of the non-empty ``patterns``, overlapping ones too.
+class WuManber(NamedTuple):
+    """The tables for patterns of ``width`` words. No skip exceeds the shortest pattern, so each width has its own.
 
-    No skip can be longer than the shortest pattern, so patterns of very different lengths get separate tables.
+    Equal patterns are one: pattern ``n`` has ``keys[n]`` and lies in ``words`` at ``starts[heads[n] : heads[n + 1]]``.
     """
 
-    def __init__(self, patterns: Iterable[Words]) -> None:
-        by_magnitude = defaultdict(list)
-        for pattern in patterns:
-            by_magnitude[len(pattern).bit_length()].append(pattern)
-        self._tables = [_Tables(alike) for alike in by_magnitude.values()]
-
-    def search(self, words: Words) -> Iterator[tuple[int, Words]]:
-        """The start and the pattern of each occurrence."""
-        for tables in self._tables:
-            yield from tables.search(words)
-
-
-class _Tables:
-    """Shifts and buckets for the first ``span`` words of each pattern, ``span`` being the length of the shortest."""
-
-    def __init__(self, patterns: list[Words]) -> None:
-        self.span = span = min(map(len, patterns))
-        self.block = block = min(BLOCK_WORDS, span)
-        # How far the search may move on if its window ends in a given block.
-        self.shifts: dict[Words, int] = {}
-        # The patterns by the block in which their span ends.
-        self.buckets: dict[Words, set[Words]] = defaultdict(set)
-        self.lengths = sorted(set(map(len, patterns)))
-        for pattern in patterns:
-            self.buckets[pattern[span - block : span]].add(pattern)
-            for end in range(block, span + 1):
-                key = pattern[end - block : end]
-                self.shifts[key] = min(span - end, self.shifts.get(key, span))
-
-    def search(self, words: Words) -> Iterator[tuple[int, Words]]:
-        span, block, shift_of, size = self.span, self.block, self.shifts.get, len(words)
-        end, longest_shift = span, span - block + 1
-        while end <= size:
-            suffix = words[end - block : end]
-            if shift := shift_of(suffix, longest_shift):
-                end += shift
-                continue
-            start, bucket = end - span, self.buckets[suffix]
-            for length in self.lengths:
-                # A bucket is a set, so that a common suffix does not cost one comparison for each of its patterns.
-                if start + length <= size and (candidate := words[start : start + length]) in bucket:
-                    yield start, candidate
-            end += 1
+    words: np.ndarray
+    width: int
+    shifts: np.ndarray
+    keys: np.ndarray
+    heads: np.ndarray
+    starts: np.ndarray
+
+    @classmethod
+    def build(cls, words: np.ndarray, starts: np.ndarray, width: int) -> "WuManber":
+        """Index the patterns that begin at ``starts``, of which there must be at least one."""
+        block = _block_words(width)
+        shifts = np.full(2 ** min(len(starts).bit_length() + 4, _BUCKET_BITS), min(width - block + 1, 255), np.uint8)
+        for shift in reversed(range(shifts[0])):
+            shifts[_slots(words, starts + (width - shift), block, len(shifts))] = shift
+
+        keys = _keys(words, starts + width, width)
+        starts = starts[np.argsort(keys)]
+        keys.sort()
+        twins = np.flatnonzero(keys[1:] == keys[:-1]) + 1
+        is_head = np.ones(len(keys) + 1, bool)
+        is_head[twins] = ~_are_equal(words, starts[twins], words, starts[twins - 1], width)
+        return cls(words, width, shifts, keys[is_head[:-1]], np.flatnonzero(is_head).astype(starts.dtype), starts)
+
+    def search(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the pattern of every occurrence, overlapping ones too."""
+        ends = np.arange(self.width, len(text) + 1, _STRETCH_WORDS)
+        limits, halts = np.minimum(ends + _STRETCH_WORDS, len(text) + 1), [ends[:0]]
+        while len(ends):
+            shifts = self.shifts[_slots(text, ends, _block_words(self.width), len(self.shifts))]
+            halts.append(ends[shifts == 0])
+            ends = ends + np.maximum(shifts, 1)
+            ends, limits = ends[ends < limits], limits[ends < limits]
+
+        # Within its bucket a pattern is found by the rest of its key, or a common suffix would cost a comparison each.
+        ends = np.concatenate(halts)
+        keys = _keys(text, ends, self.width)
+        halt, patterns = expanded(self.keys.searchsorted(keys), self.keys.searchsorted(keys, "right"))
+        places = ends[halt] - self.width
+        confirmed = _are_equal(text, places, self.words, self.starts[self.heads[patterns]], self.width)
+        return places[confirmed], patterns[confirmed]
+
+
+def expanded(firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For all numbers of the half-open ranges: which range it is in, and the number."""
+    sizes = ends - firsts
+    ranges = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    return ranges, np.arange(len(ranges)) + (ends - sizes.cumsum())[ranges]
+
+
+def _block_words(width: int) -> int:
+    return min(BLOCK_WORDS, (width + 1) // 2)
+
+
+def _hashes(words: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    mixed = np.zeros(len(ends), np.uint64)
+    for back in range(length, 0, -1):
+        mixed += words[ends - back]
+        mixed *= _MIXER
+    return mixed
+
+
+def _slots(words: np.ndarray, ends: np.ndarray, block: int, slots: int) -> np.ndarray:
+    return _hashes(words, ends, block) >> (65 - slots.bit_length())
+
+
+def _keys(words: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
+    buckets = _slots(words, ends, _block_words(width), 2**_BUCKET_BITS)
+    return buckets << (64 - _BUCKET_BITS) | _hashes(words, ends, width) >> _BUCKET_BITS
+
+
+def _are_equal(one: np.ndarray, at: np.ndarray, other: np.ndarray, other_at: np.ndarray, width: int) -> np.ndarray:
+    return np.logical_and.reduce([one[at + offset] == other[other_at + offset] for offset in range(width)])

@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -10,13 +11,21 @@ from platewatch.llm.decontamination import SHARD_BYTES, find_contamination, remo
 from platewatch.llm.wu_manber import WuManber
 from tests.llm.corpus import bag, documents, odd_documents, prose, table
 
-WORD = st.sampled_from([b"a", b"b", b"c"])
+WORD = st.sampled_from([1, 2**40, 2**64 - 1])
 
 
 def benchmark_of(spark, items):
     return table(spark, items, item_id=pa.int64(), text=pa.string())
 
 
+def occurrences(patterns, words):
+    for width in set(map(len, patterns)):
+        listed = np.array([pattern for pattern in patterns if len(pattern) == width] * 2, np.uint64)
+        searcher = WuManber.build(listed.ravel(), np.arange(len(listed)) * width, width)
+        for place, pattern in zip(*searcher.search(np.array(words, np.uint64)), strict=True):
+            yield place, tuple(listed[searcher.starts[searcher.heads[pattern]] // width].tolist())
+
+
 def words_of(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda found: found[0].lower(), text or ""))
 
@@ -37,7 +46,22 @@ def brute_force(text, items):
 @given(st.sets(st.lists(WORD, min_size=1, max_size=9).map(tuple)), st.lists(WORD, max_size=80).map(tuple))
 def test_the_search_finds_every_occurrence_once(patterns, words):
     expected = [(at, each) for at in range(len(words)) for each in patterns if words[at : at + len(each)] == each]
-    assert sorted(WuManber(patterns).search(words)) == sorted(expected)
+    assert sorted(occurrences(patterns, words)) == sorted(expected)
+
+
+def test_occurrences_are_found_across_the_stretches_of_a_long_text():
+    dice = random.Random(1)
+    words = tuple(dice.choices(range(1, 9), k=5_000))
+    patterns = {words[at : at + 10] for at in range(0, 4_990, 23)}
+    expected = [(at, words[at : at + 10]) for at in range(len(words)) if words[at : at + 10] in patterns]
+    assert sorted(occurrences(patterns, words)) == expected
+
+
+def test_a_long_item_is_found_across_its_pieces_and_shards(spark):
+    words = prose(random.Random(3), 10_000).split()
+    rows = [(start, " ".join(words[start : start + 10])) for start in (*range(4_080, 4_110), 9_990)]
+    found = find_contamination(documents(spark, rows), benchmark_of(spark, [(1, " ".join(words))]), shard_bytes=50_000)
+    assert bag(found, "n_hit", "item_ids") == [(10, ["1"])] * len(rows)
 
 
 @pytest.mark.parametrize("shard_bytes", [SHARD_BYTES, 2_000])
