@@ -76,9 +76,9 @@ def load_downloads(
 
 
 def download_states(inbox: Inbox, warehouse: Warehouse) -> DataFrame:
-    """Each download of the inbox with its ``records`` so far, and its ``state``: landing, finished, loading or loaded."""
+    """Each download with its ``records`` so far, and its ``state``: landing, finished, loading or loaded."""
     finished = inbox.manifests().select(DOWNLOAD, "records")
-    landing = inbox.landed().join(finished, DOWNLOAD, "left_anti").groupBy(DOWNLOAD)
+    landing = inbox.landed(inbox.unfinished()).groupBy(DOWNLOAD)
     state = F.when(F.col("is_loaded"), "loaded").when(~F.col("is_loaded"), "loading").otherwise("finished")
     whole = finished.join(_logged(warehouse), DOWNLOAD, "left").select(DOWNLOAD, "records", state.alias("state"))
     return whole.union(landing.agg(F.count_distinct("record_no"), F.lit("landing")))

@@ -134,17 +134,21 @@ def insert_batch(batch: StarBatch, stock: Stock, store: Store | None = None) ->
     An inspection gets all its citations if none is stored for it, even when its fact is; otherwise it gets none.
     Without ``store``, rows are appended to the warehouse.
     """
+
+    def new_citations() -> DataFrame:
+        return stock.numbered(FACT_VIOLATIONS, batch.citations_of(stock.not_in(FACT_VIOLATIONS, batch.cited)))
+
     store = store or stock.append
     steps = {
         "dimensions": lambda: _insert_dimensions(batch.dimensions, stock, store),
         "inspections": lambda: stock.not_in(FACT_INSPECTIONS, batch.inspections),
-        "citations": lambda: batch.citations_of(stock.not_in(FACT_VIOLATIONS, batch.cited)),
+        "citations": new_citations,
     }
     done = run_together(stock.spark, steps)
     new_rows = {table: dimension.added for table, dimension in done["dimensions"].items()}
     facts = resolve_keys(done["inspections"], Star(lambda table: done["dimensions"][table].rows()))
     new_rows[FACT_INSPECTIONS] = store(FACT_INSPECTIONS, facts)
-    new_rows[FACT_VIOLATIONS] = store(FACT_VIOLATIONS, stock.numbered(FACT_VIOLATIONS, done["citations"]))
+    new_rows[FACT_VIOLATIONS] = store(FACT_VIOLATIONS, done["citations"])
     return new_rows
 
 

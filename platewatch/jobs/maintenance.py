@@ -21,7 +21,7 @@ from platewatch.operators import corrections, dimensions, history
 from platewatch.operators.citations import explode_citations
 from platewatch.operators.cleaning import clean_inspections
 from platewatch.operators.reconciliation import ignored_corrections
-from platewatch.operators.relational import union_all, unseen
+from platewatch.operators.relational import stored_among, union_all, unseen
 from platewatch.operators.screening import typed
 from platewatch.rules import DEFAULT_RULES, Rules
 from platewatch.schemas import DIM_DATE, DIM_ESTABLISHMENT, FACT_INSPECTIONS, FACT_VIOLATIONS, INSPECTION_TABLES, Table
@@ -72,7 +72,7 @@ def void_inspections(requests: DataFrame, warehouse: Warehouse) -> Voiding:
     key = FACT_INSPECTIONS.key
     with Scratch(warehouse.spark, "voided") as scratch, Change(warehouse) as change:
         requested = requests.select(key).dropna().distinct()
-        ids = scratch.keep(warehouse.read_near(FACT_INSPECTIONS, requested).select(key).join(requested, key, "left_semi"))
+        ids = scratch.keep(stored_among(warehouse.read_near(FACT_INSPECTIONS, requested), requested, key))
         if deleted := ids.count():
             for table in (FACT_VIOLATIONS, FACT_INSPECTIONS):
                 change.rewrite(table, ids, partial(corrections.without_inspections, table, ids))
@@ -82,6 +82,7 @@ def void_inspections(requests: DataFrame, warehouse: Warehouse) -> Voiding:
 
 def backfill_history(source: Warehouse, target: Warehouse) -> None:
     """Write the inspection facts with the real gap since the previous visit and count of earlier failures."""
+    source.recover()
     _write_new_versions({FACT_INSPECTIONS: history.backfilled_facts(source.star())}, target)
 
 
@@ -94,7 +95,8 @@ def apply_corrections(feed: DataFrame, warehouse: Warehouse, rules: Rules = DEFA
     key = FACT_INSPECTIONS.key
     with Scratch(warehouse.spark, "corrections") as scratch, Change(warehouse) as change:
         nearby = warehouse.read_near(FACT_INSPECTIONS, typed(feed).select(key).dropna())
-        ids = Scratch(warehouse.spark, "corrected").keep(ignored_corrections(feed, nearby, rules).select(key).distinct())
+        differing = ignored_corrections(feed, nearby, rules).select(key).distinct()
+        ids = Scratch(warehouse.spark, "corrected").keep(differing)
         if ids.isEmpty():
             return ids
 
@@ -103,8 +105,9 @@ def apply_corrections(feed: DataFrame, warehouse: Warehouse, rules: Rules = DEFA
         warehouse.append(DIM_DATE, unseen(dimensions.dates(reported), warehouse.read(DIM_DATE), DIM_DATE.identity))
 
         citations = explode_citations(reported, [key], F.col("entries"), TAGGED, rules)
+        added = Stock(warehouse, [FACT_VIOLATIONS], scratch).numbered(FACT_VIOLATIONS, citations)
         change.rewrite(FACT_VIOLATIONS, ids, partial(corrections.without_inspections, FACT_VIOLATIONS, ids))
-        change.insert(FACT_VIOLATIONS, Stock(warehouse, [FACT_VIOLATIONS], scratch).numbered(FACT_VIOLATIONS, citations))
+        change.insert(FACT_VIOLATIONS, added)
         change.rewrite(FACT_INSPECTIONS, ids, lambda facts: corrections.corrected_facts(facts, reported))
     return ids
 

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,8 +75,8 @@ def build_star(
         if stock.size(FACT_INSPECTIONS):
             others = scratch.keep(citations.select(key).distinct().join(parents, key, "left_anti"))
             parents = parents.union(scratch.keep(stock.among(FACT_INSPECTIONS, others)))
-        insert_batch(staged_batch(inspections, citations, parents, rules), stock)
-        progress.commit(waiting=salted_join(citations, parents, [key], "left_anti", RAW_VIOLATIONS.key))
+        insert = partial(insert_batch, staged_batch(inspections, citations, parents, rules), stock)
+        progress.carry(insert, waiting=salted_join(citations, parents, [key], "left_anti", RAW_VIOLATIONS.key))
     return _report_sizes(warehouse, STAR_TABLES)
 
 

@@ -1,5 +1,7 @@
 """How far a warehouse has caught up with staging: the files it has consumed, and the citations it could not place."""
 
+from collections.abc import Callable
+from functools import partial
 from hashlib import sha256
 
 from pyspark.sql import DataFrame
@@ -7,6 +9,7 @@ from pyspark.sql import DataFrame
 from platewatch import files
 from platewatch.operators.relational import union_all
 from platewatch.schemas import BIGINT, RAW_INSPECTIONS, RAW_VIOLATIONS, STRING, TIMESTAMP, Field, Table
+from platewatch.session import run_together
 from platewatch.sources.snapshots import Snapshots
 from platewatch.sources.warehouse import Warehouse
 
@@ -43,8 +46,13 @@ class StagingProgress:
         """The citations that had no inspection in the warehouse when the last run ended."""
         return self._waiting.read(schema=RAW_VIOLATIONS.schema)
 
-    def commit(self, waiting: DataFrame) -> None:
-        """Record that everything but the ``waiting`` citations is in the warehouse. These are safe before the log is."""
-        self._waiting.publish(waiting.select(RAW_VIOLATIONS.columns).hint("rebalance"))
-        self._state.append(CONSUMED_FILES, self._files.coalesce(1))
+    def carry(self, insert: Callable[[], object], waiting: DataFrame) -> None:
+        """Let ``insert`` store everything but the ``waiting`` citations, and then record that it has.
+
+        Those citations are written meanwhile. They count only after the insert, and the files only after them.
+        """
+        kept = waiting.select(RAW_VIOLATIONS.columns).hint("rebalance")
+        done = run_together(self._state.spark, {"insert": insert, "version": partial(self._waiting.write, kept)})
+        self._waiting.release(done["version"])
+        self._state.append(CONSUMED_FILES, self._files)
         self._waiting.retire(keep=1)

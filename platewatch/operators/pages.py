@@ -95,7 +95,10 @@ def as_feed(records: DataFrame) -> DataFrame:
 
 
 def _with_quoted_numbers(body: Column) -> Column:
-    """Turn the records' numbers into strings, or the parser would pass them through doubles and lose their text."""
+    """Turn the records' numbers into strings, or the parser would pass them through doubles and lose their text.
+
+    Numbers in a nested array or object are left to the parser, which gives ``[41.80,1e3]`` as ``[41.8,1000.0]``.
+    """
 
     def nested(depth: int) -> str:
         deeper = f"|{nested(depth - 1)}" if depth else ""

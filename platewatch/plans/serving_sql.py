@@ -5,7 +5,8 @@ from platewatch.plans.sql_fragments import total
 
 
 def _figures(name: str, summed: str, source: str = "") -> str:
-    return f"SELECT '{name}' AS object_name, count(*) AS row_count, {total(summed)} AS control_total FROM {source or name}"
+    measures = f"count(*) AS row_count, {total(summed)} AS control_total"
+    return f"SELECT '{name}' AS object_name, {measures} FROM {source or name}"
 
 
 def _after_voiding(statement: str) -> str:

@@ -48,19 +48,20 @@ class Change:
         if not touched:
             return
 
-        rows = warehouse.read_files(table, touched).select("*", F.sha2(file, 256).alias("origin"), "_metadata.row_index")
+        place = (F.sha2(file, 256).alias("origin"), "_metadata.row_index")
+        rows = warehouse.read_files(table, touched).select("*", *place)
         by_file = revise(rows).repartition(len(touched), "origin").sortWithinPartitions("origin", "row_index")
         folder = f"{self._drafts}/{table.name}"
         writer = by_file.select(*table.columns, "origin").write.option("maxRecordsPerFile", 0)
         writer.partitionBy("origin").parquet(f"{warehouse.location}/{folder}")
 
-        emptied = 0
-        for name in touched:
-            origin = f"{folder}/origin={sha256(name.encode()).hexdigest()}"
-            (successor,) = files.names_in(spark, f"{warehouse.location}/{origin}") or [None]
-            self._swaps.append(Swap(unquote(name), successor and f"{origin}/{successor}"))
-            emptied += successor is None
-        if emptied == len(touched) == warehouse.data_files(table).count():
+        origins = {f"origin={sha256(name.encode()).hexdigest()}": name for name in touched}
+        successors = {}
+        for origin in files.names_in(spark, f"{warehouse.location}/{folder}"):
+            (successor,) = files.names_in(spark, f"{warehouse.location}/{folder}/{origin}")
+            successors[origins[origin]] = f"{folder}/{origin}/{successor}"
+        self._swaps += [Swap(unquote(name), successors.get(name)) for name in touched]
+        if not successors and len(touched) == warehouse.data_files(table).count():
             self._add(table, lambda path: warehouse.layout(table).write_header(spark, table, path))
 
     def insert(self, table: Table, rows: DataFrame) -> None:

@@ -5,14 +5,18 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from platewatch import files
 from platewatch.operators.batches import DOWNLOAD
 from platewatch.operators.relational import no_rows
-from platewatch.schemas import DOWNLOAD_MANIFESTS, INSPECTION_FEED, LANDED_RECORDS, Table
+from platewatch.schemas import DOWNLOAD_MANIFESTS, LANDED_RECORDS
+from platewatch.sources.layout import append_options
 from platewatch.sources.warehouse import Warehouse
 
+_PARTITION = "download"
+
 
 class Inbox:
-    """Feed records under ``location``, and a manifest for each download that has them all.
+    """Feed records under ``location``, in a folder per download, and a manifest for each download that is whole.
 
     A manifest is written last and in one piece. It names the files that hold its download, so that a load neither
     opens those of other downloads nor sees what a straggling writer adds afterwards.
@@ -26,13 +30,13 @@ class Inbox:
         closed = self.manifests().join(records.select(DOWNLOAD).distinct(), DOWNLOAD, "left_semi").first()
         if closed:
             raise ValueError(f"Download {closed[DOWNLOAD]} is finished. Land further records as a new download.")
-        self.folder.append(LANDED_RECORDS, records)
+        self._store(records)
 
     def finish(self, sizes: Mapping[int, int]) -> None:
         """Declare downloads whole, given how many records each should have. If one has another number, none is."""
         if not sizes:
             return
-        landed = self.landed().where(F.col(DOWNLOAD).isin(list(sizes)))
+        landed = self.landed(sizes)
         stored = landed.groupBy(DOWNLOAD).agg(F.count_distinct("record_no").alias("stored"))
         named = landed.select(DOWNLOAD, "file").distinct().groupBy(DOWNLOAD).agg(F.collect_list("file").alias("files"))
         expected = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))
@@ -47,29 +51,35 @@ class Inbox:
 
     def deliver(self, feed: DataFrame) -> None:
         """Land and finish the downloads of a complete feed. Those that are finished already are passed over."""
-        pending = feed.groupBy(DOWNLOAD).count().join(self.manifests(), DOWNLOAD, "left_anti")
-        if sizes := dict(pending.collect()):
-            self.folder.append(LANDED_RECORDS, feed.where(F.col(DOWNLOAD).isin(list(sizes))))
+        pending = feed.groupBy(DOWNLOAD).agg(F.count_distinct("record_no"))
+        if sizes := dict(pending.join(self.manifests(), DOWNLOAD, "left_anti").collect()):
+            self._store(feed.where(F.col(DOWNLOAD).isin(list(sizes))))
             self.finish(sizes)
 
     def manifests(self) -> DataFrame:
         """One row per finished download."""
-        return self._read(DOWNLOAD_MANIFESTS)
+        if not self.folder.has(DOWNLOAD_MANIFESTS):
+            return no_rows(self.folder.spark, DOWNLOAD_MANIFESTS.schema)
+        return self.folder.read(DOWNLOAD_MANIFESTS)
+
+    def unfinished(self) -> list[int]:
+        """The downloads that have records but no manifest."""
+        names = files.names_in(self.folder.spark, self.folder.path(LANDED_RECORDS.name))
+        finished = {number for (number,) in self.manifests().select(DOWNLOAD).collect()}
+        return sorted({int(name.partition("=")[2]) for name in names} - finished)
 
-    def landed(self) -> DataFrame:
-        """All records that have arrived, whether or not their download is finished, each with its ``file``."""
-        path = F.col("_metadata.file_path") if self.folder.has(LANDED_RECORDS) else F.lit(None).cast("string")
-        return self._read(LANDED_RECORDS).withColumn("file", self.folder.relative(path))
+    def landed(self, downloads: Iterable[int]) -> DataFrame:
+        """The records of some downloads that have arrived so far, each with its ``file``."""
+        spark, table = self.folder.spark, self.folder.path(LANDED_RECORDS.name)
+        folders = [folder for number in downloads if files.exists(spark, folder := f"{table}/{_PARTITION}={number}")]
+        records = spark.read.schema(LANDED_RECORDS.schema).parquet(*folders)
+        return records.withColumn("file", self.folder.relative(F.col("_metadata.file_path")))
 
     def records(self, manifests: Iterable[Row]) -> DataFrame:
         """The records of finished downloads, as a feed."""
-        listed = {manifest[DOWNLOAD]: manifest.files for manifest in manifests if manifest.files}
-        if not listed:
-            return no_rows(self.folder.spark, INSPECTION_FEED.schema)
-        file, is_listed = self.folder.relative(F.col("_metadata.file_path")), F.lit(False)
-        for download, names in listed.items():
-            is_listed |= (F.col(DOWNLOAD) == download) & file.isin(names)
-        return self.folder.read_files(LANDED_RECORDS, set().union(*listed.values())).where(is_listed)
-
-    def _read(self, table: Table) -> DataFrame:
-        return self.folder.read(table) if self.folder.has(table) else no_rows(self.folder.spark, table.schema)
+        return self.folder.read_files(LANDED_RECORDS, (name for manifest in manifests for name in manifest.files))
+
+    def _store(self, records: DataFrame) -> None:
+        download = F.coalesce(DOWNLOAD, F.raise_error("A record without a batch_no belongs to no download."))
+        writer = records.to(LANDED_RECORDS.schema).withColumn(_PARTITION, download).write.partitionBy(_PARTITION)
+        writer.options(**append_options(LANDED_RECORDS)).mode("append").parquet(self.folder.path(LANDED_RECORDS.name))

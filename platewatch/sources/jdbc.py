@@ -111,6 +111,7 @@ class Database:
 
     def export(self, warehouse: Warehouse, tables: Iterable[Table]) -> None:
         """Append warehouse tables one after the other. List parents first, in case the database has foreign keys."""
+        warehouse.recover()
         for table in tables:
             self.append(table, warehouse.read(table))
 
@@ -119,7 +120,6 @@ class Database:
 
         The keys are fetched first, and whole rows only from the ranges in which some are missing.
         """
-        warehouse.recover()
         inserted = {}
         for table in tables:
             warehouse.create([table])
@@ -178,7 +178,7 @@ class Database:
                 send = self._merge
 
     def _merge(self, table: Table, rows: DataFrame, batch_rows: int) -> None:
-        """Offer the keys, send the rows that the database then asks for, and let it insert them. No stored key is read."""
+        """Offer the keys, send the rows that the database asks for, and let it insert them. No stored key is read."""
         key, columns = self.quote(table.key), ", ".join(map(self.quote, table.columns))
         is_absent = f"NOT EXISTS (SELECT 1 FROM {table.name} held WHERE held.{key} = offered.{key})"
 
@@ -189,8 +189,8 @@ class Database:
 
         with files.Scratch(self._spark, "export") as scratch:
             with self._draft(table) as offer:
-                ranges = fill(offer, rows.select(table.key))
-                wanted = scratch.keep(self.read_query(f"SELECT {key} FROM {offer.name} offered WHERE {is_absent}", ranges))
+                lacking = f"SELECT {key} FROM {offer.name} offered WHERE {is_absent}"
+                wanted = scratch.keep(self.read_query(lacking, fill(offer, rows.select(table.key))))
             if wanted.isEmpty():
                 return
             with self._draft(table) as draft:

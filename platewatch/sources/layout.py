@@ -24,6 +24,7 @@ from platewatch.session import fits_broadcast
 ID, ID_BLOCK = "inspection_id", "id_block"
 # Lies in the table's folder, where readers of Parquet pass over it.
 _LAYOUT_FILE = "_layout.json"
+_FEW_FOLDERS = 8
 
 
 @dataclass(frozen=True)
@@ -83,9 +84,15 @@ class Layout:
         return rows.drop(ID_BLOCK)
 
     def append(self, table: Table, rows: DataFrame, path: str) -> None:
-        """Add rows. They are first gathered by folder and bucket, or every task would leave a small file in each."""
+        """Add rows. Those bound for buckets or many folders are gathered first, or each task would leave many files.
+
+        New ids lie close together, so a load usually needs only a look at them, and no shuffle of its texts.
+        """
         places = self._places()
-        self.write(table, rows.withColumns(places).hint("rebalance", *places) if places else rows, path)
+        rows = rows.withColumns(places)
+        if self.buckets or (places and len(rows.select(ID_BLOCK).distinct().collect()) > _FEW_FOLDERS):
+            rows = rows.hint("rebalance", *places)
+        self.write(table, rows, path)
 
     def write_sorted(self, table: Table, rows: DataFrame, path: str, parts: int) -> None:
         """Write a new table as ``parts`` equal runs, sorted by key within each folder and bucket."""
@@ -97,11 +104,7 @@ class Layout:
 
     def write(self, table: Table, rows: DataFrame, path: str) -> None:
         """Add rows as they are divided among tasks. For a partitioned table they need their ``ID_BLOCK``."""
-        # With a shared attempt id, this commit would also publish task files that a killed job left behind.
-        options = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-        if table.rows_per_group:
-            options["parquet.block.row.count.limit"] = table.rows_per_group
-        writer = rows.select(*table.columns, *self._partitions()).write
+        writer, options = rows.select(*table.columns, *self._partitions()).write, append_options(table)
         if not self.buckets:
             writer.options(**options).partitionBy(*self._partitions()).mode("append").parquet(path)
             return
@@ -139,3 +142,12 @@ class Layout:
 
 FLAT = Layout()
 PARTITIONED = Layout(block_bits=24)
+
+
+def append_options(table: Table) -> dict[str, int]:
+    """The writer's options for one append to the table."""
+    # With a shared attempt id, the commit would also publish task files that a killed job left behind.
+    options = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
+    if table.rows_per_group:
+        options["parquet.block.row.count.limit"] = table.rows_per_group
+    return options

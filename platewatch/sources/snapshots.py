@@ -30,12 +30,20 @@ class Snapshots:
         return sorted(map(int, files.names_in(self._spark, self._markers)))
 
     def publish(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's content, and return them as stored. After a failure the last version still counts."""
+        """Make ``rows`` the table's content, and return them as stored. A failure leaves the last version."""
+        self.release(version := self.write(rows))
+        return self.read(version, rows.schema)
+
+    def write(self, rows: DataFrame) -> int:
+        """The first half of ``publish``: store a version that no reader sees yet, and return its number."""
         version = max(self._written(), default=0) + 1
         with files.replacing(self._spark, self._folder(version)) as draft:
             rows.write.parquet(draft)
+        return version
+
+    def release(self, version: int) -> None:
+        """The second half: let a written version count."""
         files.write_text(self._spark, f"{self._markers}/{version}", str(version))
-        return self.read(version, rows.schema)
 
     def read(self, version: int | None = None, schema: StructType | None = None) -> DataFrame:
         """The rows of a version, by default the current one. A known ``schema`` spares a look at the files."""

@@ -73,20 +73,23 @@ class Warehouse:
         return layout.near(layout.scan(self.spark, table, self.path(table.name)), ids)
 
     def data_files(self, table: Table) -> DataFrame:
-        """Each data ``file`` of the table, named as by ``relative``, with its ``bytes`` and when it was ``modified``."""
+        """Each data ``file`` of the table, named as by ``relative``, with its ``bytes`` and time ``modified``."""
         listing = self.spark.read.load(self.path(table.name), "binaryFile", recursiveFileLookup=True)
-        return listing.select(self.relative(F.col("_metadata.file_path")), "length", "modificationTime").toDF(
-            "file", "bytes", "modified"
-        )
+        return listing.select(
+            self.relative(F.col("_metadata.file_path")).alias("file"),
+            F.col("_metadata.file_size").alias("bytes"),
+            F.col("_metadata.file_modification_time").alias("modified"),
+        ).coalesce(self.spark.sparkContext.defaultParallelism)
 
     def relative(self, file_path: Column) -> Column:
         """The part of a data file's URL that lies within the warehouse, and so stays if the warehouse is moved."""
         return F.regexp_replace(file_path, f"^[^/]*(//[^/]*)?(/[^/]+){{{files.depth(self.spark, self.location)}}}/", "")
 
     def read_files(self, table: Table, names: Iterable[str]) -> DataFrame:
-        """The rows of some of the table's ``data_files``."""
+        """The rows of some of the table's ``data_files``: all of them, even if the session would skip a bad file."""
         paths = [f"{self.location}/{unquote(name)}" for name in sorted(names)]
-        return self.spark.read.schema(table.schema).parquet(*paths) if paths else no_rows(self.spark, table.schema)
+        reader = self.spark.read.schema(table.schema).options(ignoreMissingFiles=False, ignoreCorruptFiles=False)
+        return reader.parquet(*paths) if paths else no_rows(self.spark, table.schema)
 
     def read_all(self, tables: Iterable[Table]) -> dict[str, DataFrame]:
         """Read several tables, by name."""
@@ -123,6 +126,7 @@ class Warehouse:
         def create(table: Table) -> None:
             (layout if table in INSPECTION_TABLES else FLAT).create(self.spark, table, self.path(table.name))
 
+        self.recover()
         run_together(self.spark, {table: partial(create, table) for table in tables if not self.has(table)})
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -161,7 +165,7 @@ class Warehouse:
         self.append_all({table: source.read(table) for table in tables})
 
     def register(self, database: str, tables: Iterable[Table]) -> None:
-        """Declare flat tables, with their defaults, in the catalog so that this session's SQL can read and fill them."""
+        """Declare flat tables, with their defaults, in the catalog so that SQL can fill them."""
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
         for table in tables:
             if self.layout(table) != FLAT:

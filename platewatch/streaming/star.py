@@ -8,8 +8,18 @@ from platewatch.jobs.downloads import load_finished
 from platewatch.jobs.loading import insert_batch, receive_downloads
 from platewatch.operators.relational import in_ranges_of, missing_from, union_all
 from platewatch.rules import DEFAULT_RULES, Rules
-from platewatch.schemas import BIGINT, DOWNLOAD_MANIFESTS, FACT_INSPECTIONS, INSPECTION_FEED, INT, STAR_TABLES, Field, Table
+from platewatch.schemas import (
+    BIGINT,
+    DOWNLOAD_MANIFESTS,
+    FACT_INSPECTIONS,
+    INSPECTION_FEED,
+    INT,
+    STAR_TABLES,
+    Field,
+    Table,
+)
 from platewatch.sources.inbox import Inbox
+from platewatch.sources.layout import PARTITIONED
 from platewatch.sources.warehouse import Warehouse
 from platewatch.streaming.job import StreamJob
 
@@ -30,7 +40,7 @@ class StarLoad(StreamJob):
     def __init__(self, output: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(output)
         self._rules = rules
-        output.create([*STAR_TABLES, FACT_SOURCES])
+        output.create([*STAR_TABLES, FACT_SOURCES], PARTITIONED)
 
     def follow(self, source: Warehouse, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
         if max_files:

@@ -52,7 +52,7 @@ def test_a_client_that_stays_connected_sees_every_finished_change(spark, warehou
 
     def seen():
         names = ("fact_inspections", "fact_violations", marts.RISK_MART)
-        return tuple([number for (number,) in tuples(client.table(f"served.{name}"), "inspection_id")] for name in names)
+        return tuple(sorted(row.inspection_id for row in client.table(f"served.{name}").collect()) for name in names)
 
     assert seen() == ([], [], [])
     load_feed(feed_of(spark, visits[0]), warehouse)

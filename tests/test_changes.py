@@ -22,8 +22,9 @@ LAYOUTS = {"flat": FLAT, "partitioned": Layout(block_bits=4), "bucketed": Layout
 def fill(warehouse, layout=FLAT):
     """Inspections 0 to 63 in four files, each with two citations."""
     warehouse.create(FACT_TABLES, layout)
-    warehouse.append(FACT_INSPECTIONS, warehouse.spark.range(64, numPartitions=4).toDF("inspection_id"))
-    citations = warehouse.spark.range(128, numPartitions=4).selectExpr("id AS violation_id", "id DIV 2 AS inspection_id")
+    spark = warehouse.spark
+    warehouse.append(FACT_INSPECTIONS, spark.range(64, numPartitions=4).toDF("inspection_id"))
+    citations = spark.range(128, numPartitions=4).selectExpr("id AS violation_id", "id DIV 2 AS inspection_id")
     warehouse.append(FACT_VIOLATIONS, citations.withColumn("inspector_comment", F.hex("violation_id")))
 
 

@@ -54,10 +54,9 @@ def test_a_download_is_finished_only_with_all_its_records_and_takes_none_afterwa
     inbox.finish({1: 1, 2: 0})
     with pytest.raises(ValueError, match="Download 1 is finished"):
         inbox.land(feed_of(spark, FAILED))
-    # A writer that was thought dead adds to download 1, in one file with a record of download 3.
-    inbox.folder.append(LANDED_RECORDS, feed_of(spark, FAILED, {**PASSED, "batch_no": 3}).coalesce(1))
-    inbox.finish({3: 1})
-    assert tuples(inbox.records(inbox.manifests().collect()), "batch_no", "results") == [(1, "Pass"), (3, "Pass")]
+    # As a writer would add it that was thought dead.
+    feed_of(spark, FAILED).write.parquet(f"{inbox.folder.path(LANDED_RECORDS.name)}/download=1", mode="append")
+    assert tuples(inbox.records(inbox.manifests().collect()), "batch_no", "results") == [(1, "Pass")]
 
 
 def test_an_interrupted_download_is_completed_before_a_lower_one_that_finished_late(spark, inbox, warehouse):

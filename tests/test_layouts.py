@@ -42,12 +42,12 @@ def test_a_load_compares_its_batch_only_with_the_folders_of_its_ids(spark, wareh
 
 
 def test_scattered_ids_make_no_more_folders_than_the_layout_has_and_one_file_in_each(spark, warehouse):
-    warehouse.create([FACT_VIOLATIONS], Layout(block_bits=4, folders=5))
+    warehouse.create([FACT_VIOLATIONS], Layout(block_bits=4, folders=12))
     ids = spark.range(1_000, numPartitions=8).select(F.when(F.col("id") > 9, F.xxhash64("id")).alias("inspection_id"))
     earlier = warehouse.read(FACT_VIOLATIONS)
     warehouse.append(FACT_VIOLATIONS, ids)
-    assert len(list(Path(warehouse.path(FACT_VIOLATIONS.name)).glob("id_block=*"))) == 5
-    assert len(warehouse.added_since(FACT_VIOLATIONS, earlier).inputFiles()) == 5
+    assert len(list(Path(warehouse.path(FACT_VIOLATIONS.name)).glob("id_block=*"))) == 12
+    assert len(warehouse.added_since(FACT_VIOLATIONS, earlier).inputFiles()) == 12
     assert_same_rows(warehouse.read_near(FACT_VIOLATIONS, ids).select("inspection_id"), ids)
 
 
@@ -70,7 +70,8 @@ def test_bucketed_inspections_meet_their_citations_without_a_shuffle(spark, ware
     source = Warehouse(spark, hostile_dir)
     warehouse.create(INSPECTION_TABLES, layout)
     for half in (0, 1):
-        warehouse.append_all({each: source.read(each).where(f"pmod({each.key}, 2) = {half}") for each in INSPECTION_TABLES})
+        parts = {table: source.read(table).where(f"pmod({table.key}, 2) = {half}") for table in INSPECTION_TABLES}
+        warehouse.append_all(parts)
 
     staged, star = list(map(warehouse.read, STAGING_TABLES)), warehouse.star()
     uncited = "SELECT inspection_id FROM fact_inspections ANTI JOIN fact_violations USING (inspection_id)"

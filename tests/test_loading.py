@@ -143,7 +143,7 @@ def test_a_download_that_grows_after_its_load_is_refused_instead_of_mixing_versi
     downloads.load_downloads(feed_of(spark, passed), warehouse)
     with pytest.raises(ValueError, match="Download 1 has changed"):
         downloads.load_downloads(feed_of(spark, passed, {**passed, "violations": "3. SINKS"}), warehouse)
-    assert tuples(flatten(warehouse.star()), "results", "total_violations_count", "stored_violations") == [("Pass", 0, 0)]
+    assert tuples(flatten(warehouse.star()), "total_violations_count", "stored_violations") == [(0, 0)]
 
 
 def test_a_backlog_with_outages_ends_like_its_downloads_loaded_one_by_one(spark, tmp_path, hostile_dir):

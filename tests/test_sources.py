@@ -1,6 +1,5 @@
 """The warehouse folder, working space, the raw copy and relational databases."""
 
-import dataclasses
 import json
 from datetime import date
 from functools import partial
@@ -193,7 +192,8 @@ def test_a_repeated_export_fetches_only_the_keys_that_the_database_lacks(spark,
         database.append(RAW_VIOLATIONS, rows)
     assert [sorted(map(tuple, rows)) for _, rows in fetched] == [[(1,), (10,)], []]
     assert_same_rows(database.read(RAW_VIOLATIONS), citations)
-    assert tuples(database.read_query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")) == [("RAW_VIOLATIONS",)]
+    tables = database.read_query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
+    assert tuples(tables) == [("RAW_VIOLATIONS",)]
 
 
 def test_reads_are_planned_from_counts_that_the_database_makes(spark, fetched):
