@@ -86,7 +86,7 @@ def download_states(inbox: Inbox, warehouse: Warehouse) -> DataFrame:
 
 def load_history(warehouse: Warehouse) -> DataFrame:
     """For each finished download and table: the rows it added over all attempts, and the table's size afterwards."""
-    sizes = warehouse.read(LOAD_LOG).drop("records").unpivot([DOWNLOAD, "event"], None, "table_name", "size")
+    sizes = _events(warehouse).drop("records").unpivot([DOWNLOAD, "event"], None, "table_name", "size")
     after = F.max(F.when(F.col("event") == FINISHED, F.col("size")))
     loads = sizes.groupBy(DOWNLOAD, "table_name")
     return loads.agg((after - F.min("size")).alias("rows_added"), after.alias("rows_after")).dropna()
@@ -118,11 +118,14 @@ def _load(feed: DataFrame, downloads: list[Row], warehouse: Warehouse, rules: Ru
     return waiting
 
 
+def _events(warehouse: Warehouse) -> DataFrame:
+    return warehouse.read(LOAD_LOG) if warehouse.has(LOAD_LOG) else no_rows(warehouse.spark, LOAD_LOG.schema)
+
+
 def _logged(warehouse: Warehouse) -> DataFrame:
     """Per download whose load has begun: whether it ``is_loaded``, and its ``logged_records``."""
-    events = warehouse.read(LOAD_LOG) if warehouse.has(LOAD_LOG) else no_rows(warehouse.spark, LOAD_LOG.schema)
     is_loaded = F.bool_or(F.col("event") == FINISHED).alias("is_loaded")
-    return events.groupBy(DOWNLOAD).agg(is_loaded, F.max("records").alias("logged_records"))
+    return _events(warehouse).groupBy(DOWNLOAD).agg(is_loaded, F.max("records").alias("logged_records"))
 
 
 def _next_pass(downloads: DataFrame, warehouse: Warehouse) -> list[Row]:
