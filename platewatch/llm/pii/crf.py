@@ -3,6 +3,7 @@
 After Sutton and McCallum, "Collective segmentation and labeling of distant entities in information extraction", 2004.
 """
 
+import itertools
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,8 @@ MAX_SWEEPS = 30
 UNDAMPED_SWEEPS = 4
 # A node sends new messages only after its belief in some label has moved by more than this.
 TOLERANCE = 1e-3
+# So many edges or nodes are worked on at once, which bounds the memory beyond beliefs and messages.
+BUNDLE_SIZE = 2**17
 
 _ROW_MASK = 2**FEATURE_BITS - 1
 
@@ -36,47 +39,107 @@ class Weights(NamedTuple):
     pairwise: np.ndarray
 
 
+class Edges(NamedTuple):
+    """The edges of a ``Graph``. Messages pass fastest if those of one kind lie together."""
+
+    earlier: np.ndarray
+    later: np.ndarray
+    kind: np.ndarray
+
+
 def propagate(graph: Graph, weights: Weights, tolerance: float = TOLERANCE) -> tuple[np.ndarray, np.ndarray]:
-    """Loopy sum-product. Returns each node's log-belief, and the log-messages along and then against each edge.
+    """Each node's log-belief, and the log-messages along and then against each edge."""
+    beliefs = label_scores(graph.features, weights)
+    messages, _ = settle(beliefs, Edges(graph.earlier, graph.later, graph.kind), weights, tolerance)
+    return beliefs.T, messages.T
 
-    Only nodes whose belief has moved send again. Settled parts of the graph thus cost nothing, and no part's result
-    depends on which others are in the graph.
+
+def label_scores(features: np.ndarray, weights: Weights) -> np.ndarray:
+    """What its own features say about each node: log-potentials with a row per label."""
+    return sum(weights.unary.take(row & _ROW_MASK, axis=0) for row in features).T.copy()
+
+
+def settle(beliefs: np.ndarray, edges: Edges, weights: Weights, tolerance: float = TOLERANCE) -> tuple[np.ndarray, int]:
+    """Loopy sum-product, which turns ``label_scores`` into log-beliefs in place.
+
+    Returns the log-messages, and the number of nodes that still moved in the last of ``MAX_SWEEPS``.
+
+    Only nodes whose belief has moved send again. Settled parts of the graph thus cost next to nothing, and no part's
+    result depends on which others are in the graph. All messages of a sweep are made from the beliefs before it, so
+    it does not depend on how the edges are bundled either.
     """
-    beliefs = sum(weights.unary.take(row & _ROW_MASK, axis=0) for row in graph.features).T.copy()
-    senders, receivers = np.concatenate([graph.earlier, graph.later]), np.concatenate([graph.later, graph.earlier])
-    opposite = np.roll(np.arange(len(senders)), len(graph.kind))
-    factors = np.exp(np.concatenate([weights.pairwise, weights.pairwise.swapaxes(1, 2)]))
-    factor_of = np.concatenate([graph.kind, graph.kind + len(weights.pairwise)])
-
-    # Arrays have a row per label, and messages are sent in the order of their factors, each applied to one slice.
-    by_factor = np.argsort(factor_of, kind="stable")
-    ordered_senders = senders[by_factor]
-    messages = np.zeros((len(beliefs), len(senders)), beliefs.dtype)
-    due, announced = by_factor, _probabilities(beliefs)
+    factors = np.exp(weights.pairwise)
+    messages = np.zeros((len(beliefs), 2 * len(edges.kind)), beliefs.dtype)
+    along, against = np.split(messages, 2, axis=1)
+    bundles = [
+        _Bundle(edges.earlier[run], edges.later[run], factors[edges.kind[run.start]], along[:, run], against[:, run])
+        for run in _runs(edges.kind)
+    ]
+    sends, announced = np.ones(beliefs.shape[1], bool), _probabilities(beliefs)
     for sweep in range(MAX_SWEEPS):
-        if not len(due):
+        is_damped = sweep >= UNDAMPED_SWEEPS
+        has_moved = _announce(beliefs, announced, _sweep(bundles, beliefs, sends, is_damped), tolerance)
+        sends = has_moved | _still_heard(bundles, sends, has_moved) if is_damped else has_moved
+        if not sends.any():
             break
-        cavity = _probabilities(beliefs.take(senders[due], axis=1) - messages.take(opposite[due], axis=1))
-        slices = np.split(cavity, factor_of[due].searchsorted(range(1, len(factors))), axis=1)
-        sent = np.log(np.hstack([np.einsum("ab,ae->be", *pair) for pair in zip(factors, slices, strict=True)]))
-        targets, is_damped = receivers[due], sweep >= UNDAMPED_SWEEPS
-        if is_damped:
-            sent = (sent + messages.take(due, axis=1)) / 2
-        for belief, held, new in zip(beliefs, messages, sent, strict=True):
-            np.add.at(belief, targets, new - held.take(due))
-            held[due] = new
-
-        has_moved = np.zeros(beliefs.shape[1], bool)
-        has_moved[targets] = True
-        reached = np.flatnonzero(has_moved)
-        current = _probabilities(beliefs.take(reached, axis=1))
-        has_moved[reached] = moved = (np.abs(current - announced.take(reached, axis=1)) > tolerance).any(axis=0)
-        announced[:, reached[moved]] = current[:, moved]
-        if is_damped:
-            # A halved message is sent again for as long as it moves its receiver.
-            has_moved[senders[due[has_moved[targets]]]] = True
-        due = by_factor[has_moved[ordered_senders]]
-    return beliefs.T, messages.T
+    return messages, int(has_moved.sum())
+
+
+class _Bundle(NamedTuple):
+    """Edges of one kind, with the messages that have been ``sent`` to their receivers and ``returned`` by them."""
+
+    senders: np.ndarray
+    receivers: np.ndarray
+    factor: np.ndarray
+    sent: np.ndarray
+    returned: np.ndarray
+
+    def both_ways(self) -> tuple["_Bundle", "_Bundle"]:
+        return self, _Bundle(self.receivers, self.senders, self.factor.T, self.returned, self.sent)
+
+
+def _runs(kind: np.ndarray) -> list[slice]:
+    starts = np.union1d(np.flatnonzero(kind[1:] != kind[:-1]) + 1, np.arange(0, len(kind), BUNDLE_SIZE))
+    return [slice(start, end) for start, end in itertools.pairwise([*starts, len(kind)])]
+
+
+def _sweep(bundles: list[_Bundle], beliefs: np.ndarray, sends: np.ndarray, is_damped: bool) -> np.ndarray:
+    """Renew the messages of each node that ``sends``, and return the nodes that they reach."""
+    before, is_reached = beliefs.copy(), np.zeros_like(sends)
+
+    def composed(way: _Bundle) -> tuple[_Bundle, np.ndarray, np.ndarray]:
+        due = np.flatnonzero(sends.take(way.senders))
+        cavity = _probabilities(before.take(way.senders[due], axis=1) - way.returned[:, due])
+        return way, due, np.log(np.einsum("ab,ae->be", way.factor, cavity))
+
+    for bundle in bundles:
+        for way, due, news in list(map(composed, bundle.both_ways())):
+            targets = way.receivers[due].astype(np.intp)
+            is_reached[targets] = True
+            for belief, held, new in zip(beliefs, way.sent, news, strict=True):
+                old = held.take(due)
+                held[due] = new = (new + old) / 2 if is_damped else new
+                np.add.at(belief, targets, new - old)
+    return np.flatnonzero(is_reached)
+
+
+def _announce(beliefs: np.ndarray, announced: np.ndarray, reached: np.ndarray, tolerance: float) -> np.ndarray:
+    """Which nodes have moved away from the probabilities that they last ``announced``; these are brought up to date."""
+    has_moved = np.zeros(beliefs.shape[1], bool)
+    for nodes in np.split(reached, range(BUNDLE_SIZE, len(reached), BUNDLE_SIZE)):
+        current = _probabilities(beliefs.take(nodes, axis=1))
+        has_moved[nodes] = moved = (np.abs(current - announced.take(nodes, axis=1)) > tolerance).any(axis=0)
+        announced[:, nodes[moved]] = current[:, moved]
+    return has_moved
+
+
+def _still_heard(bundles: list[_Bundle], have_sent: np.ndarray, has_moved: np.ndarray) -> np.ndarray:
+    """The senders of halved messages, which are sent again for as long as they move their receivers."""
+    is_heard = np.zeros_like(have_sent)
+    for bundle in bundles:
+        for way in bundle.both_ways():
+            is_heard[way.senders[has_moved.take(way.receivers)]] = True
+    return is_heard & have_sent
 
 
 def fit(

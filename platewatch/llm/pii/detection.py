@@ -35,7 +35,7 @@ def find_personal_data(docs: DataFrame, weights: Weights) -> DataFrame:
 
     Offsets count code points and ends are exclusive. Spans are ordered by ``tagger.KINDS`` and then by start; only
     those of different patterns can overlap. A null text has none, and repeated rows each get their spans. A text
-    of any length is one graph, with all its skip edges, and takes about a hundred times its size in memory.
+    of any length is one graph, with all its skip edges, and takes about 200 bytes of memory for each word.
     """
     field = "spans array<struct<kind string, start bigint, end bigint>>"
     return _tagged(docs, weights, field, lambda text, spans: spans)

@@ -4,19 +4,24 @@ Every word is a node, whatever its case or script; in scripts written without bl
 and what the patterns have found act through the features of their neighbours. Chain edges join the nodes that follow
 each other. Skip edges join each node to the last earlier one of its text that is the same word or a similar one: the
 same but for case, digits and a final s.
+
+Nodes are found in windows of bounded size and linked afterwards, so the graph is the same wherever the windows end.
 """
 
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from platewatch.llm.pii.crf import Graph
+from platewatch.llm.pii.crf import Edges, Graph
 from platewatch.llm.pii.patterns import Span
 
 SPACED, GLUED, SAME, SIMILAR, TOUCHING = EDGE_KINDS = range(5)
 CHAIN_KINDS = (SPACED, GLUED, TOUCHING)
+APART = -1
+# The characters whose nodes and features are worked out at once.
+WINDOW_CHARS = 2**18
 
 _LOWER, _UPPER, _DIGIT, _MARK, _UNCASED, _UNSPACED = 1, 2, 4, 8, 16, 32
 _ALPHANUMERIC = _LOWER | _UPPER | _DIGIT | _UNCASED
@@ -33,17 +38,26 @@ _UNSPACED_BLOCKS = (
 )
 # Features look this many tokens to each side. As many line feeds, which are tokens, keep the texts apart.
 _REACH = 3
+_BORDER = "\n" * _REACH
 _LENGTH_CLASSES = np.array([2, 3, 4, 5, 8, 12, 16, 24])
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _POWERS = np.cumprod(np.full(64, 0x01000193, np.uint32), dtype=np.uint32)
 
 
 class Nodes(NamedTuple):
-    """For each node of a graph: the number of its text, and its start and end there."""
+    """For each node of a graph: the number of its text, and its start and end there.
+
+    ``joint`` is the kind of chain edge to the next node, or ``APART``. Nodes of one ``family`` are similar, and the
+    same if their ``word`` and character ``classes`` agree too.
+    """
 
     text: np.ndarray
     start: np.ndarray
     end: np.ndarray
+    joint: np.ndarray
+    family: np.ndarray
+    word: np.ndarray
+    classes: np.ndarray
 
 
 class _Tokens(NamedTuple):
@@ -64,28 +78,71 @@ class GraphBuilder:
 
     def build(self, texts: Sequence[str], known: Sequence[Sequence[Span]]) -> tuple[Graph, Nodes]:
         """One graph for all ``texts``, with no edge between two of them. ``known`` are each text's pattern spans."""
-        border = "\n" * _REACH
+        features, nodes = self.describe(texts, known, np.asarray)
+        return Graph(features, *edges_of(nodes)), nodes
+
+    def describe(
+        self, texts: Sequence[str], known: Sequence[Sequence[Span]], condense: Callable[[np.ndarray], np.ndarray]
+    ) -> tuple[np.ndarray, Nodes]:
+        """The nodes of ``texts``, with the column that ``condense`` makes of each one's features."""
         origins = _REACH + np.cumsum([0, *(len(text) + _REACH for text in texts)])
-        codes = np.frombuffer(border.join(["", *texts, ""]).encode("utf-32-le"), np.uint32)
-        classes, folded = self._classes.take(codes, mode="clip"), self._folded.take(codes, mode="clip")
-        tokens = _tokenized(classes, folded)
+        joined = _BORDER.join(["", *texts, ""])
+        spans = [(at + start, at + end) for at, spans in zip(origins, known, strict=False) for _, start, end in spans]
+        taken = np.array(spans, np.int64).reshape(-1, 2)
+        lows = (low for low in range(0, len(joined), WINDOW_CHARS) if not low or self._starts_token(joined, low))
+        windows = (self._window(joined, low, origins, taken) for low in lows)
+        columns, *fields = map(np.hstack, zip(*((condense(found), *nodes) for found, nodes in windows), strict=True))
+        return columns, Nodes(*fields)
+
+    def _starts_token(self, joined: str, low: int) -> bool:
+        """False for a window inside an endless word or gap, whose margins would span all of that."""
+        _, classes, _ = self._characters(joined[low - 1 : low + WINDOW_CHARS])
+        return _starts(classes)[_REACH + 1 : -_REACH].any()
+
+    def _window(self, joined: str, low: int, origins: np.ndarray, taken: np.ndarray) -> tuple[np.ndarray, Nodes]:
+        """The features and nodes of the words that start in the window from ``low``, outside the ``taken`` spans."""
+        high = min(low + WINDOW_CHARS, len(joined))
+        left, right = self._margin_end(joined, low, -1), self._margin_end(joined, high, 1)
+        codes, classes, folded = self._characters(joined[left:right])
+        tokens, shift = _tokenized(classes, folded), left - _REACH
 
         is_node = tokens.classes != _MARK
-        for origin, spans in zip(origins, known, strict=False):
-            for _, start, end in spans:
-                first = tokens.end.searchsorted(origin + start, "right")
-                is_node[first : tokens.start.searchsorted(origin + end)] = False
-        places = np.flatnonzero(is_node)
-        start, end = tokens.start[places], tokens.end[places]
-        text = origins.searchsorted(start, "right") - 1
-
-        skips = _skip_edges(text, _stems(classes, folded, start, end), tokens.word[places], tokens.classes[places])
-        earlier, later, kind = map(np.concatenate, zip(_chain_edges(tokens, places, codes), skips, strict=True))
-        # A word said twice in a row is neither a longer name nor a second witness.
-        real = (places[later] > places[earlier] + 1) | (tokens.word[places[later]] != tokens.word[places[earlier]])
-        real = (real | (kind == TOUCHING)) & ~_closes_loop(earlier, later, kind, len(places))
-        graph = Graph(_features(tokens, places), earlier[real], later[real], kind[real])
-        return graph, Nodes(text, start - origins[text], end - origins[text])
+        for start, end in taken[(taken[:, 0] < right) & (taken[:, 1] > left)] - shift:
+            is_node[tokens.end.searchsorted(start, "right") : tokens.start.searchsorted(end)] = False
+        places = np.flatnonzero(is_node & (tokens.start >= low - shift) & (tokens.start < high - shift))
+        start, end, word = tokens.start[places], tokens.end[places], tokens.word[places]
+        stem, text = _stems(classes, folded, start, end), origins.searchsorted(start + shift, "right") - 1
+        positions = np.array([text, start + shift - origins[text], end + shift - origins[text]], np.int32)
+        joint, family = _joints(tokens, places, is_node, codes), np.where(stem > 0, stem, word)
+        return _features(tokens, places), Nodes(*positions, joint, family, word, tokens.classes[places])
+
+    def _margin_end(self, joined: str, edge: int, direction: int) -> int:
+        """A place so far from a window's ``edge`` that the tokens which its features look at are whole."""
+        width = 64
+        while 0 < (end := edge + direction * width) < len(joined):
+            _, classes, _ = self._characters(joined[min(edge, end) : max(edge, end)])
+            if _starts(classes)[_REACH:-_REACH].sum() > _REACH:
+                return end
+            width *= 2
+        return min(max(end, 0), len(joined))
+
+    def _characters(self, piece: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The code points, classes and lower-case forms of ``piece`` between two borders."""
+        codes = np.frombuffer(f"{_BORDER}{piece}{_BORDER}".encode("utf-32-le"), np.uint32)
+        return codes, self._classes.take(codes, mode="clip"), self._folded.take(codes, mode="clip")
+
+
+def edges_of(nodes: Nodes) -> Edges:
+    """The chain and skip edges among ``nodes``, by kind."""
+    chained = np.flatnonzero(nodes.joint != APART).astype(np.int32)
+    chain = Edges(chained, chained + 1, nodes.joint[chained])
+    earlier, later, kind = map(np.concatenate, zip(chain, _skip_edges(nodes), strict=True))
+    # A word said twice in a row is neither a longer name nor a second witness.
+    is_echo = (later == earlier + 1) & np.isin(nodes.joint[earlier], (SPACED, TOUCHING))
+    is_echo &= (nodes.word[later] == nodes.word[earlier]) & (kind != TOUCHING)
+    real = np.flatnonzero(~is_echo & ~_closes_loop(earlier, later, kind, len(nodes.text)))
+    by_kind = real[np.argsort(kind[real], kind="stable")]
+    return Edges(earlier[by_kind], later[by_kind], kind[by_kind])
 
 
 def _character_tables() -> tuple[np.ndarray, np.ndarray]:
@@ -105,12 +162,15 @@ def _character_tables() -> tuple[np.ndarray, np.ndarray]:
     return classes, folded
 
 
+def _starts(classes: np.ndarray) -> np.ndarray:
+    """Which characters start a token."""
+    in_word = classes & _ALPHANUMERIC > 0
+    return (classes > 0) & ~np.append(False, in_word[1:] & in_word[:-1])
+
+
 def _tokenized(classes: np.ndarray, folded: np.ndarray) -> _Tokens:
-    in_word, in_token = classes & _ALPHANUMERIC > 0, classes > 0
-    continues = in_word[1:] & in_word[:-1]
-    start = np.flatnonzero(in_token & ~np.append(False, continues))
-    end = np.flatnonzero(in_token & ~np.append(continues, False)) + 1
-    word = _hashed(folded * in_token, start)
+    start, end = np.flatnonzero(_starts(classes)), np.flatnonzero(_starts(classes[::-1])[::-1]) + 1
+    word = _hashed(folded * (classes > 0), start)
     return _Tokens(start, end, word, np.bitwise_or.reduceat(classes, start), classes[start])
 
 
@@ -131,22 +191,21 @@ def _stems(classes: np.ndarray, folded: np.ndarray, start: np.ndarray, end: np.n
     return _hashed(letters, firsts)
 
 
-def _chain_edges(tokens: _Tokens, places: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Edges between nodes that touch, or that only blanks separate, or only one mark, as in a double name."""
-    steps, ends = np.diff(places), tokens.end[places[:-1]]
-    is_glued = (steps == 2) & (tokens.start[places[1:]] == ends + 1) & (codes[ends] != ord("\n"))
-    earlier = np.flatnonzero((steps == 1) | is_glued)
-    touches = tokens.start[places[earlier + 1]] == ends[earlier]
-    return earlier, earlier + 1, np.select([is_glued[earlier], touches], [GLUED, TOUCHING], SPACED)
+def _joints(tokens: _Tokens, places: np.ndarray, is_node: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Whether each node touches the next, or only blanks separate them, or only one mark, as in a double name."""
+    ends, is_followed = tokens.end[places], is_node[places + 1]
+    is_glued = is_node[places + 2] & (tokens.start[places + 2] == ends + 1) & (codes[ends] != ord("\n"))
+    tests = [is_followed & (tokens.start[places + 1] == ends), is_followed, is_glued]
+    return np.select(tests, [TOUCHING, SPACED, GLUED], APART).astype(np.int8)
 
 
-def _skip_edges(text: np.ndarray, stem: np.ndarray, word: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, ...]:
-    family = text << 32 | np.where(stem > 0, stem, word)
-    order = np.argsort(family, kind="stable")
-    are_kin = family[order[:-1]] == family[order[1:]]
+def _skip_edges(nodes: Nodes) -> Edges:
+    family = nodes.text.astype(np.int64) << 32 | nodes.family
+    order = np.argsort(family, kind="stable").astype(np.int32)
+    are_kin = np.diff(family[order]) == 0
     earlier, later = order[:-1][are_kin], order[1:][are_kin]
-    are_equal = (word[earlier] == word[later]) & (classes[earlier] == classes[later])
-    return earlier, later, np.where(are_equal, SAME, SIMILAR)
+    are_equal = (nodes.word[earlier] == nodes.word[later]) & (nodes.classes[earlier] == nodes.classes[later])
+    return Edges(earlier, later, np.where(are_equal, SAME, SIMILAR).astype(np.int8))
 
 
 def _closes_loop(earlier: np.ndarray, later: np.ndarray, kind: np.ndarray, nodes: int) -> np.ndarray:

@@ -1,13 +1,17 @@
 """Trains the skip-chain CRF on annotated texts, and reads spans off its labels."""
 
+import logging
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
 from platewatch.llm.pii import crf, patterns
 from platewatch.llm.pii.patterns import Span, pattern_spans
-from platewatch.llm.pii.skip_chain import CHAIN_KINDS, EDGE_KINDS, GraphBuilder
+from platewatch.llm.pii.skip_chain import CHAIN_KINDS, EDGE_KINDS, GraphBuilder, edges_of
+
+log = logging.getLogger(__name__)
 
 LABELS = ("ordinary", "person", "address", "identifier", "secret")
 KINDS = (*patterns.KINDS, *LABELS[1:])
@@ -55,12 +59,14 @@ class Tagger:
     def tag(self, texts: Sequence[str]) -> list[list[Span]]:
         """Each text's spans, ordered by ``KINDS`` and then by start. The field only adds to what patterns find."""
         found = list(map(pattern_spans, texts))
-        graph, nodes = self._builder.build(texts, found)
-        beliefs = crf.softmax(crf.propagate(graph, self._weights)[0])
-        labels = (beliefs >= CONFIDENCE).argmax(axis=1)
+        beliefs, nodes = self._builder.describe(texts, found, partial(crf.label_scores, weights=self._weights))
+        edges = edges_of(nodes)
+        if unsettled := crf.settle(beliefs, edges, self._weights)[1]:
+            log.warning("%d of %d words had not settled after %d sweeps.", unsettled, len(nodes.text), crf.MAX_SWEEPS)
+        labels = (crf.softmax(beliefs.T) >= CONFIDENCE).argmax(axis=1)
 
         continued = (nodes.end[:-1] == nodes.start[1:]) & (nodes.text[:-1] == nodes.text[1:])
-        continued[graph.earlier[np.isin(graph.kind, CHAIN_KINDS)]] = True
+        continued[edges.earlier[np.isin(edges.kind, CHAIN_KINDS)]] = True
         continued &= labels[:-1] == labels[1:]
         opens, closes = labels > 0, labels > 0
         opens[1:][continued] = closes[:-1][continued] = False

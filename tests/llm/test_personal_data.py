@@ -3,13 +3,14 @@
 import itertools
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from platewatch.llm.pii import crf
+from platewatch.llm.pii import crf, skip_chain
 from platewatch.llm.pii.detection import find_personal_data, mask_personal_data, train_on_corpus
 from platewatch.llm.pii.examples import planted_examples
 from platewatch.llm.pii.patterns import pattern_spans
@@ -147,6 +148,40 @@ def test_a_text_is_tagged_alike_in_any_company(weights):
     assert tagger.tag(texts) == [tagger.tag([text])[0] for text in texts]
 
 
+@pytest.mark.parametrize("window", [1, 7, 500])
+def test_windows_and_bundles_change_neither_the_graph_nor_the_beliefs(weights, monkeypatch, window):
+    odd = ["", "王伟王伟 王王 the the Anne-Marie", f"Dr. {'x' * 900}{' ' * 900}Morel, 10.0.0.1 a@b.example Morels"]
+    texts = [*odd, *(example.text for example in planted_examples(ORDINARY[400:], 2, seed=5))]
+    builder, known = GraphBuilder(), list(map(pattern_spans, texts))
+    graph, nodes = builder.build(texts, known)
+    beliefs, _ = crf.propagate(graph, weights)
+
+    monkeypatch.setattr(skip_chain, "WINDOW_CHARS", window)
+    monkeypatch.setattr(crf, "BUNDLE_SIZE", window + 10)
+    for whole, pieced in zip([*graph, *nodes], itertools.chain(*builder.build(texts, known)), strict=True):
+        assert np.array_equal(whole, pieced)
+    assert np.allclose(crf.propagate(graph, weights)[0], beliefs, atol=1e-3)
+
+
+def test_a_long_text_keeps_its_skip_edges_within_a_small_multiple_of_its_size(weights):
+    text, tagger = f"Mr. Morel called. {' '.join(ORDINARY * 20)} We saw Morel again.", Tagger(weights)
+    tracemalloc.start()
+    [spans] = tagger.tag([text])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert ("person", len(text) - 12, len(text) - 7) in spans
+    assert len(text) > 10 * skip_chain.WINDOW_CHARS and peak < 40 * len(text)
+
+
+def test_words_that_have_not_settled_are_reported(weights, monkeypatch, caplog):
+    text, tagger = "Mr. Morel called. We saw Morel again.", Tagger(weights)
+    tagger.tag([text])
+    assert not caplog.records
+    monkeypatch.setattr(crf, "MAX_SWEEPS", 1)
+    tagger.tag([text])
+    assert "had not settled" in caplog.text
+
+
 def test_an_introduced_name_is_masked_far_from_its_introduction(spark, weights):
     filler = " ".join(ORDINARY[400:])
     text = f"😀 Mr. Morel called. {filler} We saw Morel again. We saw Tupar again. Mail 1.2.3.4@mail.example."
