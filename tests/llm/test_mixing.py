@@ -1,8 +1,10 @@
 import random
+import struct
 from collections import Counter
 
 import pyarrow as pa
 import pytest
+import xxhash
 
 from platewatch.llm.mixing import Mix, water_fill
 from tests.llm.corpus import bag, documents, odd_documents, prose, table
@@ -48,6 +50,33 @@ def test_sources_meet_their_targets_to_half_a_document_under_any_partitioning(sp
     assert bag(Mix(docs, weights, seed=1).report(), "*") != bag(report)
 
 
+def plain_copies(rows, target, seed):
+    """One source's documents, taken in whole epochs and then one by one in the order of their draws."""
+
+    def draw(row):
+        state = 42
+        for part in (struct.pack("<i", seed), struct.pack("<q", row[0]), row[1].encode()):
+            state = xxhash.xxh64_intdigest(part, state)
+        return state
+
+    sizes = {doc_id: len(text.split()) for doc_id, text, *_ in sorted(rows, key=draw)}
+    epochs, missing = divmod(target, sum(sizes.values()))
+    for doc_id, size in sizes.items():
+        yield doc_id, int(epochs) + (2 * missing >= size)
+        missing -= size
+
+
+def test_each_document_is_taken_as_often_as_a_plain_loop_takes_it(spark):
+    dice, weights = random.Random(15), {"hot": 1, "books": 2, "tiny": 5, None: 2}
+    sources = dice.choices(list(weights), [60, 15, 1, 24], k=3_000)
+    rows = [(n, prose(dice, dice.randint(1, 40)), "en", source) for n, source in enumerate(sources)]
+    weighted = table(spark, weights.items(), source=pa.string(), weight=pa.int32())
+    report = Mix(documents(spark, rows), weighted, seed=7).report().collect()
+    targets = {row.source: row.target for row in report}
+    plans = (plain_copies([row for row in rows if row[3] == source], targets[source], 7) for source in weights)
+    assert bag((row.doc_id, row.copies) for row in report) == bag(entry for plan in plans for entry in plan)
+
+
 def test_every_odd_row_is_reported(spark):
     weights = table(spark, [("web", 1), (None, 1)], source=pa.string(), weight=pa.int32())
     report = Mix(documents(spark, odd_documents()), weights).report()

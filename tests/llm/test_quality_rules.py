@@ -6,7 +6,9 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from platewatch.llm import quality_rules
 from platewatch.llm.quality_rules import COUNTS, judge_documents, text_statistics
 from platewatch.llm.robust_covariance import MinCovDet, chi_square_quantile
 from platewatch.llm.workspace import Workspace
@@ -95,5 +97,16 @@ def test_a_text_is_judged_by_the_habits_of_its_own_source(spark):
     assert verdicts == {(n, n in (7, 9000), n in (1, 3, 4, 6)) for n in (*range(1, 8), 9000)}
 
 
+def test_a_text_exactly_on_a_bar_is_kept(spark, monkeypatch):
+    bar = chi_square_quantile(1 - quality_rules.QualityRules().tail, 6)
+    distance = F.when(F.col("doc_id") == 4, float(np.nextafter(bar, np.inf))).otherwise(bar)
+    monkeypatch.setattr(quality_rules, "_nested_fits", lambda *_: None)
+    monkeypatch.setattr(MinCovDet, "distances", lambda _, rows, fits: rows.withColumn("distance", distance))
+    # Ten words and nine; then ten repeated words in fifty and in forty-nine; then a text just beyond the distance.
+    texts = [[*range(10)], [*range(9)], [*range(45), *range(5)], [*range(44), *range(5)], [*range(10)]]
+    judged = judge_documents(documents(spark, enumerate(" ".join(map(str, words)) for words in texts)))
+    assert bag(judged, "doc_id", "base_failed", "kept") == [(n, n in (1, 3), n in (0, 2)) for n in range(5)]
+
+
 def test_an_empty_table(spark):
     assert judge_documents(documents(spark, [])).isEmpty()

@@ -8,13 +8,16 @@ import sys
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
 
 import platewatch
-from platewatch.llm import queries, token_counts
-from tests.llm.corpus import bag, documents, odd_documents
+from platewatch.llm import quality_rules, queries, token_counts
+from tests.llm.corpus import bag, documents, odd_documents, table, with_clashes
+from tests.llm.test_line_dedup import brute_force
+from tests.llm.test_quality_rules import plain_counts
 
 # Made up for the test: the address and the numbers belong to nobody.
 PERSONAL = "é a.b@mail.example, 192.0.2.7 not 1.2.3.999, 4111 1111 1111 1111 or +1 (555) 010-0199"
@@ -58,6 +61,37 @@ def test_personal_data(spark, corpus):
     assert all(row.spans.startswith(dict(bases)[row.doc_id]) for row in found)
 
 
+def test_perplexity_quality_without_any_trusted_text(spark, corpus):
+    folder, rows = corpus
+    table(spark, [], doc_id=pa.int64(), quality=pa.int32(), toxic=pa.int32()).write.parquet(f"{folder}/labels.parquet")
+    judged = queries.perplexity_quality(spark, folder).selectExpr("doc_id", "round(perplexity)", "threshold", "kept")
+    # A model that has seen nothing finds all 256 bytes equally likely.
+    assert bag(judged.collect()) == bag((doc_id, 256.0 if text else None, None, bool(text)) for doc_id, text, _ in rows)
+
+
+def test_quality_outliers(spark, corpus):
+    folder, rows = corpus
+    counted = [(doc_id, *plain_counts(text)) for doc_id, text, _ in rows]
+    judged = queries.quality_outliers(spark, folder).select("doc_id", *quality_rules.COUNTS, "base_failed", "kept")
+    found = judged.collect()
+    assert bag(row[:-1] for row in found) == bag((*row, row[1] < 10 or 5 * row[-1] > row[1]) for row in counted)
+    assert {row[-2:] for row in found} <= {(True, False), (False, False), (False, True)}
+
+
+def test_page_texts(spark, corpus):
+    folder, rows = corpus
+    pages = [(doc_id, f"<p>{text}<p hidden>unseen" if text else None) for doc_id, text, _ in rows if text.isascii()]
+    with_clashes(table(spark, pages, page_id=pa.int64(), html=pa.string())).write.parquet(f"{folder}/pages.parquet")
+    visible = [(doc_id, " ".join(text.split())) for doc_id, text, _ in rows if text.isascii()]
+    assert bag(queries.page_texts(spark, folder), "page_id", "text") == bag(visible)
+
+
+def test_deduplicated_lines(spark, corpus):
+    folder, rows = corpus
+    found = queries.deduplicated_lines(spark, folder).fillna("", "text")
+    assert bag(found, "doc_id", "text", "n_removed") == bag(brute_force(rows))
+
+
 def test_document_tokens(spark, corpus):
     folder, rows = corpus
     tokenizer = Tokenizer.from_file(str(token_counts.tokenizer_file(queries.TOKENIZER)))
