@@ -10,9 +10,12 @@ from types import TracebackType
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+# Spark's readers pass over names that begin like this.
+_HIDDEN = ("_", ".")
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -32,7 +35,7 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder, if it exists, without those that Spark's readers pass over."""
     system, location = _resolve(spark, path)
     entries = system.listStatus(location) if system.exists(location) else []
-    return [name for entry in entries if not (name := entry.getPath().getName()).startswith(("_", "."))]
+    return [name for entry in entries if not (name := entry.getPath().getName()).startswith(_HIDDEN)]
 
 
 def depth(spark: SparkSession, path: str) -> int:
@@ -50,6 +53,14 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}.")
 
 
+def merge(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files under the folder ``source`` to the same places under ``target``."""
+    system, location = _resolve(spark, source)
+    for entry in system.listStatus(location):
+        if not (name := entry.getPath().getName()).startswith(_HIDDEN):
+            (merge if entry.isDirectory() else move)(spark, f"{source}/{name}", f"{target}/{name}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     system, location = _resolve(spark, path)

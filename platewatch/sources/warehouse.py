@@ -3,7 +3,7 @@
 import json
 import logging
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, nullcontext
 from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -15,14 +15,17 @@ from platewatch import files
 from platewatch.functions.text import sql_string
 from platewatch.operators.relational import no_rows
 from platewatch.operators.star import Star
-from platewatch.schemas import INSPECTION_TABLES, Field, Table
+from platewatch.schemas import FACT_VIOLATIONS, INSPECTION_TABLES, RAW_VIOLATIONS, Field, Table
 from platewatch.session import run_together
+from platewatch.sources.appends import Appends
 from platewatch.sources.layout import FLAT, Layout
 
 log = logging.getLogger(__name__)
 
 # Holds the swaps of a change from before the first of them until after the last.
 _JOURNAL = "_pending_change.json"
+# Their rows belong together across files, so a repeated load could not tell which ones a broken append has left out.
+_APPENDED_WHOLE = (FACT_VIOLATIONS, RAW_VIOLATIONS)
 
 
 class Swap(NamedTuple):
@@ -43,6 +46,7 @@ class Warehouse:
         self.spark = spark
         self.location = str(location).rstrip("/")
         self._is_sandbox = False
+        self._appends = Appends(spark, self.location)
 
     @classmethod
     def sandbox(cls, spark: SparkSession) -> "Warehouse":
@@ -130,10 +134,15 @@ class Warehouse:
         run_together(self.spark, {table: partial(create, table) for table in tables if not self.has(table)})
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Insert rows, in the table's layout. Columns that they leave out get the declared default, or null."""
+        """Insert rows, in the table's layout. Columns that they leave out get the declared default, or null.
+
+        Of citations, a stopped append leaves none or, after ``recover``, all.
+        """
         left_out = table.defaults.keys() - set(rows.columns)
         rows = rows.withColumns({column: F.lit(table.defaults[column]) for column in left_out}).to(table.schema)
-        self.layout(table).append(table, rows, self.path(table.name))
+        path = self.path(table.name)
+        with self._appends.to(path.rpartition("/")[2]) if table in _APPENDED_WHOLE else nullcontext(path) as target:
+            self.layout(table).append(table, rows, target)
 
     def append_all(self, new_rows: Mapping[Table, DataFrame]) -> None:
         """Insert rows into several tables side by side."""
@@ -155,7 +164,8 @@ class Warehouse:
         self._swap(change, swaps)
 
     def recover(self) -> None:
-        """Finish a change that was stopped among its swaps, if there is one. Every job that writes begins so."""
+        """Finish any append or change that was stopped while it moved its files. Every job that writes begins so."""
+        self._appends.recover()
         if files.exists(self.spark, journal := f"{self.location}/{_JOURNAL}"):
             log.warning("Finishing the interrupted change in %s.", journal)
             self._swap(**json.loads(files.read_text(self.spark, journal)))

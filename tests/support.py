@@ -6,14 +6,17 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from importlib import import_module
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from platewatch import files
 from platewatch.operators.star import Star
 from platewatch.plans.catalog import Query
 from platewatch.schemas import FEED_PAGES, INSPECTION_FEED, VOIDED_INSPECTIONS, WAREHOUSE_TABLES, Table
@@ -39,6 +42,18 @@ def failing_at(warehouse: Warehouse, broken: Table) -> Warehouse:
     return Failing(warehouse.spark, warehouse.location)
 
 
+def stop_at_move(patch: pytest.MonkeyPatch, number: int, within: str = "") -> None:
+    """Make one of the coming renames fail, counting only those whose target has ``within`` in its path."""
+    moves, move = count(1), files.move
+
+    def failing(spark: SparkSession, source: str, target: str) -> None:
+        if within in target and next(moves) == number:
+            raise Outage
+        move(spark, source, target)
+
+    patch.setattr(files, "move", failing)
+
+
 def arrow_table(table: Table, rows: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(table.schema))
 

@@ -1,12 +1,10 @@
 """Deletes and corrections replace only the files that hold their rows, and survive a stop at any step."""
 
 import shutil
-from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
 
-from platewatch import files
 from platewatch.jobs.loading import load_feed
 from platewatch.jobs.maintenance import apply_corrections, void_inspections
 from platewatch.operators.star import flatten
@@ -14,7 +12,7 @@ from platewatch.plans import loads_sql
 from platewatch.schemas import FACT_INSPECTIONS, FACT_TABLES, FACT_VIOLATIONS, VOIDED_INSPECTIONS
 from platewatch.sources.layout import FLAT, Layout
 from platewatch.sources.warehouse import Warehouse
-from tests.support import Outage, assert_same_rows, feed_of, run_sql, stored_bytes, tuples, unreadable
+from tests.support import Outage, assert_same_rows, feed_of, run_sql, stop_at_move, stored_bytes, tuples, unreadable
 
 LAYOUTS = {"flat": FLAT, "partitioned": Layout(block_bits=4), "bucketed": Layout(block_bits=5, buckets=2)}
 
@@ -38,17 +36,6 @@ def assert_left(warehouse, ids):
     assert citations == [(number, f"{number:X}") for number in range(128) if number // 2 in ids]
 
 
-def stop_at_move(patch, number):
-    moves, move = count(1), files.move
-
-    def failing(*arguments):
-        if next(moves) == number:
-            raise Outage
-        move(*arguments)
-
-    patch.setattr(files, "move", failing)
-
-
 @pytest.mark.parametrize("layout", LAYOUTS.values(), ids=LAYOUTS)
 def test_deleting_one_inspection_replaces_one_file_of_each_table(warehouse, layout):
     fill(warehouse, layout)
