@@ -4,7 +4,7 @@ A few members of each bucket, its pivots, are compared with those members that a
 then leave the bucket. A bucket is closed once the members left belong to one component. So the components are those
 that comparing every pair of every bucket would give, while a bucket of n copies costs n comparisons.
 Members that share a bucket but resemble nobody must each meet all others. A ``Screen`` makes those meetings cheap,
-and a crowd of such members can be regrouped into buckets that keep them apart.
+and a crowd of such members is regrouped into other buckets if those keep them apart.
 """
 
 from collections.abc import Callable
@@ -58,10 +58,13 @@ def linked_components(
         members = scratch.keep(_open_members(find(waiting.select("bucket", "node", "leads"), forest), quota))
         if members.isEmpty():
             return forest
-        is_crowd = F.col("needed") > CROWD_PIVOTS
-        if regroup and quota > PIVOT_GROWTH and not members.where(is_crowd).isEmpty():
-            regrouped = scratch.keep(regroup(members.where(is_crowd).select("node").distinct()))
-            waiting, regroup = union_all([members.where(~is_crowd), regrouped]), None
+        crowds = members.where(F.col("needed") > CROWD_PIVOTS)
+        if regroup and quota > PIVOT_GROWTH and not crowds.isEmpty():
+            entries = scratch.keep(find(regroup(crowds.select("node").distinct()), forest))
+            regrouped = scratch.keep(_open_members(entries, quota))
+            dissolved = scratch.keep(_worth_dissolving(crowds, regrouped))
+            moved = regrouped.join(crowds.join(dissolved, "bucket", "left_semi"), "node", "left_semi")
+            waiting, regroup = union_all([lookup(members, dissolved, ["bucket"], "left_anti"), moved]), None
             continue
         if screen:
             sketches = sketches or scratch.keep(screen.sketch(members.select("node").distinct()))
@@ -70,11 +73,20 @@ def linked_components(
         else:
             pairs = _pivot_pairs(members)
         ends = pairs.select("first.node", "second.node", "first.root", "second.root")
-        links = verify(ends.toDF("pivot", "node", "left", "right").distinct()).select("left", "right")
-        forest = union(forest, scratch.keep(links), scratch)
+        candidates = ends.toDF("pivot", "node", "left", "right").distinct()
+        links = _verified_sparingly(candidates, verify, scratch) if screen else verify(candidates)
+        forest = union(forest, scratch.keep(links.select("left", "right")), scratch)
         waiting, quota = members.where(~F.col("is_pivot")), quota * PIVOT_GROWTH
 
 
+def _verified_sparingly(candidates: DataFrame, verify: Verify, scratch: Scratch) -> DataFrame:
+    """One link joins the components ``left`` and ``right``, so their other pairs count only if the first one fails."""
+    candidates, roots = scratch.keep(candidates), ["left", "right"]
+    firsts = candidates.groupBy(roots).agg(F.min(F.struct("pivot", "node")).alias("pair")).select("pair.*", *roots)
+    linked = scratch.keep(verify(firsts))
+    return linked.unionByName(verify(lookup(candidates, linked.select(roots), roots, "left_anti")))
+
+
 def _open_members(members: DataFrame, quota: int) -> DataFrame:
     """The members of buckets with pairs left to compare, of which about ``quota`` become pivots.
 
@@ -95,6 +107,17 @@ def _open_members(members: DataFrame, quota: int) -> DataFrame:
     )
 
 
+def _worth_dissolving(crowds: DataFrame, regrouped: DataFrame) -> DataFrame:
+    """Each crowd's ``bucket`` whose members would meet fewer pivots once they are regrouped.
+
+    Lines that only share a template would. Edited copies of one line would meet again in dozens of new buckets.
+    """
+    meetings = crowds.select("node", "needed").union(regrouped.select("node", -F.col("needed")))
+    savings = meetings.groupBy("node").agg(F.sum("needed").alias("saved"))
+    buckets = crowds.join(savings, "node").groupBy("bucket").agg(F.sum("saved").alias("saved"))
+    return buckets.where(F.col("saved") > 0).select("bucket")
+
+
 def _pivot_pairs(members: DataFrame) -> DataFrame:
     """Each pivot, as ``first``, with its bucket's members of other components, as ``second``."""
     pivots = members.where("is_pivot").withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))

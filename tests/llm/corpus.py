@@ -17,6 +17,13 @@ def prose(dice: random.Random, words: int) -> str:
     return " ".join("".join(dice.choices(SYLLABLES, k=dice.randint(1, 3))) for _ in range(words))
 
 
+def edited_copies(dice: random.Random, count: int) -> list[str]:
+    """A line of 100 words, and then copies of it in which from one to ten words are replaced."""
+    words = prose(dice, 100).split()
+    edits = [(), *(dice.sample(range(len(words)), dice.randint(1, 10)) for _ in range(count - 1))]
+    return [" ".join(prose(dice, 1) if at in places else word for at, word in enumerate(words)) for places in edits]
+
+
 def table(spark: SparkSession, rows: Iterable[tuple], **types: pa.DataType) -> DataFrame:
     """Rows of the given columns; those that a row leaves out are null."""
     records = [dict(zip(types, row, strict=False)) for row in rows]

@@ -14,7 +14,7 @@ from platewatch.llm.line_dedup import (
     _rare_shingles,
     deduplicate_lines,
 )
-from tests.llm.corpus import bag, components, documents, odd_documents, prose, table
+from tests.llm.corpus import bag, components, documents, edited_copies, odd_documents, prose, table
 
 
 @cache
@@ -126,3 +126,18 @@ def test_lines_from_one_template_take_a_bounded_number_of_comparisons_each(spark
     result = deduplicate_lines(documents(spark, enumerate(strangers + copies)))
     assert bag(result.where("n_removed > 0"), "doc_id") == [(4_000 + number,) for number in range(50)]
     assert sum(meetings) < 400 * len(strangers)
+
+
+def test_a_crowd_of_edited_copies_is_not_compared_again_for_every_shingle_they_share(spark, monkeypatch):
+    meetings, pivot_pairs = [], linking._pivot_pairs
+
+    def counted(members):
+        per_pair = pivot_pairs(members).groupBy("first.node", "second.node").count()
+        meetings.append(per_pair.agg(F.max("count")).first()[0] or 0)
+        return pivot_pairs(members)
+
+    monkeypatch.setattr(linking, "_pivot_pairs", counted)
+    monkeypatch.setattr(linking, "CROWD_PIVOTS", 8)
+    rows = list(enumerate(edited_copies(random.Random(16), 500)))
+    assert bag(deduplicate_lines(documents(spark, rows)), "doc_id", "text", "n_removed") == bag(brute_force(rows))
+    assert len(meetings) > 1 and max(meetings) <= LineSimilarity().bands
