@@ -141,3 +141,16 @@ def test_a_crowd_of_edited_copies_is_not_compared_again_for_every_shingle_they_s
     rows = list(enumerate(edited_copies(random.Random(16), 500)))
     assert bag(deduplicate_lines(documents(spark, rows)), "doc_id", "text", "n_removed") == bag(brute_force(rows))
     assert len(meetings) > 1 and max(meetings) <= LineSimilarity().bands
+
+
+def test_pairs_are_compared_in_methods_small_enough_for_the_jvm_to_compile(spark, monkeypatch):
+    setting, limits = "spark.sql.codegen.hugeMethodLimit", []
+    before = spark.conf.get(setting)
+
+    def watched(*arguments):
+        limits.append(int(spark.conf.get(setting)))
+        return linking.linked_components(*arguments)
+
+    monkeypatch.setattr("platewatch.llm.line_dedup.linked_components", watched)
+    assert bag(deduplicate_lines(documents(spark, [(1, "ok\nok")])), "text") == [("ok",)]
+    assert max(limits) <= 8_000 and spark.conf.get(setting) == before
