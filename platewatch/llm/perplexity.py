@@ -18,6 +18,7 @@ from platewatch.operators.relational import lookup
 
 # The most frequent n-grams would swamp a join. The costs of this many are broadcast instead.
 HOT_GRAMS = 500_000
+# The longest list of trusted ids that is broadcast.
 MAX_TRUSTED = 1_000_000
 
 # Documents in which the hot n-grams are sought. They decide where an n-gram is looked up, never its cost.
@@ -45,14 +46,15 @@ class QualityBar:
 def trusted_texts(docs: DataFrame, labels: DataFrame, max_trusted: int = MAX_TRUSTED) -> DataFrame:
     """The ``lang`` and ``text`` of the documents that ``labels`` gives a ``quality`` of 1 and does not call ``toxic``.
 
-    Of more than ``max_trusted`` such labels, a sample of at most that size is taken by the ids' hashes. That bounds
-    the list of ids, which is broadcast so that no text has to move.
+    All of them are returned. Up to ``max_trusted`` ids are broadcast, so that no text has to move; a longer list meets
+    the documents in a shuffle.
     """
     ids = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id").dropna().distinct()
-    every = 1
-    while (found := (sample := ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)).count()) > max_trusted:
-        every = every * found // max_trusted + 1
-    return docs.select("doc_id", "lang", "text").join(F.broadcast(sample), "doc_id", "left_semi").drop("doc_id")
+    texts = docs.select("doc_id", "lang", "text")
+    if ids.count() <= max_trusted:
+        return texts.join(F.broadcast(ids), "doc_id", "left_semi").drop("doc_id")
+    # Training reads the texts several times. Written out, they are shuffled only once.
+    return Workspace(docs.sparkSession, "trusted").keep(texts.join(ids, "doc_id", "left_semi").drop("doc_id"))
 
 
 def split_trusted(trusted: DataFrame, hold_out_every: int) -> tuple[DataFrame, DataFrame]:
