@@ -16,8 +16,8 @@ from platewatch.operators.audits import count_rows
 from platewatch.operators.batches import staged_batch
 from platewatch.operators.citations import parse_citations
 from platewatch.operators.relational import missing_from, spread
-from platewatch.operators.salting import salted_join
-from platewatch.operators.screening import accepted
+from platewatch.operators.salting import split_by_key
+from platewatch.operators.screening import accepted_in_place
 from platewatch.operators.staging import conform_inspections, stage_fields
 from platewatch.rules import DEFAULT_RULES, Rules
 from platewatch.schemas import (
@@ -30,6 +30,8 @@ from platewatch.schemas import (
     Field,
     Table,
 )
+from platewatch.session import settings
+from platewatch.sources.layout import UNSORTED_APPENDS
 from platewatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -43,11 +45,12 @@ def stage_feed(feed: DataFrame, staging: Warehouse, rules: Rules = DEFAULT_RULES
 
     Citations go first, because storing an inspection is what marks it as done.
     """
+    with Scratch(staging.spark, "staging") as scratch, settings(staging.spark, UNSORTED_APPENDS):
 
-    def stage(records: DataFrame) -> DataFrame:
-        return stage_fields(accepted(records), rules).select(*RAW_INSPECTIONS.columns, "violations")
+        def stage(records: DataFrame) -> DataFrame:
+            staged = stage_fields(accepted_in_place(records, scratch), rules)
+            return staged.select(*RAW_INSPECTIONS.columns, "violations")
 
-    with Scratch(staging.spark, "staging") as scratch:
         batch, stock = receive(feed, stage, staging, STAGING_TABLES, scratch)
         inspections = stock.not_in(RAW_INSPECTIONS, batch)
         uncited = missing_from(_own_citations(staging, stock), inspections, "inspection_id", scratch)
@@ -66,7 +69,7 @@ def build_star(
     waits for one, by either route. Late citations are stored if their inspection has none, but change no fact's counts.
     """
     key = FACT_INSPECTIONS.key
-    with Scratch(warehouse.spark, "batch") as scratch:
+    with Scratch(warehouse.spark, "batch") as scratch, settings(warehouse.spark, UNSORTED_APPENDS):
         stock = Stock(warehouse, STAR_TABLES, scratch)
         progress = StagingProgress(staging, warehouse, from_start or not stock.size(FACT_INSPECTIONS))
         citations = progress.citations.dropna(subset=key)
@@ -75,8 +78,9 @@ def build_star(
         if stock.size(FACT_INSPECTIONS):
             others = scratch.keep(citations.select(key).distinct().join(parents, key, "left_anti"))
             parents = parents.union(scratch.keep(stock.among(FACT_INSPECTIONS, others)))
-        insert = partial(insert_batch, staged_batch(inspections, citations, parents, rules), stock)
-        progress.carry(insert, waiting=salted_join(citations, parents, [key], "left_anti", RAW_VIOLATIONS.key))
+        insert = partial(insert_batch, staged_batch(inspections, citations, parents, rules, scratch), stock)
+        _, waiting = split_by_key(citations, parents, key, RAW_VIOLATIONS.key, scratch)
+        progress.carry(insert, waiting)
     return _report_sizes(warehouse, STAR_TABLES)
 
 

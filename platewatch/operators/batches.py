@@ -74,7 +74,11 @@ def successive_batches(inspections: DataFrame, scratch: Scratch, rules: Rules =
 
 
 def staged_batch(
-    inspections: DataFrame, violations: DataFrame, cited: DataFrame, rules: Rules = DEFAULT_RULES
+    inspections: DataFrame,
+    violations: DataFrame,
+    cited: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    scratch: Scratch | None = None,
 ) -> StarBatch:
     """The staged route's batch: conformed ``inspections``, and the staged ``violations`` of the ids in ``cited``."""
     candidates = {
@@ -83,4 +87,4 @@ def staged_batch(
         DIM_GEOGRAPHY: dimensions.geographies(inspections, dimensions.lowest_id_wins(), rules),
         DIM_ESTABLISHMENT: dimensions.first_seen_establishments(inspections),
     }
-    return StarBatch(candidates, inspections, cited, partial(conform_violations, violations))
+    return StarBatch(candidates, inspections, cited, partial(conform_violations, violations, scratch=scratch))

@@ -12,12 +12,14 @@ from platewatch.files import Scratch
 from platewatch.functions.parsing import calendar_date, whole_number
 from platewatch.operators.relational import keep_first, top
 from platewatch.schemas import FEED_FIELDS
-from platewatch.session import input_bytes
+from platewatch.session import fits_broadcast, input_bytes
 
 _IDENTITY = ("record_no", "inspection_id", "inspection_date")
 # The part of a feed that sets the bar for its newest records, and the rough stored size of one record.
 _SCOUTED_SHARE = 0.01
 _RECORD_BYTES = 150
+# The 64-bit words of the bitmap in which repeated ids are marked. No more are broadcast, however large the feed.
+_REPEAT_WORDS = 2**20
 
 
 def typed(feed: DataFrame) -> DataFrame:
@@ -44,6 +46,26 @@ def accepted(feed: DataFrame) -> DataFrame:
     return best_versions(typed(feed))
 
 
+def accepted_in_place(feed: DataFrame, scratch: Scratch) -> DataFrame:
+    """The records of ``accepted``, for callers that keep the long texts: an only version is not shuffled.
+
+    Repeated ids are found on the ids alone and marked in a bitmap. An id that shares a bit with one of them merely
+    takes the longer way too.
+    """
+    if fits_broadcast(feed):
+        return accepted(feed)
+    records, code = typed(feed), F.xxhash64("inspection_id")
+    word = F.pmod(F.shiftright(code, 6), F.lit(_REPEAT_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), code.bitwiseAND(63).cast("int"))
+    repeated = records.groupBy("inspection_id").count().where(F.col("count") > 1)
+    bitmap = scratch.keep(repeated.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+
+    marked = records.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    may_repeat = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    alone, contested = (marked.where(side).drop("_word", "_bits") for side in (~may_repeat, may_repeat))
+    return alone.dropna(subset=["inspection_id", "inspection_date"]).unionByName(best_versions(contested))
+
+
 def accepted_among(feed: DataFrame, inspections: DataFrame, scratch: Scratch) -> DataFrame:
     """The accepted records of just the given ``inspections``, with these inspections' columns.
 

@@ -7,10 +7,11 @@ restaurant, short zips stay, and every piece of the violations text is a citatio
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platewatch.files import Scratch
 from platewatch.functions import labels, parsing
 from platewatch.functions.text import cut, or_default, strip, title_case
 from platewatch.operators.cleaning import CLEAN_COLUMNS, license_number, name_columns, street_address
-from platewatch.operators.salting import salted_join
+from platewatch.operators.salting import split_by_key
 from platewatch.rules import (
     CORE_TIER,
     DEFAULT_RULES,
@@ -74,15 +75,15 @@ def conform_fields(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     return conformed.withColumn("is_failure", labels.failure_flag(F.col("results")))
 
 
-def citations_of(violations: DataFrame, inspections: DataFrame) -> DataFrame:
+def citations_of(violations: DataFrame, inspections: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """The staged citations that belong to one of the ``inspections``."""
-    known = inspections.select("inspection_id")
-    return salted_join(violations, known, ["inspection_id"], "left_semi", "violation_id")
+    known, _ = split_by_key(violations, inspections, "inspection_id", "violation_id", scratch)
+    return known
 
 
-def conform_violations(violations: DataFrame, inspections: DataFrame) -> DataFrame:
+def conform_violations(violations: DataFrame, inspections: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """The staged citations of known inspections, with nulls filled and a weight read from the tier's label."""
-    filled = citations_of(violations, inspections).fillna(
+    filled = citations_of(violations, inspections, scratch).fillna(
         {"violation_code": NO_CODE, "violation_description": "", "severity_tier": CORE_TIER, "inspector_comment": ""}
     )
     tier = F.col("severity_tier")

@@ -100,3 +100,18 @@ def test_a_partitioned_table_is_not_opened_to_sql_inserts(warehouse):
     warehouse.create([FACT_INSPECTIONS], PARTITIONED)
     with pytest.raises(ValueError, match="layout"):
         warehouse.register("unsafe", [FACT_INSPECTIONS])
+
+
+def test_rows_that_each_task_has_for_only_a_few_of_many_folders_are_not_shuffled(spark, warehouse, monkeypatch):
+    warehouse.create([FACT_VIOLATIONS], Layout(block_bits=4))
+    plans, write = [], Layout.write
+
+    def watched(layout, table, rows, path):
+        plans.append(plan_of(rows))
+        write(layout, table, rows, path)
+
+    monkeypatch.setattr(Layout, "write", watched)
+    ids = spark.range(320, numPartitions=5).toDF("inspection_id")
+    warehouse.append(FACT_VIOLATIONS, ids)
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+    assert_same_rows(warehouse.read_near(FACT_VIOLATIONS, ids).select("inspection_id"), ids)

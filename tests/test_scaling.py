@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from platewatch.files import Scratch
 from platewatch.operators.components import connected_components
 from platewatch.operators.relational import keep_first, lookup, missing_from, spread, stored_among, with_new_keys
-from platewatch.operators.salting import equi_join, salted_join
+from platewatch.operators.salting import equi_join, salted_join, split_by_key
+from platewatch.operators.screening import accepted, accepted_in_place
 from platewatch.operators.sequences import Lag, look_back
 from platewatch.plans import feed, ingest, insights, loads, quality, reports, risk, streams
 from platewatch.session import SEGMENT_ROWS, settings
@@ -102,6 +103,8 @@ def test_only_inputs_with_too_few_splits_are_spread(spark, rows, is_shuffled):
         loads.backfill_fact_history,
         loads.incremental_star_load,
         loads.staging_load,
+        loads.staged_star_build,
+        loads.waiting_citations,
         loads.cascade_delete,
         streams.stream_star_load,
         feed.resolve_fact_keys,
@@ -232,3 +235,24 @@ def test_costly_steps_run_once_and_in_the_jvm(spark, hostile_dir, query, costly_
 )
 def test_long_texts_are_read_only_where_needed(spark, hostile_dir, query, unread):
     assert unread not in plan_of(query(spark, hostile_dir))
+
+
+def test_rows_are_not_shuffled_to_find_the_few_whose_key_a_large_table_lacks(spark):
+    known = spark.range(2_000_000).toDF("key")
+    rows = spark.range(2_000_010).withColumn("key", F.nullif("id", F.lit(7)))
+    with Scratch(spark, "test") as scratch:
+        matched, unmatched = split_by_key(rows, known, "key", "id", scratch)
+        assert "hashpartitioning" not in plan_of(matched) + plan_of(unmatched)
+        assert matched.count() == 1_999_999
+        assert tuples(unmatched, "id") == [(2_000_000 + number,) for number in range(10)]
+
+
+def test_only_records_with_other_versions_have_to_meet_them(spark, monkeypatch):
+    contested = []
+    fields = ("id AS record_no", "string(id % 990) AS inspection_id", "if(id % 7 = 0, 'x', null) AS inspection_date")
+    records = spark.range(1_000).selectExpr(*fields)
+    with Scratch(spark, "test") as scratch, settings(spark, NO_BROADCASTS):
+        assert_same_rows(accepted_in_place(records, scratch), accepted(records))
+        monkeypatch.setattr("platewatch.operators.screening.best_versions", lambda rows: contested.append(rows) or rows)
+        accepted_in_place(records, scratch)
+        assert [rows.count() for rows in contested] == [20]
