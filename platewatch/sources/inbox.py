@@ -38,7 +38,8 @@ class Inbox:
             return
         landed = self.landed(sizes)
         stored = landed.groupBy(DOWNLOAD).agg(F.count_distinct("record_no").alias("stored"))
-        named = landed.select(DOWNLOAD, "file").distinct().groupBy(DOWNLOAD).agg(F.collect_list("file").alias("files"))
+        names = F.collect_list(self.folder.relative(F.col("path"))).alias("files")
+        named = landed.select(DOWNLOAD, "path").distinct().groupBy(DOWNLOAD).agg(names)
         expected = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))
         announced = self.folder.spark.range(1, numPartitions=1).select(F.explode(expected).alias(DOWNLOAD, "records"))
 
@@ -69,11 +70,11 @@ class Inbox:
         return sorted({int(name.partition("=")[2]) for name in names} - finished)
 
     def landed(self, downloads: Iterable[int]) -> DataFrame:
-        """The records of some downloads that have arrived so far, each with its ``file``."""
+        """The records of some downloads that have arrived so far, each with the ``path`` of its file."""
         spark, table = self.folder.spark, self.folder.path(LANDED_RECORDS.name)
         folders = [folder for number in downloads if files.exists(spark, folder := f"{table}/{_PARTITION}={number}")]
         records = spark.read.schema(LANDED_RECORDS.schema).parquet(*folders)
-        return records.withColumn("file", self.folder.relative(F.col("_metadata.file_path")))
+        return records.withColumn("path", F.col("_metadata.file_path"))
 
     def records(self, manifests: Iterable[Row]) -> DataFrame:
         """The records of finished downloads, as a feed."""

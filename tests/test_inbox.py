@@ -12,7 +12,17 @@ from platewatch.plans import loads_sql
 from platewatch.schemas import FACT_VIOLATIONS, INSPECTION_FEED, LANDED_RECORDS, QUARANTINED_RECORDS, STAR_TABLES
 from platewatch.sources.inbox import Inbox
 from platewatch.sources.warehouse import Warehouse
-from tests.support import Outage, assert_same_rows, failing_at, feed_of, run_sql, stored_bytes, tuples, unreadable
+from tests.support import (
+    Outage,
+    assert_same_rows,
+    failing_at,
+    feed_of,
+    plan_of,
+    run_sql,
+    stored_bytes,
+    tuples,
+    unreadable,
+)
 
 PASSED = {"inspection_id": "7", "inspection_date": "2024-01-01", "results": "Pass"}
 FAILED = {"inspection_id": "7", "inspection_date": "2024-02-01", "results": "Fail", "violations": "3. SINKS"}
@@ -84,3 +94,10 @@ def test_a_backlog_landed_in_mixed_parts_gives_the_star_of_whole_downloads(spark
         assert load_finished(inbox, warehouse) == sorted(sizes)
     whole = loads_sql.after_load(loads_sql.flat_star(), onto_stored=False, by_download=True)
     assert_same_rows(flatten(warehouse.star()), run_sql(whole, hostile_dir))
+
+
+def test_a_manifest_names_its_files_without_working_a_name_out_for_every_record(spark, inbox):
+    inbox.deliver(feed_of(spark, PASSED, FAILED))
+    assert "regexp_replace" not in plan_of(inbox.landed([1]))
+    names = [str(file.relative_to(inbox.folder.location)) for file in stored_bytes(inbox.folder, LANDED_RECORDS)]
+    assert sorted(inbox.manifests().first().files) == sorted(names)
