@@ -2,7 +2,6 @@
 
 import uuid
 from collections.abc import Callable
-from hashlib import sha256
 from types import TracebackType
 from urllib.parse import unquote
 
@@ -41,21 +40,23 @@ class Change:
         if table.name in self.replaced:
             raise ValueError(f"This change has rewritten {table.name} already.")
         warehouse, spark = self._warehouse, self._warehouse.spark
-        file = warehouse.relative(F.col("_metadata.file_path")).alias("file")
-        holders = warehouse.read_near(table, ids).select(file, ID).distinct().join(ids, ID, "left_semi")
-        touched = sorted(name for (name,) in holders.select("file").distinct().collect())
+        path = F.col("_metadata.file_path").alias("path")
+        holders = warehouse.read_near(table, ids).select(path, ID).distinct().join(ids, ID, "left_semi")
+        # A name is worked out once per file. The rows carry only a number through their shuffle and sort.
+        named = holders.select("path").distinct().select(F.xxhash64("path"), warehouse.relative(F.col("path")))
+        origins = {f"origin={number}": name for number, name in named.collect()}
+        touched = sorted(origins.values())
         self.replaced[table.name] = len(touched)
         if not touched:
             return
 
-        place = (F.sha2(file, 256).alias("origin"), "_metadata.row_index")
+        place = (F.xxhash64(path).alias("origin"), "_metadata.row_index")
         rows = warehouse.read_files(table, touched).select("*", *place)
         by_file = revise(rows).repartition(len(touched), "origin").sortWithinPartitions("origin", "row_index")
         folder = f"{self._drafts}/{table.name}"
         writer = by_file.select(*table.columns, "origin").write.option("maxRecordsPerFile", 0)
         writer.partitionBy("origin").parquet(f"{warehouse.location}/{folder}")
 
-        origins = {f"origin={sha256(name.encode()).hexdigest()}": name for name in touched}
         successors = {}
         for origin in files.names_in(spark, f"{warehouse.location}/{folder}"):
             (successor,) = files.names_in(spark, f"{warehouse.location}/{folder}/{origin}")

@@ -10,9 +10,20 @@ from platewatch.jobs.maintenance import apply_corrections, void_inspections
 from platewatch.operators.star import flatten
 from platewatch.plans import loads_sql
 from platewatch.schemas import FACT_INSPECTIONS, FACT_TABLES, FACT_VIOLATIONS, VOIDED_INSPECTIONS
+from platewatch.sources.changes import Change
 from platewatch.sources.layout import FLAT, Layout
 from platewatch.sources.warehouse import Warehouse
-from tests.support import Outage, assert_same_rows, feed_of, run_sql, stop_at_move, stored_bytes, tuples, unreadable
+from tests.support import (
+    Outage,
+    assert_same_rows,
+    feed_of,
+    plan_of,
+    run_sql,
+    stop_at_move,
+    stored_bytes,
+    tuples,
+    unreadable,
+)
 
 LAYOUTS = {"flat": FLAT, "partitioned": Layout(block_bits=4), "bucketed": Layout(block_bits=5, buckets=2)}
 
@@ -118,3 +129,18 @@ def test_correcting_one_inspection_rewrites_only_the_data_that_holds_it(spark, w
     expected = [(1, "Pass", 1), (20, "Fail", 6), (21, "Pass", 1)]
     assert tuples(flatten(warehouse.star()), "inspection_id", "results", "severity_points") == expected
     assert tuples(warehouse.read(FACT_VIOLATIONS).where("inspection_id = 20"), "violation_id") == [(4,), (5,)]
+
+
+def test_a_rewrite_neither_works_out_nor_digests_a_file_name_for_every_row(spark, warehouse):
+    fill(warehouse)
+    plans = []
+
+    def revise(rows):
+        plans.append(plan_of(rows))
+        return rows.where("inspection_id != 20")
+
+    with Change(warehouse) as change:
+        for table in FACT_TABLES:
+            change.rewrite(table, spark.range(20, 21).toDF("inspection_id"), revise)
+    assert_left(warehouse, set(range(64)) - {20})
+    assert len(plans) == 2 and not any(step in plan for plan in plans for step in ("regexp_replace", "sha2"))
