@@ -9,10 +9,14 @@ A long text is encoded in overlapping chunks, which are spliced where both prova
 
 The first chunk starts at a true edge, which completes the induction. As a check on 1, a splice also demands that
 both chunks give the same tokens at the same offsets in the rest of their overlap.
+
+A text of one chunk needs no offsets. If the end of every word is an edge, its count is the sum of its words' counts,
+and the tokenizer is asked only about words that the task has not met lately.
 """
 
 import json
 import os
+import re
 from bisect import bisect_left
 from functools import partial
 from pathlib import Path
@@ -20,15 +24,26 @@ from pathlib import Path
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from platewatch.llm.scanning import Reader, scan_texts
 
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 256
+# A task forgets the counts of its words once they have this many characters in all.
+REMEMBERED_CHARS = 2**22
 
 # Cutting a text can change its last piece and, through a look-ahead or a cut contraction, the two before.
 _UNSURE_PIECES = 3
 _FIELDS = "n_bytes bigint, n_tokens bigint, n_chunks int, n_widenings int"
+# Unicode's white space, which the tokenizer goes by. Python's own class has four control characters more.
+_SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_STOP = f"[{_SPACES}.,;:!?]"
+_PLAIN_WORD = re.compile(" ?[A-Za-z]++")
+# A word has the white space before it. Plain ones leave out their punctuation, so that they recur more often.
+_WORD = re.compile(f"{_PLAIN_WORD.pattern}(?={_STOP})|[{_SPACES}]*+[^{_SPACES}]+|[{_SPACES}]+")
+# How byte-level vocabularies write a space.
+_SPELLED_SPACE = "\u0120"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -63,6 +78,44 @@ class _Chunk:
         self.edges = {offsets[place]: place for place in range(1, len(pieces)) if pieces[place] != pieces[place - 1]}
 
 
+def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
+    """Whether the tokens of a word never depend on its neighbours, and a plain word is a single piece."""
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and not any(token.rstrip or token.content.isalpha() or re.search(_STOP, token.content) for token in added)
+    )
+
+
+class _WordCounts(dict[str, int]):
+    """The number of tokens of each word, worked out when it is first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__()
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._chars = 0
+
+    def __missing__(self, word: str) -> int:
+        if self._chars + len(word) > REMEMBERED_CHARS:
+            self.clear()
+            self._chars = 0
+        if _PLAIN_WORD.fullmatch(word):
+            # Splitting costs more than merging, and here it would only change how the space is spelled.
+            count = len(self._model.tokenize(word.replace(" ", _SPELLED_SPACE)))
+        else:
+            count = _whole_count(self._tokenizer, word)
+        self[word] = count
+        self._chars += len(word)
+        return count
+
+
+def _whole_count(tokenizer: Tokenizer, text: str) -> int:
+    return len(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0])
+
+
 class ChunkedCounter:
     """Counts the tokens of one text after another."""
 
@@ -70,6 +123,7 @@ class ChunkedCounter:
         self._tokenizer = tokenizer
         self._chunk_chars = chunk_chars
         self._overlap_chars = overlap_chars
+        self._word_counts = _WordCounts(tokenizer) if _keeps_words_apart(tokenizer) else None
         special_tokens = tokenizer.get_added_tokens_decoder().values()
         self._longest_special = max((len(token.content) for token in special_tokens), default=0)
 
@@ -80,7 +134,9 @@ class ChunkedCounter:
         """
         if len(text) <= self._chunk_chars + self._overlap_chars:
             # A lone chunk has no seam, and offsets are costly.
-            return len(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]), 1, 0
+            if self._word_counts is None:
+                return _whole_count(self._tokenizer, text), 1, 0
+            return sum(map(self._word_counts.__getitem__, _WORD.findall(text))), 1, 0
 
         encode = partial(_Chunk, self._tokenizer, text)
         seam, overlap = self._chunk_chars, self._overlap_chars

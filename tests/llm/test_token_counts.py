@@ -4,7 +4,9 @@ from functools import cache
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
+from tokenizers.normalizers import Strip
+from tokenizers.pre_tokenizers import ByteLevel
 
 from platewatch.llm.token_counts import ChunkedCounter, count_tokens, tokenizer_file
 from tests.llm.corpus import bag, documents, odd_documents, prose
@@ -37,6 +39,69 @@ def test_overlaps_widen_only_where_no_edge_is_shared():
     assert tokens == whole_count(plain + "x" * 3_000 + plain) and widenings > 0
 
 
+class Watched:
+    """The tokenizer and its model in one, with a list of the strings that they were ``asked`` to encode."""
+
+    def __init__(self):
+        self.asked, self.model = [], self
+
+    def __getattr__(self, name):
+        return getattr(tokenizer(), name)
+
+    def encode_batch_fast(self, texts, **options):
+        self.asked += texts
+        return tokenizer().encode_batch_fast(texts, **options)
+
+    def tokenize(self, piece):
+        self.asked.append(piece)
+        return tokenizer().model.tokenize(piece)
+
+
+def test_a_word_is_encoded_once_however_many_texts_have_it():
+    dice, watched = random.Random(9), Watched()
+    counter, texts = ChunkedCounter(watched, 5_000, 80), [prose(dice, 300) for _ in range(100)]
+    assert [counter.count(text) for text in texts] == [(whole_count(text), 1, 0) for text in texts]
+    assert len(set(watched.asked)) == len(watched.asked)
+    assert sum(map(len, watched.asked)) < sum(map(len, texts)) / 4
+
+
+def test_words_are_forgotten_beyond_a_bound_and_counted_again(monkeypatch):
+    monkeypatch.setattr("platewatch.llm.token_counts.REMEMBERED_CHARS", 10)
+    watched, texts = Watched(), ["one", "one", "one two three", "one"]
+    counter = ChunkedCounter(watched, 5_000, 80)
+    assert [counter.count(text)[0] for text in texts] == list(map(whole_count, texts))
+    assert watched.asked == ["one", "Ġtwo", "Ġthree", "one"]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_short_texts_count_as_a_whole_with_every_kind_of_white_space(name):
+    dice, counter = random.Random(10), ChunkedCounter(tokenizer(name), 5_000, 80)
+    spaces = [*filter(str.isspace, map(chr, range(0x3001))), *"\x00\u180e\u200b\ufeff"]
+    for space in spaces * 60:
+        text = "".join(dice.choices([space, " ", "\n", dice.choice(".,;:!?"), *dice.sample(PIECES, 3)], k=dice.randrange(40)))
+        assert counter.count(text) == (whole_count(text, name), 1, 0)
+
+
+@pytest.mark.parametrize(
+    "alter",
+    [
+        lambda altered: setattr(altered, "normalizer", Strip()),
+        lambda altered: setattr(altered, "pre_tokenizer", ByteLevel(add_prefix_space=True)),
+        lambda altered: altered.add_tokens(["one two"]),
+        lambda altered: altered.add_tokens(["one.two"]),
+        lambda altered: altered.add_tokens(["hre"]),
+        lambda altered: altered.add_tokens([AddedToken("<mask>", lstrip=True)]),
+        lambda altered: altered.add_tokens([AddedToken("<mask>", rstrip=True)]),
+    ],
+    ids=["normalizer", "prefix space", "two words", "punctuation", "letters", "strips left", "strips right"],
+)
+def test_short_texts_count_as_a_whole_under_other_tokenizer_settings(alter):
+    alter(altered := Tokenizer.from_str(tokenizer().to_str()))
+    counter = ChunkedCounter(altered, 5_000, 80)
+    for text in ("one two\nthree", "one   <mask>   two", "one.two three"):
+        assert counter.count(text)[0] == len(altered.encode(text, add_special_tokens=False))
+
+
 def test_odd_rows_and_empty_tables(spark):
     path = tokenizer_file("byte_bpe_50k.json")
     expected = [(doc_id, len((text or "").encode()), whole_count(text or "")) for doc_id, text, *_ in odd_documents()]
