@@ -10,12 +10,13 @@ and a crowd of such members is regrouped into other buckets if those keep them a
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewatch.files import Scratch
 from platewatch.llm.union_find import find, union
 from platewatch.operators.relational import lookup, union_all
+from platewatch.operators.salting import hot_keys
 
 # Each pass takes this many times more pivots per bucket than the one before.
 PIVOT_GROWTH = 32
@@ -38,10 +39,17 @@ class Screen(NamedTuple):
 
 
 def shared_buckets(entries: DataFrame, scratch: Scratch) -> DataFrame:
-    """Of distinct bigint entries ``bucket``-``node``, those that are not alone, with the bucket's first ``pivot``."""
-    sizes = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("members"))
-    shared = sizes.where(F.col("members") > 1).hint("shuffle_hash")
-    return scratch.keep(lookup(entries, shared, ["bucket"], "inner"))
+    """Of distinct bigint entries ``bucket``-``node``, those that are not alone, with the bucket's first ``pivot``.
+
+    Nearly all entries are alone, so grouping them before the shuffle would save nothing. Only the buckets that are
+    too large for one task are counted that way, and their entries stay where they are.
+    """
+    figures = {"pivot": F.min("node"), "members": F.count("*")}
+    is_hot, bucket = hot_keys(entries, "bucket").is_hot(), Window.partitionBy("bucket")
+    small = entries.where(~is_hot).withColumns({name: figure.over(bucket) for name, figure in figures.items()})
+    sizes = entries.where(is_hot).groupBy("bucket").agg(*(figure.alias(name) for name, figure in figures.items()))
+    large = entries.join(F.broadcast(sizes), "bucket")
+    return scratch.keep(small.unionByName(large).where(F.col("members") > 1))
 
 
 def linked_components(

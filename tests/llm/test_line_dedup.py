@@ -1,19 +1,25 @@
 import random
+import re
 from functools import cache
 from itertools import combinations
 from string import ascii_letters
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import functions as F
 
 from platewatch.llm import linking
+from platewatch.llm.documents import document_key
 from platewatch.llm.line_dedup import (
     LineSimilarity,
     _may_be_similar,
     _parity_bitmaps,
     _rare_shingles,
+    _signed_lines,
     deduplicate_lines,
 )
+from platewatch.llm.workspace import Workspace
+from platewatch.session import SEGMENT_ROWS, settings
 from tests.llm.corpus import bag, components, documents, edited_copies, odd_documents, prose, table
 
 
@@ -154,3 +160,52 @@ def test_pairs_are_compared_in_methods_small_enough_for_the_jvm_to_compile(spark
     monkeypatch.setattr("platewatch.llm.line_dedup.linked_components", watched)
     assert bag(deduplicate_lines(documents(spark, [(1, "ok\nok")])), "text") == [("ok",)]
     assert max(limits) <= 8_000 and spark.conf.get(setting) == before
+
+
+class WatchedWorkspace(Workspace):
+    def __init__(self, spark):
+        super().__init__(spark, "watched")
+        self.plans, self.counts = [], []
+
+    def keep(self, rows):
+        written = super().keep(rows)
+        self.plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        self.counts.append(written.count())
+        return written
+
+
+def plain_buckets(line):
+    hashes = [xxhash.xxh64_intdigest(shingle.encode("utf-32-be"), 42) for shingle in shingles(line)]
+    for band in range(10):
+        bucket = xxhash.xxh64_intdigest(band.to_bytes(4, "little"), 42)
+        for turn in (0, 16, 32, 48):
+            lowest = min((value << turn | value >> 64 - turn) % 2**64 ^ 2**64 * band // 10 for value in hashes)
+            bucket = xxhash.xxh64_intdigest((lowest ^ 2**63).to_bytes(8, "little"), bucket)
+        yield (bucket ^ 2**63) - 2**63
+
+
+def test_every_line_gets_its_true_minima_and_mostly_repetitive_ones_are_signed_twice(spark):
+    dice = random.Random(17)
+    ordinary = ["😀é", *("".join(dice.choices(ascii_letters, k=size)) for size in [*range(1, 300), 5_000])]
+    repetitive = [prose(dice, words) * 60 for words in range(1, 21)]
+    texts = documents(spark, enumerate(ordinary + repetitive)).select(document_key(), "text")
+    with WatchedWorkspace(spark) as scratch:
+        signed = bag(_signed_lines(texts, LineSimilarity(), scratch), "place.document.doc_id", "buckets")
+    assert signed == bag((number, list(plain_buckets(line))) for number, line in enumerate(ordinary + repetitive))
+    assert len(repetitive) <= scratch.counts[1] <= len(repetitive) + 3
+    assert not re.search("Python|InArrow|Pandas", "".join(scratch.plans))
+
+
+def test_small_buckets_take_one_shuffle_and_a_hot_one_stays_out_of_it(spark):
+    rows = [*((7, node) for node in range(5, 3_000)), *((100 + node // 2, node) for node in range(201))]
+    expected = [*((7, node, 5, 2_995) for node in range(5, 3_000))]
+    expected += [(100 + node // 2, node, node - node % 2, 2) for node in range(200)]
+    with WatchedWorkspace(spark) as scratch:
+        entries = scratch.keep(table(spark, rows, bucket=pa.int64(), node=pa.int64()))
+        for segment_rows in (SEGMENT_ROWS.default, 10):
+            with settings(spark, {SEGMENT_ROWS.key: segment_rows}):
+                shared = linking.shared_buckets(entries, scratch)
+            assert bag(shared, "bucket", "node", "pivot", "members") == bag(expected)
+    _, even, skewed = scratch.plans
+    assert even.count("Exchange") == 1
+    assert "BroadcastHashJoin" in skewed and re.search(r"Filter .*NOT \(?xxhash64\(bucket", skewed)
